@@ -1,17 +1,19 @@
-"""The six data products: what each offers, the contract it keeps and the checks it must pass."""
+"""The data products: what each offers, the contract it keeps and the checks it must pass."""
 
 from dataclasses import dataclass
 
+from lakeproducts import schemas
 from lakeproducts.operators.checks import Check, accepted_values, not_null, unique, within_range
 from lakeproducts.operators.contracts import Contract
-from lakeproducts.operators.history import REVISED, WITHDRAWN
+from lakeproducts.operators.history import REVISED, VALID_FROM, WITHDRAWN
 from lakeproducts.plans.emissions import LEFT, MISSING, NOT_YET_REPORTING, REPORTED
+from lakeproducts.plans.records import FROM_FEED, FROM_SNAPSHOT
 from lakeproducts.schemas import BIGINT, DOUBLE, STRING, struct
 
 
 @dataclass(frozen=True, eq=False)
 class Product:
-    """A table offered to readers. `key` names the columns that point to a row."""
+    """A table offered to readers by the `domain` that owns it. `key` points to one of its rows."""
 
     name: str
     domain: str
@@ -19,8 +21,38 @@ class Product:
     key: tuple[str, ...]
     contract: Contract
     checks: tuple[Check, ...]
+    built_from: tuple["Product", ...] = ()
     freshness_sla_hours: int | None = None
 
+    @property
+    def kind(self) -> str:
+        """'source' for a table that a load writes, 'model' for one that is built from others."""
+        return "model" if self.built_from else "source"
+
+
+WORKS = Product(
+    name="works",
+    domain="research",
+    description="The newest version of every work in scope, without any personal data.",
+    key=tuple(schemas.WORK_KEY),
+    contract=Contract(schemas.WORKS, required=("id", "is_xpac", "source", "loaded_at")),
+    checks=(
+        unique("id"),
+        not_null("id"),
+        not_null("updated_date"),
+        not_null("is_xpac"),
+        accepted_values("source", FROM_SNAPSHOT, FROM_FEED),
+    ),
+)
+
+AIR_RELEASES = Product(
+    name="air_releases",
+    domain="sustainability",
+    description="Every value that the register has stated, with the versions that stated it.",
+    key=(*schemas.RELEASE_KEY, VALID_FROM),
+    contract=Contract(schemas.AIR_RELEASES, required=(*schemas.RELEASE_KEY, VALID_FROM)),
+    checks=tuple(not_null(name) for name in (*schemas.RELEASE_KEY, VALID_FROM)),
+)
 
 WORKS_BY_COUNTRY_YEAR = Product(
     name="works_by_country_year",
@@ -49,6 +81,7 @@ WORKS_BY_COUNTRY_YEAR = Product(
         within_range("open_access_share", 0, 1),
         within_range("sdg_tagged_share", 0, 1),
     ),
+    built_from=(WORKS,),
     freshness_sla_hours=48,
 )
 
@@ -72,6 +105,7 @@ TOPIC_TRENDS = Product(
         not_null("topic_id"),
         within_range("share_of_year", 0, 1),
     ),
+    built_from=(WORKS,),
     freshness_sla_hours=48,
 )
 
@@ -99,6 +133,7 @@ CHEMICAL_SECTOR_BY_COUNTRY_YEAR = Product(
         within_range("chemical_facilities", 1, 100_000),
         within_range("chemical_co2_tonnes", 0, 1_000_000_000),
     ),
+    built_from=(AIR_RELEASES,),
     freshness_sla_hours=192,
 )
 
@@ -121,6 +156,7 @@ AIR_RELEASE_REVISIONS = Product(
         required=("facility_id", "reporting_year"),
     ),
     checks=(accepted_values("change_type", REVISED, WITHDRAWN),),
+    built_from=(AIR_RELEASES,),
 )
 
 REPORTING_COVERAGE = Product(
@@ -137,6 +173,7 @@ REPORTING_COVERAGE = Product(
         not_null("country_code"),
         accepted_values("status", REPORTED, MISSING, LEFT, NOT_YET_REPORTING),
     ),
+    built_from=(AIR_RELEASES,),
     freshness_sla_hours=192,
 )
 
@@ -160,9 +197,12 @@ RESEARCH_VS_EMISSIONS = Product(
         required=("country_code", "year"),
     ),
     checks=(unique("country_code", "year"),),
+    built_from=(WORKS_BY_COUNTRY_YEAR, CHEMICAL_SECTOR_BY_COUNTRY_YEAR),
 )
 
-PRODUCTS = (
+SOURCES = (WORKS, AIR_RELEASES)
+
+MODELS = (
     WORKS_BY_COUNTRY_YEAR,
     TOPIC_TRENDS,
     CHEMICAL_SECTOR_BY_COUNTRY_YEAR,
@@ -170,3 +210,5 @@ PRODUCTS = (
     REPORTING_COVERAGE,
     RESEARCH_VS_EMISSIONS,
 )
+
+PRODUCTS = SOURCES + MODELS

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeproducts.dates import as_utc
 
+SECONDS_PER_HOUR = 3600
+
 _DAY = r"\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?"
 _OFFSET = r"[+-]\d{2}:\d{2}"
@@ -46,6 +48,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """The fractional hours from `start` to `end`."""
+    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
+
+
 def _or_fail(text: Column, parsed: Column) -> Column:
     complaint = F.raise_error(F.concat(F.lit("not an ISO date or timestamp: "), text))
     return F.when(text != "", F.coalesce(parsed, complaint))

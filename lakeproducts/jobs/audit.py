@@ -36,7 +36,7 @@ class AuditResult:
 
 
 def run_audit(lake: Lake, audit: Audit) -> AuditResult:
-    """Run all checks as one Spark query, replace the lake's violations table, and log the outcome."""
+    """Run all checks as one query, replace the lake's violations table, and log the outcome."""
     written = lake.violations.replace(audit.violations)
     violations = lake.violations.scan([written.folder.name])
     counts = violations.groupBy(*CheckId._fields).count().collect()

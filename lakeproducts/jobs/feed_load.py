@@ -35,16 +35,17 @@ def catch_up_feed(lake: Lake, records_path: str) -> DataFrame:
 
     However many days there are, the table is read once and gets one new version.
     """
-    landed = lake.feed_landing.read(land_feed(lake, records_path))
-    account = feed.daily_account(lake.works.read(), landed)
-    upsert_landed(lake, landed)
+    records = read_source(lake.spark, records_path, FEED_RECORDS)
+    account = feed.daily_account(lake.works.read(), records)
+    days = lake.feed_landing.land_each(feed.landing_records(records))
+    upsert_landed(lake, lake.feed_landing.read(days))
     return account
 
 
 def upsert_landed(lake: Lake, landed: DataFrame) -> int:
     """Write the landed records that are new or newer, and only those; return their number."""
     version = lake.works.current()
-    rows = feed.upserts(lake.works.read(version), landed)
+    rows = feed.new_or_newer(lake.works.read(version), landed)
     written = lake.works.upsert(rows.withColumn("loaded_at", timestamp_literal(utc_now())), version)
-    log.info("the feed inserted or replaced %d works", written.rows)
-    return written.rows
+    log.info("the feed inserted or replaced %d works", written.row_count)
+    return written.row_count

@@ -13,7 +13,7 @@ from lakeproducts.catalog import Product
 from lakeproducts.jobs.audit import AuditResult, run_audit
 from lakeproducts.jobs.publish import Publication, publish
 from lakeproducts.plans import quality, shared
-from lakeproducts.plans.models import DOMAIN_PRODUCTS, StoredTables
+from lakeproducts.plans.models import StoredTables
 from lakeproducts.schemas import BIGINT, BOOLEAN, STRING, struct
 from lakeproducts.session import concurrently, frame_of
 from lakeproducts.sources.files import read_source
@@ -23,7 +23,13 @@ log = logging.getLogger(__name__)
 
 BUILD_SUMMARY = struct(product=STRING, row_count=BIGINT, published=BOOLEAN, failed_checks=BIGINT)
 
-SHARED_PRODUCT_INPUTS = (catalog.WORKS_BY_COUNTRY_YEAR, catalog.CHEMICAL_SECTOR_BY_COUNTRY_YEAR)
+
+@dataclass(frozen=True)
+class CountryLists:
+    """Where the region's countries are listed, and those known to have stopped reporting."""
+
+    countries_path: str
+    exits_path: str
 
 
 @dataclass(frozen=True)
@@ -54,24 +60,24 @@ class Build:
         return frame_of(self.audit.violations.sparkSession, rows, BUILD_SUMMARY)
 
 
-def stored_tables(lake: Lake, countries_path: str, exits_path: str, as_of: date) -> StoredTables:
+def stored_tables(lake: Lake, lists: CountryLists, as_of: date) -> StoredTables:
     """The lake's tables as they stand now, with the two country lists in their declared types."""
     return StoredTables(
         works=lake.works.read(),
         history=lake.history.read(),
-        countries=read_source(lake.spark, countries_path, schemas.REPORTING_COUNTRIES),
-        exits=read_source(lake.spark, exits_path, schemas.REPORTING_EXITS),
+        countries=read_source(lake.spark, lists.countries_path, schemas.REPORTING_COUNTRIES),
+        exits=read_source(lake.spark, lists.exits_path, schemas.REPORTING_EXITS),
         as_of=as_of,
     )
 
 
-def build_products(lake: Lake, countries_path: str, exits_path: str, as_of: date) -> Build:
+def build_products(lake: Lake, lists: CountryLists, as_of: date) -> Build:
     """Rebuild all products from one state of the tables, then run every check.
 
     A broken contract keeps its product from being published. A failed check does not, but marks
     the build as failed; neither is raised.
     """
-    tables = stored_tables(lake, countries_path, exits_path, as_of)
+    tables = stored_tables(lake, lists, as_of)
     publications = publish_products(lake, tables)
     built = rows_as_built(publications)
     checks = (
@@ -85,26 +91,23 @@ def build_products(lake: Lake, countries_path: str, exits_path: str, as_of: date
 
 
 def publish_products(
-    lake: Lake, tables: StoredTables, products: Collection[Product] = catalog.PRODUCTS
+    lake: Lake, tables: StoredTables, products: Collection[Product] = catalog.MODELS
 ) -> dict[Product, Publication]:
     """Build and publish `products` and those that they read; the domains' run side by side."""
-    with_shared = catalog.RESEARCH_VS_EMISSIONS in products
-    needed = {*products, *SHARED_PRODUCT_INPUTS} if with_shared else products
-    domain = [product for product in DOMAIN_PRODUCTS if product in needed]
+    joint = catalog.RESEARCH_VS_EMISSIONS
+    needed = {*products, *(source for product in products for source in product.built_from)}
+    domain = [product for product in catalog.MODELS if product in needed and product is not joint]
 
     def build(product: Product) -> Publication:
-        return publish(lake, product, DOMAIN_PRODUCTS[product](tables))
+        return publish(lake, product, tables.build(product))
 
     results = concurrently(lake.spark, [partial(build, product) for product in domain])
     publications = dict(zip(domain, results, strict=True))
-    if with_shared:
-        research, emissions = (publications[product] for product in SHARED_PRODUCT_INPUTS)
-        publications[catalog.RESEARCH_VS_EMISSIONS] = publish(
-            lake,
-            catalog.RESEARCH_VS_EMISSIONS,
-            shared.research_vs_emissions(research.rows, emissions.rows),
-            hold=not (research.published and emissions.published),
-        )
+    if joint in needed:
+        research, emissions = (publications[product] for product in joint.built_from)
+        candidate = shared.research_vs_emissions(research.rows, emissions.rows)
+        hold = not (research.published and emissions.published)
+        publications[joint] = publish(lake, joint, candidate, hold)
     return publications
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeproducts.catalog import Product
+from lakeproducts.jobs.readers import product_table
 from lakeproducts.operators.contracts import Verdict
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import BASE, VersionedTable
+from lakeproducts.storage.table import BASE
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,6 @@ class Publication:
     published: bool
 
 
-def product_table(lake: Lake, product: Product) -> VersionedTable:
-    """The table that readers of `product` see."""
-    return lake.product(product.name, product.contract.schema)
-
-
 def publish(lake: Lake, product: Product, candidate: DataFrame, hold: bool = False) -> Publication:
     """Replace the product's table with `candidate` if it keeps the contract, and not on `hold`.
 
@@ -47,10 +43,10 @@ def publish(lake: Lake, product: Product, candidate: DataFrame, hold: bool = Fal
     rows = table.scan([staged.folder.name])
     verdict = replace(verdict, **staged.measures)
     if hold or not verdict.accepted:
-        return _refused(product, rows, staged.rows, verdict)
+        return _refused(product, rows, staged.row_count, verdict)
     table.commit(previous, {BASE: [staged.folder.name]})
-    log.info("published %s with %d rows", product.name, staged.rows)
-    return Publication(rows, staged.rows, verdict, published=True)
+    log.info("published %s with %d rows", product.name, staged.row_count)
+    return Publication(rows, staged.row_count, verdict, published=True)
 
 
 def _refused(product: Product, rows: DataFrame, row_count: int, verdict: Verdict) -> Publication:

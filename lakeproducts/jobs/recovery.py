@@ -10,9 +10,10 @@ from functools import reduce
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeproducts.jobs.release_load import load_release
-from lakeproducts.jobs.snapshot_load import load_snapshot
+from lakeproducts.jobs.snapshot_load import SnapshotRelease, load_snapshot
 from lakeproducts.operators.compare import differences
 from lakeproducts.operators.history import history_size
 from lakeproducts.plans.releases import newest_release
@@ -44,24 +45,22 @@ class _StoppingMarker(Marker):
         raise _StoppedError(f"stopped before storing {value}")
 
 
-def drill_snapshot_load(
-    spark: SparkSession, root: str, snapshot_path: str, deletions_path: str, release: str
-) -> DataFrame:
+def drill_snapshot_load(spark: SparkSession, root: str, release: SnapshotRelease) -> DataFrame:
     """One row per attempt at a snapshot load, from comparing the table before and after it."""
     accounts = []
     for attempt, lake in _attempts(spark, root):
-        found_release = release > lake.watermark.get()
+        found_release = release.date > lake.watermark.get()
         before = lake.works.read().select("id", "updated_date")
         with suppress(_StoppedError):
-            load_snapshot(lake, snapshot_path, deletions_path, release)
+            load_snapshot(lake, release)
         after = lake.works.read().select("id", "updated_date")
-        account = differences(before, after, ["id"], ["updated_date"]).selectExpr(
-            f"{attempt} AS attempt",
-            f"{found_release} AS found_release",
-            f"'{lake.watermark.get()}' AS watermark",
-            "count_if(change = 'added') AS inserted",
-            "count_if(change = 'changed') AS updated",
-            "count_if(change = 'removed') AS removed",
+        account = differences(before, after, ["id"], ["updated_date"]).agg(
+            F.lit(attempt).alias("attempt"),
+            F.lit(found_release).alias("found_release"),
+            F.lit(lake.watermark.get()).alias("watermark"),
+            F.expr("count_if(change = 'added') AS inserted"),
+            F.expr("count_if(change = 'changed') AS updated"),
+            F.expr("count_if(change = 'removed') AS removed"),
         )
         accounts.append(account.withColumn("table_rows", after.selectExpr("count(*)").scalar()))
     return reduce(DataFrame.union, accounts)
@@ -69,7 +68,7 @@ def drill_snapshot_load(
 
 def drill_release_load(spark: SparkSession, root: str, register_path: str) -> DataFrame:
     """One row per attempt at a release load, from counting the history before and after it."""
-    newest = newest_release(open_register(spark, register_path))
+    newest = newest_release(open_register(spark, register_path).folders())
     before = history_size(Lake(spark, root).history.read())
     accounts = []
     for attempt, lake in _attempts(spark, root):

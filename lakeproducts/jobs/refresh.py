@@ -6,30 +6,13 @@ from functools import partial
 
 from lakeproducts.dates import iso_day
 from lakeproducts.jobs.feed_load import load_feed
-from lakeproducts.jobs.products_build import Build, build_products
+from lakeproducts.jobs.products_build import Build, CountryLists, build_products
 from lakeproducts.jobs.release_load import ReleaseOutcome, load_release
-from lakeproducts.jobs.snapshot_load import load_snapshot
-from lakeproducts.plans.snapshot import SUBFIELD
+from lakeproducts.jobs.snapshot_load import SnapshotRelease, load_snapshot
 from lakeproducts.session import concurrently
 from lakeproducts.storage.lake import Lake
 
 
-@dataclass(frozen=True)
-class WorksSources:
-    """Where the works come from, and which release and fetch to load."""
-
-    snapshot_path: str
-    deletions_path: str
-    feed_path: str
-    release: str
-    fetch_date: str
-    subfield: str = SUBFIELD
-
-    def __post_init__(self) -> None:
-        iso_day(self.release)
-        iso_day(self.fetch_date)
-
-
 @dataclass(frozen=True)
 class Refresh:
     """What a refresh did with the newest register release, if that was new, and its build."""
@@ -43,38 +26,33 @@ class Refresh:
         return (self.release is None or self.release.reconciled) and self.build.succeeded
 
 
-def load_works(lake: Lake, sources: WorksSources) -> None:
-    """Load the snapshot release if it is new, then the day's feed on top of it."""
-    load_snapshot(
-        lake, sources.snapshot_path, sources.deletions_path, sources.release, sources.subfield
-    )
-    load_feed(lake, sources.feed_path, sources.fetch_date)
-
-
-def rebuild_works(lake: Lake, sources: WorksSources) -> None:
+def rebuild_works(lake: Lake, snapshot: SnapshotRelease, feed_path: str, fetch_date: str) -> None:
     """Build the works table from nothing: every snapshot partition, then the day's feed.
 
     A normal load touches only works that their publisher changed, so this is what gives all rows
-    a new shape after a change of columns. The watermark is reset before the table is emptied:
-    wherever the job stops, the next load is a full one.
+    a new shape after a change of columns.
     """
-    lake.watermark.set(lake.watermark.initial)
-    lake.works.truncate()
-    load_works(lake, sources)
+    iso_day(fetch_date)
+    load_snapshot(lake, snapshot, from_nothing=True)
+    load_feed(lake, feed_path, fetch_date)
 
 
 def refresh(
     lake: Lake,
-    works: WorksSources,
+    snapshot: SnapshotRelease,
+    feed_path: str,
     register_path: str,
-    countries_path: str,
-    exits_path: str,
-    as_of: date,
+    countries: CountryLists,
+    today: date,
 ) -> Refresh:
     """Run both domains' loads side by side, then rebuild the products from what they left.
 
     Releases that are already loaded are skipped, and a faulty one holds up nothing else.
     """
-    loads = [partial(load_works, lake, works), partial(load_release, lake, register_path)]
-    _, release = concurrently(lake.spark, loads)
-    return Refresh(release, build_products(lake, countries_path, exits_path, as_of))
+
+    def load_works() -> None:
+        load_snapshot(lake, snapshot)
+        load_feed(lake, feed_path, today.isoformat())
+
+    _, release = concurrently(lake.spark, [load_works, partial(load_release, lake, register_path)])
+    return Refresh(release, build_products(lake, countries, today))

@@ -1,22 +1,29 @@
-"""Validating a register release and landing it as gzipped CSV."""
+"""Validating register releases and landing them as gzipped CSV.
+
+A release is taken whole or, if any of it is faulty, not at all. It is a full copy of the
+register, so leaving out a bad row would record that row's value as withdrawn.
+"""
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.plans.releases import FAULTS, Release, cleaned_release, newest_release
+from lakeproducts.plans.releases import FAULTS, Release, cleaned_releases, newest_release
+from lakeproducts.schemas import RELEASE
 from lakeproducts.sources.register import Register, open_register
+from lakeproducts.storage.formats import Written
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class LandedRelease:
-    """A landing's outcome. `faults` counts unfit keys by reason; with any, there are no rows."""
+class CleanRelease:
+    """A validated release. `faults` counts unfit keys by reason; with any, there are no rows."""
 
     version: int
     rows: DataFrame
@@ -24,27 +31,57 @@ class LandedRelease:
     faults: Mapping[str, int]
 
 
-def land_newest_release(lake: Lake, register_path: str) -> LandedRelease:
+def land_newest_release(lake: Lake, register_path: str) -> CleanRelease:
     """Land the release with the highest version."""
     register = open_register(lake.spark, register_path)
-    return land_release(lake, register, newest_release(register))
+    return land_releases(lake, register, [newest_release(register.folders())])[0]
 
 
-def land_release(lake: Lake, register: Register, release: Release) -> LandedRelease:
-    """Land a release whole or, if any of it is faulty, not at all.
+def land_releases(lake: Lake, register: Register, releases: list[Release]) -> list[CleanRelease]:
+    """Land the sound ones of `releases`, and return all with their rows as read back.
 
-    A release is a full copy, so leaving out a bad row would record its value as withdrawn.
-    Faults are counted while the files are staged, which takes one pass over the source.
+    However many there are, that takes one pass: faults are counted while the files are staged.
     """
-    zone = lake.release_landing
-    counts = {fault: F.expr(f"count_if(fault = '{fault}')") for fault in FAULTS}
-    cleaned = cleaned_release(register.rows(release.folder))
-    with zone.staged(cleaned, measures=counts, unwritten=["fault"]) as written:
-        faults = {fault: keys for fault, keys in written.measures.items() if keys}
-        if faults:
-            log.warning("refused release %s; faulty keys: %s", release.folder, faults)
-            return LandedRelease(release.version, zone.read([]).drop(zone.column), 0, faults)
-        zone.accept(written.folder, release.version)
-    log.info("landed %d rows of release %s", written.rows, release.folder)
-    rows = zone.read([release.version]).drop(zone.column)
-    return LandedRelease(release.version, rows, written.rows, faults)
+    if not releases:
+        return []
+    zone, landed = lake.release_landing, []
+    with zone.staged(_cleaned(register, releases), ["fault"], **_tallies(releases)) as staged:
+        for release in releases:
+            row_count, faults = _verdict(staged, release)
+            if not faults:
+                zone.accept(staged, release.version)
+                log.info("landed %d rows of release %s", row_count, release.folder)
+            rows = zone.read([] if faults else [release.version]).drop(zone.column)
+            landed.append(CleanRelease(release.version, rows, row_count, faults))
+    return landed
+
+
+def preview_newest_release(register: Register) -> CleanRelease:
+    """What landing the newest release would give, without touching a lake."""
+    release = newest_release(register.folders())
+    cleaned = stash(_cleaned(register, [release]), **_tallies([release]))
+    row_count, faults = _verdict(cleaned, release)
+    rows = cleaned.rows.select(RELEASE.names).where(F.lit(not faults))
+    return CleanRelease(release.version, rows, row_count, faults)
+
+
+def _cleaned(register: Register, releases: list[Release]) -> DataFrame:
+    return cleaned_releases(register.rows([release.folder for release in releases]), releases)
+
+
+def _tallies(releases: list[Release]) -> dict[str, Column]:
+    """Per release, an aggregate: its sound keys, followed by its keys with each of `FAULTS`."""
+    outcomes = [F.col("fault").eqNullSafe(fault) for fault in (None, *FAULTS)]
+    version = F.col("version")
+    return {
+        release.folder: F.array(*(F.count_if((version == release.version) & it) for it in outcomes))
+        for release in releases
+    }
+
+
+def _verdict(written: Written, release: Release) -> tuple[int, dict[str, int]]:
+    sound, *unfit = written.measures[release.folder]
+    faults = {fault: keys for fault, keys in zip(FAULTS, unfit, strict=True) if keys}
+    if faults:
+        log.warning("refused release %s; faulty keys: %s", release.folder, faults)
+    return (0 if faults else sound), faults

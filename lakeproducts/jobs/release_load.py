@@ -2,26 +2,26 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeproducts.dates import utc_now
 from lakeproducts.functions.times import timestamp_literal
-from lakeproducts.jobs.release_landing import LandedRelease, land_release
+from lakeproducts.jobs.release_landing import CleanRelease, land_releases
 from lakeproducts.operators.history import WITHDRAWN, HistorySize, apply_changes, release_changes
 from lakeproducts.plans.releases import Release, newest_release, tabular_releases
 from lakeproducts.schemas import BIGINT, BOOLEAN, INT, RELEASE_KEY, RELEASE_VALUES, struct
-from lakeproducts.session import concurrently, frame_of
+from lakeproducts.session import frame_of
 from lakeproducts.sources.register import Register, open_register
 from lakeproducts.storage.files import FreshLocation
+from lakeproducts.storage.history import HistoryTable
 from lakeproducts.storage.lake import Lake
 from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
-# The history table's note of the release that its current rows come from.
+# The history table's note of the last release that changed it.
 HELD_RELEASE = "release"
 
 REPLAY_ACCOUNT = struct(
@@ -55,11 +55,12 @@ def load_release(lake: Lake, register_path: str) -> ReleaseOutcome | None:
     the next run takes up the same release again, so the problem cannot go unnoticed.
     """
     register = open_register(lake.spark, register_path)
-    release = newest_release(register)
+    release = newest_release(register.folders())
     if not _pending(lake, [release]):
         log.info("release %d needs no loading", release.version)
         return None
-    outcome = _apply(lake, land_release(lake, register, release))
+    [landed] = land_releases(lake, register, [release])
+    outcome = _apply(lake.history, landed)
     if outcome.reconciled:
         lake.release_version.set(release.version)
     return outcome
@@ -68,14 +69,13 @@ def load_release(lake: Lake, register_path: str) -> ReleaseOutcome | None:
 def replay_releases(lake: Lake, register: Register, after: int = 0) -> list[ReleaseOutcome]:
     """Apply every release above the stored version and `after`, in order, refusing faulty ones.
 
-    Landings don't depend on each other and run side by side. Each applied version is stored once
-    its rows are written, reconciled or not, because the next release builds on it.
+    Each applied version is stored once its rows are written, reconciled or not, because the next
+    release builds on it.
     """
-    releases = [found for found in tabular_releases(register) if found.version > after]
-    landings = [partial(land_release, lake, register, found) for found in _pending(lake, releases)]
+    releases = [found for found in tabular_releases(register.folders()) if found.version > after]
     outcomes = []
-    for landed in concurrently(lake.spark, landings):
-        outcomes.append(_apply(lake, landed))
+    for landed in land_releases(lake, register, _pending(lake, releases)):
+        outcomes.append(_apply(lake.history, landed))
         if outcomes[-1].applied:
             lake.release_version.set(landed.version)
     return outcomes
@@ -102,32 +102,35 @@ def _pending(lake: Lake, releases: list[Release]) -> list[Release]:
     return [release for release in releases if release.version >= first]
 
 
-def _apply(lake: Lake, landed: LandedRelease) -> ReleaseOutcome:
-    """Close and insert rows in one commit.
+def _apply(history: HistoryTable, release: CleanRelease) -> ReleaseOutcome:
+    if release.faults:
+        return ReleaseOutcome(release.version, applied=False)
+    closed, inserted, current = _close_and_insert(history, release)
+    log.info("release %d closed %d rows and inserted %d", release.version, closed, inserted)
+    surplus = current - release.row_count
+    if surplus:
+        log.error("the history has %+d current rows against release %d", surplus, release.version)
+    return ReleaseOutcome(release.version, True, closed, inserted, reconciled=not surplus)
+
+
+def _close_and_insert(history: HistoryTable, release: CleanRelease) -> tuple[int, int, int]:
+    """Do both in one commit, and count the rows closed, inserted, and current afterwards.
 
     Few keys change between releases. They are written out first, so that Spark sees how few and
     can usually mark the current rows without shuffling them a second time.
     """
-    if landed.faults:
-        return ReleaseOutcome(landed.version, applied=False)
-
-    history = lake.history
     before = history.current()
     current = history.read_current(before)
     with FreshLocation(history.root, prefix="_changes-") as staging:
-        changes, found = stash(
-            release_changes(current, landed.rows, RELEASE_KEY, RELEASE_VALUES),
+        changes = stash(
+            release_changes(current, release.rows, RELEASE_KEY, RELEASE_VALUES),
             staging,
-            inserted=F.expr(f"count_if(change != '{WITHDRAWN}')"),
+            inserted=F.count_if(F.col("change") != WITHDRAWN),
         )
-        rows = apply_changes(
-            current, changes, RELEASE_KEY, landed.version, loaded_at=timestamp_literal(utc_now())
-        )
-        written = history.replace_current(rows, before, **{HELD_RELEASE: landed.version})
-
-    closed, inserted = written.measures["closed"], found.measures["inserted"]
-    log.info("release %d closed %d rows and inserted %d", landed.version, closed, inserted)
-    surplus = written.rows - closed - landed.row_count
-    if surplus:
-        log.error("the history has %+d current rows against release %d", surplus, landed.version)
-    return ReleaseOutcome(landed.version, True, closed, inserted, reconciled=not surplus)
+        if not changes.row_count:
+            return 0, 0, current.count()
+        stamp = {"loaded_at": timestamp_literal(utc_now())}
+        rows = apply_changes(current, changes.join_side(), RELEASE_KEY, release.version, **stamp)
+        written = history.replace_current(rows, before, **{HELD_RELEASE: release.version})
+    closed = written.measures["closed"]
+    return closed, changes.measures["inserted"], written.row_count - closed

@@ -1,14 +1,16 @@
 """Writing the public report: all sections, from one state of the products, as one JSON file."""
 
-import json
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeproducts import catalog
 from lakeproducts.catalog import Product
-from lakeproducts.jobs.publish import product_table
+from lakeproducts.jobs.products_build import CountryLists, stored_tables
+from lakeproducts.jobs.readers import product_table
 from lakeproducts.plans import report
 from lakeproducts.plans.findings import headline_findings
 from lakeproducts.plans.models import StoredTables
@@ -16,10 +18,9 @@ from lakeproducts.plans.report import ReportSettings
 from lakeproducts.session import concurrently, frame_of
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.ledger import Ledger
 
-REPORT_FILE = "report.json"
-
-REPORTED_PRODUCTS = tuple(p for p in catalog.PRODUCTS if p is not catalog.AIR_RELEASE_REVISIONS)
+REPORTED_PRODUCTS = tuple(p for p in catalog.MODELS if p is not catalog.AIR_RELEASE_REVISIONS)
 
 # The sections, and the columns that order each one's rows.
 SECTIONS = {
@@ -40,18 +41,21 @@ FINDINGS_INPUTS = ("report_overview", "open_access_by_year", "topic_shift", "lik
 MAX_SECTION_ROWS = 1_000_000
 
 
-def published_products(lake: Lake) -> dict[Product, DataFrame]:
-    """The products that the report reads. One that was never published has no rows."""
-    return {product: product_table(lake, product).read() for product in REPORTED_PRODUCTS}
+def build_report(lake: Lake, lists: CountryLists, as_of: date, folder: str) -> str:
+    """Write the report from the lake's published products into `folder`, and return its path."""
+    products = {product: product_table(lake, product).read() for product in REPORTED_PRODUCTS}
+    return write_report(lake, stored_tables(lake, lists, as_of), products, folder)
 
 
-def build_report(tables: StoredTables, products: Mapping[Product, DataFrame], folder: str) -> str:
-    """Write the report into `folder`, replacing an earlier one, and return the file's path.
+def write_report(
+    lake: Lake, tables: StoredTables, products: Mapping[Product, DataFrame], folder: str
+) -> str:
+    """Write the report from the given rows of the products, published or not; return its path.
 
-    Of `tables`, only the overview's counts and the country names are used. A section whose
-    inputs are missing is present and empty.
+    Reports are numbered, and earlier ones stay. Of `tables`, only the overview's counts and the
+    country names are used. A section whose inputs are missing is present and empty.
     """
-    spark = tables.works.sparkSession
+    spark = lake.spark
     settings = ReportSettings(tables.as_of)
     plans = _section_plans(tables, products, settings)
     results = concurrently(spark, [partial(_ordered_rows, *section) for section in plans.items()])
@@ -64,10 +68,9 @@ def build_report(tables: StoredTables, products: Mapping[Product, DataFrame], fo
     document = {
         "as_of": tables.as_of.isoformat(),
         "sections": {name: [row.asDict() for row in rows] for name, rows in sections.items()},
-        "catalog": [_catalog_entry(product) for product in catalog.PRODUCTS],
+        "catalog": [_catalog_entry(lake, product) for product in catalog.PRODUCTS],
     }
-    text = json.dumps(document, ensure_ascii=False, indent=1)
-    return str(Location(spark, folder).put_text(REPORT_FILE, text, replace=True))
+    return str(Ledger(Location(spark, folder), prefix="report-").append(document))
 
 
 def section_sizes(spark: SparkSession, report_path: str) -> DataFrame:
@@ -107,11 +110,14 @@ def _ordered_rows(name: str, section: DataFrame) -> list[Row]:
     return rows
 
 
-def _catalog_entry(product: Product) -> dict:
+def _catalog_entry(lake: Lake, product: Product) -> dict[str, Any]:
     return {
         "name": product.name,
+        "kind": product.kind,
         "domain": product.domain,
         "description": product.description,
+        "built_from": [source.name for source in product.built_from],
+        "last_write": product_table(lake, product).current().committed_at,
         "freshness_sla_hours": product.freshness_sla_hours,
         "columns": {field.name: field.dataType.simpleString() for field in product.contract.schema},
         "required": product.contract.required,

@@ -11,7 +11,7 @@ from lakeproducts.plans.operations import job_health, newest_runs, problem_lines
 from lakeproducts.schemas import JOB_RUNS, WATCHED_JOBS
 from lakeproducts.sources.files import read_source
 from lakeproducts.storage.files import FreshLocation, Location
-from lakeproducts.storage.scratch import scratch_folder, stash
+from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +31,13 @@ def watch_runs(
     """Judge each watched job's newest run, and write a line per problem to a new report folder."""
     newest = newest_runs(read_source(spark, runs_path, JOB_RUNS))
     watched = read_source(spark, watched_path, WATCHED_JOBS)
-    health, written = stash(
-        job_health(newest, watched, now), scratch_folder(spark), problems=F.count("problem")
-    )
-    problems = written.measures["problems"]
+    health = stash(job_health(newest, watched, now), problems=F.count("problem"))
+    problems = health.measures["problems"]
     if not problems:
-        log.info("all %d watched jobs are healthy", written.rows)
-        return Watch(health, 0, None)
+        log.info("all %d watched jobs are healthy", health.row_count)
+        return Watch(health.rows, 0, None)
 
     report = str(FreshLocation(Location(spark, reports_path), prefix=f"{now:%Y%m%dT%H%M%S}-"))
-    problem_lines(health).write.text(report)
-    log.warning("%d of %d watched jobs need attention: %s", problems, written.rows, report)
-    return Watch(health, problems, report)
+    problem_lines(health.rows).write.text(report)
+    log.warning("%d of %d watched jobs need attention: %s", problems, health.row_count, report)
+    return Watch(health.rows, problems, report)

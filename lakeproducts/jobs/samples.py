@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from lakeproducts.errors import DuplicateKeyError
 from lakeproducts.functions.times import timestamp_literal
-from lakeproducts.jobs.release_landing import LandedRelease
+from lakeproducts.jobs.release_landing import CleanRelease
 from lakeproducts.operators.history import opened_rows
 from lakeproducts.operators.sampling import seeded_sample
 from lakeproducts.plans.emissions import CHEMICAL_SECTOR
 from lakeproducts.schemas import RELEASE_KEY
 from lakeproducts.storage.formats import PARQUET
-from lakeproducts.storage.scratch import scratch_folder, stash
+from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +26,20 @@ def sample_works(
     works: DataFrame, path: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Write a uniform sample of `works` as Parquet ordered by id, and return it as written."""
-    spark = works.sparkSession
-    sample, drawn = stash(
-        seeded_sample(works, "id", size, seed),
-        scratch_folder(spark),
-        ids=F.size(F.collect_set("id")),
-    )
-    if drawn.measures["ids"] != drawn.rows:
-        raise DuplicateKeyError(f"{drawn.rows} sampled works have {drawn.measures['ids']} ids")
-    return _write_ordered(sample, ["id"], path)
+    drawn = stash(seeded_sample(works, "id", size, seed), ids=F.size(F.collect_set("id")))
+    if drawn.measures["ids"] != drawn.row_count:
+        raise DuplicateKeyError(f"{drawn.row_count} sampled works have {drawn.measures['ids']} ids")
+    return _write_ordered(drawn.rows, ["id"], path)
 
 
 def sample_sector(
-    landed: LandedRelease, path: str, loaded_at: datetime, sector: str = CHEMICAL_SECTOR
+    release: CleanRelease, path: str, loaded_at: datetime, sector: str = CHEMICAL_SECTOR
 ) -> DataFrame:
-    """Write one sector of a landed release as the history that a first load of it would leave."""
-    in_sector = landed.rows.where(F.col("sector_code") == sector)
-    history = opened_rows(in_sector, landed.version, loaded_at=timestamp_literal(loaded_at))
+    """Write one sector of a release as the history that a first load of it would leave."""
+    in_sector = release.rows.where(F.col("sector_code") == sector)
+    history = opened_rows(in_sector, release.version, loaded_at=timestamp_literal(loaded_at))
     sample = _write_ordered(history, RELEASE_KEY, path)
-    log.info("kept %d of %d landed rows", sample.count(), landed.row_count)
+    log.info("kept %d of %d landed rows", sample.count(), release.row_count)
     return sample
 
 

@@ -1,17 +1,21 @@
 """Bringing the works table up to a new snapshot release."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts.dates import iso_day, utc_now
 from lakeproducts.functions.times import timestamp_literal
 from lakeproducts.jobs.maintenance import maintain
 from lakeproducts.plans import snapshot
-from lakeproducts.schemas import DELETED_WORKS
+from lakeproducts.schemas import DELETED_WORKS, SNAPSHOT_WORKS
+from lakeproducts.session import frame_of
 from lakeproducts.sources.files import read_source
 from lakeproducts.sources.snapshot import read_snapshot
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.scratch import stash
+from lakeproducts.storage.table import Version
 
 log = logging.getLogger(__name__)
 
@@ -19,35 +23,60 @@ log = logging.getLogger(__name__)
 FILE_COUNT_TOLERANCE = 16
 
 
-def load_snapshot(
-    lake: Lake,
-    snapshot_path: str,
-    deletions_path: str,
-    release: str,
-    subfield: str = snapshot.SUBFIELD,
-) -> bool:
+@dataclass(frozen=True)
+class SnapshotRelease:
+    """A complete release: where its works and deletions lie, its date, and what to keep of it."""
+
+    works_path: str
+    deletions_path: str
+    date: str
+    subfield: str = snapshot.SUBFIELD
+
+    def __post_init__(self) -> None:
+        iso_day(self.date)
+
+
+def pending_rows(spark: SparkSession, release: SnapshotRelease, watermark: str) -> DataFrame:
+    """The release's rows that changed after `watermark`; none if the release is not after it."""
+    if release.date <= iso_day(watermark):
+        return frame_of(spark, [], SNAPSHOT_WORKS)
+    return read_snapshot(spark, release.works_path, watermark, release.date)
+
+
+def plan_snapshot(spark: SparkSession, release: SnapshotRelease, watermark: str) -> DataFrame:
+    """The partitions that a load from `watermark` would read, with their sizes."""
+    return snapshot.partition_sizes(pending_rows(spark, release, watermark), release.subfield)
+
+
+def load_snapshot(lake: Lake, release: SnapshotRelease, from_nothing: bool = False) -> bool:
     """Apply what changed between the stored watermark and `release`; false if it is not newer.
 
     Updates, inserts, works that left the scope and the publisher's deletions all go into one
     write, which also folds in the daily feed's small files. The watermark moves last.
+
+    `from_nothing` ignores the stored works and reads every partition. Readers keep the old table
+    until the new one is whole.
     """
-    watermark = lake.watermark.get()
-    if iso_day(release) <= iso_day(watermark):
-        log.info("snapshot release %s is not after the watermark %s", release, watermark)
+    if from_nothing:
+        lake.watermark.set(lake.watermark.initial)
+    watermark = iso_day(lake.watermark.get())
+    if release.date <= watermark:
+        log.info("snapshot release %s is not after the watermark %s", release.date, watermark)
         return False
 
-    changed = read_snapshot(lake.spark, snapshot_path, after=watermark, until=release)
-    deleted = read_source(lake.spark, deletions_path, DELETED_WORKS)
     version = lake.works.current()
+    deleted = read_source(lake.spark, release.deletions_path, DELETED_WORKS)
     merged = snapshot.merged_works(
-        lake.works.read(version),
-        snapshot.flatten(changed, subfield).withColumn("loaded_at", timestamp_literal(utc_now())),
+        lake.works.read(Version() if from_nothing else version),
+        pending_rows(lake.spark, release, watermark),
         snapshot.deletions_since(deleted, watermark),
+        release.subfield,
+        loaded_at=timestamp_literal(utc_now()),
     )
     written = lake.works.replace(merged, after=version)
     maintain(lake.works, tolerance=FILE_COUNT_TOLERANCE)
-    lake.watermark.set(release)
-    log.info("loaded snapshot release %s: the table has %d works", release, written.rows)
+    lake.watermark.set(release.date)
+    log.info("loaded snapshot release %s: the table has %d works", release.date, written.row_count)
     return True
 
 
@@ -55,13 +84,19 @@ def apply_deletions(lake: Lake, deletions_path: str) -> DataFrame:
     """Remove the works deleted since the watermark without waiting for a release; return them.
 
     The publisher keeps rewriting its list, so the job lands its own copy and works from that.
+    Most of the list concerns works that were never stored. It is first cut down to those that
+    are, which usually spares the table a shuffle, and the rewrite too if there are none.
     """
     watermark = lake.watermark.get()
     lake.deletions_landing.land(read_source(lake.spark, deletions_path, DELETED_WORKS), watermark)
-    deletions = snapshot.deletions_since(lake.deletions_landing.read([watermark]), watermark)
-    latest = snapshot.latest_deletions(deletions)
+    # CSV reads an empty id back as null.
+    copy = lake.deletions_landing.read([watermark]).fillna("", "work_id")
+    deletions = snapshot.latest_deletions(snapshot.deletions_since(copy, watermark))
 
     version = lake.works.current()
     works = lake.works.read(version)
-    lake.works.replace(works.join(latest, "id", "left_anti"), after=version)
-    return works.join(latest, "id").select("id", "source", "publication_year", "deleted_date")
+    removed = stash(works.select("id", "source", "publication_year").join(deletions, "id"))
+    if removed.row_count:
+        lake.works.replace(works.join(removed.join_side(), "id", "left_anti"), after=version)
+    log.info("removed %d deleted works", removed.row_count)
+    return removed.rows

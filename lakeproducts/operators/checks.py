@@ -1,16 +1,15 @@
 """Declared data checks. Each one finds the rows that break it; none of them raises."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.schemas import STRING, struct
-
-VIOLATIONS = struct(table_name=STRING, column_name=STRING, check_name=STRING, record=STRING)
+from lakeproducts.functions.flags import any_of
 
 
 class CheckId(NamedTuple):
@@ -23,15 +22,19 @@ class CheckId(NamedTuple):
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A rule for single rows. `broken_when` is an SQL condition; where it is null, a row passes."""
+    """A rule for the values of one column. Where `is_broken` is null, a row passes."""
 
     name: str
     column: str
-    broken_when: str
+    is_broken: Callable[[Column], Column]
+
+    def condition(self) -> Column:
+        """Whether a row breaks the rule."""
+        return self.is_broken(F.col(self.column))
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """The rows that break the rule."""
-        return rows.where(self.broken_when)
+        return rows.where(self.condition())
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,8 @@ class UniqueCheck:
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """The repeated values, each with its `count`."""
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in self.key)
-        return rows.where(filled).groupBy(*self.key).count().where("count > 1")
+        filled = rows.where(~any_of(map(F.isnull, self.key)))
+        return filled.groupBy(*self.key).count().where("count > 1")
 
 
 Check = RowCheck | UniqueCheck
@@ -62,25 +65,25 @@ def unique(*key: str) -> Check:
 
 def not_null(column: str) -> Check:
     """The column is never null; an empty string passes."""
-    return RowCheck("not_null", column, f"{column} IS NULL")
+    return RowCheck("not_null", column, F.isnull)
 
 
 def within_range(column: str, low: float, high: float) -> Check:
     """The column lies between the bounds, both included; null passes."""
-    return RowCheck("within_range", column, f"{column} NOT BETWEEN {low} AND {high}")
+    return RowCheck("within_range", column, lambda value: ~value.between(low, high))
 
 
-def accepted_values(column: str, *values: str) -> Check:
+def accepted_values(column: str, *values: object) -> Check:
     """The column is one of `values`; null passes."""
-    listed = ", ".join(map(_quoted, values))
-    return RowCheck("accepted_values", column, f"{column} NOT IN ({listed})")
+    return RowCheck("accepted_values", column, lambda value: ~value.isin(*values))
 
 
 @dataclass(frozen=True)
 class Audit:
-    """Some checks, and their violations as one lazy DataFrame in the shape of `VIOLATIONS`.
+    """Some checks, and their violations as one lazy DataFrame.
 
-    `record` is JSON that identifies the offending row. Audits add up with `+`.
+    A violation is the fields of its `CheckId` and a `record`: JSON that identifies the offending
+    row. The checks among `warnings` never fail a run. Audits add up with `+`.
     """
 
     checks: tuple[CheckId, ...]
@@ -95,9 +98,14 @@ class Audit:
         )
 
 
+def combined(audits: Iterable[Audit]) -> Audit:
+    """One or more audits as one."""
+    return reduce(operator.add, audits)
+
+
 def expect_empty(check: CheckId, offending: DataFrame, warn_only: bool = False) -> Audit:
     """A check written as a query: every row that it returns is a violation."""
-    violations = offending.selectExpr(*_labels(check), "to_json(struct(*)) AS record")
+    violations = offending.select(*_labels(check), _record(["*"]))
     return Audit((check,), violations, frozenset([check] if warn_only else []))
 
 
@@ -111,26 +119,20 @@ def audit_table(name: str, rows: DataFrame, key: Sequence[str], checks: Sequence
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     if row_checks:
         audits.append(_audit_rows(name, rows, key, row_checks))
-    return reduce(Audit.__add__, audits)
+    return combined(audits)
 
 
 def _audit_rows(name: str, rows: DataFrame, key: Sequence[str], checks: list[RowCheck]) -> Audit:
-    rules = {CheckId(name, check.column, check.name): check.broken_when for check in checks}
-    broken = ", ".join(
-        f"if({rule}, struct({', '.join(_labels(check))}), NULL)" for check, rule in rules.items()
-    )
+    rules = {CheckId(name, check.column, check.name): check.condition() for check in checks}
+    broken = F.array(*(F.when(rule, F.struct(*_labels(check))) for check, rule in rules.items()))
     shown = dict.fromkeys([*key, *(check.column for check in checks)])
-    violations = rows.where(" OR ".join(rules.values())).select(
-        F.expr(f"inline(array_compact(array({broken})))"),
-        F.expr(f"to_json(struct({', '.join(shown)})) AS record"),
-    )
-    return Audit(tuple(rules), violations)
+    offending = rows.where(any_of(rules.values()))
+    return Audit(tuple(rules), offending.select(F.inline(F.array_compact(broken)), _record(shown)))
 
 
-def _labels(check: CheckId) -> list[str]:
-    return [f"{_quoted(text)} AS {field}" for field, text in check._asdict().items()]
+def _labels(check: CheckId) -> list[Column]:
+    return [F.lit(text).alias(field) for field, text in check._asdict().items()]
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _record(columns: Iterable[str]) -> Column:
+    return F.to_json(F.struct(*columns)).alias("record")

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.storage.scratch import scratch_folder, stash
+from lakeproducts.storage.scratch import stash
 
 # Items are hashed, which bounds the size of the centres. A collision can only blur which cluster
 # a set joins; distances are computed from the items themselves.
@@ -20,9 +20,9 @@ def cluster_sets(rows: DataFrame, items: str, clusters: int, seed: int) -> DataF
 
     `items` is a sorted, non-empty list without repeats. Equal sets share a cluster.
     """
-    scratch = scratch_folder(rows.sparkSession)
-    rows, written = stash(rows, scratch)
-    if not written.rows:
+    sets = stash(rows)
+    rows = sets.rows
+    if not sets.row_count:
         return rows.selectExpr("*", "0 AS cluster", "0L AS cluster_size", "0D AS distance")
 
     # K-means draws its start per partition, so the sets are laid out by their content alone.
@@ -30,7 +30,7 @@ def cluster_sets(rows: DataFrame, items: str, clusters: int, seed: int) -> DataF
     weighted = (
         rows.groupBy(items)
         .count()
-        .repartition(math.ceil(written.rows / SETS_PER_PARTITION), items)
+        .repartition(math.ceil(sets.row_count / SETS_PER_PARTITION), items)
         .sortWithinPartitions(items)
     )
     hashing = HashingTF(inputCol=items, outputCol="features", numFeatures=BUCKETS, binary=True)
@@ -52,9 +52,8 @@ def _with_distances(assigned: DataFrame, items: str) -> DataFrame:
             F.expr("sum(pow(holders, 2)) / pow(sum(sets), 2) AS mean_norm"),
         )
     )
-    overlap = f"aggregate({items}, 0L, (total, item) -> total + holders[item]) / cluster_size"
-    return assigned.join(means, "cluster").selectExpr(
-        *assigned.columns,
-        "cluster_size",
-        f"greatest(size({items}) - 2 * {overlap} + mean_norm, 0) AS distance",
+    shared = F.aggregate(items, F.lit(0.0), lambda total, item: total + F.col("holders")[item])
+    distance = F.size(items) - 2 * shared / F.col("cluster_size") + F.col("mean_norm")
+    return assigned.join(stash(means).join_side(), "cluster").select(
+        *assigned.columns, "cluster_size", F.greatest(distance, F.lit(0)).alias("distance")
     )

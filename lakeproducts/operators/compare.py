@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeproducts.functions.flags import any_of
 
 
 def differences(
@@ -10,22 +13,21 @@ def differences(
 ) -> DataFrame:
     """The keys that exist on one side only or differ in a `compared` column, null equal to null.
 
-    Each side holds a key once. Its other columns come back as the struct `before` or `after`,
-    null where the side lacks the key, and `change` is 'added', 'removed' or 'changed'.
+    Each side holds a key once. `change` is 'added', 'removed' or 'changed', and every other column
+    comes back twice, ending in `_before` and `_after`; it is null where that side lacks the key.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        values = ", ".join(column for column in rows.columns if column not in key)
-        return rows.selectExpr(*key, f"struct({values}) AS {name}")
-
-    same = " AND ".join(f"before.{name} <=> after.{name}" for name in compared)
-    change = f"""
-        CASE WHEN before IS NULL THEN 'added'
-             WHEN after IS NULL THEN 'removed'
-             WHEN NOT ({same}) THEN 'changed' END AS change"""
+    values = [name for name in before.columns if name not in key]
+    sides = {"before": before, "after": after}
+    left, right = (rows.select(*key, F.struct(*values).alias(side)) for side, rows in sides.items())
+    old, new = map(F.col, sides)
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(any_of(~old[name].eqNullSafe(new[name]) for name in compared), "changed")
+    )
+    both = [F.col(side)[name].alias(f"{name}_{side}") for name in values for side in sides]
     return (
-        side(before, "before")
-        .join(side(after, "after"), list(key), "full")
-        .selectExpr(*key, change, "before", "after")
+        left.join(right, list(key), "full")
+        .select(*key, change.alias("change"), *both)
         .where("change IS NOT NULL")
     )

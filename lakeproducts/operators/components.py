@@ -5,74 +5,58 @@ component analysis" (ICDE 2020). Every pass shrinks the graph by a constant fact
 expectation, so even a long chain takes a logarithmic number of passes.
 """
 
-from collections.abc import Iterable
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.session import frame_of
-from lakeproducts.storage.scratch import scratch_folder, stash
+from lakeproducts.storage.scratch import Stash, scratch_folder, stash
 
-# Once contraction has left no more edges than this, further Spark jobs would be all overhead.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `vertex` of the edges (`a`, `b`) the `component` it belongs to.
 
-    A component is named after an arbitrary one of its vertices. Each pass is written to the
-    shared folder, which keeps plans short and survives the loss of executors.
+    A component is named after an arbitrary one of its vertices. Passes go on until no edge is
+    left. Each is written to the shared folder, which keeps plans short and survives the loss of
+    executors.
     """
-    spark = edges.sparkSession
-    scratch = scratch_folder(spark)
-    contractions = []
-    while True:
-        leaders, _ = stash(_leaders(edges, seed=len(contractions)), scratch)
-        contractions.append(leaders)
-        edges, written = stash(_between_leaders(edges, leaders), scratch)
-        if written.rows <= remainder_edges:
+    scratch = scratch_folder(edges.sparkSession)
+    contractions: list[Stash] = []
+    for seed in count():
+        contractions.append(stash(_leaders(edges, seed), scratch))
+        remaining = stash(_between_leaders(edges, contractions[-1].join_side()), scratch)
+        if not remaining.row_count:
             break
+        edges = remaining.rows
 
-    labels = frame_of(spark, _label_remainder(edges.collect()), leaders.schema)
+    labels = contractions.pop().rows
     for leaders in reversed(contractions):
-        later = labels.selectExpr("vertex AS component", "component AS merged_into")
-        labels = leaders.join(later, "component", "left").selectExpr(
-            "vertex", "coalesce(merged_into, component) AS component"
+        later = labels.toDF("component", "merged_into")
+        labels = leaders.rows.join(later, "component", "left").select(
+            "vertex", F.coalesce("merged_into", "component").alias("component")
         )
     return labels
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each vertex joins whichever of itself and its neighbours hashes lowest."""
-    choices = edges.selectExpr(
-        "a", "b", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS choice"
-    )
+
+    def lot(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
+
+    choice = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        choices.selectExpr("explode(array(a, b)) AS vertex", "choice")
+        edges.select(choice.alias("choice"), F.explode(F.array("a", "b")).alias("vertex"))
         .groupBy("vertex")
-        .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+        .agg(F.min_by("choice", lot("choice")).alias("component"))
     )
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
-        edges.join(leaders.selectExpr("vertex AS a", "component AS of_a"), "a")
-        .join(leaders.selectExpr("vertex AS b", "component AS of_b"), "b")
+        edges.join(leaders.toDF("a", "of_a"), "a")
+        .join(leaders.toDF("b", "of_b"), "b")
         .where("of_a != of_b")
         .selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
         .distinct()
     )
-
-
-def _label_remainder(edges: Iterable[tuple]) -> list[tuple]:
-    parents = {}
-
-    def root(vertex):
-        while (parent := parents.setdefault(vertex, vertex)) != vertex:
-            parents[vertex] = parents[parent]
-            vertex = parents[parent]
-        return vertex
-
-    for a, b in edges:
-        parents[root(a)] = root(b)
-    return [(vertex, root(vertex)) for vertex in parents]

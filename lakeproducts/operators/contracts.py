@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeproducts.functions.flags import any_of
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -46,8 +48,8 @@ class Contract:
 
     def null_rows(self, offered: StructType) -> Column:
         """An aggregate: the number of rows with a null in a required column that is present."""
-        nulls = [f"{name} IS NULL" for name in self.required if name in offered.names]
-        return F.expr(f"count_if({' OR '.join(nulls) or 'false'})")
+        nulls = [F.isnull(name) for name in self.required if name in offered.names]
+        return F.count_if(any_of(nulls))
 
 
 def _types_by_name(schema: StructType) -> dict[str, str]:

@@ -1,7 +1,8 @@
 """Slowly changing dimensions (type 2) over numbered releases, each a full copy of its source.
 
 A history row holds a value from `valid_from_version` up to, but not including,
-`valid_to_version`, which is null while the value is current.
+`valid_to_version`, which is null while the value is current. A sound history has one current row
+per key, but nothing here relies on that: a key may have any number of rows.
 """
 
 from collections.abc import Sequence
@@ -29,18 +30,18 @@ class HistorySize(NamedTuple):
 
 def history_size(history: DataFrame) -> HistorySize:
     """Count a history's rows, repeats included."""
-    rows, closed = history.selectExpr("count(*)", f"count({VALID_TO})").first()
+    rows, closed = history.agg(F.count("*"), F.count(VALID_TO)).first()
     return HistorySize(rows, rows - closed, closed)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
     """The rows that no release has closed."""
-    return history.where(f"{VALID_TO} IS NULL")
+    return history.where(F.isnull(VALID_TO))
 
 
 def closed_rows(history: DataFrame) -> DataFrame:
     """The rows that a release revised or withdrew."""
-    return history.where(f"{VALID_TO} IS NOT NULL")
+    return history.where(F.isnotnull(VALID_TO))
 
 
 def opened_rows(rows: DataFrame, version: int, **stamps: Column) -> DataFrame:
@@ -67,49 +68,51 @@ def release_changes(
 
     `change` says how, and the struct `incoming` holds the release's tracked values. A key is
     unchanged if the least and the greatest of its current rows both equal the release's, null
-    equal to null. One aggregate over both sides finds that out without a join, however many
-    current rows a key has.
+    equal to null. One aggregate over both sides finds that out without a join.
     """
-    per_key = (
-        _side_by_side(current, release, key, tracked)
-        .groupBy(*key)
-        .agg(*_side_summaries(), F.expr("min(held) AS least"), F.expr("max(held) AS greatest"))
+    values = F.struct(*tracked)
+    both_sides = current.select(*key, values.alias("held")).unionByName(
+        release.select(*key, values.alias("offered")), allowMissingColumns=True
+    )
+    least, greatest, incoming = F.min("held"), F.max("held"), F.max("offered")
+    change = (
+        F.when(least.isNull(), NEW)
+        .when(incoming.isNull(), WITHDRAWN)
+        .when((least != incoming) | (greatest != incoming), CHANGED)
+    )
+    return (
+        both_sides.groupBy(*key)
+        .agg(change.alias("change"), incoming.alias("incoming"))
+        .where("change IS NOT NULL")
     )
-    changes = _differing(per_key, "least != incoming OR greatest != incoming")
-    return changes.select(*key, "change", "incoming")
 
 
-def release_differences(
-    current: DataFrame,
-    release: DataFrame,
-    key: Sequence[str],
-    tracked: Sequence[str],
-    shown: str,
+def describe_changes(
+    current: DataFrame, changes: DataFrame, key: Sequence[str], shown: str
 ) -> DataFrame:
     """`release_changes` in detail: the `changed_columns`, and the column `shown` on both sides.
 
     `current_value` is the greatest among the key's current rows.
     """
-    differs = [
-        f"""if(min(struct(held.{name})) FILTER (WHERE held IS NOT NULL) != struct(max(offered).{name})
-               OR max(struct(held.{name})) != struct(max(offered).{name}), '{name}', NULL)"""
-        for name in tracked
+    change, incoming = F.col("change"), F.col("incoming")
+    incoming_value = incoming[shown].alias("incoming_value")
+    differing = [
+        F.when(F.bool_or((change == CHANGED) & ~incoming[name].eqNullSafe(F.col(name))), name)
+        for name in changes.schema["incoming"].dataType.names
     ]
-    per_key = (
-        _side_by_side(current, release, key, tracked)
-        .groupBy(*key)
+    held = (
+        current.join(changes.where(change != NEW), list(key))
+        .groupBy(*key, change, incoming_value)
         .agg(
-            *_side_summaries(),
-            F.expr(f"array_compact(array({', '.join(differs)})) AS differing"),
-            F.expr(f"max(held.{shown}) AS current_value"),
+            F.array_compact(F.array(*differing)).alias("changed_columns"),
+            F.max(shown).alias("current_value"),
         )
     )
-    return _differing(per_key, "size(differing) > 0").selectExpr(
-        *key,
-        "change",
-        f"if(change = '{CHANGED}', differing, array()) AS changed_columns",
-        "current_value",
-        f"incoming.{shown} AS incoming_value",
+    new = changes.where(change == NEW).select(
+        *key, change, incoming_value, F.array().alias("changed_columns")
+    )
+    return held.unionByName(new, allowMissingColumns=True).select(
+        *key, "change", "changed_columns", "current_value", "incoming_value"
     )
 
 
@@ -121,8 +124,9 @@ def apply_changes(
     All rows of a changed or withdrawn key are closed with `version`, and every changed or new
     key gets a row that starts there. `stamps` fill the remaining columns of the new rows.
     """
-    closing = changes.where(f"change != '{NEW}'").select(*key, F.lit(version).alias(VALID_TO))
-    incoming = changes.where(f"change != '{WITHDRAWN}'").select(*key, "incoming.*")
+    change = F.col("change")
+    closing = changes.where(change != NEW).select(*key, F.lit(version).alias(VALID_TO))
+    incoming = changes.where(change != WITHDRAWN).select(*key, "incoming.*")
     carried = current.drop(VALID_TO).join(closing, list(key), "left")
     return carried.unionByName(opened_rows(incoming, version, **stamps)).select(current.columns)
 
@@ -145,14 +149,15 @@ def revisions(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each closed row's `previous` value beside the `revised` one that starts where it ends.
 
     `change_type` is 'withdrawn' if no row starts there. An inner and an anti join stand in for
-    a left join, because Spark can split a hot key on both sides of an inner join only.
+    a left join, because Spark can split a hot key on both sides of an inner join only. Both sides
+    grow with the history, so neither is ever broadcast.
     """
     handover = [*key, VALID_TO]
-    closed = closed_rows(history).selectExpr(*key, VALID_FROM, VALID_TO, f"{value} AS previous")
-    opened = history.selectExpr(*key, f"{VALID_FROM} AS {VALID_TO}", f"{value} AS revised")
-    revised = closed.join(opened, handover).withColumn("change_type", F.lit(REVISED))
-    withdrawn = closed.join(opened.select(handover).distinct(), handover, "left_anti")
-    return revised.unionByName(
+    closed = closed_rows(history).select(*handover, VALID_FROM, F.col(value).alias("previous"))
+    opened = history.select(*key, F.col(VALID_FROM).alias(VALID_TO), F.col(value).alias("revised"))
+    revised = closed.join(opened.hint("merge"), handover)
+    withdrawn = closed.join(opened.select(handover).distinct().hint("merge"), handover, "left_anti")
+    return revised.withColumn("change_type", F.lit(REVISED)).unionByName(
         withdrawn.withColumn("change_type", F.lit(WITHDRAWN)), allowMissingColumns=True
     )
 
@@ -160,9 +165,9 @@ def revisions(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 def violations(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys with several current rows, and rows whose range holds no version, by `problem`."""
     doubled = current_rows(history).groupBy(*key).count().where("count > 1")
-    hollow = history.where(f"{VALID_TO} <= {VALID_FROM}")
-    return doubled.selectExpr(*key, "'two current rows' AS problem").union(
-        hollow.selectExpr(*key, "'empty or reversed range' AS problem")
+    hollow = history.where(F.col(VALID_TO) <= F.col(VALID_FROM))
+    return doubled.select(*key, F.lit("two current rows").alias("problem")).union(
+        hollow.select(*key, F.lit("empty or reversed range"))
     )
 
 
@@ -180,14 +185,14 @@ def overlaps(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         ranges.groupBy(*key)
         .agg(F.collect_list(one_range).alias("ranges"), F.sum("rows").alias("rows"))
         .where("rows > 1")
-        .withColumn("version", F.explode(F.array_distinct(f"ranges.{VALID_FROM}")))
+        .withColumn("version", F.explode(F.array_distinct(F.col("ranges")[VALID_FROM])))
         .withColumn("valid", F.filter("ranges", lambda row: is_valid_in(F.col("version"), row)))
-        .selectExpr(
+        .select(
             *key,
             "version",
-            "aggregate(valid.rows, 0L, (total, rows) -> total + rows) AS valid_rows",
-            "array_min(valid.lowest) AS lowest",
-            "array_max(valid.highest) AS highest",
+            F.expr("aggregate(valid.rows, 0L, (total, rows) -> total + rows)").alias("valid_rows"),
+            F.array_min("valid.lowest").alias("lowest"),
+            F.array_max("valid.highest").alias("highest"),
         )
         .where("valid_rows > 1")
     )
@@ -195,26 +200,6 @@ def overlaps(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
 def versions(history: DataFrame) -> Column:
     """Every version that opened or closed a row, as a sorted list in a scalar subquery."""
-    bounds = history.select(F.explode(F.array(VALID_FROM, VALID_TO)).alias("version")).distinct()
-    return bounds.agg(F.sort_array(F.collect_list("version"))).scalar()
-
-
-def _side_by_side(
-    current: DataFrame, release: DataFrame, key: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    values = f"struct({', '.join(tracked)})"
-    return current.selectExpr(*key, f"{values} AS held").unionByName(
-        release.selectExpr(*key, f"{values} AS offered"), allowMissingColumns=True
-    )
-
-
-def _side_summaries() -> list[Column]:
-    return [F.expr("count(held) > 0 AS is_held"), F.expr("max(offered) AS incoming")]
-
-
-def _differing(per_key: DataFrame, values_differ: str) -> DataFrame:
-    change = f"""
-        CASE WHEN NOT is_held THEN '{NEW}'
-             WHEN incoming IS NULL THEN '{WITHDRAWN}'
-             WHEN {values_differ} THEN '{CHANGED}' END"""
-    return per_key.withColumn("change", F.expr(change)).where("change IS NOT NULL")
+    ranges = history.select(VALID_FROM, VALID_TO).distinct()
+    bounds = ranges.select(F.explode(F.array(VALID_FROM, VALID_TO)).alias("version"))
+    return bounds.agg(F.sort_array(F.collect_set("version"))).scalar()

@@ -39,7 +39,7 @@ def positive_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataF
         .withColumn("reached", reached)
         .transform(_holding_a_middle_rank)
         .groupBy(*group)
-        .agg(F.expr(f"min({value}) / 2 + max({value}) / 2 AS median"))
+        .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
     )
 
 

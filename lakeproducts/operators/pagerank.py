@@ -27,16 +27,16 @@ def weighted_pagerank(
     """Each `vertex` with its `degree`, its `strength` (sum of weights) and its `score`.
 
     `edges` holds each pair once, as `a`, `b` and a positive `weight`. The scores add up to 1,
-    and their errors to less than `tolerance`: each iteration shrinks them by `damping`.
+    and their errors to less than `tolerance`: each iteration shrinks them by `damping` or more.
     """
     scratch = scratch_folder(edges.sparkSession)
-    edges, written = stash(edges, scratch)
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "weight")
+    graph = stash(edges, scratch)
+    arcs = graph.rows.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "weight")
     vertices = arcs.groupBy("vertex").agg(
         F.count("*").alias("degree"), F.sum("weight").alias("strength")
     )
     iterations = math.ceil(math.log(tolerance / 2, damping))
-    if written.rows <= small_graph_edges:
+    if graph.row_count <= small_graph_edges:
         scores = _iterate_in_memory(arcs, damping, iterations)
     else:
         scores = _iterate_with_joins(arcs, vertices, damping, iterations, scratch)
@@ -59,17 +59,19 @@ def _iterate_in_memory(arcs: DataFrame, damping: float, iterations: int) -> Data
 def _iterate_with_joins(
     arcs: DataFrame, vertices: DataFrame, damping: float, iterations: int, scratch: Location
 ) -> DataFrame:
-    vertices, written = stash(vertices, scratch)
-    uniform = 1 / written.rows
-    portions, _ = stash(
-        arcs.join(vertices, "vertex").selectExpr(
+    strengths = stash(vertices, scratch)
+    portions = stash(
+        arcs.join(strengths.join_side(), "vertex").selectExpr(
             "vertex", "neighbour", "weight / strength AS portion"
         ),
         scratch,
     )
-    scores = vertices.select("vertex", F.lit(uniform).alias("score"))
+    uniform = 1 / strengths.row_count
     score = (1 - damping) * uniform + damping * F.expr("sum(score * portion)")
+    scores = stash(strengths.rows.select("vertex", F.lit(uniform).alias("score")), scratch)
     for _ in range(iterations):
-        received = portions.join(scores, "vertex").groupBy(F.col("neighbour").alias("vertex"))
-        scores, _ = stash(received.agg(score.alias("score")), scratch)
-    return scores
+        with scores.folder:
+            passed_on = portions.rows.join(scores.join_side(), "vertex")
+            received = passed_on.groupBy(F.col("neighbour").alias("vertex"))
+            scores = stash(received.agg(score.alias("score")), scratch)
+    return scores.rows

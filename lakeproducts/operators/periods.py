@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def period_grid(cells: DataFrame, entity: str, period: str, value: str) -> DataFrame:
-    """Give every entity a row for every period that any entity has; `value` is null in a gap.
+def period_grid(cells: DataFrame, entity: str, period: str, count: str) -> DataFrame:
+    """Give every entity a row for every period in which any has a `count` above 0; a gap has 0.
 
     `cells` holds each entity and period once. `first_period` is the entity's own earliest.
-    Each entity's row is expanded in place along the list of periods, so nothing is joined.
+    Each entity's row is expanded in place along the list of periods, so nothing is joined. That
+    list needs the counts too, which lets Spark compute `cells` once for both uses.
     """
-    periods = cells.select(period).distinct().agg(F.collect_list(period)).scalar()
+    periods = cells.agg(F.collect_set(F.when(F.col(count) > 0, F.col(period)))).scalar()
+    in_period = F.coalesce(F.try_element_at("by_period", period), F.lit(0))
     return (
         cells.groupBy(entity)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct(period, value))).alias("by_period"),
+            F.map_from_entries(F.collect_list(F.struct(period, count))).alias("by_period"),
             F.min(period).alias("first_period"),
         )
         .withColumn("periods", periods)
         .withColumn(period, F.explode_outer("periods"))
-        .select(entity, period, F.try_element_at("by_period", period).alias(value), "first_period")
+        .select(entity, period, in_period.alias(count), "first_period")
     )
 
 

@@ -2,6 +2,9 @@
 
 A stored row is replaced only by a strictly later version, never when either version is null.
 That makes every operator here idempotent: applying the same changes again changes nothing.
+
+Changes are reduced per key by aggregates, not windows. Every task then shrinks its own rows to
+one per key before the shuffle, so a key with a third of all rows costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -18,13 +21,8 @@ KEEP = "keep"
 def newest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Each key's row that is greatest by `order`, nulls lowest, and `aggregates` over the key.
-
-    This is an aggregate, not a window: every task reduces its own rows to one per key before the
-    shuffle, so a key with a third of all rows costs no more than any other.
-    """
-    values = [name for name in rows.columns if name not in key]
-    newest = F.expr(f"max_by({_struct(values)}, {_struct(order)}) AS newest")
+    """Each key's row that is greatest by `order`, nulls lowest, and `aggregates` over the key."""
+    newest = F.max_by(_values(rows, key), F.struct(*order)).alias("newest")
     extra = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return rows.groupBy(*key).agg(newest, *extra).select(*key, "newest.*", *aggregates)
 
@@ -43,25 +41,28 @@ def merge_actions(
     not stored, it has no row here. Such changes are shuffled without their values, which
     matters when most of a source is out of scope.
     """
-    values = _struct([name for name in stored.columns if name not in key])
-    offered = changes.selectExpr(
-        *key, f"{version} AS incoming_version", f"if(in_scope, {values}, NULL) AS incoming"
+    values = _values(stored, key)
+    offered = changes.select(
+        *key,
+        F.col(version).alias("incoming_version"),
+        F.when(F.col("in_scope"), values).alias("incoming"),
     )
     order = ["incoming_version"]
     if deletions is not None:
-        tombstones = deletions.selectExpr(*key, "true AS is_deleted")
+        tombstones = deletions.select(*key, F.lit(True).alias("is_deleted"))
         offered = offered.unionByName(tombstones, allowMissingColumns=True)
         order.insert(0, "is_deleted")
-    action = f"""
-        CASE WHEN is_changed AND incoming IS NULL THEN '{DELETE}'
-             WHEN stored IS NULL THEN '{INSERT}'
-             WHEN incoming_version > stored.{version} THEN '{UPDATE}'
-             ELSE '{KEEP}' END"""
+    action = (
+        F.when(F.expr("is_changed AND incoming IS NULL"), DELETE)
+        .when(F.isnull("stored"), INSERT)
+        .when(F.col("incoming_version") > F.col("stored")[version], UPDATE)
+        .otherwise(KEEP)
+    )
     return (
-        stored.selectExpr(*key, f"{values} AS stored")
+        stored.select(*key, values.alias("stored"))
         .join(newest_per_key(offered, key, order, is_changed=F.lit(True)), list(key), "full")
         .where("stored IS NOT NULL OR incoming IS NOT NULL")
-        .withColumn("action", F.expr(action))
+        .withColumn("action", action)
     )
 
 
@@ -73,46 +74,70 @@ def merge(
     deletions: DataFrame | None = None,
 ) -> DataFrame:
     """The table that results from `merge_actions`. Each input is shuffled once."""
+    action = F.col("action")
+    merged = F.when(action == KEEP, F.col("stored")).otherwise(F.col("incoming"))
     return (
         merge_actions(stored, changes, key, version, deletions)
-        .where(f"action != '{DELETE}'")
-        .selectExpr(*key, f"if(action = '{KEEP}', stored, incoming) AS merged")
+        .where(action != DELETE)
+        .withColumn("merged", merged)
         .select(*key, "merged.*")
     )
 
 
-def upserts_in_order(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str, batch: str
+def upserts(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str, batch_number: Column
 ) -> DataFrame:
-    """What upserting the batches of `changes` one after the other would do, in a single pass.
+    """The rows that `stored` must take, as if the batches of `changes` were upserted in turn.
 
-    Returns each key's newest row per `batch`, with its `action`, the number of `records` it
-    stands for, and `is_final` on the one row per key, if any, that the table must take.
-
-    No loop is needed because the version a key holds before a batch is the greatest seen so
-    far, unless the key started with a null version, which nothing replaces.
+    No loop over the batches is needed. A key ends with its latest version, as the earliest batch
+    to have it gave it, unless it is new and first arrives without a version: nothing replaces that.
     """
-    per_batch = newest_per_key(changes, [*key, batch], [version], records=F.count("*"))
-    # With few changed keys Spark broadcasts them, and the table is filtered where it lies.
-    known = stored.join(changes.select(*key).distinct(), list(key), "left_semi").selectExpr(
-        *key, f"struct({version}) AS stored"
+    values, incoming = _values(changes, key), F.col(version)
+    unversioned = F.when(incoming.isNull(), values)
+    candidates = changes.groupBy(*key).agg(
+        F.max_by(values, F.struct(incoming, -batch_number)).alias("newest"),
+        F.max_by(unversioned, F.struct(-batch_number, incoming)).alias("unversioned_start"),
+    )
+    is_new = F.isnull("stored")
+    taken = F.coalesce(F.when(is_new, F.col("unversioned_start")), "newest")
+    return (
+        candidates.join(_stored_versions(stored, changes, key, version), list(key), "left")
+        .where(is_new | (F.col("newest")[version] > F.col("stored")[version]))
+        .withColumn("taken", taken)
+        .select(*key, "taken.*")
     )
 
+
+def upsert_actions(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str, batch: str
+) -> DataFrame:
+    """The `action` that each `batch` would take on each of its keys, and the key's `records` in it.
+
+    The version that a key holds before a batch is the greatest so far, unless it started as null.
+    """
+    incoming = F.col(version)
+    per_batch = changes.groupBy(*key, batch).agg(
+        F.max(version).alias(version), F.count("*").alias("records")
+    )
     in_order = Window.partitionBy(*key).orderBy(batch)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    all_batches = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    incoming = F.col(version)
     initial = F.coalesce("stored", F.first(F.struct(version)).over(in_order))[version]
     held = F.when(initial.isNotNull(), F.greatest(initial, F.max(version).over(earlier)))
-    inserts = F.isnull("stored") & (F.row_number().over(in_order) == 1)
-    is_last_version = incoming.isNull() | (incoming == F.max(version).over(all_batches))
-    return (
-        per_batch.join(known, list(key), "left")
-        .withColumn("action", F.when(inserts, INSERT).when(incoming > held, UPDATE).otherwise(KEEP))
-        .withColumn("is_final", (F.col("action") != KEEP) & is_last_version)
-        .drop("stored")
+    is_new = F.isnull("stored") & (F.row_number().over(in_order) == 1)
+    action = F.when(is_new, INSERT).when(incoming > held, UPDATE).otherwise(KEEP)
+    known = _stored_versions(stored, changes, key, version)
+    return per_batch.join(known, list(key), "left").select(
+        *key, batch, "records", action.alias("action")
     )
 
 
-def _struct(names: Sequence[str]) -> str:
-    return f"struct({', '.join(f'`{name}`' for name in names)})"
+def _stored_versions(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str
+) -> DataFrame:
+    """Of few changes Spark broadcasts the keys, and the table is filtered where it lies."""
+    changed = stored.join(changes.select(*key).distinct(), list(key), "left_semi")
+    return changed.select(*key, F.struct(version).alias("stored"))
+
+
+def _values(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in key))

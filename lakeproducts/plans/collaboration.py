@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from lakeproducts.functions.arrays import distinct_filled
 from lakeproducts.operators.components import connected_components
 from lakeproducts.operators.pagerank import weighted_pagerank
-from lakeproducts.storage.scratch import materialize
+from lakeproducts.plans.research import product_year
+from lakeproducts.storage.scratch import stash
 
 
 def country_collaboration(countable: DataFrame) -> DataFrame:
     """Works per pair of countries and year, counted whole and split evenly over their pairs."""
-    year = F.col("publication_year").cast("bigint").alias("publication_year")
     return (
         _country_pairs(countable, "publication_year")
-        .groupBy("country_a", "country_b", year)
+        .groupBy("country_a", "country_b", product_year())
         .agg(F.expr("sum(works) AS works"), F.expr("sum(works / pairs) AS fractional_works"))
     )
 
@@ -37,28 +37,28 @@ def collaboration_groups(countable: DataFrame) -> DataFrame:
     A work links its institutions to the smallest of them, its anchor. That connects them just
     as well as all their pairs would, with one link each, and puts the work in exactly one group.
     """
-    links = materialize(
+    links = stash(
         countable.select(distinct_filled("institution_ids").alias("institutions"))
         .selectExpr("array_min(institutions) AS anchor", "institutions")
         .selectExpr("anchor", "explode(institutions) AS vertex")
         .groupBy("anchor", "vertex")
         .agg(F.expr("count_if(anchor = vertex) AS anchored_works"))
-    )
+    ).rows
     labels = connected_components(
         links.where("anchor != vertex").selectExpr("anchor AS a", "vertex AS b")
     )
-    members = materialize(
+    members = stash(
         links.groupBy("vertex")
         .agg(F.sum("anchored_works").alias("anchored_works"))
         .join(labels, "vertex", "left")
         .withColumn("component", F.coalesce("component", "vertex"))
-    )
+    ).rows
     groups = members.groupBy("component").agg(
         F.min("vertex").alias("group_id"),
         F.count("*").alias("group_size"),
         F.sum("anchored_works").alias("group_works"),
     )
-    return members.join(materialize(groups), "component").selectExpr(
+    return members.join(stash(groups).join_side(), "component").selectExpr(
         "vertex AS institution_id", "group_id", "group_size", "group_works"
     )
 

@@ -21,22 +21,27 @@ LEFT = "left"
 NOT_YET_REPORTING = "not yet reporting"
 
 
+def tonnes(kilograms: str) -> Column:
+    """A column of kilograms in tonnes, not rounded."""
+    return F.col(kilograms) / 1000
+
+
 def current_air_releases(history: DataFrame, countries: DataFrame) -> DataFrame:
     """The current values with country code, tonnes and activity flags. No row is dropped."""
     return (
         current_rows(history)
         .join(countries, "country_name", "left")
-        .selectExpr(
+        .select(
             *RELEASE_KEY,
             "country_code",
             "country_name",
             "sector_code",
             "annex_activity",
             "releases_kg",
-            "releases_kg / 1000 AS releases_tonnes",
+            tonnes("releases_kg").alias("releases_tonnes"),
             "confidentiality_reason",
-            f"sector_code <=> '{CHEMICAL_SECTOR}' AS is_chemical_industry",
-            f"annex_activity <=> '{POLYMER_ACTIVITY}' AS is_polymer_production",
+            F.col("sector_code").eqNullSafe(CHEMICAL_SECTOR).alias("is_chemical_industry"),
+            F.col("annex_activity").eqNullSafe(POLYMER_ACTIVITY).alias("is_polymer_production"),
             "valid_from_version",
         )
     )
@@ -49,15 +54,17 @@ def chemical_sector_by_country_year(current: DataFrame) -> DataFrame:
     Reducing to facilities first gives both distinct counts without multiplying the rows.
     """
     year = F.col("reporting_year").cast("bigint").alias("reporting_year")
+    is_polymer = F.col("is_polymer_production")
+    is_co2, is_nmvoc = F.col("pollutant") == CO2, F.col("pollutant") == NMVOC
     facilities = (
         current.where("is_chemical_industry")
         .groupBy("country_code", year, "facility_id")
         .agg(
-            F.expr("bool_or(is_polymer_production) AS makes_polymers"),
-            _tonnes(f"pollutant = '{CO2}'").alias("co2"),
-            _tonnes(f"pollutant = '{CO2}' AND is_polymer_production").alias("polymer_co2"),
-            _tonnes(f"pollutant = '{NMVOC}' AND is_polymer_production").alias("polymer_nmvoc"),
-            F.expr("count_if(releases_kg IS NULL) AS confidential"),
+            F.bool_or(is_polymer).alias("makes_polymers"),
+            _total_tonnes(is_co2).alias("co2"),
+            _total_tonnes(is_co2 & is_polymer).alias("polymer_co2"),
+            _total_tonnes(is_nmvoc & is_polymer).alias("polymer_nmvoc"),
+            F.count_if(F.isnull("releases_kg")).alias("confidential"),
         )
     )
     return facilities.groupBy("country_code", "reporting_year").agg(
@@ -94,39 +101,49 @@ def reporting_coverage(rows: DataFrame, countries: DataFrame, exits: DataFrame)
         .groupBy("country_code", "reporting_year")
         .agg(F.count_distinct("facility_id").alias("facilities"))
     )
-    status = f"""
-        CASE WHEN facilities > 0 THEN '{REPORTED}'
-             WHEN reporting_year < first_period THEN '{NOT_YET_REPORTING}'
-             WHEN reporting_year > last_reporting_year THEN '{LEFT}'
-             ELSE '{MISSING}' END AS status"""
+    year = F.col("reporting_year")
+    status = (
+        F.when(F.col("facilities") > 0, REPORTED)
+        .when(year < F.col("first_period"), NOT_YET_REPORTING)
+        .when(year > F.col("last_reporting_year"), LEFT)
+        .otherwise(MISSING)
+    )
     return (
         period_grid(reported, "country_code", "reporting_year", "facilities")
         .join(exits, "country_code", "left")
-        .selectExpr(
-            "country_code",
-            "bigint(reporting_year) AS reporting_year",
-            "coalesce(facilities, 0) AS facilities",
-            status,
-        )
+        .select("country_code", year.cast("bigint"), "facilities", status.alias("status"))
     )
 
 
 def reporting_gaps(coverage: DataFrame) -> DataFrame:
     """The years in which a country that should report has no facility at all."""
-    return coverage.where(f"status = '{MISSING}'").select("country_code", "reporting_year")
+    return coverage.where(F.col("status") == MISSING).select("country_code", "reporting_year")
 
 
 def coverage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cells whose status differs between two builds of `reporting_coverage`."""
     key = ["country_code", "reporting_year"]
-    return differences(before, after, key, ["status"]).selectExpr(
-        *key,
-        "before.status AS status_before",
-        "after.status AS status_after",
-        "before.facilities AS facilities_before",
-        "after.facilities AS facilities_after",
+    return differences(before, after, key, ["status"]).select(
+        *key, "status_before", "status_after", "facilities_before", "facilities_after"
+    )
+
+
+def unlisted_countries(current: DataFrame) -> DataFrame:
+    """The country names that the list lacks, with what is reported under each.
+
+    One of them with `chemical_values` is enough to keep two products from being published.
+    """
+    return (
+        current.where("country_code IS NULL")
+        .groupBy("country_name")
+        .agg(
+            F.count_distinct("facility_id").alias("facilities"),
+            F.count("*").alias("current_values"),
+            F.count_if("is_chemical_industry").alias("chemical_values"),
+            F.min("valid_from_version").alias("since_version"),
+        )
     )
 
 
-def _tonnes(condition: str) -> Column:
-    return F.expr(f"sum(releases_tonnes) FILTER (WHERE {condition})")
+def _total_tonnes(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("releases_tonnes")))

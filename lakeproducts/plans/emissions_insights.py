@@ -1,13 +1,13 @@
-"""Further views of the register: restated totals, likely unit mistakes, facility counts."""
+"""Further views of the register: restatements, likely unit mistakes, and who reports when."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeproducts.functions.sketches import distinct_estimate, distinct_sketch
-from lakeproducts.operators.history import current_rows, is_valid_in, versions
+from lakeproducts.operators.history import REVISED, WITHDRAWN, current_rows, is_valid_in, versions
 from lakeproducts.operators.medians import positive_medians
-from lakeproducts.plans.emissions import CHEMICAL_SECTOR, CO2
-from lakeproducts.storage.scratch import materialize
+from lakeproducts.plans.emissions import CHEMICAL_SECTOR, CO2, tonnes
+from lakeproducts.storage.scratch import stash
 
 # Mixing up grams, kilograms and tonnes moves a value by a factor of 1000; real swings rarely
 # reach 100. A shorter series has no median worth trusting.
@@ -19,14 +19,14 @@ def emissions_restatement(history: DataFrame) -> DataFrame:
     """Each year's chemical industry CO2 as every version stated it, beside the version before."""
     stated_in = F.filter("versions", lambda version: is_valid_in(version))
     totals = (
-        history.where(f"sector_code = '{CHEMICAL_SECTOR}' AND pollutant = '{CO2}'")
+        history.where((F.col("sector_code") == CHEMICAL_SECTOR) & (F.col("pollutant") == CO2))
         .withColumn("versions", versions(history))
         .withColumn("version", F.explode(stated_in))
         .withColumn("previous_version", F.expr("array_max(filter(versions, v -> v < version))"))
         .groupBy("version", "previous_version", "reporting_year")
         .agg(
-            F.expr("count(DISTINCT facility_id) AS facilities"),
-            F.expr("sum(releases_kg / 1000) AS co2_tonnes"),
+            F.count_distinct("facility_id").alias("facilities"),
+            F.sum(tonnes("releases_kg")).alias("co2_tonnes"),
         )
     )
     last_stated = F.lag(F.struct("version", "co2_tonnes")).over(
@@ -43,6 +43,23 @@ def emissions_restatement(history: DataFrame) -> DataFrame:
     )
 
 
+def revision_summary(revisions: DataFrame) -> DataFrame:
+    """Per release and pollutant, the values it revised or withdrew and the tonnes that moved.
+
+    A revision that leaves the amount alone, such as a new sector, counts as `reclassified`.
+    """
+    before, after = tonnes("previous_releases_kg"), tonnes("revised_releases_kg")
+    is_revised, is_withdrawn = (F.col("change_type") == kind for kind in (REVISED, WITHDRAWN))
+    moved = F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))
+    return revisions.groupBy("revised_in_version", "pollutant").agg(
+        F.count_if(is_revised & ~before.eqNullSafe(after)).alias("restated"),
+        F.count_if(is_revised & before.eqNullSafe(after)).alias("reclassified"),
+        F.count_if(is_withdrawn).alias("withdrawn"),
+        F.sum(F.greatest(moved, F.lit(0))).alias("tonnes_added"),
+        F.sum(F.greatest(-moved, F.lit(0))).alias("tonnes_removed"),
+    )
+
+
 def release_outliers(
     history: DataFrame, factor: float = OUTLIER_FACTOR, min_rows: int = MIN_SERIES_ROWS
 ) -> DataFrame:
@@ -59,16 +76,14 @@ def release_outliers(
             F.expr("count(*) AS series_rows"),
             F.expr("max(releases_kg) / min(releases_kg) AS span"),
         )
-        .where(f"series_rows >= {min_rows} AND NOT span < {factor}")
-    )
-    suspects = materialize(
-        values.join(materialize(wide), series).select(
-            *series, "reporting_year", "releases_kg", "series_rows"
-        )
+        .where((F.col("series_rows") >= min_rows) & (F.col("span") >= factor))
     )
+    in_wide_series = values.join(stash(wide).join_side(), series)
+    suspects = stash(in_wide_series.select(*series, "reporting_year", "releases_kg", "series_rows"))
+    medians = stash(positive_medians(suspects.rows, series, "releases_kg"))
     ratio = F.col("releases_kg") / F.col("median")
     return (
-        suspects.join(positive_medians(suspects, series, "releases_kg"), series)
+        suspects.rows.join(medians.join_side(), series)
         .select(
             *series,
             "reporting_year",
@@ -82,6 +97,29 @@ def release_outliers(
     )
 
 
+def facility_turnover(history: DataFrame) -> DataFrame:
+    """Per country and year, the facilities that report, and how many come and go.
+
+    Plants report only above a threshold, so a total can move just because the reporters changed.
+    A facility's set of years is bounded by the years that the register covers.
+    """
+    return (
+        current_rows(history)
+        .groupBy("country_name", "facility_id")
+        .agg(F.collect_set("reporting_year").alias("years"))
+        .withColumn("reporting_year", F.explode("years"))
+        .withColumn("is_first", F.expr("reporting_year = array_min(years)"))
+        .withColumn("is_after_gap", F.expr("NOT array_contains(years, reporting_year - 1)"))
+        .groupBy("country_name", "reporting_year")
+        .agg(
+            F.expr("count(*) AS facilities"),
+            F.expr("count_if(is_first) AS first_time"),
+            F.expr("count_if(is_after_gap AND NOT is_first) AS back_after_gap"),
+            F.expr("count_if(reporting_year = array_max(years)) AS last_time"),
+        )
+    )
+
+
 def facility_counts(history: DataFrame) -> DataFrame:
     """Estimated distinct facilities by country and year, by each alone, and over all."""
     cells = (

@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeproducts.functions.arrays import distinct_filled, or_empty
+from lakeproducts.functions.flags import is_true
 from lakeproducts.functions.times import format_timestamp, parse_date, parse_timestamp
-from lakeproducts.operators.upsert import INSERT, KEEP, UPDATE, upserts_in_order
-from lakeproducts.plans.records import (
-    FROM_FEED,
-    FROM_SNAPSHOT,
-    WORK_KEY,
-    WORK_VERSION,
-    with_flat_fields,
-)
-from lakeproducts.schemas import FEED_LANDING
+from lakeproducts.operators.upsert import INSERT, KEEP, UPDATE, upsert_actions, upserts
+from lakeproducts.plans.records import FROM_FEED, FROM_SNAPSHOT, with_flat_fields
+from lakeproducts.schemas import FEED_LANDING, WORK_KEY, WORK_VERSION
 
 WINDOW_DAYS = 30
 
@@ -41,7 +36,7 @@ def typed_records(landed: DataFrame) -> DataFrame:
     return landed.withColumns(
         {
             "publication_date": parse_date(F.col("publication_date")),
-            "is_xpac": F.expr("is_xpac IS TRUE"),
+            "is_xpac": is_true("is_xpac"),
             "created_date": parse_timestamp(F.col("created_date")),
             "updated_date": parse_timestamp(F.col("updated_date")),
             "source": F.lit(FROM_FEED),
@@ -49,23 +44,25 @@ def typed_records(landed: DataFrame) -> DataFrame:
     )
 
 
-def upserts(works: DataFrame, landed: DataFrame) -> DataFrame:
+def new_or_newer(works: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows that `works` must take to reflect all landed days, applied in their order."""
-    outcomes = upserts_in_order(works, typed_records(landed), WORK_KEY, WORK_VERSION, "fetch_date")
-    return outcomes.where("is_final")
+    records = typed_records(landed).withColumn("fetch_date", parse_date(F.col("fetch_date")))
+    taken = upserts(works, records, WORK_KEY, WORK_VERSION, F.unix_date("fetch_date"))
+    return taken.drop("fetch_date")
 
 
-def daily_account(works: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per landed day: its records, what they do to `works`, and the table's size afterwards."""
-    versions = typed_records(landed).select("id", "updated_date", "fetch_date")
+def daily_account(works: DataFrame, records: DataFrame) -> DataFrame:
+    """Per fetch: its records, raw or landed, what they do to `works`, and the table's new size."""
+    versions = records.withColumn("updated_date", parse_timestamp(F.col("updated_date")))
+    action = F.col("action")
     days = (
-        upserts_in_order(works, versions, WORK_KEY, WORK_VERSION, "fetch_date")
+        upsert_actions(works, versions, WORK_KEY, WORK_VERSION, "fetch_date")
         .groupBy("fetch_date")
         .agg(
-            F.expr("sum(records) AS records"),
-            F.expr(f"count_if(action = '{INSERT}') AS inserted"),
-            F.expr(f"count_if(action = '{UPDATE}') AS updated"),
-            F.expr(f"count_if(action = '{KEEP}') AS unchanged"),
+            F.sum("records").alias("records"),
+            F.count_if(action == INSERT).alias("inserted"),
+            F.count_if(action == UPDATE).alias("updated"),
+            F.count_if(action == KEEP).alias("unchanged"),
         )
     )
     # The running total is over one row per day.

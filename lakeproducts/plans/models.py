@@ -1,6 +1,5 @@
 """How the views and products derive from the stored tables."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -33,17 +32,18 @@ class StoredTables:
         """The register's current values with their country codes."""
         return emissions.current_air_releases(self.history, self.countries)
 
-
-DOMAIN_PRODUCTS: Mapping[Product, Callable[[StoredTables], DataFrame]] = {
-    catalog.WORKS_BY_COUNTRY_YEAR: lambda tables: research.works_by_country_year(
-        tables.countable_works
-    ),
-    catalog.TOPIC_TRENDS: lambda tables: research.topic_trends(tables.countable_works),
-    catalog.CHEMICAL_SECTOR_BY_COUNTRY_YEAR: lambda tables: (
-        emissions.chemical_sector_by_country_year(tables.current_air_releases)
-    ),
-    catalog.AIR_RELEASE_REVISIONS: lambda tables: emissions.air_release_revisions(tables.history),
-    catalog.REPORTING_COVERAGE: lambda tables: emissions.reporting_coverage(
-        current_rows(tables.history), tables.countries, tables.exits
-    ),
-}
+    def build(self, product: Product) -> DataFrame:
+        """The rows of a product that is built straight from the stored tables."""
+        match product:
+            case catalog.WORKS_BY_COUNTRY_YEAR:
+                return research.works_by_country_year(self.countable_works)
+            case catalog.TOPIC_TRENDS:
+                return research.topic_trends(self.countable_works)
+            case catalog.CHEMICAL_SECTOR_BY_COUNTRY_YEAR:
+                return emissions.chemical_sector_by_country_year(self.current_air_releases)
+            case catalog.AIR_RELEASE_REVISIONS:
+                return emissions.air_release_revisions(self.history)
+            case catalog.REPORTING_COVERAGE:
+                current = current_rows(self.history)
+                return emissions.reporting_coverage(current, self.countries, self.exits)
+        raise ValueError(f"{product.name} is not built from the stored tables")

@@ -2,28 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeproducts.functions.times import seconds_between, timestamp_literal
+from lakeproducts.functions.times import hours_between, seconds_between, timestamp_literal
 from lakeproducts.operators.upsert import newest_per_key
+from lakeproducts.storage.scratch import stash
 
 # Run statuses.
 SUCCEEDED = "SUCCEEDED"
 RUNNING = "RUNNING"
-FAILED_STATUSES = ("FAILED", "TIMED_OUT", "ABORTED")
+FAILED = "FAILED"
+FAILED_STATUSES = (FAILED, "TIMED_OUT", "ABORTED")
 
-SECONDS_PER_HOUR = 3600
-
-
-def has_failed() -> Column:
-    """Whether a run ended badly."""
-    return F.col("status").isin(*FAILED_STATUSES)
+# Of two runs of a job, the later one is greater in these columns.
+RUN_ORDER = ("start_date", "run_id")
 
 
 def newest_runs(runs: DataFrame) -> DataFrame:
     """Each job's run with the latest start, then the highest id."""
-    return newest_per_key(runs, ["job_name"], ["start_date", "run_id"])
+    return newest_per_key(runs, ["job_name"], RUN_ORDER)
 
 
 def job_health(newest: DataFrame, watched: DataFrame, now: datetime) -> DataFrame:
@@ -32,12 +30,11 @@ def job_health(newest: DataFrame, watched: DataFrame, now: datetime) -> DataFram
     A schedule that stops firing raises no error anywhere, so a job is also 'overdue' once its
     last start lies further back than its limit. A running job never is.
     """
-    age = seconds_between(F.col("start_date"), timestamp_literal(now))
-    limit = F.col("limit_hours").cast("bigint") * SECONDS_PER_HOUR
+    is_past_limit = _hours_before(now, "start_date") > F.col("limit_hours")
     problem = (
         F.when(F.isnull("run_id"), "no run")
-        .when(has_failed(), "failed")
-        .when((F.col("status") != RUNNING) & (age > limit), "overdue")
+        .when(_has_failed(), "failed")
+        .when((F.col("status") != RUNNING) & is_past_limit, "overdue")
     )
     return watched.join(newest, "job_name", "left").select(
         "job_name",
@@ -45,19 +42,42 @@ def job_health(newest: DataFrame, watched: DataFrame, now: datetime) -> DataFram
         "status",
         "start_date",
         problem.alias("problem"),
-        F.when(has_failed(), F.nullif("error", F.lit(""))).alias("error"),
+        F.when(_has_failed(), _error()).alias("error"),
     )
 
 
 def problem_lines(health: DataFrame) -> DataFrame:
     """One readable `line` for each job with a problem, by job name."""
-    line = """
+    text = """
         concat(job_name, ': ', CASE problem
             WHEN 'no run' THEN 'has never run'
             WHEN 'overdue' THEN concat('overdue, last started ', start_date, ' UTC')
             ELSE concat('run ', run_id, ' of ', start_date, ' UTC ended as ', status,
-                        coalesce(concat(' (', error, ')'), '')) END) AS line"""
-    return health.where("problem IS NOT NULL").selectExpr(line).orderBy("line")
+                        coalesce(concat(' (', error, ')'), '')) END)"""
+    line = F.regexp_replace(F.expr(text), r"\R", " ").alias("line")
+    return health.where("problem IS NOT NULL").select(line).orderBy("line")
+
+
+def failure_streaks(runs: DataFrame) -> DataFrame:
+    """The jobs that have failed since their last success: how often, since when, and why last.
+
+    It tells a single hiccup from a job that has been broken for a week.
+    """
+    position = F.struct(*RUN_ORDER)
+    successes = runs.where(_has_succeeded()).groupBy("job_name").agg(F.max(position).alias("good"))
+    return (
+        runs.where(_has_failed())
+        .join(stash(successes).join_side(), "job_name", "left")
+        .where(F.isnull("good") | (position > F.col("good")))
+        .distinct()
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.min("start_date").alias("failing_since"),
+            F.max("good.start_date").alias("last_success"),
+            F.max_by(_error(), position).alias("last_error"),
+        )
+    )
 
 
 def run_facts(runs: DataFrame) -> DataFrame:
@@ -73,12 +93,11 @@ def run_facts(runs: DataFrame) -> DataFrame:
 
 def daily_outcomes(facts: DataFrame) -> DataFrame:
     """Runs, failures and the mean time of successful runs, per kind of job and day."""
-    succeeded = F.col("status") == SUCCEEDED
-    seconds = F.when(succeeded, F.col("seconds"))
+    seconds = F.when(_has_succeeded(), F.col("seconds"))
     return facts.groupBy("job_kind", "run_day").agg(
         F.count("*").alias("runs"),
-        F.count_if(succeeded).alias("succeeded"),
-        F.count_if(has_failed()).alias("failed"),
+        F.count_if(_has_succeeded()).alias("succeeded"),
+        F.count_if(_has_failed()).alias("failed"),
         F.try_divide(F.sum(seconds).cast("double"), F.count(seconds)).alias("mean_seconds"),
     )
 
@@ -88,7 +107,6 @@ def product_freshness(products: DataFrame, commits: DataFrame, now: datetime) ->
     last_writes = commits.groupBy(F.col("table_name").alias("product_name")).agg(
         F.max("committed_at").alias("last_write")
     )
-    age = seconds_between(F.col("last_write"), timestamp_literal(now)).cast("double")
     status = """
         CASE WHEN last_write IS NULL THEN 'no write'
              WHEN coalesce(freshness_sla_hours, 0) = 0 THEN 'no target'
@@ -96,8 +114,45 @@ def product_freshness(products: DataFrame, commits: DataFrame, now: datetime) ->
              ELSE 'late' END AS status"""
     return (
         products.join(last_writes, "product_name", "left")
-        .withColumn("age_hours", age / SECONDS_PER_HOUR)
+        .withColumn("age_hours", _hours_before(now, "last_write"))
         .selectExpr(
             "product_name", "kind", "freshness_sla_hours", "last_write", "age_hours", status
         )
     )
+
+
+def freshness_breaches(products: DataFrame, commits: DataFrame, now: datetime) -> DataFrame:
+    """Every pause between a product's writes that outlasted its target; `next_write` may be null.
+
+    Targets are whole hours, so only the first and last write of each hour can border such a pause.
+    That bounds a product's window by the calendar, however often it is written.
+    """
+    hour = F.floor(-_hours_before(now, "committed_at")).alias("hour")
+    hourly = commits.groupBy(F.col("table_name").alias("product_name"), hour).agg(
+        F.min("committed_at").alias("first_write"), F.max("committed_at").alias("last_write")
+    )
+    next_write = F.lead("first_write").over(Window.partitionBy("product_name").orderBy("hour"))
+    pause = hours_between(F.col("last_write"), F.coalesce("next_write", timestamp_literal(now)))
+    return (
+        hourly.join(products.where("freshness_sla_hours > 0"), "product_name")
+        .withColumn("next_write", next_write)
+        .withColumn("pause_hours", pause)
+        .where("pause_hours > freshness_sla_hours")
+        .select("product_name", "freshness_sla_hours", "last_write", "next_write", "pause_hours")
+    )
+
+
+def _has_succeeded() -> Column:
+    return F.col("status") == SUCCEEDED
+
+
+def _has_failed() -> Column:
+    return F.col("status").isin(*FAILED_STATUSES)
+
+
+def _error() -> Column:
+    return F.nullif("error", F.lit(""))
+
+
+def _hours_before(now: datetime, column: str) -> Column:
+    return hours_between(F.col(column), timestamp_literal(now))

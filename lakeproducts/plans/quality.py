@@ -1,34 +1,24 @@
 """The checks that run with every product build."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from lakeproducts.catalog import REPORTING_COVERAGE, TOPIC_TRENDS, Product
+from lakeproducts.catalog import AIR_RELEASES, REPORTING_COVERAGE, TOPIC_TRENDS, WORKS, Product
 from lakeproducts.operators import history
 from lakeproducts.operators.checks import (
     Audit,
     CheckId,
-    accepted_values,
     audit_table,
+    combined,
     expect_empty,
     not_null,
     unique,
 )
 from lakeproducts.plans import emissions, research
 from lakeproducts.plans.models import StoredTables
-from lakeproducts.plans.records import FROM_FEED, FROM_SNAPSHOT, WORK_KEY
 from lakeproducts.schemas import RELEASE_KEY
 
-WORKS_CHECKS = (
-    unique("id"),
-    not_null("id"),
-    not_null("updated_date"),
-    not_null("is_xpac"),
-    accepted_values("source", FROM_SNAPSHOT, FROM_FEED),
-)
-HISTORY_CHECKS = tuple(not_null(name) for name in (*RELEASE_KEY, history.VALID_FROM))
 CURRENT_RELEASES_CHECKS = (unique(*RELEASE_KEY), not_null("country_code"))
 EXITS_CHECKS = (unique("country_code"), not_null("country_code"))
 COUNTRIES_CHECKS = (unique("country_name"), not_null("country_name"), *EXITS_CHECKS)
@@ -39,8 +29,7 @@ def source_audit(tables: StoredTables) -> Audit:
     current = tables.current_air_releases
     countries = tables.countries
     return (
-        audit_table("works", tables.works, WORK_KEY, WORKS_CHECKS)
-        + audit_table("air_releases", tables.history, RELEASE_KEY, HISTORY_CHECKS)
+        product_audit({WORKS: tables.works, AIR_RELEASES: tables.history})
         + audit_table("current_air_releases", current, RELEASE_KEY, CURRENT_RELEASES_CHECKS)
         + audit_table("reporting_countries", countries, countries.columns, COUNTRIES_CHECKS)
         + audit_table("reporting_exits", tables.exits, tables.exits.columns, EXITS_CHECKS)
@@ -49,18 +38,17 @@ def source_audit(tables: StoredTables) -> Audit:
 
 def product_audit(products: Mapping[Product, DataFrame]) -> Audit:
     """The checks that the catalog declares for each of `products`."""
-    audits = (
+    return combined(
         audit_table(product.name, rows, product.key, product.checks)
         for product, rows in products.items()
     )
-    return reduce(Audit.__add__, audits)
 
 
 def consistency_audit(tables: StoredTables, products: Mapping[Product, DataFrame]) -> Audit:
     """Rules that span rows or tables, and two warnings about flaws that lie with the publishers."""
     return (
         expect_empty(
-            CheckId("air_releases", "key", "sound_history"),
+            CheckId(AIR_RELEASES.name, "key", "sound_history"),
             history.violations(tables.history, RELEASE_KEY),
         )
         + expect_empty(
@@ -68,7 +56,7 @@ def consistency_audit(tables: StoredTables, products: Mapping[Product, DataFrame
             research.topic_count_differences(tables.countable_works, products[TOPIC_TRENDS]),
         )
         + expect_empty(
-            CheckId("works", "publication_year", "beyond_current_year"),
+            CheckId(WORKS.name, "publication_year", "beyond_current_year"),
             research.works_beyond_current_year(tables.works, tables.as_of),
             warn_only=True,
         )

@@ -3,11 +3,6 @@
 from pyspark.sql import DataFrame
 
 from lakeproducts.functions.arrays import concatenated
-from lakeproducts.schemas import WORKS
-
-WORK_KEY = ["id"]
-WORK_VERSION = "updated_date"
-WORK_COLUMNS = [name for name in WORKS.names if name != "loaded_at"]
 
 # The values of `source`: which load wrote a row.
 FROM_SNAPSHOT = "snapshot"

@@ -3,20 +3,26 @@
 The inputs are the allow-listed text rows of `sources.register`.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeproducts.errors import SourceFormatError
+from lakeproducts.functions.flags import any_of
 from lakeproducts.functions.text import blank_to_null, finite_decimal, whole_number
-from lakeproducts.operators.history import current_rows, release_differences
+from lakeproducts.operators.history import current_rows, describe_changes, release_changes
+from lakeproducts.operators.repeats import flag_repeats
 from lakeproducts.schemas import RELEASE, RELEASE_KEY, RELEASE_VALUES
-from lakeproducts.sources.register import AIR, Register
-from lakeproducts.storage.scratch import materialize
+from lakeproducts.sources.register import AIR
+from lakeproducts.storage.scratch import stash
+
+log = logging.getLogger(__name__)
 
 # The name of a tabular release: first year, last year, version, revision.
 RELEASE_FOLDER = r"\Areg_t_([0-9]{4})-([0-9]{4})_v([0-9]{2,3})_r[0-9]{2}\z"
+_NAME_PARTS = ("first_year", "last_year", "version")
 
 MISSING_KEY = "missing key"
 BAD_YEAR = "bad year"
@@ -24,7 +30,7 @@ BAD_VALUE = "bad value"
 CONFLICT = "conflict"
 FAULTS = (MISSING_KEY, BAD_YEAR, BAD_VALUE, CONFLICT)
 
-_VALUES = f"struct({', '.join(RELEASE_VALUES)})"
+_FOLDER_KEY = ["release_folder", *RELEASE_KEY]
 
 
 @dataclass(frozen=True, order=True)
@@ -35,37 +41,39 @@ class Release:
     folder: str
 
 
-def tabular_releases(register: Register) -> list[Release]:
+def tabular_releases(folders: DataFrame) -> list[Release]:
     """The releases by ascending version; of folders that share one, the smallest name.
 
     Versions have three digits at most, which bounds what is collected.
     """
-    found = (
-        register.folders()
-        .groupBy(_name_part(3).alias("version"))
-        .agg(F.min("release_folder"))
-        .where("version IS NOT NULL")
-    )
-    return sorted(Release(*row) for row in found.collect())
-
-
-def newest_release(register: Register) -> Release:
+    by_version = folders.groupBy(_name_part("version")).agg(F.min("release_folder"), F.count("*"))
+    releases = []
+    for version, folder, candidates in by_version.collect():
+        if version is None:
+            continue
+        if candidates > 1:
+            log.warning("%d folders have version %d; taking %s", candidates, version, folder)
+        releases.append(Release(version, folder))
+    return sorted(releases)
+
+
+def newest_release(folders: DataFrame) -> Release:
     """The release with the highest version. Finding none means that the naming has changed."""
-    releases = tabular_releases(register)
+    releases = tabular_releases(folders)
     if not releases:
         raise SourceFormatError("no folder of the register is named like a tabular release")
     return releases[-1]
 
 
-def describe_folders(rows: DataFrame, newest: Release, loaded_version: int) -> DataFrame:
+def describe_folders(rows: DataFrame, loaded_version: int) -> DataFrame:
     """Every folder with its size, what its name says, and whether it is the one to load."""
+    folders = stash(rows.groupBy("release_folder").agg(F.count("*").alias("row_count"))).rows
+    newest = newest_release(folders)
     is_newest = F.col("release_folder") == newest.folder
-    return rows.groupBy("release_folder").agg(
-        F.count("*").alias("row_count"),
-        F.col("release_folder").rlike(RELEASE_FOLDER).alias("is_tabular"),
-        _name_part(1).alias("first_year"),
-        _name_part(2).alias("last_year"),
-        _name_part(3).alias("version"),
+    return folders.select(
+        "*",
+        _is_tabular().alias("is_tabular"),
+        *map(_name_part, _NAME_PARTS),
         is_newest.alias("is_newest"),
         (is_newest & F.lit(newest.version > loaded_version)).alias("needs_load"),
     )
@@ -76,56 +84,53 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
     `year_text` and `value_text` keep what the two numbers were read from.
     """
-    fault = f"""
-        CASE WHEN facility_id IS NULL OR year_text IS NULL OR pollutant IS NULL THEN '{MISSING_KEY}'
-             WHEN reporting_year IS NULL THEN '{BAD_YEAR}'
-             WHEN releases_kg IS NULL AND value_text IS NOT NULL THEN '{BAD_VALUE}' END"""
+    fault = (
+        F.when(any_of(map(F.isnull, ("facility_id", "year_text", "pollutant"))), MISSING_KEY)
+        .when(F.isnull("reporting_year"), BAD_YEAR)
+        .when(F.isnull("releases_kg") & F.isnotnull("value_text"), BAD_VALUE)
+    )
+    numbers = {
+        "reporting_year": whole_number(F.col("year_text")),
+        "releases_kg": finite_decimal(F.col("value_text")),
+    }
     return (
         rows.withColumns({name: blank_to_null(name) for name in RELEASE.names})
         .withColumnsRenamed({"reporting_year": "year_text", "releases_kg": "value_text"})
-        .withColumns(
-            {
-                "reporting_year": whole_number(F.col("year_text")),
-                "releases_kg": finite_decimal(F.col("value_text")),
-            }
-        )
-        .withColumn("fault", F.expr(fault))
+        .withColumns(numbers)
+        .withColumn("fault", fault)
     )
 
 
-def cleaned_release(rows: DataFrame) -> DataFrame:
-    """One release's air rows, one per key, with a `fault` on every key that is unfit to load.
+def cleaned_releases(rows: DataFrame, releases: list[Release]) -> DataFrame:
+    """The air rows of `releases`, one per `version` and key, with a `fault` where one is unfit.
 
     The publisher repeats some rows, which is harmless. Rows of one key that differ once typed
     are a conflict: there is no telling which is right. One aggregate settles both.
     """
-    conflict = f"if(min({_VALUES}) != max({_VALUES}), '{CONFLICT}', NULL)"
+    folder = F.col("release_folder")
+    version = F.coalesce(*(F.when(folder == found.folder, found.version) for found in releases))
+    values = F.struct(*RELEASE_VALUES)
+    fault = F.coalesce(F.max("fault"), F.when(_values_differ(), CONFLICT))
     return (
-        typed_rows(_to_air(rows))
-        .groupBy(*RELEASE_KEY)
-        .agg(
-            F.expr(f"min({_VALUES}) AS agreed"),
-            F.expr(f"coalesce(max(fault), {conflict}) AS fault"),
-        )
-        .select(*RELEASE_KEY, "agreed.*", "fault")
+        typed_rows(rows.where(_is_to_air() & folder.isin([found.folder for found in releases])))
+        .groupBy(version.alias("version"), *RELEASE_KEY)
+        .agg(F.min(values).alias("agreed"), fault.alias("fault"))
+        .select("version", *RELEASE_KEY, "agreed.*", "fault")
     )
 
 
 def faulty_rows(rows: DataFrame) -> DataFrame:
     """Every air row that makes its tabular release unfit to load, with the reason."""
-    key = ["release_folder", *RELEASE_KEY]
-    typed = typed_rows(_to_air(_in_tabular_folders(rows)))
+    typed = flag_repeats(typed_rows(rows.where(_is_to_air() & _is_tabular())), _FOLDER_KEY)
+    suspects = stash(typed.where("may_repeat OR fault IS NOT NULL")).rows
     conflicts = (
-        typed.groupBy(*key)
-        .agg(
-            F.expr(f"min({_VALUES}) FILTER (WHERE fault IS NULL) AS least"),
-            F.expr(f"max({_VALUES}) FILTER (WHERE fault IS NULL) AS greatest"),
-        )
-        .where("least != greatest")
-        .selectExpr(*key, f"'{CONFLICT}' AS key_fault")
+        suspects.where("fault IS NULL")
+        .groupBy(*_FOLDER_KEY)
+        .agg(F.when(_values_differ(), CONFLICT).alias("key_fault"))
+        .where("key_fault IS NOT NULL")
     )
     return (
-        typed.join(materialize(conflicts), key, "left")
+        suspects.join(stash(conflicts).join_side(), _FOLDER_KEY, "left")
         .selectExpr(
             "release_folder",
             "coalesce(fault, key_fault) AS fault",
@@ -140,26 +145,31 @@ def faulty_rows(rows: DataFrame) -> DataFrame:
 
 def landing_counts(rows: DataFrame) -> DataFrame:
     """Account for every row of each tabular release, and say whether it would be accepted."""
-    kind = f"""
-        CASE WHEN NOT target_release <=> '{AIR}' THEN 'other medium'
-             WHEN fault IS NOT NULL THEN 'unreadable'
-             ELSE 'readable' END AS kind"""
+    is_readable = _is_to_air() & F.isnull("fault")
+    # Rows whose key is their own are distinct as they stand, and are counted as one group.
+    variant = F.when(is_readable & F.col("may_repeat"), F.struct(*RELEASE.names))
+    kind = [_is_to_air().alias("to_air"), is_readable.alias("is_readable")]
     keys = (
-        typed_rows(_in_tabular_folders(rows))
-        .groupBy("release_folder", F.expr(kind), *RELEASE.names)
+        flag_repeats(typed_rows(rows.where(_is_tabular())), _FOLDER_KEY)
+        .groupBy("release_folder", *kind, variant.alias("variant"))
         .count()
-        .groupBy("release_folder", "kind", *RELEASE_KEY)
-        .agg(F.expr("sum(count) AS rows"), F.expr("count_if(kind = 'readable') AS variants"))
+        .select("*", "variant.*")
+        .groupBy("to_air", "is_readable", *_FOLDER_KEY)
+        .agg(
+            F.expr("sum(count) AS rows"),
+            F.expr("sum(if(variant IS NULL, 0, count - 1)) AS repeats"),
+            F.expr("count(variant) > 1 AS conflicts"),
+        )
     )
     return (
         keys.groupBy("release_folder")
         .agg(
             F.expr("sum(rows) AS rows_read"),
-            F.expr("sum(if(kind = 'other medium', rows, 0)) AS other_media"),
-            F.expr("sum(if(kind = 'unreadable', rows, 0)) AS unreadable"),
-            F.expr("sum(if(kind = 'readable', rows - variants, 0)) AS repeats"),
-            F.expr("sum(variants) AS distinct_rows"),
-            F.expr("count_if(variants > 1) AS conflicting_keys"),
+            F.expr("sum(if(to_air, 0, rows)) AS other_media"),
+            F.expr("sum(if(to_air AND NOT is_readable, rows, 0)) AS unreadable"),
+            F.expr("sum(repeats) AS repeats"),
+            F.expr("sum(if(is_readable, rows - repeats, 0)) AS distinct_rows"),
+            F.expr("count_if(conflicts) AS conflicting_keys"),
         )
         .withColumn("accepted", F.expr("unreadable = 0 AND conflicting_keys = 0"))
     )
@@ -167,18 +177,26 @@ def landing_counts(rows: DataFrame) -> DataFrame:
 
 def release_diff(history: DataFrame, release: DataFrame) -> DataFrame:
     """The keys that a cleaned release would add, change or withdraw; none once it is loaded."""
-    return release_differences(
-        current_rows(history), release, RELEASE_KEY, RELEASE_VALUES, shown="releases_kg"
+    current = current_rows(history)
+    changes = stash(release_changes(current, release, RELEASE_KEY, RELEASE_VALUES))
+    return describe_changes(
+        current, changes.join_side(), RELEASE_KEY, shown="releases_kg"
     ).withColumnsRenamed({"current_value": "current_kg", "incoming_value": "incoming_kg"})
 
 
-def _name_part(group: int) -> Column:
-    return F.regexp_extract("release_folder", RELEASE_FOLDER, group).try_cast("int")
+def _name_part(part: str) -> Column:
+    digits = F.regexp_extract("release_folder", RELEASE_FOLDER, _NAME_PARTS.index(part) + 1)
+    return digits.try_cast("int").alias(part)
+
+
+def _is_tabular() -> Column:
+    return F.col("release_folder").rlike(RELEASE_FOLDER)
 
 
-def _in_tabular_folders(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("release_folder").rlike(RELEASE_FOLDER))
+def _is_to_air() -> Column:
+    return F.col("target_release").eqNullSafe(AIR)
 
 
-def _to_air(rows: DataFrame) -> DataFrame:
-    return rows.where(f"target_release = '{AIR}'")
+def _values_differ() -> Column:
+    values = F.struct(*RELEASE_VALUES)
+    return F.min(values) != F.max(values)

@@ -43,10 +43,11 @@ def overview(works: DataFrame, history: DataFrame, settings: ReportSettings) ->
         "struct(coalesce(max(valid_from_version), 0) AS register_version,"
         " coalesce(max(reporting_year), 0) AS register_last_year)"
     )
-    counts = works.where("NOT is_xpac").selectExpr(
-        "count(*) AS works",
-        f"count_if(publication_year = {settings.last_year}) AS works_last_year",
-        f"count_if(publication_year = {settings.base_year}) AS works_base_year",
+    year = F.col("publication_year")
+    counts = works.where("NOT is_xpac").agg(
+        F.count("*").alias("works"),
+        F.count_if(year == settings.last_year).alias("works_last_year"),
+        F.count_if(year == settings.base_year).alias("works_base_year"),
     )
     return counts.withColumn("register", register.scalar()).select(*counts.columns, "register.*")
 
@@ -60,8 +61,8 @@ def top_countries(
         _reported_years(by_country_year, settings)
         .groupBy("country_code")
         .agg(
-            F.expr(f"max(if(year = {settings.last_year}, works, 0)) AS last_year_works"),
-            F.expr("collect_list(struct(year, works)) AS series"),
+            _largest_in(settings.last_year, "works").alias("last_year_works"),
+            F.collect_list(F.struct("year", "works")).alias("series"),
         )
         .join(countries, "country_code")
         .orderBy(*ranking)
@@ -118,21 +119,18 @@ def topic_shift(topic_trends: DataFrame, settings: ReportSettings) -> DataFrame:
 
     Topics are compared by name; of those that share one in a year, the largest counts.
     """
-
-    def in_year(year: int, figure: str) -> Column:
-        return F.expr(f"max(if(publication_year = {year}, {figure}, 0))")
-
     return (
-        topic_trends.where(f"publication_year IN ({settings.base_year}, {settings.last_year})")
+        topic_trends.withColumnRenamed("publication_year", "year")
+        .where(F.col("year").isin(settings.base_year, settings.last_year))
         .groupBy("topic_name")
         .agg(
-            in_year(settings.base_year, "works").alias("works_before"),
-            in_year(settings.base_year, "share_of_year").alias("share_before"),
-            in_year(settings.last_year, "works").alias("works"),
-            in_year(settings.last_year, "share_of_year").alias("share"),
+            _largest_in(settings.base_year, "works").alias("works_before"),
+            _largest_in(settings.base_year, "share_of_year").alias("share_before"),
+            _largest_in(settings.last_year, "works").alias("works"),
+            _largest_in(settings.last_year, "share_of_year").alias("share"),
         )
         .where(F.greatest("share_before", "share") >= settings.min_topic_share)
-        .withColumn("change", F.expr(f"round(share - share_before, {DECIMALS})"))
+        .withColumn("change", F.round(F.col("share") - F.col("share_before"), DECIMALS))
         .select(_position(F.desc("change"), F.asc_nulls_last("topic_name")), "*")
     )
 
@@ -154,23 +152,24 @@ def like_for_like_co2(chemical_sector: DataFrame, settings: ReportSettings) -> D
     a fall. There is no row when nothing can be compared.
     """
     base_year = settings.emissions_base_year
+    year, co2 = F.col("reporting_year"), F.col("chemical_co2_tonnes")
     per_country = chemical_sector.groupBy("country_code").agg(
-        F.expr("max(reporting_year) AS year"),
-        F.expr(f"max(chemical_co2_tonnes) FILTER (WHERE reporting_year = {base_year}) AS before"),
-        F.expr("max_by(chemical_co2_tonnes, reporting_year) AS after"),
+        F.max(year).alias("year"),
+        F.max(F.when(year == base_year, co2)).alias("before"),
+        F.max_by(co2, year).alias("after"),
     )
-    comparable = "FILTER (WHERE country_code IS NOT NULL AND before != 0 AND after != 0)"
+    comparable = F.expr("country_code IS NOT NULL AND before != 0 AND after != 0")
     latest = (
         per_country.groupBy("year")
         .agg(
-            F.expr(f"count(*) {comparable} AS countries"),
-            F.expr(f"sum(before) {comparable} AS before_tonnes"),
-            F.expr(f"sum(after) {comparable} AS after_tonnes"),
+            F.count_if(comparable).alias("countries"),
+            F.sum(F.when(comparable, F.col("before"))).alias("before_tonnes"),
+            F.sum(F.when(comparable, F.col("after"))).alias("after_tonnes"),
         )
         .orderBy(F.desc("year"))
         .limit(1)
     )
-    return latest.where(f"year != {base_year} AND before_tonnes != 0").select(
+    return latest.where((F.col("year") != base_year) & (F.col("before_tonnes") != 0)).select(
         F.lit(base_year).cast("bigint").alias("base_year"),
         "*",
         relative_change("before_tonnes", "after_tonnes").alias("change"),
@@ -205,10 +204,15 @@ def coverage_gap_spans(coverage: DataFrame, countries: DataFrame) -> DataFrame:
 
 def _reported_years(by_country_year: DataFrame, settings: ReportSettings) -> DataFrame:
     return by_country_year.withColumnRenamed("publication_year", "year").where(
-        f"year BETWEEN {settings.first_year} AND {settings.last_year}"
+        F.col("year").between(settings.first_year, settings.last_year)
     )
 
 
+def _largest_in(year: int, figure: str) -> Column:
+    """An aggregate: the greatest `figure` among the rows of `year`, or 0 without one."""
+    return F.max(F.when(F.col("year") == year, F.col(figure)).otherwise(0))
+
+
 def _named(coverage: DataFrame, countries: DataFrame) -> DataFrame:
     """Add `country_name`; a code that has since left the list stands in for its name."""
     return (

@@ -2,98 +2,104 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeproducts.functions.arrays import distinct_present
+from lakeproducts.functions.arrays import distinct_present, has_elements
+from lakeproducts.functions.flags import is_true
 from lakeproducts.functions.numbers import DECIMALS, share
 from lakeproducts.operators.compare import differences
 
+# The stored columns that decide whether a work counts, and those that `work_countries` reads too.
+COUNTABLE_INPUTS = ("is_retracted", "is_xpac", "publication_year")
+COUNTRY_INPUTS = ("country_codes", "is_oa", "sdg_ids", "cited_by_count", "fwci")
+
+
+def is_open_access() -> Column:
+    """Whether a stored work is known to be open access."""
+    return is_true("is_oa")
+
+
+def citations() -> Column:
+    """A stored work's citations, 0 if unknown."""
+    return F.coalesce("cited_by_count", F.lit(0))
+
 
 def staged_works(works: DataFrame, as_of: date) -> DataFrame:
     """Every work under readers' names, with defaults filled in and future dates flagged."""
-    return works.selectExpr(
-        "id AS work_id",
+    return works.select(
+        F.col("id").alias("work_id"),
         "doi",
         "title",
         "publication_date",
         "publication_year",
-        "type AS work_type",
+        F.col("type").alias("work_type"),
         "language",
-        "is_retracted IS TRUE AS is_retracted",
-        "is_xpac IS TRUE AS is_xpac",
+        is_true("is_retracted").alias("is_retracted"),
+        is_true("is_xpac").alias("is_xpac"),
         "topic_id",
         "topic_name",
         "topic_score",
-        "is_oa IS TRUE AS is_open_access",
+        is_open_access().alias("is_open_access"),
         "oa_status",
-        "coalesce(cited_by_count, 0) AS cited_by_count",
+        citations().alias("cited_by_count"),
         "fwci",
         "sdg_ids",
-        "(array_size(sdg_ids) > 0) IS TRUE AS has_sdg",
+        has_elements("sdg_ids").alias("has_sdg"),
         "country_codes",
         "institution_ids",
-        f"(publication_date > DATE '{as_of:%Y-%m-%d}') IS TRUE AS is_future_dated",
-        f"(publication_year > {as_of.year}) IS TRUE AS is_beyond_current_year",
+        is_true(F.col("publication_date") > as_of).alias("is_future_dated"),
+        is_true(_is_beyond_year(as_of)).alias("is_beyond_current_year"),
         "updated_date",
         "source",
     )
 
 
 def countable_works(works: DataFrame, as_of: date) -> DataFrame:
-    """The staged works that per-year figures count.
+    """The stored works that per-year figures count.
 
     Left out are retracted works, the thinly described expansion set, and works without a
     plausible year. A date later in the current year counts: journals date issues ahead.
     """
-    return staged_works(works, as_of).where(
-        f"NOT is_retracted AND NOT is_xpac AND publication_year <= {as_of.year}"
-    )
+    has_plausible_year = F.col("publication_year") <= as_of.year
+    return works.where(~is_true("is_retracted") & ~is_true("is_xpac") & has_plausible_year)
 
 
 def works_beyond_current_year(works: DataFrame, as_of: date) -> DataFrame:
     """The works dated in a later year than `as_of`, most likely by mistake."""
-    beyond = staged_works(works.where(f"publication_year > {as_of.year}"), as_of)
-    return beyond.select("work_id", "publication_date", "work_type")
+    beyond = works.where(_is_beyond_year(as_of))
+    return beyond.selectExpr("id AS work_id", "publication_date", "type AS work_type")
 
 
 def work_countries(countable: DataFrame) -> DataFrame:
     """One row per work and country of its institutions."""
     return countable.select(
-        "work_id",
+        F.col("id").alias("work_id"),
         F.explode(distinct_present("country_codes")).alias("country_code"),
         "publication_year",
-        "is_open_access",
-        "has_sdg",
-        "cited_by_count",
+        is_open_access().alias("is_open_access"),
+        has_elements("sdg_ids").alias("has_sdg"),
+        citations().alias("cited_by_count"),
         "fwci",
     )
 
 
 def works_by_country_year(countable: DataFrame) -> DataFrame:
     """Output, shares and impact per country and year. A work counts once for each country."""
-    totals = (
+    works, open_access, tagged = F.count("*"), F.count_if("is_open_access"), F.count_if("has_sdg")
+    return (
         work_countries(countable)
-        .groupBy("country_code", "publication_year")
+        .groupBy("country_code", product_year())
         .agg(
-            F.expr("count(*) AS works"),
-            F.expr("count_if(is_open_access) AS open_access_works"),
-            F.expr("count_if(has_sdg) AS sdg_tagged_works"),
-            F.expr("sum(cited_by_count) AS citations"),
-            F.expr(f"round(avg(fwci), {DECIMALS}) AS mean_fwci"),
+            works.alias("works"),
+            open_access.alias("open_access_works"),
+            share(open_access, works).alias("open_access_share"),
+            tagged.alias("sdg_tagged_works"),
+            share(tagged, works).alias("sdg_tagged_share"),
+            F.sum("cited_by_count").alias("citations"),
+            F.round(F.avg("fwci"), DECIMALS).alias("mean_fwci"),
         )
     )
-    return totals.select(
-        "country_code",
-        F.col("publication_year").cast("bigint"),
-        "works",
-        "open_access_works",
-        share("open_access_works", "works").alias("open_access_share"),
-        "sdg_tagged_works",
-        share("sdg_tagged_works", "works").alias("sdg_tagged_share"),
-        "citations",
-        "mean_fwci",
-    )
 
 
 def topic_trends(countable: DataFrame) -> DataFrame:
@@ -102,28 +108,22 @@ def topic_trends(countable: DataFrame) -> DataFrame:
     return (
         countable.where("topic_id IS NOT NULL")
         # Counting per name first keeps the pass over all works a hash aggregate.
-        .groupBy("topic_id", "topic_name", "publication_year")
+        .groupBy("topic_id", "topic_name", product_year())
         .count()
         .repartition("publication_year")
         .groupBy("topic_id", "publication_year")
-        .agg(F.expr("max(topic_name) AS topic_name"), F.expr("sum(count) AS works"))
-        .select(
-            "topic_id",
-            "topic_name",
-            F.col("publication_year").cast("bigint"),
-            "works",
-            share("works", year_total).alias("share_of_year"),
-        )
+        .agg(F.max("topic_name").alias("topic_name"), F.sum("count").alias("works"))
+        .withColumn("share_of_year", share("works", year_total))
+        .select("topic_id", "topic_name", "publication_year", "works", "share_of_year")
     )
 
 
 def topic_count_differences(countable: DataFrame, trends: DataFrame) -> DataFrame:
     """The years whose topic counts do not add up to the countable works with a topic."""
-    year = F.col("publication_year").cast("bigint").alias("publication_year")
-    expected = countable.where("topic_id IS NOT NULL").groupBy(year).count()
-    actual = trends.groupBy(year).agg(F.sum("works").alias("count"))
+    expected = countable.where("topic_id IS NOT NULL").groupBy(product_year()).count()
+    actual = trends.groupBy("publication_year").agg(F.sum("works").alias("count"))
     return differences(expected, actual, ["publication_year"], ["count"]).selectExpr(
-        "publication_year", "before.count AS expected", "after.count AS actual"
+        "publication_year", "count_before AS expected", "count_after AS actual"
     )
 
 
@@ -131,5 +131,13 @@ def country_year_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cells in which two builds of `works_by_country_year` differ in a headline figure."""
     key = ["country_code", "publication_year"]
     figures = ["works", "open_access_works", "citations"]
-    both = [f"{side}.{name} AS {name}_{side}" for name in figures for side in ("before", "after")]
-    return differences(before, after, key, figures).selectExpr(*key, "change", *both)
+    return differences(before.select(*key, *figures), after.select(*key, *figures), key, figures)
+
+
+def product_year() -> Column:
+    """`publication_year` in the type that the products give it."""
+    return F.col("publication_year").cast("bigint").alias("publication_year")
+
+
+def _is_beyond_year(as_of: date) -> Column:
+    return F.col("publication_year") > as_of.year

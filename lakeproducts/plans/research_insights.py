@@ -9,7 +9,7 @@ from lakeproducts.functions.arrays import distinct_filled, distinct_present, or_
 from lakeproducts.functions.numbers import share
 from lakeproducts.functions.sketches import distinct_estimate, distinct_sketch
 from lakeproducts.plans.feed import WINDOW_DAYS
-from lakeproducts.plans.research import staged_works
+from lakeproducts.plans.research import citations, is_open_access, product_year
 
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1000
@@ -17,25 +17,19 @@ QUANTILE_ACCURACY = 1000
 
 def counting_funnel(works: DataFrame, as_of: date) -> DataFrame:
     """Per year, the first reason why each stored work is not counted, and what the rest lack."""
-    fate = f"""
-        CASE WHEN is_retracted THEN 'retracted'
-             WHEN is_xpac THEN 'xpac'
-             WHEN publication_year <= {as_of.year} THEN 'countable'
-             ELSE 'bad_year' END"""
+    fate = (
+        F.when(F.col("is_retracted"), "retracted")
+        .when(F.col("is_xpac"), "xpac")
+        .when(F.col("publication_year") <= as_of.year, "countable")
+        .otherwise("bad_year")
+    )
     fates = ("retracted", "xpac", "bad_year", "countable")
-    return (
-        staged_works(works, as_of)
-        .withColumn("fate", F.expr(fate))
-        .groupBy("publication_year")
-        .agg(
-            F.expr("count(*) AS stored"),
-            *(F.expr(f"count_if(fate = '{name}') AS {name}") for name in fates),
-            F.expr("count_if(fate = 'countable' AND topic_id IS NULL) AS without_topic"),
-            F.expr(
-                "count_if(fate = 'countable' AND array_max(country_codes) IS NULL)"
-                " AS without_country"
-            ),
-        )
+    counts = fate == "countable"
+    return works.groupBy("publication_year").agg(
+        F.count("*").alias("stored"),
+        *(F.count_if(fate == name).alias(name) for name in fates),
+        F.count_if(counts & F.isnull("topic_id")).alias("without_topic"),
+        F.count_if(counts & F.array_max("country_codes").isNull()).alias("without_country"),
     )
 
 
@@ -53,7 +47,8 @@ def late_indexed_works(works: DataFrame, window_days: int = WINDOW_DAYS) -> Data
         .groupBy("created_month", "lag")
         .count()
     )
-    total, late = F.sum("count"), F.expr(f"sum(if(lag > {window_days}, count, 0))")
+    total = F.sum("count")
+    late = F.sum(F.when(F.col("lag") > window_days, F.col("count")).otherwise(0))
     return lags.groupBy("created_month").agg(
         total.alias("works"),
         late.alias("late_works"),
@@ -69,8 +64,8 @@ def sdg_trends(countable: DataFrame) -> DataFrame:
     year_total = F.max("works").over(Window.partitionBy("publication_year"))
     return (
         countable.withColumn("sdg_id", F.explode(goals))
-        .groupBy("sdg_id", F.col("publication_year").cast("bigint").alias("publication_year"))
-        .agg(F.expr("count(*) AS works"), F.expr("count_if(is_open_access) AS open_access_works"))
+        .groupBy("sdg_id", product_year())
+        .agg(F.count("*").alias("works"), F.count_if(is_open_access()).alias("open_access_works"))
         .withColumn("share_of_year", share("works", year_total))
         .where("sdg_id IS NOT NULL")
     )
@@ -99,9 +94,9 @@ def institutions_by_topic(countable: DataFrame) -> DataFrame:
 
 def citation_quantiles(countable: DataFrame) -> DataFrame:
     """Approximate citation quantiles per year, for open and closed works apart."""
-    quantiles = F.percentile_approx("cited_by_count", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return countable.groupBy("publication_year", "is_open_access").agg(
+    quantiles = F.percentile_approx(citations(), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return countable.groupBy("publication_year", is_open_access().alias("is_open_access")).agg(
         F.count("*").alias("works"),
-        F.max("cited_by_count").alias("max_citations"),
+        F.max(citations()).alias("max_citations"),
         *(quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))),
     )

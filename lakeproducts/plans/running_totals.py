@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from lakeproducts.functions.numbers import DECIMALS
-from lakeproducts.plans.research import countable_works, work_countries
+from lakeproducts.plans.research import countable_works, product_year, work_countries
 from lakeproducts.schemas import BIGINT, STRING, struct
 
 CELL = ["country_code", "publication_year"]
@@ -27,35 +27,34 @@ TOTALS = struct(struct(country_code=STRING, publication_year=BIGINT), _SUMS)
 
 def initial(works: DataFrame, as_of: date) -> DataFrame:
     """The totals of a whole works table."""
-    return _summed(_contributions(works, as_of, sign=1))
+    return _summed(_contributions(works, as_of))
 
 
 def updated(totals: DataFrame, removed: DataFrame, added: DataFrame, as_of: date) -> DataFrame:
     """The totals without the works `removed` and with those `added`. Emptied cells disappear."""
-    return _summed(
-        totals.union(_contributions(removed, as_of, sign=-1)).union(
-            _contributions(added, as_of, sign=1)
-        )
-    )
+    changes = _contributions(removed, as_of, taken_back=True).union(_contributions(added, as_of))
+    return _summed(totals.union(changes))
 
 
 def figures(totals: DataFrame) -> DataFrame:
     """The totals as readers see them, with the mean impact in place of its sum and count."""
-    mean = F.expr(f"round(try_divide(double(fwci_sum), fwci_works), {DECIMALS})")
+    mean = F.round(F.try_divide(F.col("fwci_sum").cast("double"), "fwci_works"), DECIMALS)
     return totals.withColumn("mean_fwci", mean).drop("fwci_works", "fwci_sum")
 
 
-def _contributions(works: DataFrame, as_of: date, sign: int) -> DataFrame:
-    return work_countries(countable_works(works, as_of)).selectExpr(
-        "country_code",
-        "bigint(publication_year) AS publication_year",
-        f"{sign}L AS works",
-        f"{sign}L * int(is_open_access) AS open_access_works",
-        f"{sign}L * int(has_sdg) AS sdg_tagged_works",
-        f"{sign}L * cited_by_count AS citations",
-        f"{sign}L * int(fwci IS NOT NULL) AS fwci_works",
-        f"CAST({sign} * fwci AS {_SUMS['fwci_sum'].dataType.simpleString()}) AS fwci_sum",
-    )
+def _contributions(works: DataFrame, as_of: date, taken_back: bool = False) -> DataFrame:
+    parts = {
+        "works": F.lit(1),
+        "open_access_works": F.col("is_open_access"),
+        "sdg_tagged_works": F.col("has_sdg"),
+        "citations": F.col("cited_by_count"),
+        "fwci_works": F.isnotnull("fwci"),
+        "fwci_sum": F.col("fwci"),
+    }
+    typed = {field.name: parts[field.name].cast(field.dataType) for field in _SUMS}
+    signed = [(-part if taken_back else part).alias(name) for name, part in typed.items()]
+    counted = work_countries(countable_works(works, as_of))
+    return counted.select("country_code", product_year(), *signed)
 
 
 def _summed(contributions: DataFrame) -> DataFrame:

@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeproducts.functions.arrays import distinct_present
+from lakeproducts.functions.flags import is_true
 from lakeproducts.operators.upsert import merge, merge_actions, newest_per_key
-from lakeproducts.plans.records import (
-    FROM_SNAPSHOT,
-    WORK_COLUMNS,
-    WORK_KEY,
-    WORK_VERSION,
-    with_flat_fields,
-)
+from lakeproducts.plans.records import FROM_SNAPSHOT, with_flat_fields
+from lakeproducts.schemas import WORK_KEY, WORK_VERSION, WORKS
+from lakeproducts.storage.scratch import stash
 
 # The subfield that the lake keeps unless a load is given another: polymers and plastics.
 SUBFIELD = "https://works.example/subfields/2507"
@@ -30,24 +27,28 @@ def partition_sizes(snapshot: DataFrame, subfield: str = SUBFIELD) -> DataFrame:
 
 
 def flatten(snapshot: DataFrame, subfield: str = SUBFIELD) -> DataFrame:
-    """Nested snapshot rows in the works table's columns, plus `in_scope`."""
+    """Nested snapshot rows in the works table's columns, with `in_scope` for `loaded_at`."""
     derived = {
-        "is_xpac": F.expr("is_xpac IS TRUE"),
+        "is_xpac": is_true("is_xpac"),
         "institution_ids": distinct_present("institutions.id"),
         "country_codes": distinct_present("institutions.country_code"),
         "source": F.lit(FROM_SNAPSHOT),
         "in_scope": is_in_scope(subfield),
     }
-    return with_flat_fields(snapshot).withColumns(derived).selectExpr(*WORK_COLUMNS, "in_scope")
+    stored = [name for name in WORKS.names if name != "loaded_at"]
+    return with_flat_fields(snapshot).withColumns(derived).selectExpr(*stored, "in_scope")
 
 
-def relevant_changes(changes: DataFrame, works: DataFrame) -> DataFrame:
-    """The flattened rows that are in scope, or that would take a stored work out of it."""
-    return (
-        changes.join(works.selectExpr("id", "true AS is_stored"), "id", "left")
-        .where("in_scope OR is_stored")
-        .drop("is_stored")
-    )
+def relevant_changes(snapshot: DataFrame, works: DataFrame, subfield: str = SUBFIELD) -> DataFrame:
+    """The flattened rows that are in scope, or that would take a stored work out of it.
+
+    Few works leave the scope. They are found from ids alone, so that whole rows usually stay
+    where they are, and only the relevant ones are flattened.
+    """
+    elsewhere = snapshot.where(~is_in_scope(subfield)).select("id").distinct()
+    leaving = stash(works.join(elsewhere, "id", "left_semi").selectExpr("id", "true AS is_stored"))
+    marked = snapshot.join(leaving.join_side(), "id", "left")
+    return flatten(marked.where(is_in_scope(subfield) | F.col("is_stored")), subfield)
 
 
 def deletions_since(deleted_works: DataFrame, watermark: str) -> DataFrame:
@@ -60,20 +61,29 @@ def latest_deletions(deletions: DataFrame) -> DataFrame:
     return deletions.groupBy("id").agg(F.max("deleted_date").alias("deleted_date"))
 
 
-def merged_works(works: DataFrame, changes: DataFrame, deletions: DataFrame) -> DataFrame:
-    """`works` after the flattened `changes` and `deletions`.
+def merged_works(
+    works: DataFrame,
+    snapshot: DataFrame,
+    deletions: DataFrame,
+    subfield: str = SUBFIELD,
+    **stamps: Column,
+) -> DataFrame:
+    """`works` after the nested rows of `snapshot` and after `deletions`.
 
-    Only the columns that `works` has are read from the changes, so a caller that needs a few
-    should select them first.
+    Inserted and replaced rows get the columns `stamps`. Only the columns that `works` has are read
+    and shuffled, so a caller that needs a few should select them first.
     """
-    return merge(works, changes, WORK_KEY, WORK_VERSION, deletions)
+    # Most of a snapshot is out of scope, and its long author lists are not worth flattening.
+    authorships = F.when(is_in_scope(subfield), F.col("authorships"))
+    changes = flatten(snapshot.withColumn("authorships", authorships), subfield)
+    return merge(works, changes.withColumns(stamps), WORK_KEY, WORK_VERSION, deletions)
 
 
-def merge_preview(works: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_preview(works: DataFrame, snapshot: DataFrame, subfield: str = SUBFIELD) -> DataFrame:
     """What a merge would do with each changed work that is in scope or stored."""
     stored = works.select("id", "updated_date", "source")
     return (
-        merge_actions(stored, changes, WORK_KEY, WORK_VERSION)
+        merge_actions(stored, flatten(snapshot, subfield), WORK_KEY, WORK_VERSION)
         .where("is_changed")
         .selectExpr(
             "id",
@@ -85,16 +95,14 @@ def merge_preview(works: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation(works: DataFrame, changes: DataFrame) -> DataFrame:
-    """Count works by how the table stands to the whole flattened snapshot.
+def reconciliation(works: DataFrame, snapshot: DataFrame, subfield: str = SUBFIELD) -> DataFrame:
+    """Count works by how the table stands to the whole snapshot.
 
     It explains why the table's size and the publisher's own count differ: works never loaded,
     works that only the feed knows, and the expansion set that the publisher hides by default.
     """
-    published = newest_per_key(
-        changes.selectExpr("id", "updated_date AS published", "in_scope", "is_xpac AS was_xpac"),
-        WORK_KEY,
-        ["published"],
+    versions = flatten(snapshot, subfield).selectExpr(
+        "id", "updated_date AS published", "in_scope", "is_xpac AS was_xpac"
     )
     finding = """
         CASE WHEN source IS NULL THEN 'not stored'
@@ -105,7 +113,7 @@ def reconciliation(works: DataFrame, changes: DataFrame) -> DataFrame:
              WHEN updated_date > published THEN 'ahead'
              ELSE 'equal' END AS finding"""
     return (
-        works.join(published, "id", "full")
+        works.join(newest_per_key(versions, WORK_KEY, ["published"]), "id", "full")
         .where("in_scope OR source IS NOT NULL")
         .selectExpr(
             finding, "coalesce(source, 'none') AS source", "coalesce(is_xpac, was_xpac) AS is_xpac"
@@ -113,3 +121,20 @@ def reconciliation(works: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("finding", "source", "is_xpac")
         .agg(F.count("*").alias("works"))
     )
+
+
+def returned_works(
+    snapshot: DataFrame, deletions: DataFrame, subfield: str = SUBFIELD
+) -> DataFrame:
+    """The works in scope that the publisher changed on a later day than it last deleted them.
+
+    A deletion wins whatever the dates, so these are the live works that a rebuild leaves out.
+    """
+    versions = flatten(snapshot, subfield).select("id", "updated_date", "in_scope")
+    changed_on = F.col("updated_date").cast("date").cast("string")
+    return (
+        newest_per_key(versions, WORK_KEY, [WORK_VERSION])
+        .join(latest_deletions(deletions), "id")
+        .where(F.col("in_scope") & (changed_on > F.col("deleted_date")))
+        .select("id", "deleted_date", "updated_date")
+    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeproducts.functions.flags import is_true
 from lakeproducts.operators.classify import suggest_labels
 from lakeproducts.operators.cluster import cluster_sets
 from lakeproducts.operators.history import current_rows
-from lakeproducts.storage.scratch import materialize
+from lakeproducts.storage.scratch import stash
 
 WORD_BUCKETS = 2**15
 POLLUTANT_BUCKETS = 2**12
@@ -26,8 +27,8 @@ def topic_suggestions(works: DataFrame, last_training_year: int = 2023) -> DataF
         F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0).alias("tokens"),
         "publication_year",
     )
-    learned_from = F.expr(f"(label IS NOT NULL AND publication_year <= {last_training_year}) IS TRUE")
-    suggested = suggest_labels(titled.where(learned_from), titled.where(~learned_from), WORD_BUCKETS)
+    teaches = F.isnotnull("label") & (F.col("publication_year") <= last_training_year)
+    suggested = suggest_labels(titled.where(teaches), titled.where(~is_true(teaches)), WORD_BUCKETS)
     return suggested.selectExpr(
         "id", "label AS known_topic_id", "suggestion AS suggested_topic_id", "confidence"
     )
@@ -51,12 +52,12 @@ def facility_profiles(history: DataFrame) -> DataFrame:
 
 def sector_suggestions(history: DataFrame, established_before: int = 2015) -> DataFrame:
     """Suggest a sector from its pollutants for each facility that is newer or has none."""
-    facilities = materialize(facility_profiles(history)).withColumnsRenamed(
+    facilities = stash(facility_profiles(history)).rows.withColumnsRenamed(
         {"pollutants": "tokens", "sector_code": "label"}
     )
-    learned_from = F.expr(f"label IS NOT NULL AND first_year < {established_before}")
+    teaches = F.isnotnull("label") & (F.col("first_year") < established_before)
     suggested = suggest_labels(
-        facilities.where(learned_from), facilities.where(~learned_from), POLLUTANT_BUCKETS
+        facilities.where(teaches), facilities.where(~teaches), POLLUTANT_BUCKETS
     )
     return suggested.selectExpr(
         "facility_id",

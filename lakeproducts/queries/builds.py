@@ -5,21 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeproducts.catalog import RESEARCH_VS_EMISSIONS
 from lakeproducts.jobs.products_build import build_products
 from lakeproducts.jobs.refresh import refresh
-from lakeproducts.queries.context import TODAY, country_lists, sandbox, works_sources
-from lakeproducts.sources.dataset import Dataset
+from lakeproducts.queries.context import Context
 
 
 def products_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, publish and check all products, and summarise the outcome for each."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, works=True, history=True)
-    return build_products(lake, *country_lists(data), TODAY).summary()
+    data = Context(spark, data_dir)
+    lake = data.sandbox(works=True, history=True)
+    return build_products(lake, data.country_lists, data.state.today).summary()
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared product after running all three loads and the product build."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, works=True, history=True)
-    register_path = data.path("release_rows")
-    done = refresh(lake, works_sources(data), register_path, *country_lists(data), TODAY)
+    data = Context(spark, data_dir)
+    done = refresh(
+        data.sandbox(works=True, history=True),
+        data.snapshot_release,
+        data.path("feed_records"),
+        data.path("release_rows"),
+        data.country_lists,
+        data.state.today,
+    )
     return done.build.publications[RESEARCH_VS_EMISSIONS].rows

@@ -1,78 +1,99 @@
-"""The state that a dataset is taken to be in, and sandboxes that start from it."""
+"""What the queries start from: a dataset's tables, and sandbox lakes that continue from them."""
 
-from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from lakeproducts.jobs.refresh import WorksSources
+from lakeproducts.jobs.products_build import CountryLists
+from lakeproducts.jobs.snapshot_load import SnapshotRelease
 from lakeproducts.operators.history import current_rows
 from lakeproducts.plans import emissions, research
 from lakeproducts.plans.models import StoredTables
+from lakeproducts.plans.report import ReportSettings
 from lakeproducts.sources.dataset import Dataset
 from lakeproducts.storage.lake import Lake
 from lakeproducts.storage.scratch import scratch_folder
 
-TODAY = date(2026, 10, 6)
-NOW = datetime(2026, 10, 6, 12)
-WATERMARK = "2026-06-24"
-SNAPSHOT_RELEASE = "2026-09-23"
-LOADED_VERSION = 16
 
-
-def sandbox(data: Dataset, works: bool = False, history: bool = False) -> Lake:
-    """A lake in the cluster's shared folder that starts with the dataset's works or history.
-
-    The stored files are adopted, not copied, so this costs the same at any size.
-    """
-    lake = Lake(data.spark, str(scratch_folder(data.spark)))
-    if works:
-        lake.works.adopt(data.path("works"))
-        lake.watermark.set(WATERMARK)
-    if history:
-        lake.history.adopt(data.path("air_releases"))
-        lake.release_version.set(LOADED_VERSION)
-    return lake
-
-
-def works_sources(data: Dataset) -> WorksSources:
-    """The dataset's newest snapshot release and today's fetch."""
-    return WorksSources(
-        snapshot_path=data.path("snapshot_works"),
-        deletions_path=data.path("deleted_works"),
-        feed_path=data.path("feed_records"),
-        release=SNAPSHOT_RELEASE,
-        fetch_date=TODAY.isoformat(),
-    )
-
-
-def country_lists(data: Dataset) -> tuple[str, str]:
-    """The paths of the reporting countries and of the countries that left."""
-    return data.path("reporting_countries"), data.path("reporting_exits")
-
-
-def tables(data: Dataset) -> StoredTables:
-    """The dataset's stored tables as of today."""
-    names = ("works", "air_releases", "reporting_countries", "reporting_exits")
-    return StoredTables(*map(data.table, names), as_of=TODAY)
-
-
-def countable(data: Dataset) -> DataFrame:
-    """The stored works that count as of today."""
-    return research.countable_works(data.table("works"), TODAY)
-
-
-def chemical_sector(data: Dataset) -> DataFrame:
-    """The chemical sector product of the stored history, not published."""
-    current = emissions.current_air_releases(
-        data.table("air_releases"), data.table("reporting_countries")
-    )
-    return emissions.chemical_sector_by_country_year(current)
-
-
-def coverage(data: Dataset, rows: DataFrame | None = None) -> DataFrame:
-    """The coverage product of a release's `rows`, by default of the current ones, not published."""
-    return emissions.reporting_coverage(
-        current_rows(data.table("air_releases")) if rows is None else rows,
-        data.table("reporting_countries"),
-        data.table("reporting_exits"),
-    )
+class Context(Dataset):
+    """A dataset, with the views and job arguments that several queries share."""
+
+    def sandbox(self, works: bool = False, history: bool = False) -> Lake:
+        """A lake in the cluster's shared folder that starts with the dataset's works or history.
+
+        The stored files are adopted, not copied, so this costs the same at any size.
+        """
+        lake = Lake(self.spark, str(scratch_folder(self.spark)))
+        if works:
+            lake.works.adopt(self.path("works"))
+            lake.watermark.set(self.state.watermark)
+        if history:
+            lake.history.adopt(self.path("air_releases"))
+            lake.release_version.set(self.state.loaded_version)
+        return lake
+
+    @property
+    def snapshot_release(self) -> SnapshotRelease:
+        """The newest complete snapshot release."""
+        paths = self.path("snapshot_works"), self.path("deleted_works")
+        return SnapshotRelease(*paths, self.state.snapshot_release)
+
+    @property
+    def country_lists(self) -> CountryLists:
+        """Where the two country lists lie."""
+        return CountryLists(self.path("reporting_countries"), self.path("reporting_exits"))
+
+    @property
+    def report_settings(self) -> ReportSettings:
+        """The settings of today's report."""
+        return ReportSettings(self.state.today)
+
+    @cached_property
+    def works(self) -> DataFrame:
+        """The stored works."""
+        return self.table("works")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """The stored history of the register."""
+        return self.table("air_releases")
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        """The countries of the register's region."""
+        return self.table("reporting_countries")
+
+    @cached_property
+    def exits(self) -> DataFrame:
+        """The countries known to have stopped reporting."""
+        return self.table("reporting_exits")
+
+    @cached_property
+    def tables(self) -> StoredTables:
+        """All that the products are built from, as of today."""
+        return StoredTables(self.works, self.history, self.countries, self.exits, self.state.today)
+
+    @cached_property
+    def countable(self) -> DataFrame:
+        """The stored works that count as of today."""
+        return research.countable_works(self.works, self.state.today)
+
+    @cached_property
+    def by_country_year(self) -> DataFrame:
+        """The research figures per country and year, not published."""
+        return research.works_by_country_year(self.countable)
+
+    @cached_property
+    def current_releases(self) -> DataFrame:
+        """The register's current values with their country codes."""
+        return emissions.current_air_releases(self.history, self.countries)
+
+    @cached_property
+    def chemical_sector(self) -> DataFrame:
+        """The chemical sector's figures per country and year, not published."""
+        return emissions.chemical_sector_by_country_year(self.current_releases)
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        """The coverage grid, not published."""
+        return emissions.reporting_coverage(current_rows(self.history), self.countries, self.exits)

@@ -3,65 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts.plans import collaboration, emissions_insights, research_insights, suggestions
-from lakeproducts.queries.context import TODAY, countable
-from lakeproducts.sources.dataset import Dataset
+from lakeproducts.queries.context import Context
 
 
 def counting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how the stored works narrow to those that the products count."""
-    return research_insights.counting_funnel(Dataset(spark, data_dir).table("works"), TODAY)
+    data = Context(spark, data_dir)
+    return research_insights.counting_funnel(data.works, data.state.today)
 
 
 def late_indexed_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the works indexed too late for the feed's window."""
-    return research_insights.late_indexed_works(Dataset(spark, data_dir).table("works"))
+    return research_insights.late_indexed_works(Context(spark, data_dir).works)
 
 
 def sdg_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works per sustainable development goal and year."""
-    return research_insights.sdg_trends(countable(Dataset(spark, data_dir)))
+    return research_insights.sdg_trends(Context(spark, data_dir).countable)
 
 
 def citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate citation quantiles per year, for open and closed works."""
-    return research_insights.citation_quantiles(countable(Dataset(spark, data_dir)))
+    return research_insights.citation_quantiles(Context(spark, data_dir).countable)
 
 
 def approx_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct institutions per topic, by year and over all years."""
-    return research_insights.institutions_by_topic(countable(Dataset(spark, data_dir)))
+    return research_insights.institutions_by_topic(Context(spark, data_dir).countable)
 
 
 def approx_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct facilities by country and year, with subtotals."""
-    return emissions_insights.facility_counts(Dataset(spark, data_dir).table("air_releases"))
+    return emissions_insights.facility_counts(Context(spark, data_dir).history)
+
+
+def facility_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year, the facilities that start reporting, come back, or stop."""
+    return emissions_insights.facility_turnover(Context(spark, data_dir).history)
 
 
 def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works that each pair of countries shares, per year."""
-    return collaboration.country_collaboration(countable(Dataset(spark, data_dir)))
+    return collaboration.country_collaboration(Context(spark, data_dir).countable)
 
 
 def country_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each country is in international co-authorship."""
-    return collaboration.country_centrality(countable(Dataset(spark, data_dir)))
+    return collaboration.country_centrality(Context(spark, data_dir).countable)
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks of institutions that shared works connect."""
-    return collaboration.collaboration_groups(countable(Dataset(spark, data_dir)))
+    return collaboration.collaboration_groups(Context(spark, data_dir).countable)
 
 
 def topic_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic suggested by the title, for recent works and works without one."""
-    return suggestions.topic_suggestions(Dataset(spark, data_dir).table("works"))
+    return suggestions.topic_suggestions(Context(spark, data_dir).works)
 
 
 def sector_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sector suggested by the pollutants, for newer facilities and those without one."""
-    return suggestions.sector_suggestions(Dataset(spark, data_dir).table("air_releases"))
+    return suggestions.sector_suggestions(Context(spark, data_dir).history)
 
 
 def facility_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities grouped by the mix of pollutants that they report."""
-    return suggestions.facility_profile_clusters(Dataset(spark, data_dir).table("air_releases"))
+    return suggestions.facility_profile_clusters(Context(spark, data_dir).history)

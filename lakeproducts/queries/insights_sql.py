@@ -42,6 +42,17 @@ SELECT a.country AS country_a, b.country AS country_b,
 FROM members a JOIN members b ON a.id = b.id AND a.country < b.country
 GROUP BY 1, 2, 3"""
 
+FACILITY_TURNOVER = """
+SELECT country_name, reporting_year, count(*) AS facilities,
+       count(*) - count(previous) AS first_time,
+       count(*) FILTER (previous < reporting_year - 1) AS back_after_gap,
+       count(*) - count(next) AS last_time
+FROM (SELECT *, lag(reporting_year) OVER years AS previous, lead(reporting_year) OVER years AS next
+      FROM (SELECT DISTINCT country_name, facility_id, reporting_year
+            FROM air_releases WHERE valid_to_version IS NULL)
+      WINDOW years AS (PARTITION BY country_name, facility_id ORDER BY reporting_year))
+GROUP BY 1, 2"""
+
 EXACT_INSTITUTIONS = f"""
 SELECT topic_id, publication_year, count(DISTINCT id) AS works,
        count(DISTINCT nullif(institution, '')) AS institutions

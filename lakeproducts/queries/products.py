@@ -1,4 +1,4 @@
-"""The staging views and the six data products.
+"""The staging views and the six built data products.
 
 A product query goes through the publishing gate and returns the rows as built, even if the gate
 refused them.
@@ -8,57 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts import catalog
 from lakeproducts.jobs.products_build import publish_products
-from lakeproducts.plans import emissions, research
-from lakeproducts.queries.context import TODAY, countable, sandbox, tables
-from lakeproducts.sources.dataset import Dataset
+from lakeproducts.plans import research
+from lakeproducts.queries.context import Context
 
 
 def staged_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored work, with defaults for missing values and flags for future dates."""
-    return research.staged_works(Dataset(spark, data_dir).table("works"), TODAY)
+    data = Context(spark, data_dir)
+    return research.staged_works(data.works, data.state.today)
 
 
 def work_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per countable work and country."""
-    return research.work_countries(countable(Dataset(spark, data_dir)))
+    return research.work_countries(Context(spark, data_dir).countable)
 
 
 def current_air_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's current values with country codes, tonnes and activity flags."""
-    data = Dataset(spark, data_dir)
-    countries = data.table("reporting_countries")
-    return emissions.current_air_releases(data.table("air_releases"), countries)
+    return Context(spark, data_dir).current_releases
 
 
 def works_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Research output, shares and impact per country and publication year."""
-    return _built(Dataset(spark, data_dir), catalog.WORKS_BY_COUNTRY_YEAR)
+    return _built(Context(spark, data_dir), catalog.WORKS_BY_COUNTRY_YEAR)
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works per topic and publication year, with each topic's share of its year."""
-    return _built(Dataset(spark, data_dir), catalog.TOPIC_TRENDS)
+    return _built(Context(spark, data_dir), catalog.TOPIC_TRENDS)
 
 
 def chemical_sector_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chemical and polymer facilities and their releases per country and reporting year."""
-    return _built(Dataset(spark, data_dir), catalog.CHEMICAL_SECTOR_BY_COUNTRY_YEAR)
+    return _built(Context(spark, data_dir), catalog.CHEMICAL_SECTOR_BY_COUNTRY_YEAR)
 
 
 def air_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that a later release revised or withdrew."""
-    return _built(Dataset(spark, data_dir), catalog.AIR_RELEASE_REVISIONS)
+    return _built(Context(spark, data_dir), catalog.AIR_RELEASE_REVISIONS)
 
 
 def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid of countries and reporting years, with a status that explains each gap."""
-    return _built(Dataset(spark, data_dir), catalog.REPORTING_COVERAGE)
+    return _built(Context(spark, data_dir), catalog.REPORTING_COVERAGE)
 
 
 def research_vs_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Research output beside chemical and polymer releases, per country and year."""
-    return _built(Dataset(spark, data_dir), catalog.RESEARCH_VS_EMISSIONS)
+    return _built(Context(spark, data_dir), catalog.RESEARCH_VS_EMISSIONS)
 
 
-def _built(data: Dataset, product: catalog.Product) -> DataFrame:
-    return publish_products(sandbox(data), tables(data), [product])[product].rows
+def _built(data: Context, product: catalog.Product) -> DataFrame:
+    return publish_products(data.sandbox(), data.tables, [product])[product].rows

@@ -7,57 +7,73 @@ from lakeproducts.jobs.products_build import publish_products, rows_as_built
 from lakeproducts.jobs.run_watch import watch_runs
 from lakeproducts.operators import history
 from lakeproducts.plans import emissions, operations, quality, research
-from lakeproducts.queries.context import NOW, TODAY, coverage, sandbox, tables
+from lakeproducts.queries.context import Context
 from lakeproducts.schemas import RELEASE_KEY
-from lakeproducts.sources.dataset import Dataset
 from lakeproducts.storage.scratch import scratch_folder
 
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared check on the loaded tables and country lists."""
-    data = Dataset(spark, data_dir)
-    return run_audit(sandbox(data), quality.source_audit(tables(data))).summary()
+    data = Context(spark, data_dir)
+    return run_audit(data.sandbox(), quality.source_audit(data.tables)).summary()
 
 
 def product_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared check on the products as built."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data)
-    products = rows_as_built(publish_products(lake, tables(data)))
+    data = Context(spark, data_dir)
+    lake = data.sandbox()
+    products = rows_as_built(publish_products(lake, data.tables))
     return run_audit(lake, quality.product_audit(products)).summary()
 
 
 def history_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with several current rows, and version ranges that are empty or reversed."""
-    return history.violations(Dataset(spark, data_dir).table("air_releases"), RELEASE_KEY)
+    return history.violations(Context(spark, data_dir).history, RELEASE_KEY)
 
 
 def history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys for which the history gives more than one value in the same version."""
-    stored = Dataset(spark, data_dir).table("air_releases")
-    found = history.overlaps(stored, RELEASE_KEY, "releases_kg")
+    found = history.overlaps(Context(spark, data_dir).history, RELEASE_KEY, "releases_kg")
     return found.withColumnsRenamed({"lowest": "min_kg", "highest": "max_kg"})
 
 
 def works_beyond_current_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning list of the works dated in a later year than today."""
-    return research.works_beyond_current_year(Dataset(spark, data_dir).table("works"), TODAY)
+    data = Context(spark, data_dir)
+    return research.works_beyond_current_year(data.works, data.state.today)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning list of the years in which a country that should report has no facility."""
-    return emissions.reporting_gaps(coverage(Dataset(spark, data_dir)))
+    return emissions.reporting_gaps(Context(spark, data_dir).coverage)
+
+
+def unlisted_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's country names that the country list lacks, which hold products back."""
+    return emissions.unlisted_countries(Context(spark, data_dir).current_releases)
 
 
 def run_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched job's newest run, and whether it failed, never ran or is overdue."""
-    data = Dataset(spark, data_dir)
-    reports = str(scratch_folder(spark))
-    return watch_runs(spark, data.path("job_runs"), data.path("watched_jobs"), reports, NOW).health
+    data = Context(spark, data_dir)
+    paths = data.path("job_runs"), data.path("watched_jobs"), str(scratch_folder(spark))
+    return watch_runs(spark, *paths, data.state.now).health
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that have failed since their last success, how often and since when."""
+    return operations.failure_streaks(Context(spark, data_dir).table("job_runs"))
 
 
 def product_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data product's last write against its freshness target."""
-    data = Dataset(spark, data_dir)
-    commits = data.table("table_commits")
-    return operations.product_freshness(data.table("data_products"), commits, NOW)
+    data = Context(spark, data_dir)
+    products, commits = data.table("data_products"), data.table("table_commits")
+    return operations.product_freshness(products, commits, data.state.now)
+
+
+def freshness_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a data product went unwritten for longer than its target."""
+    data = Context(spark, data_dir)
+    products, commits = data.table("data_products"), data.table("table_commits")
+    return operations.freshness_breaches(products, commits, data.state.now)

@@ -101,6 +101,14 @@ SELECT id AS work_id, publication_date, type AS work_type FROM works WHERE publi
 REPORTING_GAPS = f"""
 SELECT * EXCLUDE (facilities, status) FROM ({REPORTING_COVERAGE}) WHERE status = 'missing'"""
 
+UNLISTED_COUNTRIES = """
+SELECT country_name, count(DISTINCT facility_id) AS facilities, count(*) AS current_values,
+       count(*) FILTER (sector_code = '4') AS chemical_values,
+       min(valid_from_version) AS since_version
+FROM air_releases ANTI JOIN reporting_countries USING (country_name)
+WHERE valid_to_version IS NULL
+GROUP BY 1"""
+
 RUN_WATCH = """
 SELECT job_name, run_id, status, start_date,
        CASE WHEN run_id IS NULL THEN 'no run'
@@ -112,6 +120,16 @@ SELECT job_name, run_id, status, start_date,
 FROM watched_jobs LEFT JOIN job_runs USING (job_name)
 QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY start_date DESC, run_id DESC) = 1"""
 
+FAILURE_STREAKS = """
+SELECT job_name, count(*) AS failed_runs, min(start_date) AS failing_since, last_success,
+       nullif(first(error ORDER BY start_date DESC, run_id DESC), '') AS last_error
+FROM (SELECT *, max(success) OVER (PARTITION BY job_name) AS last_success,
+             count(success) OVER (PARTITION BY job_name ORDER BY start_date DESC, run_id DESC)
+                 AS later_successes
+      FROM (SELECT DISTINCT *, if(status = 'SUCCEEDED', start_date, NULL) AS success FROM job_runs))
+WHERE status IN ('FAILED', 'TIMED_OUT', 'ABORTED') AND later_successes = 0
+GROUP BY job_name, last_success"""
+
 PRODUCT_FRESHNESS = """
 SELECT product_name, kind, freshness_sla_hours, max(committed_at) AS last_write,
        date_diff('microsecond', last_write, TIMESTAMP '2026-10-06 12:00:00') / 3.6e9 AS age_hours,
@@ -120,3 +138,13 @@ SELECT product_name, kind, freshness_sla_hours, max(committed_at) AS last_write,
             WHEN age_hours > freshness_sla_hours THEN 'late' ELSE 'ok' END AS status
 FROM data_products LEFT JOIN table_commits ON table_name = product_name
 GROUP BY 1, 2, 3"""
+
+FRESHNESS_BREACHES = """
+SELECT product_name, freshness_sla_hours, last_write, next_write,
+       date_diff('microsecond', last_write, ifnull(next_write, TIMESTAMP '2026-10-06 12:00:00'))
+           / 3.6e9 AS pause_hours
+FROM (SELECT table_name AS product_name, committed_at AS last_write,
+             lead(committed_at) OVER (PARTITION BY table_name ORDER BY committed_at) AS next_write
+      FROM table_commits)
+JOIN data_products USING (product_name)
+WHERE freshness_sla_hours > 0 AND pause_hours > freshness_sla_hours"""

@@ -6,66 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeproducts.jobs import recovery, samples
-from lakeproducts.jobs.release_landing import LandedRelease, land_newest_release
+from lakeproducts.jobs.release_landing import land_newest_release, preview_newest_release
 from lakeproducts.jobs.release_load import load_release, replay_account, replay_releases
 from lakeproducts.operators import history
 from lakeproducts.plans import emissions, emissions_insights, releases
-from lakeproducts.queries.context import LOADED_VERSION, TODAY, coverage, sandbox
-from lakeproducts.sources.dataset import Dataset
+from lakeproducts.queries.context import Context
 from lakeproducts.storage.scratch import scratch_folder
 
 
 def release_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's folders, and which of them is the release to load."""
-    register = Dataset(spark, data_dir).register()
-    newest = releases.newest_release(register)
-    return releases.describe_folders(register.rows(), newest, LOADED_VERSION)
+    data = Context(spark, data_dir)
+    return releases.describe_folders(data.register().rows(), data.state.loaded_version)
 
 
 def release_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that makes a release unfit to load."""
-    return releases.faulty_rows(Dataset(spark, data_dir).register().rows())
+    return releases.faulty_rows(Context(spark, data_dir).register().rows())
 
 
 def release_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What landing would do with the rows of each release."""
-    return releases.landing_counts(Dataset(spark, data_dir).register().rows())
+    return releases.landing_counts(Context(spark, data_dir).register().rows())
 
 
 def release_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest release as read back from its landing; no rows if it is faulty."""
-    return _landed(Dataset(spark, data_dir)).rows
+    data = Context(spark, data_dir)
+    return land_newest_release(data.sandbox(), data.path("release_rows")).rows
 
 
 def release_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after loading the newest release."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, history=True)
+    data = Context(spark, data_dir)
+    lake = data.sandbox(history=True)
+    load_release(lake, data.path("release_rows"))
+    return lake.history.read().drop("loaded_at")
+
+
+def release_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that a new lake starts with: the newest release, with every row current."""
+    data = Context(spark, data_dir)
+    lake = data.sandbox()
     load_release(lake, data.path("release_rows"))
     return lake.history.read().drop("loaded_at")
 
 
 def release_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three attempts at the release load, the first stopped just before its version is stored."""
-    data = Dataset(spark, data_dir)
-    root = str(sandbox(data, history=True).root)
+    data = Context(spark, data_dir)
+    root = str(data.sandbox(history=True).root)
     return recovery.drill_release_load(spark, root, data.path("release_rows"))
 
 
 def release_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every pending release in order, and say what each did to the history."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, history=True)
-    before = history.history_size(lake.history.read())
-    return replay_account(spark, before, replay_releases(lake, data.register()))
+    data = Context(spark, data_dir)
+    outcomes = replay_releases(data.sandbox(history=True), data.register())
+    return replay_account(spark, history.history_size(data.history), outcomes)
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the newest release would add, change or withdraw; none if it is faulty."""
-    data = Dataset(spark, data_dir)
-    landed = _landed(data)
-    differences = releases.release_diff(data.table("air_releases"), landed.rows)
-    return differences.where(F.lit(not landed.faults))
+    data = Context(spark, data_dir)
+    release = preview_newest_release(data.register())
+    return releases.release_diff(data.history.where(F.lit(not release.faults)), release.rows)
 
 
 def coverage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,34 +78,37 @@ def coverage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     After a load the current rows are the release's rows, so the load itself need not run.
     """
-    data = Dataset(spark, data_dir)
-    landed = _landed(data)
-    changes = emissions.coverage_changes(coverage(data), coverage(data, landed.rows))
-    return changes.where(F.lit(not landed.faults and landed.version > LOADED_VERSION))
+    data = Context(spark, data_dir)
+    release = preview_newest_release(data.register())
+    would_load = not release.faults and release.version > data.state.loaded_version
+    after = emissions.reporting_coverage(release.rows, data.countries, data.exits)
+    return emissions.coverage_changes(data.coverage, after).where(F.lit(would_load))
 
 
 def sector_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest release's chemical industry, shaped as a freshly loaded history."""
-    landed = _landed(Dataset(spark, data_dir))
-    path = str(scratch_folder(spark) / "sample")
-    return samples.sample_sector(landed, path, loaded_at=datetime.combine(TODAY, time.min))
+    data = Context(spark, data_dir)
+    release, path = preview_newest_release(data.register()), str(scratch_folder(spark) / "sample")
+    return samples.sample_sector(release, path, datetime.combine(data.state.today, time.min))
 
 
-def air_releases_as_of(spark: SparkSession, data_dir: str, version: int = 15) -> DataFrame:
-    """The register as it stood in an earlier version."""
-    stored = Dataset(spark, data_dir).table("air_releases")
-    return history.as_of_version(stored, version).drop("loaded_at")
+def air_releases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register as it stood in the version before the loaded one."""
+    data = Context(spark, data_dir)
+    return history.as_of_version(data.history, data.state.loaded_version - 1).drop("loaded_at")
 
 
 def emissions_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's chemical industry CO2 was restated from version to version."""
-    return emissions_insights.emissions_restatement(Dataset(spark, data_dir).table("air_releases"))
+    return emissions_insights.emissions_restatement(Context(spark, data_dir).history)
 
 
-def release_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current values that look like unit mistakes beside the facility's other years."""
-    return emissions_insights.release_outliers(Dataset(spark, data_dir).table("air_releases"))
+def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each release revised or withdrew per pollutant, and the tonnes that moved."""
+    revisions = emissions.air_release_revisions(Context(spark, data_dir).history)
+    return emissions_insights.revision_summary(revisions)
 
 
-def _landed(data: Dataset) -> LandedRelease:
-    return land_newest_release(sandbox(data), data.path("release_rows"))
+def release_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current values that look like unit mistakes beside the facility's other years."""
+    return emissions_insights.release_outliers(Context(spark, data_dir).history)

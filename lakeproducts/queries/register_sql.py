@@ -1,6 +1,6 @@
 """The register's loads and history queries in DuckDB's SQL."""
 
-from lakeproducts.queries.products_sql import coverage_of
+from lakeproducts.queries.products_sql import AIR_RELEASE_REVISIONS, coverage_of
 
 _KEY = "facility_id, reporting_year, pollutant"
 _TRACKED = (
@@ -85,9 +85,8 @@ def _history_after(candidates: str) -> str:
 
 RELEASE_DISCOVERY = f"""
 WITH {_RELEASES}
-SELECT *, release_folder = (SELECT release_folder FROM newest) AS is_newest,
-       is_newest AND version > 16 AS needs_load
-FROM folders"""
+SELECT *, is_newest AND version > 16 AS needs_load
+FROM (SELECT *, release_folder = (SELECT release_folder FROM newest) AS is_newest FROM folders)"""
 
 RELEASE_FAULTS = f"""
 WITH {_RELEASES}
@@ -111,11 +110,12 @@ FROM (SELECT *, (SELECT count(*) FROM readable WHERE release_folder = name) AS d
 
 RELEASE_LANDING = f"WITH {_RELEASES} SELECT {_LANDING} FROM landed"
 
-SECTOR_SAMPLE = f"""
+RELEASE_FIRST_LOAD = f"""
 WITH {_RELEASES}
-SELECT {_LANDING}, version AS valid_from_version, NULL::INT AS valid_to_version,
-       TIMESTAMP '2026-10-06' AS loaded_at
-FROM landed WHERE sector_code = '4'"""
+SELECT {_LANDING}, version AS valid_from_version, NULL::INT AS valid_to_version FROM landed"""
+
+SECTOR_SAMPLE = f"""
+SELECT *, TIMESTAMP '2026-10-06' AS loaded_at FROM ({RELEASE_FIRST_LOAD}) WHERE sector_code = '4'"""
 
 RELEASE_LOAD = _history_after("newest")
 
@@ -191,6 +191,18 @@ SELECT stated.*, earlier.co2_tonnes AS previous_co2_tonnes
 FROM stated LEFT JOIN stated earlier
     ON earlier.version = stated.previous_version AND earlier.reporting_year = stated.reporting_year"""
 
+REVISION_SUMMARY = f"""
+SELECT revised_in_version, pollutant,
+       count(*) FILTER (change_type = 'revised' AND differs) AS restated,
+       count(*) FILTER (change_type = 'revised' AND NOT differs) AS reclassified,
+       count(*) FILTER (change_type = 'withdrawn') AS withdrawn,
+       ifnull(sum(moved) FILTER (moved > 0), 0) AS tonnes_added,
+       ifnull(-sum(moved) FILTER (moved < 0), 0) AS tonnes_removed
+FROM (SELECT *, previous_releases_kg IS DISTINCT FROM revised_releases_kg AS differs,
+             ifnull(revised_releases_kg / 1000, 0) - ifnull(previous_releases_kg / 1000, 0) AS moved
+      FROM ({AIR_RELEASE_REVISIONS}))
+GROUP BY 1, 2"""
+
 RELEASE_OUTLIERS = """
 SELECT facility_id, pollutant, reporting_year, releases_kg,
        median(releases_kg) OVER series AS median_kg, releases_kg / median_kg AS ratio,

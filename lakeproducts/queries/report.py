@@ -3,87 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts.jobs.products_build import publish_products, rows_as_built
-from lakeproducts.jobs.report_build import REPORTED_PRODUCTS, build_report, section_sizes
+from lakeproducts.jobs.report_build import REPORTED_PRODUCTS, section_sizes, write_report
 from lakeproducts.plans import findings, report, research, shared
-from lakeproducts.queries.context import (
-    TODAY,
-    chemical_sector,
-    countable,
-    coverage,
-    sandbox,
-    tables,
-)
-from lakeproducts.sources.dataset import Dataset
-
-SETTINGS = report.ReportSettings(TODAY)
+from lakeproducts.queries.context import Context
 
 
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the products, write the report from them, and count each written section's rows."""
-    data = Dataset(spark, data_dir)
-    lake, stored = sandbox(data), tables(data)
-    products = rows_as_built(publish_products(lake, stored, REPORTED_PRODUCTS))
-    return section_sizes(spark, build_report(stored, products, str(lake.root / "report")))
+    data = Context(spark, data_dir)
+    lake = data.sandbox()
+    products = rows_as_built(publish_products(lake, data.tables, REPORTED_PRODUCTS))
+    path = write_report(lake, data.tables, products, str(lake.root / "reports"))
+    return section_sizes(spark, path)
 
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts of works, and the register version and year behind the report."""
-    data = Dataset(spark, data_dir)
-    return report.overview(data.table("works"), data.table("air_releases"), SETTINGS)
+    data = Context(spark, data_dir)
+    return report.overview(data.works, data.history, data.report_settings)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly series of the region's eight countries with the most works last year."""
-    data = Dataset(spark, data_dir)
-    return report.top_countries(_by_country_year(data), data.table("reporting_countries"), SETTINGS)
+    data = Context(spark, data_dir)
+    return report.top_countries(data.by_country_year, data.countries, data.report_settings)
 
 
 def open_access_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-access share of the region and of the world, year by year."""
-    data = Dataset(spark, data_dir)
-    countries = data.table("reporting_countries")
-    return report.open_access_by_year(_by_country_year(data), countries, SETTINGS)
+    data = Context(spark, data_dir)
+    return report.open_access_by_year(data.by_country_year, data.countries, data.report_settings)
 
 
 def latest_year_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's research output against its polymer plants' CO2 in the latest year."""
-    data = Dataset(spark, data_dir)
-    both = shared.research_vs_emissions(_by_country_year(data), chemical_sector(data))
+    data = Context(spark, data_dir)
+    both = shared.research_vs_emissions(data.by_country_year, data.chemical_sector)
     return report.latest_year_scatter(both)
 
 
 def topic_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics ranked by how their share of a year's works changed in ten years."""
-    return report.topic_shift(research.topic_trends(countable(Dataset(spark, data_dir))), SETTINGS)
+    data = Context(spark, data_dir)
+    return report.topic_shift(research.topic_trends(data.countable), data.report_settings)
 
 
 def emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chemical and polymer CO2 per year, with the number of countries behind each total."""
-    return report.emissions_by_year(chemical_sector(Dataset(spark, data_dir)))
+    return report.emissions_by_year(Context(spark, data_dir).chemical_sector)
 
 
 def like_for_like_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in chemical industry CO2, over the countries that reported in both years."""
-    return report.like_for_like_co2(chemical_sector(Dataset(spark, data_dir)), SETTINGS)
+    data = Context(spark, data_dir)
+    return report.like_for_like_co2(data.chemical_sector, data.report_settings)
 
 
 def coverage_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coverage grid with country names, numbered in the order in which it is drawn."""
-    data = Dataset(spark, data_dir)
-    return report.coverage_by_name(coverage(data), data.table("reporting_countries"))
+    data = Context(spark, data_dir)
+    return report.coverage_by_name(data.coverage, data.countries)
 
 
 def coverage_gap_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's reporting gaps as runs of years."""
-    data = Dataset(spark, data_dir)
-    return report.coverage_gap_spans(coverage(data), data.table("reporting_countries"))
+    data = Context(spark, data_dir)
+    return report.coverage_gap_spans(data.coverage, data.countries)
 
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's takeaways on volume, open access, topics and emissions."""
     sections = (report_overview, open_access_by_year, topic_shift, like_for_like_co2)
-    return findings.headline_findings(*(section(spark, data_dir) for section in sections), SETTINGS)
-
-
-def _by_country_year(data: Dataset) -> DataFrame:
-    return research.works_by_country_year(countable(data))
+    settings = Context(spark, data_dir).report_settings
+    return findings.headline_findings(*(section(spark, data_dir) for section in sections), settings)

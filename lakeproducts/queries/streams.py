@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts.jobs.feed_load import land_feed
-from lakeproducts.queries.context import NOW, TODAY, sandbox
-from lakeproducts.sources.dataset import Dataset
+from lakeproducts.queries.context import Context
 from lakeproducts.streaming import feed, releases, runs
 
 
 def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works table after all landed fetches have streamed into it."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, works=True)
+    data = Context(spark, data_dir)
+    lake = data.sandbox(works=True)
     land_feed(lake, data.path("feed_records"))
     feed.stream_works(lake)
     return lake.works.read().drop("loaded_at")
@@ -19,34 +18,34 @@ def feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_stream_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research figures per country and year, kept current while the fetches stream in."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, works=True)
+    data = Context(spark, data_dir)
+    lake = data.sandbox(works=True)
     land_feed(lake, data.path("feed_records"))
-    return feed.stream_country_year(lake, TODAY)
+    return feed.stream_country_year(lake, data.state.today)
 
 
 def feed_stream_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's overlapping fetches collapsed into one row per version of a work."""
-    data = Dataset(spark, data_dir)
-    return feed.stream_versions(sandbox(data), data.stream("feed_records"))
+    data = Context(spark, data_dir)
+    return feed.stream_versions(data.sandbox(), data.stream("feed_records"))
 
 
 def release_stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after every good release in the watched folder has been applied."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, history=True)
+    data = Context(spark, data_dir)
+    lake = data.sandbox(history=True)
     releases.stream_history(lake, data.path("release_rows"))
     return lake.history.read().drop("loaded_at")
 
 
 def run_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched jobs that need attention once the run log has been followed to its end."""
-    data = Dataset(spark, data_dir)
-    watched = data.table("watched_jobs")
-    return runs.stream_job_problems(sandbox(data), data.stream("job_runs"), watched, NOW)
+    data = Context(spark, data_dir)
+    logged, watched = data.stream("job_runs"), data.table("watched_jobs")
+    return runs.stream_job_problems(data.sandbox(), logged, watched, data.state.now)
 
 
 def run_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures and run time per kind of job and day."""
-    data = Dataset(spark, data_dir)
-    return runs.stream_outcomes(sandbox(data), data.stream("job_runs"))
+    data = Context(spark, data_dir)
+    return runs.stream_outcomes(data.sandbox(), data.stream("job_runs"))

@@ -1,5 +1,8 @@
 """Loading works from the snapshot and the feed, and looking at a load before or after it."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts import catalog
@@ -7,136 +10,140 @@ from lakeproducts.jobs import feed_load, recovery, refresh, samples
 from lakeproducts.jobs import snapshot_load as snapshot_job
 from lakeproducts.jobs.publish import publish
 from lakeproducts.plans import feed, research, snapshot
-from lakeproducts.queries.context import (
-    SNAPSHOT_RELEASE,
-    TODAY,
-    WATERMARK,
-    countable,
-    sandbox,
-    works_sources,
-)
-from lakeproducts.sources.dataset import Dataset
-from lakeproducts.sources.snapshot import in_range
+from lakeproducts.queries.context import Context
+from lakeproducts.schemas import WORK_KEY, WORK_VERSION
+from lakeproducts.sources.snapshot import read_snapshot
+from lakeproducts.storage.lake import INITIAL_WATERMARK
 from lakeproducts.storage.scratch import scratch_folder
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works table after loading the newest snapshot release."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, works=True)
-    snapshot_job.load_snapshot(lake, *_snapshot_paths(data), SNAPSHOT_RELEASE)
+    data = Context(spark, data_dir)
+    lake = data.sandbox(works=True)
+    snapshot_job.load_snapshot(lake, data.snapshot_release)
     return lake.works.read().drop("loaded_at")
 
 
 def snapshot_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three attempts at the snapshot load, the first stopped just before its watermark moves."""
-    data = Dataset(spark, data_dir)
-    root = str(sandbox(data, works=True).root)
-    return recovery.drill_snapshot_load(spark, root, *_snapshot_paths(data), SNAPSHOT_RELEASE)
+    data = Context(spark, data_dir)
+    root = str(data.sandbox(works=True).root)
+    return recovery.drill_snapshot_load(spark, root, data.snapshot_release)
 
 
 def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the works that the publisher deleted since the watermark, and list them."""
-    data = Dataset(spark, data_dir)
-    return snapshot_job.apply_deletions(sandbox(data, works=True), data.path("deleted_works"))
+    data = Context(spark, data_dir)
+    return snapshot_job.apply_deletions(data.sandbox(works=True), data.path("deleted_works"))
 
 
 def daily_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works table after landing and upserting today's fetch."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data, works=True)
-    feed_load.load_feed(lake, data.path("feed_records"), TODAY.isoformat())
+    data = Context(spark, data_dir)
+    lake = data.sandbox(works=True)
+    feed_load.load_feed(lake, data.path("feed_records"), data.state.today.isoformat())
     return lake.works.read().drop("loaded_at")
 
 
 def feed_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all fetches in order, and say what each day changed."""
-    data = Dataset(spark, data_dir)
-    return feed_load.catch_up_feed(sandbox(data, works=True), data.path("feed_records"))
+    data = Context(spark, data_dir)
+    return feed_load.catch_up_feed(data.sandbox(works=True), data.path("feed_records"))
 
 
 def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feed records as read back from their landed JSON lines."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data)
+    data = Context(spark, data_dir)
+    lake = data.sandbox()
     return lake.feed_landing.read(feed_load.land_feed(lake, data.path("feed_records")))
 
 
 def works_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works table built from nothing: the whole snapshot, then today's fetch."""
-    data = Dataset(spark, data_dir)
-    lake = sandbox(data)
-    refresh.rebuild_works(lake, works_sources(data))
+    data = Context(spark, data_dir)
+    lake, today = data.sandbox(), data.state.today.isoformat()
+    refresh.rebuild_works(lake, data.snapshot_release, data.path("feed_records"), today)
     return lake.works.read().drop("loaded_at")
 
 
 def works_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible random sample of the stored works."""
-    works = Dataset(spark, data_dir).table("works")
+    works = Context(spark, data_dir).works
     return samples.sample_works(works, str(scratch_folder(spark) / "sample")).drop("loaded_at")
 
 
 def pending_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot partitions that the next load will read, with their sizes."""
-    return snapshot.partition_sizes(_pending_rows(Dataset(spark, data_dir)))
+    data = Context(spark, data_dir)
+    return snapshot_job.plan_snapshot(spark, data.snapshot_release, data.state.watermark)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened rows of the pending partitions that concern the works table."""
-    data = Dataset(spark, data_dir)
-    return snapshot.relevant_changes(snapshot.flatten(_pending_rows(data)), data.table("works"))
+    data = Context(spark, data_dir)
+    return snapshot.relevant_changes(_pending_rows(data), data.works)
 
 
 def snapshot_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the next snapshot merge: its action for each changed work."""
-    data = Dataset(spark, data_dir)
-    return snapshot.merge_preview(data.table("works"), snapshot.flatten(_pending_rows(data)))
+    data = Context(spark, data_dir)
+    return snapshot.merge_preview(data.works, _pending_rows(data))
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored works audited against every partition of the newest snapshot release."""
-    data = Dataset(spark, data_dir)
-    released = data.table("snapshot_works").where(f"partition_date <= '{SNAPSHOT_RELEASE}'")
-    return snapshot.reconciliation(data.table("works"), snapshot.flatten(released))
+    data = Context(spark, data_dir)
+    return snapshot.reconciliation(data.works, _released_rows(data))
+
+
+def returned_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works that the publisher lists as deleted but has changed again since."""
+    data = Context(spark, data_dir)
+    deletions = snapshot.deletions_since(data.table("deleted_works"), INITIAL_WATERMARK)
+    return snapshot.returned_works(_released_rows(data), deletions)
 
 
 def country_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published figures per country and year that the next snapshot load will move."""
-    data = Dataset(spark, data_dir)
-    before, after = countable(data), _countable_after_load(data)
-    return research.country_year_changes(*map(research.works_by_country_year, (before, after)))
+    data = Context(spark, data_dir)
+    after = research.works_by_country_year(_countable_after_load(data, research.COUNTRY_INPUTS))
+    return research.country_year_changes(data.by_country_year, after)
 
 
 def topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years whose published topic counts the next snapshot load will leave stale."""
-    data = Dataset(spark, data_dir)
-    trends = publish(sandbox(data), catalog.TOPIC_TRENDS, research.topic_trends(countable(data)))
-    return research.topic_count_differences(_countable_after_load(data), trends.rows)
+    data = Context(spark, data_dir)
+    trends = publish(data.sandbox(), catalog.TOPIC_TRENDS, research.topic_trends(data.countable))
+    return research.topic_count_differences(_countable_after_load(data, ["topic_id"]), trends.rows)
 
 
 def feed_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored works that today's fetch re-reads."""
-    return feed.window(Dataset(spark, data_dir).table("works"), TODAY)
+    data = Context(spark, data_dir)
+    return feed.window(data.works, data.state.today)
 
 
 def latest_work_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every work that the snapshot or the feed has delivered."""
-    data = Dataset(spark, data_dir)
+    data = Context(spark, data_dir)
     return feed.latest_versions(data.table("snapshot_works"), data.table("feed_records"))
 
 
-def _snapshot_paths(data: Dataset) -> tuple[str, str]:
-    return data.path("snapshot_works"), data.path("deleted_works")
+def _pending_rows(data: Context) -> DataFrame:
+    return snapshot_job.pending_rows(data.spark, data.snapshot_release, data.state.watermark)
 
 
-def _pending_rows(data: Dataset) -> DataFrame:
-    return in_range(data.table("snapshot_works"), WATERMARK, SNAPSHOT_RELEASE)
+def _released_rows(data: Context) -> DataFrame:
+    release = data.snapshot_release
+    return read_snapshot(data.spark, release.works_path, date.min.isoformat(), release.date)
 
 
-def _countable_after_load(data: Dataset) -> DataFrame:
+def _countable_after_load(data: Context, columns: Sequence[str]) -> DataFrame:
+    """Runs the load's merge on just the columns needed, and writes no table."""
     merged = snapshot.merged_works(
-        data.table("works").drop("loaded_at"),
-        snapshot.flatten(_pending_rows(data)),
-        snapshot.deletions_since(data.table("deleted_works"), WATERMARK),
+        data.works.select(*WORK_KEY, WORK_VERSION, *research.COUNTABLE_INPUTS, *columns),
+        _pending_rows(data),
+        snapshot.deletions_since(data.table("deleted_works"), data.state.watermark),
     )
-    return research.countable_works(merged, TODAY)
+    return research.countable_works(merged, data.state.today)

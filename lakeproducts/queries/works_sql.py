@@ -164,6 +164,12 @@ FROM works ours FULL JOIN ({_RELEASED}) theirs ON ours.id = theirs.id
 WHERE in_scope OR ours.id IS NOT NULL
 GROUP BY 1, 2, 3"""
 
+RETURNED_WORKS = f"""
+SELECT id, max(deleted_date) AS deleted_date, updated_date
+FROM ({_RELEASED}) JOIN deleted_works ON id = work_id AND deleted_date > '2000-01-01'
+WHERE in_scope
+GROUP BY ALL HAVING strftime(updated_date, '%Y-%m-%d') > max(deleted_date)"""
+
 COUNTRY_YEAR_CHANGES = f"""
 WITH loaded AS ({SNAPSHOT_LOAD})
 SELECT country_code, publication_year,

@@ -96,6 +96,8 @@ FEED_LANDING = struct(_FLAT_WORK, _DATES_AS_TEXT, fetch_date=STRING)
 DELETED_WORKS = struct(work_id=STRING, deleted_date=STRING)
 
 WORKS = struct(_FLAT_WORK, source=STRING, loaded_at=TIMESTAMP)
+WORK_KEY = ["id"]
+WORK_VERSION = "updated_date"
 
 RELEASE = struct(
     facility_id=STRING,
@@ -131,3 +133,5 @@ WATCHED_JOBS = struct(job_name=STRING, limit_hours=INT)
 DATA_PRODUCTS = struct(product_name=STRING, kind=STRING, domain=STRING, freshness_sla_hours=INT)
 
 TABLE_COMMITS = struct(commit_id=BIGINT, table_name=STRING, committed_at=TIMESTAMP)
+
+VIOLATIONS = struct(table_name=STRING, column_name=STRING, check_name=STRING, record=STRING)

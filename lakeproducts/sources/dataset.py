@@ -1,12 +1,17 @@
 """A dataset: one folder that holds sources and stored tables as `<name>.parquet`."""
 
+import json
 from dataclasses import dataclass
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts import schemas
+from lakeproducts.dates import as_utc, iso_day
 from lakeproducts.sources.files import read_source, stream_source
 from lakeproducts.sources.register import Register, open_register
+from lakeproducts.storage.files import Location
 
 TABLES = {
     "snapshot_works": schemas.SNAPSHOT_WORKS,
@@ -22,6 +27,35 @@ TABLES = {
     "table_commits": schemas.TABLE_COMMITS,
 }
 
+STATE_FILE = "state.json"
+
+
+@dataclass(frozen=True)
+class DatasetState:
+    """When a dataset was taken, and how far its stored tables had been loaded by then.
+
+    The defaults describe the sample datasets. Any other states its own in its `STATE_FILE`.
+    """
+
+    taken_at: str = "2026-10-06T12:00:00"
+    watermark: str = "2026-06-24"
+    snapshot_release: str = "2026-09-23"
+    loaded_version: int = 16
+
+    def __post_init__(self) -> None:
+        iso_day(self.watermark)
+        iso_day(self.snapshot_release)
+
+    @property
+    def now(self) -> datetime:
+        """The moment that queries over the dataset take for the present."""
+        return as_utc(datetime.fromisoformat(self.taken_at))
+
+    @property
+    def today(self) -> date:
+        """The UTC day of `now`."""
+        return self.now.date()
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -30,6 +64,12 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def state(self) -> DatasetState:
+        """The dataset's time and load positions."""
+        file = Location(self.spark, self.folder) / STATE_FILE
+        return DatasetState(**json.loads(file.read_text())) if file.exists() else DatasetState()
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"

@@ -4,6 +4,7 @@ Either way a reader gets `release_folder`, `target_release` and the nine landing
 untouched text. Facility names, cities and coordinates go no further than this module.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Protocol
 from urllib.parse import unquote
@@ -44,8 +45,8 @@ class Register(Protocol):
     def folders(self) -> DataFrame:
         """One row per `release_folder`."""
 
-    def rows(self, folder: str | None = None) -> DataFrame:
-        """The allow-listed text columns of one folder's rows, or of all rows."""
+    def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The allow-listed text columns of the rows in `folders`, by default in all."""
 
 
 class RegisterTable:
@@ -58,9 +59,11 @@ class RegisterTable:
         """One row per `release_folder`, from a scan of that column."""
         return self._rows.select("release_folder").distinct()
 
-    def rows(self, folder: str | None = None) -> DataFrame:
-        """The allow-listed text columns of one folder's rows, or of all rows."""
-        return self._rows if folder is None else self._rows.where(F.col("release_folder") == folder)
+    def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The allow-listed text columns of the rows in `folders`, by default in all."""
+        if folders is None:
+            return self._rows
+        return self._rows.where(F.col("release_folder").isin(*folders))
 
 
 class RegisterFolders:
@@ -73,26 +76,29 @@ class RegisterFolders:
 
     def __init__(self, spark: SparkSession, root: str, line_end: str = "\r\n"):
         self._spark = spark
+        self._line_end = line_end
         self._paths = {
             unquote(folder.name.removeprefix("release_folder=")): str(folder)
             for folder in Location(spark, root).folders()
         }
-        # Left to detect the line end, the parser would also rewrite those inside quoted fields.
-        self._options = {**CSV.read_options, "lineSep": line_end}
 
     def folders(self) -> DataFrame:
         """One row per `release_folder`, without opening a file."""
         return frame_of(self._spark, zip(self._paths), struct(release_folder=STRING))
 
-    def rows(self, folder: str | None = None) -> DataFrame:
-        """The allow-listed text columns of one folder's rows, or of all rows."""
-        if folder is not None:
-            raw = self._spark.read.csv(self._paths[folder], **self._options)
-            return allow_listed(raw.withColumn("release_folder", F.lit(folder)))
-        reads = [partial(self.rows, name) for name in self._paths]
+    def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The allow-listed text columns of the rows in `folders`, by default in all."""
+        reads = [partial(self._read, name) for name in (self._paths if folders is None else folders)]
         nothing = allow_listed(frame_of(self._spark, [], RAW_ROWS))
         return reduce(DataFrame.union, concurrently(self._spark, reads), nothing)
 
+    def _read(self, folder: str) -> DataFrame:
+        # Left to detect the line end, the parser would also rewrite those inside quoted fields.
+        raw = self._spark.read.csv(self._paths[folder], lineSep=self._line_end, **CSV.read_options)
+        if any("\n" in name or "\r" in name for name in raw.columns):
+            raise SourceFormatError(f"the lines of {folder} do not end in {self._line_end!r}")
+        return allow_listed(raw.withColumn("release_folder", F.lit(folder)))
+
 
 def open_register(spark: SparkSession, path: str) -> Register:
     """A path ending in `.parquet` is a table of raw rows; any other holds CSV folders."""
@@ -117,10 +123,10 @@ def allow_listed(raw: DataFrame) -> DataFrame:
     missing = [name for name in needed.values() if _folded(name) not in present]
     if missing:
         raise SourceFormatError(f"the register has no column {', '.join(missing)}")
-    folder, *landing = (f"`{present[_folded(old)]}` AS {new}" for new, old in needed.items())
+    folder, *landing = (raw[present[_folded(old)]].alias(new) for new, old in needed.items())
     medium = present.get(_folded("target_release"))
-    target = f"`{medium}`" if medium else f"'{AIR}'"
-    return raw.selectExpr(folder, f"{target} AS target_release", *landing)
+    target = raw[medium] if medium else F.lit(AIR)
+    return raw.select(folder, target.alias("target_release"), *landing)
 
 
 def _folded(name: str) -> str:

@@ -1,25 +1,44 @@
 """The publisher's snapshot of all works: Parquet, one partition per day of last change."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeproducts.dates import iso_day
 from lakeproducts.schemas import SNAPSHOT_WORKS
-from lakeproducts.sources.files import read_source
+from lakeproducts.storage.files import Location
+from lakeproducts.storage.formats import PARQUET
 
+_PARTITION_FOLDERS = "{partition_date,updated_date}=*"
 
-def in_range(snapshot: DataFrame, after: str, until: str) -> DataFrame:
-    """The rows of the partitions after `after`, up to and including `until`."""
-    day = F.col("partition_date")
-    return snapshot.where((day > iso_day(after)) & (day <= iso_day(until)))
+
+def release_date(spark: SparkSession, manifest_path: str) -> str:
+    """The newest complete release: the `date` of the manifest, which the publisher writes last."""
+    return iso_day(json.loads(Location(spark, manifest_path).read_text()).get("date"))
 
 
 def read_snapshot(spark: SparkSession, path: str, after: str, until: str) -> DataFrame:
-    """Read one range of partitions. Other folders stay closed, and an empty range is an error.
+    """The rows of the partitions after `after`, up to and including `until`.
+
+    `path` has a folder per day, of which only those in range are listed and opened, or else plain
+    files with a `partition_date` column. An empty range is an error.
 
     The narrow schema matters twice: people and abstracts cannot reach any job, and their column
     chunks, most of the snapshot's bytes, are not fetched.
     """
     if iso_day(after) >= iso_day(until):
         raise ValueError(f"no partition can be after {after} and not after {until}")
-    return in_range(read_source(spark, path, SNAPSHOT_WORKS), after, until)
+    folders = Location(spark, path).folders(_PARTITION_FOLDERS)
+    if folders:
+        in_range = [found for found in folders if after < found.name.partition("=")[2] <= until]
+        return _read_folders(spark, in_range)
+    day = F.col("partition_date")
+    return PARQUET.read(spark, [path], SNAPSHOT_WORKS).where((day > after) & (day <= until))
+
+
+def _read_folders(spark: SparkSession, folders: list[Location]) -> DataFrame:
+    """Bypasses partition discovery, which would put a folder's day into `updated_date`."""
+    rows = PARQUET.read(spark, list(map(str, folders)), SNAPSHOT_WORKS, recursiveFileLookup="true")
+    day = F.substring(F.substring_index("_metadata.file_path", "_date=", -1), 1, len("yyyy-MM-dd"))
+    return rows.withColumn("partition_date", day) if folders else rows

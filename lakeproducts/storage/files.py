@@ -45,11 +45,9 @@ class Location:
         millis = self._fs.getFileStatus(self._path).getModificationTime()
         return as_utc(datetime.fromtimestamp(millis / 1000, UTC))
 
-    def folders(self) -> list["Location"]:
-        """The visible folders inside this one, by name; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._fs.listStatus(self._path)
+    def folders(self, pattern: str = "*") -> list["Location"]:
+        """The visible folders inside this one that match a glob, by name; none if it is missing."""
+        entries = self._fs.globStatus((self / pattern)._path) or []
         names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
         return [self / name for name in names if not name.startswith(("_", "."))]
 
@@ -59,7 +57,7 @@ class Location:
         return summary.getFileCount() - (self / "_SUCCESS").exists(), summary.getLength()
 
     def make_folder(self) -> None:
-        """Create the folder and its parents."""
+        """Create the folder and its parents, unless it is there already."""
         self._fs.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
@@ -76,42 +74,21 @@ class Location:
         finally:
             stream.close()
 
-    def put_text(self, name: str, text: str, replace: bool = False) -> "Location":
-        """Write a small UTF-8 file into this folder. Readers see all of it or nothing."""
-        draft, target = FreshLocation(self, prefix="_draft-"), self / name
-        try:
-            draft._write_bytes(text.encode())
-            if replace and target.exists():
-                draft._move_over(target)
-            else:
-                draft.move_to(target)
-        except BaseException:
-            draft.discard()
-            raise
+    def put_text(self, name: str, text: str) -> "Location":
+        """Add a small UTF-8 file to this folder. Readers see all of it or nothing."""
+        target = self / name
+        with FreshLocation(self, prefix="_draft-") as draft:
+            stream = self._fs.create(draft._path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            draft.move_to(target)
         return target
 
-    def _write_bytes(self, content: bytes) -> None:
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-
-    def _move_over(self, target: "Location") -> None:
-        rename = self._hadoop_class("Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop_class("FileContext").getFileContext(
-            self._fs.getUri(), self._fs.getConf()
-        )
-        context.rename(self._path, target._path, options)
-
-    def _hadoop_class(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
-
     @cached_property
     def _path(self):
-        return self._hadoop_class("Path")(self._text)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _fs(self):

@@ -1,7 +1,7 @@
-"""The lake's three file formats, read by declared schemas and written to fresh folders."""
+"""The lake's file formats, read by declared schemas and written to fresh folders."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,10 +14,10 @@ from lakeproducts.storage.files import FreshLocation
 
 @dataclass(frozen=True)
 class Written:
-    """A finished write: its folder, its row count and what else was measured on the way."""
+    """A finished write: its folder, its size and what else was measured on the way."""
 
     folder: FreshLocation
-    rows: int
+    row_count: int
     measures: Mapping[str, Any]
 
 
@@ -26,8 +26,8 @@ class FileFormat:
     """A Spark data source with the options that make its values survive a write and a read."""
 
     source: str
-    read_options: Mapping[str, str]
-    write_options: Mapping[str, str]
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(
         self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str
@@ -42,7 +42,8 @@ class FileFormat:
     ) -> DataFrame:
         """The files under `path` as a stream, by default all that are new in one batch."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return spark.readStream.load(path, self.source, schema, **self.read_options, **limit)
+        options = {**self.read_options, **limit, "maxFileAge": _ANY_AGE}
+        return spark.readStream.load(path, self.source, schema, **options)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer for `rows` that refuses a path which already exists."""
@@ -58,32 +59,41 @@ class FileFormat:
     ) -> Written:
         """Write `rows`, computing the aggregates in `measures` in the same pass.
 
+        They are taken by the writing tasks, each of which counts once however often it is retried.
         Columns named in `unwritten` serve the measures only. A failed write leaves nothing.
         """
         observation = Observation()
         named = [measure.alias(name) for name, measure in (measures or {}).items()]
-        observed = rows.observe(observation, F.expr("count(*) AS rows"), *named)
+        observed = rows.observe(observation, F.expr("count(*) AS row_count"), *named)
         try:
             self.writer(observed.drop(*unwritten)).partitionBy(*partition_by).save(str(folder))
         except BaseException:
             folder.discard()
             raise
         measured = observation.get
-        return Written(folder, measured.pop("rows"), measured)
+        return Written(folder, measured.pop("row_count"), measured)
 
 
+# By default a stream ignores files a week older than its newest, as a restored one may be.
+_ANY_AGE = "36500d"
+
 _CSV_DIALECT = {"header": "true", "escape": '"'}
+_STRICT_CSV = _CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+
+PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 
-PARQUET = FileFormat("parquet", {}, {"compression": "zstd"})
+JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
 
-JSON_LINES = FileFormat("json", {"mode": "FAILFAST"}, {})
+# CSV as others write it, with whichever line end.
+CSV = FileFormat("csv", _STRICT_CSV)
 
-# A gzipped file is read by one task, so no file may grow without bound.
-CSV = FileFormat(
+# CSV as the lake writes it. A gzipped file is read by one task, so none may grow without bound.
+GZIPPED_CSV = FileFormat(
     "csv",
-    _CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},
+    _STRICT_CSV | {"lineSep": "\n"},
     _CSV_DIALECT
     | {
+        "lineSep": "\n",
         "compression": "gzip",
         "maxRecordsPerFile": "1000000",
         "ignoreLeadingWhiteSpace": "false",

@@ -49,7 +49,7 @@ class KeyedTable(VersionedTable):
         """Insert or replace `rows`, which hold each key once. No rows make no new version."""
         after = after or self.current()
         written = self.stage(rows, **measures)
-        if not written.rows:
+        if not written.row_count:
             written.folder.discard()
             return written
         earlier = after.part(UPSERTS)

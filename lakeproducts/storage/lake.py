@@ -4,9 +4,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from lakeproducts import schemas
-from lakeproducts.operators.checks import VIOLATIONS
 from lakeproducts.storage.files import Location
-from lakeproducts.storage.formats import CSV, JSON_LINES
+from lakeproducts.storage.formats import GZIPPED_CSV, JSON_LINES
 from lakeproducts.storage.history import HistoryTable
 from lakeproducts.storage.keyed import KeyedTable
 from lakeproducts.storage.landing import LandingZone
@@ -33,7 +32,7 @@ class Lake:
         )
         self.deletions_landing = LandingZone(
             research / "deletions",
-            CSV,
+            GZIPPED_CSV,
             schemas.struct(schemas.DELETED_WORKS, watermark=schemas.STRING),
             "watermark",
         )
@@ -43,12 +42,14 @@ class Lake:
         self.release_version = Marker(register / "loaded_version", INITIAL_RELEASE_VERSION)
         self.release_landing = LandingZone(
             register / "releases",
-            CSV,
+            GZIPPED_CSV,
             schemas.struct(schemas.RELEASE, version=schemas.INT),
             "version",
         )
 
-        self.violations = VersionedTable(self.root / "violations", VIOLATIONS)
+        operations = self.root / "operations"
+        self.violations = VersionedTable(operations / "violations", schemas.VIOLATIONS)
+        self.run_log = operations / "job_runs.jsonl"
 
     def product(self, name: str, schema: StructType) -> VersionedTable:
         """The published table of a data product."""

@@ -1,15 +1,19 @@
 """Landing zones: cleaned source files, in one folder per fetch date or release version."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.schemas import INT, struct
 from lakeproducts.storage.files import FreshLocation, Location
 from lakeproducts.storage.formats import FileFormat, Written
 
+# Spark's readers skip names that start with an underscore.
+_STAGED = "_staged-"
+
 
 class LandingZone:
     """Files laid out as `<column>=<value>/delivery=<n>/`; a value's highest delivery counts.
@@ -43,33 +47,35 @@ class LandingZone:
 
     def land(self, rows: DataFrame, value: str | int) -> int:
         """Land `rows`, even none, as the new delivery of `value`, and return their number."""
-        with self.staged(rows.drop(self.column)) as written:
-            self.accept(written.folder, value)
-            return written.rows
+        with FreshLocation(self.root, prefix=_STAGED) as folder:
+            written = self._format.write(rows.drop(self.column), folder)
+            self._deliver(folder, value)
+        return written.row_count
 
     def land_each(self, rows: DataFrame) -> list[str]:
         """Land every value present in `rows` in one pass, and return the values, ascending."""
-        with self.staged(rows, partition_by=[self.column]) as written:
-            folders = written.folder.folders()
-            for folder in folders:
-                self.accept(folder, _value_of(folder))
-            return [_value_of(folder) for folder in folders]
+        with self.staged(rows) as written:
+            values = [_value_of(folder) for folder in written.folder.folders()]
+            for value in values:
+                self.accept(written, value)
+            return values
 
     @contextmanager
     def staged(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        measures: Mapping[str, Column] | None = None,
-        unwritten: Sequence[str] = (),
+        self, rows: DataFrame, unwritten: Sequence[str] = (), **measures: Column
     ) -> Iterator[Written]:
         """Write `rows` out of the readers' sight. What is not accepted is discarded on exit."""
-        with FreshLocation(self.root, prefix="_staged-") as folder:
-            yield self._format.write(rows, folder, partition_by, measures, unwritten)
+        with FreshLocation(self.root, prefix=_STAGED) as folder:
+            yield self._format.write(rows, folder, [self.column], measures, unwritten)
+
+    def accept(self, staged: Written, value: str | int) -> None:
+        """Make the staged rows of `value`, even none, its new delivery."""
+        folder = staged.folder / f"{self.column}={value}"
+        folder.make_folder()
+        self._deliver(folder, value)
 
-    def accept(self, staged: Location, value: str | int) -> None:
-        """Make a staged folder the new delivery of `value`."""
-        staged.move_to(self._delivery(value, self._deliveries(value) + 1))
+    def _deliver(self, folder: Location, value: str | int) -> None:
+        folder.move_to(self._delivery(value, self._deliveries(value) + 1))
 
     def _deliveries(self, value: str | int) -> int:
         folders = (self.root / f"{self.column}={value}").folders()

@@ -1,4 +1,4 @@
-"""Small values that must outlive a run: table versions, the watermark, the loaded release."""
+"""Small documents that must outlive a run: table versions, load positions and reports."""
 
 import json
 from bisect import bisect_left
@@ -14,8 +14,13 @@ T = TypeVar("T")
 class Ledger:
     """JSON records numbered from 1 without gaps, one file each, only ever added to."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, prefix: str = ""):
         self.folder = folder
+        self._prefix = prefix
+
+    def file(self, number: int) -> Location:
+        """Where the record with this number lies."""
+        return self.folder / f"{self._prefix}{number:010d}.json"
 
     def last_number(self) -> int:
         """The newest record's number, or 0. Probes for it, as the folder can be long to list."""
@@ -26,17 +31,22 @@ class Ledger:
 
     def read(self, number: int) -> dict[str, Any]:
         """The record with this number."""
-        return json.loads((self.folder / _file_name(number)).read_text())
+        return json.loads(self.file(number).read_text())
 
-    def write(self, number: int, record: dict[str, Any]) -> None:
+    def write(self, number: int, record: dict[str, Any]) -> Location:
         """Add a record, unless another writer took its number first."""
+        text = json.dumps(record, ensure_ascii=False, indent=1)
         try:
-            self.folder.put_text(_file_name(number), json.dumps(record, indent=1))
+            return self.folder.put_text(self.file(number).name, text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.folder} already has record {number}") from error
 
+    def append(self, record: dict[str, Any]) -> Location:
+        """Add a record after the newest."""
+        return self.write(self.last_number() + 1, record)
+
     def _is_free(self, number: int) -> bool:
-        return not (self.folder / _file_name(number)).exists()
+        return not self.file(number).exists()
 
 
 class Marker(Generic[T]):
@@ -54,9 +64,4 @@ class Marker(Generic[T]):
 
     def set(self, value: T) -> None:
         """Store a new position."""
-        record = {"value": value, "stored_at": utc_now().isoformat()}
-        self._ledger.write(self._ledger.last_number() + 1, record)
-
-
-def _file_name(number: int) -> str:
-    return f"{number:010d}.json"
+        self._ledger.append({"value": value, "stored_at": utc_now().isoformat()})

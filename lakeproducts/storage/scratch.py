@@ -1,6 +1,7 @@
 """Working space on storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,6 +10,24 @@ from lakeproducts.storage.formats import PARQUET, Written
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Stash(Written):
+    """An intermediate result, computed once. Its `rows` are read from files and have no lineage."""
+
+    rows: DataFrame
+
+    def join_side(self) -> DataFrame:
+        """The rows, for joining to a table that may be far larger and have hot keys.
+
+        Spark broadcasts them only if their files are under its threshold. Compressed files can
+        hide a great many rows, so their number is checked as well. Beyond either limit both sides
+        are shuffled straight into the join, which lets adaptive execution split the hot keys.
+        """
+        return self.rows if self.row_count <= MAX_BROADCAST_ROWS else self.rows.hint("merge")
+
 
 def scratch_folder(spark: SparkSession) -> FreshLocation:
     """A new folder in the cluster's shared folder, removed when the application ends."""
@@ -17,19 +36,13 @@ def scratch_folder(spark: SparkSession) -> FreshLocation:
     return folder
 
 
-def stash(rows: DataFrame, scratch: Location, **measures: Column) -> tuple[DataFrame, Written]:
-    """Write `rows` under `scratch`, and return them as read back, with what the write measured."""
-    written = PARQUET.write(rows, FreshLocation(scratch), measures=measures)
-    return PARQUET.read(rows.sparkSession, [str(written.folder)], rows.schema), written
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a written table.
-
-    Besides cutting lineage, this tells Spark the true size of a join side: it is broadcast only
-    if it proves small, and otherwise shuffled in a way that lets hot keys be split.
-    """
-    return stash(rows, scratch_folder(rows.sparkSession))[0]
+def stash(rows: DataFrame, under: Location | None = None, **measures: Column) -> Stash:
+    """Write `rows` to a new folder, by default in scratch space, computing `measures` on the way."""
+    spark = rows.sparkSession
+    folder = FreshLocation(under or scratch_folder(spark))
+    written = PARQUET.write(rows, folder, measures=measures)
+    read_back = PARQUET.read(spark, [str(folder)], rows.schema)
+    return Stash(folder, written.row_count, written.measures, read_back)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -19,6 +19,9 @@ BASE = "base"
 RETENTION = timedelta(days=7)
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Rather than leave cores idle, compaction accepts files this many times smaller than the target.
+MAX_UNDERSIZE = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -98,11 +101,10 @@ class VersionedTable:
 
     def adopt(self, path: str) -> Version:
         """Start from existing Parquet files, which are neither copied nor ever changed."""
-        return self.commit(self.current(), {BASE: [Location(self.spark, path).uri()]})
-
-    def truncate(self) -> Version:
-        """Commit an empty version, creating the table if it is missing."""
-        return self.commit(self.current(), {})
+        files = Location(self.spark, path)
+        if not files.exists():
+            raise FileNotFoundError(path)
+        return self.commit(self.current(), {BASE: [files.uri()]})
 
     def size(self, version: Version | None = None) -> tuple[int, int]:
         """The number of data files in a version, and their bytes."""
@@ -116,7 +118,9 @@ class VersionedTable:
         """
         version = self.current()
         files, size = self.size(version)
-        needed = max(1, math.ceil(size / target_bytes))
+        cores = self.spark.sparkContext.defaultParallelism
+        to_use_cores = min(cores, size * MAX_UNDERSIZE // target_bytes)
+        needed = max(1, math.ceil(size / target_bytes), to_use_cores)
         if files <= needed * tolerance:
             return False
         self.replace(self.read(version).coalesce(needed), after=version)
