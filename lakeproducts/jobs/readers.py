@@ -20,9 +20,10 @@ def product_table(lake: Lake, product: Product) -> VersionedTable:
 
 
 def create_views(lake: Lake) -> None:
-    """Make every product, as it stands now, a view of the session. Landed files get none."""
+    """Make every product and the last build's `violations`, as they stand, views of the session."""
     for product in catalog.PRODUCTS:
         product_table(lake, product).read().createOrReplaceTempView(product.name)
+    lake.violations.read().createOrReplaceTempView("violations")
 
 
 def freshness(lake: Lake, now: datetime) -> DataFrame:

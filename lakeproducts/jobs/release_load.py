@@ -21,9 +21,6 @@ from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
-# The history table's note of the last release that changed it.
-HELD_RELEASE = "release"
-
 REPLAY_ACCOUNT = struct(
     version=INT,
     applied=BOOLEAN,
@@ -97,8 +94,7 @@ def replay_account(
 
 def _pending(lake: Lake, releases: list[Release]) -> list[Release]:
     """The releases still to load. One older than what the history holds would reverse ranges."""
-    held = lake.history.current().properties.get(HELD_RELEASE, 0)
-    first = max(lake.release_version.get() + 1, held)
+    first = max(lake.release_version.get() + 1, lake.history.held_release())
     return [release for release in releases if release.version >= first]
 
 
@@ -131,6 +127,6 @@ def _close_and_insert(history: HistoryTable, release: CleanRelease) -> tuple[int
             return 0, 0, current.count()
         stamp = {"loaded_at": timestamp_literal(utc_now())}
         rows = apply_changes(current, changes.join_side(), RELEASE_KEY, release.version, **stamp)
-        written = history.replace_current(rows, before, **{HELD_RELEASE: release.version})
+        written = history.replace_current(rows, before, release.version)
     closed = written.measures["closed"]
     return closed, changes.measures["inserted"], written.row_count - closed

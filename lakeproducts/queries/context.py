@@ -25,11 +25,9 @@ class Context(Dataset):
         """
         lake = Lake(self.spark, str(scratch_folder(self.spark)))
         if works:
-            lake.works.adopt(self.path("works"))
-            lake.watermark.set(self.state.watermark)
+            lake.adopt_works(self.path("works"), self.state.watermark)
         if history:
-            lake.history.adopt(self.path("air_releases"))
-            lake.release_version.set(self.state.loaded_version)
+            lake.adopt_history(self.path("air_releases"), self.state.loaded_version)
         return lake
 
     @property

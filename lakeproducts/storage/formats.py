@@ -77,8 +77,9 @@ class FileFormat:
 # By default a stream ignores files a week older than its newest, as a restored one may be.
 _ANY_AGE = "36500d"
 
-_CSV_DIALECT = {"header": "true", "escape": '"'}
-_STRICT_CSV = _CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+# Quotes are doubled, and no other character is special. Without the last option, NUL would be.
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_STRICT_CSV = CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 
@@ -91,7 +92,7 @@ CSV = FileFormat("csv", _STRICT_CSV)
 GZIPPED_CSV = FileFormat(
     "csv",
     _STRICT_CSV | {"lineSep": "\n"},
-    _CSV_DIALECT
+    CSV_DIALECT
     | {
         "lineSep": "\n",
         "compression": "gzip",

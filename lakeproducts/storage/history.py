@@ -1,7 +1,5 @@
 """A version-ranged history whose closed rows are written once and never touched again."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from lakeproducts.storage.table import BASE, Version, VersionedTable
 
 CURRENT = "current"
 CLOSED = "closed"
+HELD_RELEASE = "release"
 
 
 class HistoryTable(VersionedTable):
@@ -34,8 +33,12 @@ class HistoryTable(VersionedTable):
         version = version or self.current()
         return current_rows(self.scan(version.parts.get(CURRENT, version.part(BASE))))
 
-    def replace_current(self, rows: DataFrame, after: Version, **properties: Any) -> Written:
-        """Put `rows`, some of them now closed, in the place of the current rows.
+    def held_release(self) -> int:
+        """The last release that changed the table, or 0."""
+        return self.current().properties.get(HELD_RELEASE, 0)
+
+    def replace_current(self, rows: DataFrame, after: Version, release: int) -> Written:
+        """Put `rows`, some of them closed by `release`, in the place of the current rows.
 
         The measure `closed` of the result counts the closed ones.
         """
@@ -52,5 +55,5 @@ class HistoryTable(VersionedTable):
             CLOSED: after.part(CLOSED) + folders(CLOSED),
             CURRENT: folders(CURRENT),
         }
-        self.commit(after, parts, **properties)
+        self.commit(after, parts, **{HELD_RELEASE: release})
         return written

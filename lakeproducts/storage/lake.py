@@ -4,9 +4,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from lakeproducts import schemas
+from lakeproducts.dates import iso_day
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import GZIPPED_CSV, JSON_LINES
-from lakeproducts.storage.history import HistoryTable
+from lakeproducts.storage.history import HELD_RELEASE, HistoryTable
 from lakeproducts.storage.keyed import KeyedTable
 from lakeproducts.storage.landing import LandingZone
 from lakeproducts.storage.ledger import Marker
@@ -51,6 +52,17 @@ class Lake:
         self.violations = VersionedTable(operations / "violations", schemas.VIOLATIONS)
         self.run_log = operations / "job_runs.jsonl"
 
+    def adopt_works(self, path: str, watermark: str) -> None:
+        """Continue from existing files of works that hold the snapshot up to `watermark`."""
+        iso_day(watermark)
+        self.works.adopt(path)
+        self.watermark.set(watermark)
+
+    def adopt_history(self, path: str, version: int) -> None:
+        """Continue from existing files of a history that holds the register up to `version`."""
+        self.history.adopt(path, **{HELD_RELEASE: version})
+        self.release_version.set(version)
+
     def product(self, name: str, schema: StructType) -> VersionedTable:
         """The published table of a data product."""
         return VersionedTable(self.root / "products" / name, schema)

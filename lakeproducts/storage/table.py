@@ -99,12 +99,12 @@ class VersionedTable:
         self.commit(after, {BASE: [written.folder.name]}, **properties)
         return written
 
-    def adopt(self, path: str) -> Version:
+    def adopt(self, path: str, **properties: Any) -> Version:
         """Start from existing Parquet files, which are neither copied nor ever changed."""
         files = Location(self.spark, path)
         if not files.exists():
             raise FileNotFoundError(path)
-        return self.commit(self.current(), {BASE: [files.uri()]})
+        return self.commit(self.current(), {BASE: [files.uri()]}, **properties)
 
     def size(self, version: Version | None = None) -> tuple[int, int]:
         """The number of data files in a version, and their bytes."""

@@ -1,6 +1,8 @@
 """Comparing query results with each other and with DuckDB's, in any row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,13 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with its details, as far as Spark has settled it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(record: dict) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in record.values()]
     return exact, [value for value in record.values() if isinstance(value, float)]
