@@ -1,4 +1,4 @@
-"""Fixtures: one Spark session, and a fresh lake and source folder for every test."""
+"""Fixtures: one Spark session, and makers of lakes, frames and source files."""
 
 import os
 from itertools import count
@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from lakeproducts import schemas
+from lakeproducts.jobs.products_build import CountryLists
 from lakeproducts.session import build_session
 from lakeproducts.storage.lake import Lake
 from tests import datasets, rows
@@ -29,8 +31,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+def new_lake(spark, tmp_path, parquet):
+    """Makes a lake that has loaded the given works and history rows, if any."""
+    numbers = count()
+
+    def make(works=(), history=()):
+        lake = Lake(spark, str(tmp_path / f"lake-{next(numbers)}"))
+        if works:
+            lake.adopt_works(parquet(schemas.WORKS, *works), watermark="2026-06-24")
+        if history:
+            lake.adopt_history(parquet(schemas.AIR_RELEASES, *history), version=16)
+        return lake
+
+    return make
+
+
+@pytest.fixture
+def country_lists(parquet):
+    """The tests' countries, of which XB left after 2019."""
+    exits = parquet(schemas.REPORTING_EXITS, {"country_code": "XB", "last_reporting_year": 2019})
+    return CountryLists(parquet(schemas.REPORTING_COUNTRIES, *rows.COUNTRIES), exits)
 
 
 @pytest.fixture
@@ -75,7 +95,7 @@ def large_data():
 
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
-    return datasets.write(tmp_path_factory.mktemp("odd"), datasets.odd_tables(seed=1))
+    return datasets.write(tmp_path_factory.mktemp("odd"), datasets.odd_tables())
 
 
 @pytest.fixture(scope="session")

@@ -62,7 +62,7 @@ def empty_tables() -> dict[str, list[dict]]:
     return {"release_rows": [rows.raw_row(17, "F1", target_release="WATER")]}
 
 
-def odd_tables(seed: int) -> dict[str, list[dict]]:
+def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Nulls wherever they may be, repeats, ties, and values on every boundary."""
     random = Random(seed)
     return {
