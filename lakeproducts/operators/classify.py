@@ -1,7 +1,7 @@
 """Suggesting a label from a list of tokens, with multinomial naive Bayes."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ def suggest_labels(training: DataFrame, candidates: DataFrame, buckets: int) ->
     """Add the `suggestion` and its `confidence` to `candidates`; no rows if `training` has none.
 
     Both have the list `tokens`, and `training` has the text `label`. Learning is counting: one
-    pass, with the same model for any row order. Scoring needs no shuffle.
+    pass, with the same model for any row order. Scoring needs no shuffle. It skips tokens that
+    training never saw, as smoothing would count each in favour of the rarest label.
     """
     indexer = StringIndexer(inputCol="label", outputCol="number", stringOrderType="alphabetAsc")
     numbering = indexer.fit(training)
@@ -27,11 +28,15 @@ def suggest_labels(training: DataFrame, candidates: DataFrame, buckets: int) ->
         )
 
     buckets = max(1, min(buckets, MAX_MODEL_WEIGHTS // len(labels)))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets)
-    model = NaiveBayes(labelCol="number", smoothing=SMOOTHING).fit(
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
+    model = NaiveBayes(featuresCol="counts", labelCol="number", smoothing=SMOOTHING).fit(
         hashing.transform(numbering.transform(training))
     )
-    return model.transform(hashing.transform(candidates)).select(
+    weights = model.theta.toArray()
+    was_seen = (weights > weights.min(axis=1, keepdims=True)).any(axis=0).astype(float)
+    seen_only = ElementwiseProduct(scalingVec=was_seen, inputCol="counts", outputCol="seen")
+    features = seen_only.transform(hashing.transform(candidates))
+    return model.transform(features, {model.featuresCol: "seen"}).select(
         *candidates.columns,
         F.get(F.lit(labels), F.col("prediction").cast("int")).alias("suggestion"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),

@@ -1,8 +1,6 @@
-"""K-means over sets, each seen as a vector of ones and zeros."""
+"""Bisecting k-means over sets, each seen as a vector of ones and zeros."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +10,29 @@ from lakeproducts.storage.scratch import stash
 # Items are hashed, which bounds the size of the centres. A collision can only blur which cluster
 # a set joins; distances are computed from the items themselves.
 BUCKETS = 2**12
-SETS_PER_PARTITION = 100_000
+ITERATIONS_PER_SPLIT = 8
 
 
 def cluster_sets(rows: DataFrame, items: str, clusters: int, seed: int) -> DataFrame:
     """Add `cluster`, `cluster_size` and the squared `distance` to the cluster's mean.
 
-    `items` is a sorted, non-empty list without repeats. Equal sets share a cluster.
+    `items` is a sorted, non-empty list without repeats. Equal sets share a cluster, and are
+    learned from once, with their number as weight. Splits start from a cluster's mean and not from
+    sampled rows, so the clusters are the same for any file layout or number of executors.
     """
     sets = stash(rows)
     rows = sets.rows
     if not sets.row_count:
         return rows.selectExpr("*", "0 AS cluster", "0L AS cluster_size", "0D AS distance")
 
-    # K-means draws its start per partition, so the sets are laid out by their content alone.
-    # That gives the same clusters for any file layout, cluster size or retried task.
-    weighted = (
-        rows.groupBy(items)
-        .count()
-        .repartition(math.ceil(sets.row_count / SETS_PER_PARTITION), items)
-        .sortWithinPartitions(items)
-    )
     hashing = HashingTF(inputCol=items, outputCol="features", numFeatures=BUCKETS, binary=True)
-    kmeans = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster")
-    model = kmeans.fit(hashing.transform(weighted))
+    model = BisectingKMeans(
+        k=clusters,
+        seed=seed,
+        maxIter=ITERATIONS_PER_SPLIT,
+        weightCol="count",
+        predictionCol="cluster",
+    ).fit(hashing.transform(rows.groupBy(items).count()))
     return _with_distances(model.transform(hashing.transform(rows)).drop("features"), items)
 
 

@@ -79,7 +79,7 @@ def _rising_topic(topic_shift: DataFrame, settings: ReportSettings) -> DataFrame
 def _emissions(like_for_like: DataFrame) -> DataFrame:
     before, after, change = F.col("before_tonnes"), F.col("after_tonnes"), F.col("change")
     headline = F.format_string(
-        "The chemical industry's CO2 is %s %s from %d to %d, over the %d countries with both years.",
+        "Chemical industry CO2 is %s %s from %d to %d (countries compared: %d).",
         _direction(before, after),
         percent(F.abs(change)),
         "base_year",
