@@ -13,9 +13,15 @@ _WHOLE_NUMBER = r"\A[0-9]{1,9}\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def blank_to_null(text: Column | str) -> Column:
-    """The text without white space at either end; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+def blank_to_null(text: Column) -> Column:
+    """The text without white space at either end; null if nothing is left.
+
+    Stripping a set of characters is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    stripped = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(is_bare, text).when(text != "", stripped)
 
 
 def whole_number(text: Column) -> Column:

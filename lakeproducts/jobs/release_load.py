@@ -4,20 +4,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeproducts.dates import utc_now
 from lakeproducts.functions.times import timestamp_literal
 from lakeproducts.jobs.release_landing import CleanRelease, land_releases
-from lakeproducts.operators.history import WITHDRAWN, HistorySize, apply_changes, release_changes
+from lakeproducts.operators.history import CLOSED, KEPT, OPENED, HistorySize
 from lakeproducts.plans.releases import Release, newest_release, tabular_releases
-from lakeproducts.schemas import BIGINT, BOOLEAN, INT, RELEASE_KEY, RELEASE_VALUES, struct
+from lakeproducts.schemas import BIGINT, BOOLEAN, INT, struct
 from lakeproducts.session import frame_of
 from lakeproducts.sources.register import Register, open_register
-from lakeproducts.storage.files import FreshLocation
 from lakeproducts.storage.history import HistoryTable
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
@@ -101,32 +98,9 @@ def _pending(lake: Lake, releases: list[Release]) -> list[Release]:
 def _apply(history: HistoryTable, release: CleanRelease) -> ReleaseOutcome:
     if release.faults:
         return ReleaseOutcome(release.version, applied=False)
-    closed, inserted, current = _close_and_insert(history, release)
-    log.info("release %d closed %d rows and inserted %d", release.version, closed, inserted)
-    surplus = current - release.row_count
+    rows = history.apply(release.rows, release.version, loaded_at=timestamp_literal(utc_now()))
+    log.info("release %d closed %d rows and added %d", release.version, rows[CLOSED], rows[OPENED])
+    surplus = rows[KEPT] + rows[OPENED] - release.row_count
     if surplus:
         log.error("the history has %+d current rows against release %d", surplus, release.version)
-    return ReleaseOutcome(release.version, True, closed, inserted, reconciled=not surplus)
-
-
-def _close_and_insert(history: HistoryTable, release: CleanRelease) -> tuple[int, int, int]:
-    """Do both in one commit, and count the rows closed, inserted, and current afterwards.
-
-    Few keys change between releases. They are written out first, so that Spark sees how few and
-    can usually mark the current rows without shuffling them a second time.
-    """
-    before = history.current()
-    current = history.read_current(before)
-    with FreshLocation(history.root, prefix="_changes-") as staging:
-        changes = stash(
-            release_changes(current, release.rows, RELEASE_KEY, RELEASE_VALUES),
-            staging,
-            inserted=F.count_if(F.col("change") != WITHDRAWN),
-        )
-        if not changes.row_count:
-            return 0, 0, current.count()
-        stamp = {"loaded_at": timestamp_literal(utc_now())}
-        rows = apply_changes(current, changes.join_side(), RELEASE_KEY, release.version, **stamp)
-        written = history.replace_current(rows, before, release.version)
-    closed = written.measures["closed"]
-    return closed, changes.measures["inserted"], written.row_count - closed
+    return ReleaseOutcome(release.version, True, rows[CLOSED], rows[OPENED], reconciled=not surplus)

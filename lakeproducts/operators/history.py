@@ -8,12 +8,23 @@ per key, but nothing here relies on that: a key may have any number of rows.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lakeproducts.functions.arrays import has_elements, or_empty
+from lakeproducts.functions.flags import is_true
+
 VALID_FROM = "valid_from_version"
 VALID_TO = "valid_to_version"
 
+# What a release does with a row.
+KEPT = "kept"
+CLOSED = "closed"
+OPENED = "opened"
+STAND_IN = "stand_in"
+FATES = (KEPT, CLOSED, OPENED, STAND_IN)
+
+# How a key or a value differs from one release to the next.
 NEW = "new"
 CHANGED = "changed"
 WITHDRAWN = "withdrawn"
@@ -61,104 +72,119 @@ def as_of_version(history: DataFrame, version: int) -> DataFrame:
     return history.where(is_valid_in(version))
 
 
-def release_changes(
-    current: DataFrame, release: DataFrame, key: Sequence[str], tracked: Sequence[str]
+def apply_release(
+    history: DataFrame, release: DataFrame, key: Sequence[str], version: int, **stamps: Column
 ) -> DataFrame:
-    """The keys on which the current rows and a release disagree.
+    """The whole history after `release`, which holds each key once, with the tracked columns.
 
-    `change` says how, and the struct `incoming` holds the release's tracked values. A key is
-    unchanged if the least and the greatest of its current rows both equal the release's, null
-    equal to null. One aggregate over both sides finds that out without a join.
+    If the release lacks a key or differs from any of its current rows, null equal to null, all of
+    those are closed with `version`. A key that is then without a current row gets one that starts
+    there, with `stamps` for its untracked columns. Applying the release again changes nothing.
     """
-    values = F.struct(*tracked)
-    both_sides = current.select(*key, values.alias("held")).unionByName(
-        release.select(*key, values.alias("offered")), allowMissingColumns=True
-    )
-    least, greatest, incoming = F.min("held"), F.max("held"), F.max("offered")
-    change = (
-        F.when(least.isNull(), NEW)
-        .when(incoming.isNull(), WITHDRAWN)
-        .when((least != incoming) | (greatest != incoming), CHANGED)
-    )
-    return (
-        both_sides.groupBy(*key)
-        .agg(change.alias("change"), incoming.alias("incoming"))
-        .where("change IS NOT NULL")
-    )
+    current = current_rows(history)
+    rows = rows_after_release(current, release, key, version, **stamps)
+    is_stand_in = F.col("fate") == STAND_IN
+    repeated = rows_stood_in_for(current, rows.where(is_stand_in), key)
+    return closed_rows(history).unionByName(rows.where(~is_stand_in).union(repeated).drop("fate"))
 
 
-def describe_changes(
-    current: DataFrame, changes: DataFrame, key: Sequence[str], shown: str
+def rows_after_release(
+    current: DataFrame, release: DataFrame, key: Sequence[str], version: int, **stamps: Column
 ) -> DataFrame:
-    """`release_changes` in detail: the `changed_columns`, and the column `shown` on both sides.
+    """The first step of `apply_release`: the rows that succeed `current`, each with its `fate`.
 
-    `current_value` is the greatest among the key's current rows.
+    It is one aggregate over both sides and no join, so each is shuffled once, and the copies of
+    a hot key not at all. The price is that several current rows of a key leave only a stand-in.
     """
-    change, incoming = F.col("change"), F.col("incoming")
-    incoming_value = incoming[shown].alias("incoming_value")
-    differing = [
-        F.when(F.bool_or((change == CHANGED) & ~incoming[name].eqNullSafe(F.col(name))), name)
-        for name in changes.schema["incoming"].dataType.names
-    ]
-    held = (
-        current.join(changes.where(change != NEW), list(key))
-        .groupBy(*key, change, incoming_value)
-        .agg(
-            F.array_compact(F.array(*differing)).alias("changed_columns"),
-            F.max(shown).alias("current_value"),
-        )
+    untracked = [name for name in current.columns if name not in (*release.columns, VALID_TO)]
+    per_key = _both_sides(current, release, key, origin=F.struct(*untracked)).agg(
+        F.count("held").alias("held_rows"),
+        F.min("held").alias("held"),
+        F.max("offered").alias("offered"),
+        F.any_value("origin", ignoreNulls=True).alias("origin"),
+        is_true(_all_equal(F.col("held"), F.max("offered"))).alias("is_unchanged"),
     )
-    new = changes.where(change == NEW).select(
-        *key, change, incoming_value, F.array().alias("changed_columns")
-    )
-    return held.unionByName(new, allowMissingColumns=True).select(
-        *key, "change", "changed_columns", "current_value", "incoming_value"
+
+    def row(values: str, origin: Column, valid_to: Column, fate: Column) -> Column:
+        fields = {"values": F.col(values), "origin": origin, VALID_TO: valid_to, "fate": fate}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    held_rows, changes = F.col("held_rows"), ~F.col("is_unchanged")
+    old_fate = F.when(held_rows > 1, STAND_IN).when(changes, CLOSED).otherwise(KEPT)
+    old = row("held", F.col("origin"), F.when(changes, version), old_fate)
+    stamps[VALID_FROM] = F.lit(version)
+    new_origin = F.struct(*(stamps[name].alias(name) for name in untracked))
+    new = F.when(changes, row("offered", new_origin, F.lit(None), F.lit(OPENED)))
+    return (
+        per_key.select(*key, F.inline(F.array(old, new)))
+        .where(F.isnotnull("values"))
+        .select("*", "values.*", "origin.*")
+        .select(*current.columns, "fate")
     )
 
 
-def apply_changes(
-    current: DataFrame, changes: DataFrame, key: Sequence[str], version: int, **stamps: Column
+def rows_stood_in_for(current: DataFrame, stand_ins: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The second step: all current rows of the stand-ins' keys, closed wherever those are."""
+    ends = stand_ins.select(*key, VALID_TO)
+    fate = F.when(F.isnull(VALID_TO), KEPT).otherwise(CLOSED)
+    return current.drop(VALID_TO).join(ends, list(key)).select(*current.columns, fate.alias("fate"))
+
+
+def release_differences(
+    current: DataFrame, release: DataFrame, key: Sequence[str], shown: str
 ) -> DataFrame:
-    """What becomes of the current rows under `changes`, which come from `release_changes`.
+    """The keys on which the current rows and a release disagree, from the same single aggregate.
 
-    All rows of a changed or withdrawn key are closed with `version`, and every changed or new
-    key gets a row that starts there. `stamps` fill the remaining columns of the new rows.
+    `change` says how, and `changed_columns` where. `current_value` is the greatest value of the
+    column `shown` among the key's current rows, and `incoming_value` the release's.
     """
-    change = F.col("change")
-    closing = changes.where(change != NEW).select(*key, F.lit(version).alias(VALID_TO))
-    incoming = changes.where(change != WITHDRAWN).select(*key, "incoming.*")
-    carried = current.drop(VALID_TO).join(closing, list(key), "left")
-    return carried.unionByName(opened_rows(incoming, version, **stamps)).select(current.columns)
+    held, offered = F.col("held"), F.max("offered")
 
+    def agrees_in(name: str) -> Column:
+        # Inside a list, a null is compared like any other value.
+        return _all_equal(F.when(held.isNotNull(), F.array(held[name])), F.array(offered[name]))
 
-def apply_release(
-    history: DataFrame,
-    release: DataFrame,
-    key: Sequence[str],
-    tracked: Sequence[str],
-    version: int,
-    **stamps: Column,
-) -> DataFrame:
-    """The whole history after `release`. Applying the same release again changes nothing."""
-    current = current_rows(history)
-    changes = release_changes(current, release, key, tracked)
-    return closed_rows(history).union(apply_changes(current, changes, key, version, **stamps))
+    differing = [F.when(~agrees_in(name), name) for name in release.columns if name not in key]
+    change = F.when(F.count(held) == 0, NEW).when(offered.isNull(), WITHDRAWN).otherwise(CHANGED)
+    changed_columns = F.when(change == CHANGED, F.array_compact(F.array(*differing)))
+    return (
+        _both_sides(current, release, key)
+        .agg(
+            change.alias("change"),
+            or_empty(changed_columns).alias("changed_columns"),
+            F.max(held[shown]).alias("current_value"),
+            offered[shown].alias("incoming_value"),
+        )
+        .where((F.col("change") != CHANGED) | has_elements("changed_columns"))
+    )
 
 
 def revisions(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each closed row's `previous` value beside the `revised` one that starts where it ends.
 
-    `change_type` is 'withdrawn' if no row starts there. An inner and an anti join stand in for
-    a left join, because Spark can split a hot key on both sides of an inner join only. Both sides
-    grow with the history, so neither is ever broadcast.
+    `change_type` is 'withdrawn' if no row starts there. Such ends get a successor without a value,
+    which turns a left join into an inner one: only there can Spark split a hot key on both sides.
+    Both grow with the history, so neither is ever broadcast.
     """
     handover = [*key, VALID_TO]
     closed = closed_rows(history).select(*handover, VALID_FROM, F.col(value).alias("previous"))
-    opened = history.select(*key, F.col(VALID_FROM).alias(VALID_TO), F.col(value).alias("revised"))
-    revised = closed.join(opened.hint("merge"), handover)
-    withdrawn = closed.join(opened.select(handover).distinct().hint("merge"), handover, "left_anti")
-    return revised.withColumn("change_type", F.lit(REVISED)).unionByName(
-        withdrawn.withColumn("change_type", F.lit(WITHDRAWN)), allowMissingColumns=True
+    opened = history.select(
+        *key,
+        F.col(VALID_FROM).alias(VALID_TO),
+        F.col(value).alias("revised"),
+        F.lit(True).alias("is_real"),
+    )
+    dead_ends = (
+        opened.unionByName(closed, allowMissingColumns=True)
+        .groupBy(*handover)
+        .agg(is_true(F.bool_or("is_real")).alias("is_real"))
+        .where("NOT is_real")
+    )
+    successors = opened.unionByName(dead_ends, allowMissingColumns=True)
+    return (
+        closed.join(successors.hint("merge"), handover)
+        .withColumn("change_type", F.when(F.col("is_real"), REVISED).otherwise(WITHDRAWN))
+        .drop("is_real")
     )
 
 
@@ -203,3 +229,18 @@ def versions(history: DataFrame) -> Column:
     ranges = history.select(VALID_FROM, VALID_TO).distinct()
     bounds = ranges.select(F.explode(F.array(VALID_FROM, VALID_TO)).alias("version"))
     return bounds.agg(F.sort_array(F.collect_set("version"))).scalar()
+
+
+def _both_sides(
+    current: DataFrame, release: DataFrame, key: Sequence[str], **of_current: Column
+) -> GroupedData:
+    """The tracked values by key: the current rows' as `held`, the release's as `offered`."""
+    values = F.struct(*(name for name in release.columns if name not in key))
+    held = current.withColumns({"held": values, **of_current})
+    offered = release.select(*key, values.alias("offered"))
+    return held.unionByName(offered, allowMissingColumns=True).groupBy(*key)
+
+
+def _all_equal(values: Column, target: Column) -> Column:
+    """An aggregate: whether the least and the greatest of `values`, and so all, equal `target`."""
+    return (F.min(values) == target) & (F.max(values) == target)

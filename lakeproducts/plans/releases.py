@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeproducts.errors import SourceFormatError
 from lakeproducts.functions.flags import any_of
 from lakeproducts.functions.text import blank_to_null, finite_decimal, whole_number
-from lakeproducts.operators.history import current_rows, describe_changes, release_changes
+from lakeproducts.operators.history import current_rows, release_differences
 from lakeproducts.operators.repeats import flag_repeats
 from lakeproducts.schemas import RELEASE, RELEASE_KEY, RELEASE_VALUES
 from lakeproducts.sources.register import AIR
@@ -94,7 +94,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
         "releases_kg": finite_decimal(F.col("value_text")),
     }
     return (
-        rows.withColumns({name: blank_to_null(name) for name in RELEASE.names})
+        rows.withColumns({name: blank_to_null(F.col(name)) for name in RELEASE.names})
         .withColumnsRenamed({"reporting_year": "year_text", "releases_kg": "value_text"})
         .withColumns(numbers)
         .withColumn("fault", fault)
@@ -177,10 +177,8 @@ def landing_counts(rows: DataFrame) -> DataFrame:
 
 def release_diff(history: DataFrame, release: DataFrame) -> DataFrame:
     """The keys that a cleaned release would add, change or withdraw; none once it is loaded."""
-    current = current_rows(history)
-    changes = stash(release_changes(current, release, RELEASE_KEY, RELEASE_VALUES))
-    return describe_changes(
-        current, changes.join_side(), RELEASE_KEY, shown="releases_kg"
+    return release_differences(
+        current_rows(history), release, RELEASE_KEY, shown="releases_kg"
     ).withColumnsRenamed({"current_value": "current_kg", "incoming_value": "incoming_kg"})
 
 

@@ -1,59 +1,81 @@
 """A version-ranged history whose closed rows are written once and never touched again."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeproducts.operators.history import VALID_TO, closed_rows, current_rows
+from lakeproducts.operators import history
+from lakeproducts.operators.history import CLOSED, KEPT, OPENED, STAND_IN
+from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import Written
+from lakeproducts.storage.scratch import join_side
 from lakeproducts.storage.table import BASE, Version, VersionedTable
 
 CURRENT = "current"
-CLOSED = "closed"
 HELD_RELEASE = "release"
 
 
 class HistoryTable(VersionedTable):
-    """Current rows in one folder, closed rows in one folder per release that closed any.
+    """The current rows in folders of their own, and a folder per release for those it closed.
 
     Applying a release reads and rewrites the current rows only, however long the history is.
     An adopted or compacted table holds both kinds in its base folder; once a release is applied,
     only the closed rows there still count.
     """
 
+    def __init__(self, root: Location, schema: StructType, key: Sequence[str]):
+        super().__init__(root, schema)
+        self.key = list(key)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The whole history."""
         version = version or self.current()
         if CURRENT not in version.parts:
             return self.scan(version.part(BASE))
-        closed = closed_rows(self.scan(version.part(BASE) + version.part(CLOSED)))
+        closed = history.closed_rows(self.scan(version.part(BASE) + version.part(CLOSED)))
         return closed.union(self.read_current(version))
 
     def read_current(self, version: Version | None = None) -> DataFrame:
         """The rows that are still valid."""
         version = version or self.current()
-        return current_rows(self.scan(version.parts.get(CURRENT, version.part(BASE))))
+        return history.current_rows(self.scan(version.parts.get(CURRENT, version.part(BASE))))
 
     def held_release(self) -> int:
         """The last release that changed the table, or 0."""
         return self.current().properties.get(HELD_RELEASE, 0)
 
-    def replace_current(self, rows: DataFrame, after: Version, release: int) -> Written:
-        """Put `rows`, some of them closed by `release`, in the place of the current rows.
-
-        The measure `closed` of the result counts the closed ones.
-        """
-        is_closed = F.col(VALID_TO).isNotNull()
-        by_state = rows.withColumn("state", F.when(is_closed, CLOSED).otherwise(CURRENT))
-        written = self.stage(by_state, ["state"], closed=F.count_if(is_closed))
-
-        def folders(state: str) -> list[str]:
-            name = f"state={state}"
-            return [f"{written.folder.name}/{name}"] if (written.folder / name).exists() else []
-
-        parts = {
-            BASE: after.part(BASE),
-            CLOSED: after.part(CLOSED) + folders(CLOSED),
-            CURRENT: folders(CURRENT),
-        }
-        self.commit(after, parts, **{HELD_RELEASE: release})
-        return written
+    def apply(self, release: DataFrame, number: int, **stamps: Column) -> Counter[str]:
+        """Apply a release in one commit, or in none if it changes nothing; count rows by fate."""
+        before = self.current()
+        current = self.read_current(before)
+        rows = history.rows_after_release(current, release, self.key, number, **stamps)
+        writes = [self._stage_by_fate(rows)]
+        fates = Counter(writes[0].measures)
+        if fates[STAND_IN]:
+            stand_ins = join_side(self.scan(_folders(writes, STAND_IN)), fates[STAND_IN])
+            repeated = history.rows_stood_in_for(current, stand_ins, self.key)
+            writes.append(self._stage_by_fate(repeated))
+            fates.update(writes[1].measures)
+
+        if fates[CLOSED] or fates[OPENED]:
+            parts = {
+                BASE: before.part(BASE),
+                CLOSED: before.part(CLOSED) + _folders(writes, CLOSED),
+                CURRENT: _folders(writes, KEPT) + _folders(writes, OPENED),
+            }
+            self.commit(before, parts, **{HELD_RELEASE: number})
+        else:
+            for written in writes:
+                written.folder.discard()
+        return fates
+
+    def _stage_by_fate(self, rows: DataFrame) -> Written:
+        counts = {fate: F.count_if(F.col("fate") == fate) for fate in history.FATES}
+        return self.stage(rows, ["fate"], **counts)
+
+
+def _folders(writes: Sequence[Written], fate: str) -> list[str]:
+    return [f"{written.folder.name}/fate={fate}" for written in writes if written.measures[fate]]

@@ -26,7 +26,7 @@ class Lake:
         self.root = Location(spark, root)
 
         research = self.root / "research"
-        self.works = KeyedTable(research / "works", schemas.WORKS, ["id"])
+        self.works = KeyedTable(research / "works", schemas.WORKS, schemas.WORK_KEY)
         self.watermark = Marker(research / "watermark", INITIAL_WATERMARK)
         self.feed_landing = LandingZone(
             research / "feed", JSON_LINES, schemas.FEED_LANDING, "fetch_date"
@@ -39,7 +39,9 @@ class Lake:
         )
 
         register = self.root / "register"
-        self.history = HistoryTable(register / "air_releases", schemas.AIR_RELEASES)
+        self.history = HistoryTable(
+            register / "air_releases", schemas.AIR_RELEASES, schemas.RELEASE_KEY
+        )
         self.release_version = Marker(register / "loaded_version", INITIAL_RELEASE_VERSION)
         self.release_landing = LandingZone(
             register / "releases",

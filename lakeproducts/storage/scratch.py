@@ -20,13 +20,18 @@ class Stash(Written):
     rows: DataFrame
 
     def join_side(self) -> DataFrame:
-        """The rows, for joining to a table that may be far larger and have hot keys.
+        """The rows as a `join_side`."""
+        return join_side(self.rows, self.row_count)
 
-        Spark broadcasts them only if their files are under its threshold. Compressed files can
-        hide a great many rows, so their number is checked as well. Beyond either limit both sides
-        are shuffled straight into the join, which lets adaptive execution split the hot keys.
-        """
-        return self.rows if self.row_count <= MAX_BROADCAST_ROWS else self.rows.hint("merge")
+
+def join_side(written_rows: DataFrame, row_count: int) -> DataFrame:
+    """Rows read from files, for joining to a table that may be far larger and have hot keys.
+
+    Spark broadcasts them only if their files are under its threshold. Compressed files can hide
+    a great many rows, so their number is checked as well. Beyond either limit both sides are
+    shuffled straight into the join, which lets adaptive execution split the hot keys.
+    """
+    return written_rows if row_count <= MAX_BROADCAST_ROWS else written_rows.hint("merge")
 
 
 def scratch_folder(spark: SparkSession) -> FreshLocation:
@@ -37,7 +42,7 @@ def scratch_folder(spark: SparkSession) -> FreshLocation:
 
 
 def stash(rows: DataFrame, under: Location | None = None, **measures: Column) -> Stash:
-    """Write `rows` to a new folder, by default in scratch space, computing `measures` on the way."""
+    """Write `rows` to a new folder, by default in scratch space, and compute `measures`."""
     spark = rows.sparkSession
     folder = FreshLocation(under or scratch_folder(spark))
     written = PARQUET.write(rows, folder, measures=measures)

@@ -10,7 +10,7 @@ from tests.comparing import tuples
 
 RELEASE = struct(key=STRING, amount=DOUBLE, label=STRING)
 HISTORY = struct(RELEASE, valid_from_version=INT, valid_to_version=INT)
-KEY, TRACKED = ["key"], ["amount", "label"]
+KEY = ["key"]
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_a_release_closes_what_changed_or_went_and_opens_what_is_new(table):
         ("back", 5.0, "a"),
         ("new", None, None),
     )
-    after = history.apply_release(before, release, KEY, TRACKED, 4)
+    after = history.apply_release(before, release, KEY, 4)
     assert tuples(after) == [
         ("back", 5.0, "a", 2, 3),
         ("back", 5.0, "a", 4, None),
@@ -55,14 +55,14 @@ def test_a_release_closes_what_changed_or_went_and_opens_what_is_new(table):
         ("withdrawn", 4.0, "a", 3, 4),
         ("withheld", None, None, 3, None),
     ]
-    assert tuples(history.apply_release(after, release, KEY, TRACKED, 4)) == tuples(after)
+    assert tuples(history.apply_release(after, release, KEY, 4)) == tuples(after)
 
 
 def test_one_differing_current_row_closes_all_of_its_key(table):
     copies = [("copies", 1.0, "a", 3, None)] * 2
     before = table(HISTORY, *copies, ("rivals", 1.0, "a", 2, None), ("rivals", None, "a", 3, None))
     release = table(RELEASE, ("copies", 1.0, "a"), ("rivals", 1.0, "a"))
-    assert tuples(history.apply_release(before, release, KEY, TRACKED, 4)) == [
+    assert tuples(history.apply_release(before, release, KEY, 4)) == [
         *copies,
         ("rivals", None, "a", 3, 4),
         ("rivals", 1.0, "a", 2, 4),
@@ -81,7 +81,7 @@ def test_every_release_can_be_read_back_from_the_history(table):
     }
     rows = table(HISTORY)
     for version, release in releases.items():
-        applied = history.apply_release(rows, table(RELEASE, *release), KEY, TRACKED, version)
+        applied = history.apply_release(rows, table(RELEASE, *release), KEY, version)
         rows = table(HISTORY, *applied.collect())
 
     for version, release in releases.items():
@@ -91,11 +91,10 @@ def test_every_release_can_be_read_back_from_the_history(table):
     assert history.overlaps(rows, KEY, "amount").isEmpty()
 
 
-def test_described_changes_name_the_columns_that_differ_in_any_current_row(table):
+def test_differences_name_the_columns_that_differ_in_any_current_row(table):
     current = table(HISTORY, ("k", 1.0, "old", 2), ("k", 7.0, "new", 3), ("gone", 2.0, "a", 3))
     release = table(RELEASE, ("k", 1.0, "new"), ("fresh", 3.0, "a"))
-    changes = history.release_changes(current, release, KEY, TRACKED)
-    assert tuples(history.describe_changes(current, changes, KEY, "amount")) == [
+    assert tuples(history.release_differences(current, release, KEY, "amount")) == [
         ("fresh", "new", [], None, 3.0),
         ("gone", "withdrawn", [], 2.0, None),
         ("k", "changed", ["amount", "label"], 7.0, 1.0),
