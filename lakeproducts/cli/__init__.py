@@ -46,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeproducts", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*commands.JOBS, *commands.TOOLS):
-        about = inspect.getdoc(command)
-        subparser = subcommands.add_parser(_spelled(command.__name__), help=about, description=about)
+        word, about = _spelled(command.__name__), inspect.getdoc(command)
+        subparser = subcommands.add_parser(word, help=about, description=about)
         subparser.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":

@@ -16,7 +16,7 @@ from lakeproducts.plans import quality, shared
 from lakeproducts.plans.models import StoredTables
 from lakeproducts.schemas import BIGINT, BOOLEAN, STRING, struct
 from lakeproducts.session import concurrently, frame_of
-from lakeproducts.sources.files import read_source
+from lakeproducts.sources.files import read_lookup
 from lakeproducts.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -65,8 +65,8 @@ def stored_tables(lake: Lake, lists: CountryLists, as_of: date) -> StoredTables:
     return StoredTables(
         works=lake.works.read(),
         history=lake.history.read(),
-        countries=read_source(lake.spark, lists.countries_path, schemas.REPORTING_COUNTRIES),
-        exits=read_source(lake.spark, lists.exits_path, schemas.REPORTING_EXITS),
+        countries=read_lookup(lake.spark, lists.countries_path, schemas.REPORTING_COUNTRIES),
+        exits=read_lookup(lake.spark, lists.exits_path, schemas.REPORTING_EXITS),
         as_of=as_of,
     )
 

@@ -28,7 +28,7 @@ class Watch:
 def watch_runs(
     spark: SparkSession, runs_path: str, watched_path: str, reports_path: str, now: datetime
 ) -> Watch:
-    """Judge each watched job's newest run, and write a line per problem to a new report folder."""
+    """Check each watched job's newest run, and write a line per problem to a new report folder."""
     newest = newest_runs(read_source(spark, runs_path, JOB_RUNS))
     watched = read_source(spark, watched_path, WATCHED_JOBS)
     health = stash(job_health(newest, watched, now), problems=F.count("problem"))

@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS_PER_DOUBLING = 1024
+from lakeproducts.storage.scratch import stash
 
 
-def positive_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact `median` of positive values, the mean of the middle two if even.
+def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact `median` of its non-null values, the mean of the middle two if even.
 
-    Spark's own `median` holds a group's distinct values in one task's memory. Here values are
-    first counted in narrow logarithmic bands; the counts tell which band or two hold the middle,
-    and only the values in those are ever brought together and sorted.
+    Spark's own `median` holds a group's distinct values in one task's memory. Here a range
+    partitioning cuts a large group into bands of a task's size, whatever its distribution. Their
+    counts tell which band or two hold the middle, and only those are ever sorted.
     """
-    band = F.floor(F.log2(value) * BANDS_PER_DOUBLING)
-    counted = rows.groupBy(*group, value).count().withColumn("band", band)
+    distinct_values = rows.where(F.isnotnull(value)).groupBy(*group, value).count()
+    # Written out, because ranges are sampled and would differ from one use to the next.
+    counted = stash(
+        distinct_values.repartitionByRange(*group, value).withColumn("band", F.spark_partition_id())
+    ).rows
     bands = counted.groupBy(*group, "band").agg(F.sum("count").alias("count"))
 
     whole_group = Window.partitionBy(*group)
@@ -32,11 +35,10 @@ def positive_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataF
         .selectExpr(*group, "band", "reached - count AS below_band", "lower_rank", "upper_rank")
     )
 
-    up_to_here = whole_group.orderBy(value)
-    reached = F.min("below_band").over(up_to_here) + F.sum("count").over(up_to_here)
+    within_band = F.sum("count").over(Window.partitionBy(*group, "band").orderBy(value))
     return (
         counted.join(middle_bands, [*group, "band"])
-        .withColumn("reached", reached)
+        .withColumn("reached", F.col("below_band") + within_band)
         .transform(_holding_a_middle_rank)
         .groupBy(*group)
         .agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))

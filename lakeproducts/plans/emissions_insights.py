@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.functions.sketches import distinct_estimate, distinct_sketch
 from lakeproducts.operators.history import REVISED, WITHDRAWN, current_rows, is_valid_in, versions
-from lakeproducts.operators.medians import positive_medians
+from lakeproducts.operators.medians import medians
 from lakeproducts.plans.emissions import CHEMICAL_SECTOR, CO2, tonnes
 from lakeproducts.storage.scratch import stash
 
@@ -80,10 +80,10 @@ def release_outliers(
     )
     in_wide_series = values.join(stash(wide).join_side(), series)
     suspects = stash(in_wide_series.select(*series, "reporting_year", "releases_kg", "series_rows"))
-    medians = stash(positive_medians(suspects.rows, series, "releases_kg"))
+    middles = stash(medians(suspects.rows, series, "releases_kg"))
     ratio = F.col("releases_kg") / F.col("median")
     return (
-        suspects.rows.join(medians.join_side(), series)
+        suspects.rows.join(middles.join_side(), series)
         .select(
             *series,
             "reporting_year",

@@ -67,9 +67,11 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     successes = runs.where(_has_succeeded()).groupBy("job_name").agg(F.max(position).alias("good"))
     return (
         runs.where(_has_failed())
+        .distinct()
         .join(stash(successes).join_side(), "job_name", "left")
         .where(F.isnull("good") | (position > F.col("good")))
-        .distinct()
+        # Spark splits a hot job in the join only if nothing after it relies on its partitioning.
+        .repartition("run_id")
         .groupBy("job_name")
         .agg(
             F.count("*").alias("failed_runs"),

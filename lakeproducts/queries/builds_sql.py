@@ -24,7 +24,8 @@ PRODUCTS_BUILD = f"""
 WITH {ALL_PRODUCTS}, built AS ({_BUILT}), checks AS ({PRODUCT_CHECKS})
 SELECT product, row_count,
        is_whole AND (product != 'research_vs_emissions' OR (
-           SELECT bool_and(is_whole) FROM built WHERE product LIKE '%by_country_year')) AS published,
+           SELECT bool_and(is_whole) FROM built WHERE product LIKE '%by_country_year'
+       )) AS published,
        (SELECT count(*) FROM checks WHERE table_name = product AND failures > 0) AS failed_checks
 FROM built"""
 

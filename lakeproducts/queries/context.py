@@ -59,12 +59,12 @@ class Context(Dataset):
     @cached_property
     def countries(self) -> DataFrame:
         """The countries of the register's region."""
-        return self.table("reporting_countries")
+        return self.lookup("reporting_countries")
 
     @cached_property
     def exits(self) -> DataFrame:
         """The countries known to have stopped reporting."""
-        return self.table("reporting_exits")
+        return self.lookup("reporting_exits")
 
     @cached_property
     def tables(self) -> StoredTables:

@@ -51,8 +51,8 @@ def coverage_of(history: str = "air_releases") -> str:
            (SELECT count(DISTINCT facility_id) FROM listed
             WHERE listed.country_code = grid.country_code AND listed.reporting_year = year
            ) AS facilities,
-           CASE WHEN (grid.country_code, year) IN (SELECT (country_code, reporting_year) FROM listed)
-                     THEN 'reported'
+           CASE WHEN (grid.country_code, year)
+                     IN (SELECT (country_code, reporting_year) FROM listed) THEN 'reported'
                 WHEN year < first_year THEN 'not yet reporting'
                 WHEN year > last_reporting_year THEN 'left'
                 ELSE 'missing' END AS status
@@ -111,7 +111,8 @@ WHERE valid_to_version IS NULL"""
 WORKS_BY_COUNTRY_YEAR = by_country_year()
 
 TOPIC_TRENDS = f"""
-SELECT *, {rounded_share("works", "sum(works) OVER (PARTITION BY publication_year)")} AS share_of_year
+SELECT *,
+       {rounded_share("works", "sum(works) OVER (PARTITION BY publication_year)")} AS share_of_year
 FROM (SELECT topic_id, max(topic_name) AS topic_name, publication_year::BIGINT AS publication_year,
              count(*) AS works
       FROM {countable()} WHERE topic_id IS NOT NULL GROUP BY ALL)"""

@@ -84,7 +84,8 @@ SELECT facility_id, reporting_year, pollutant,
 FROM air_releases
 QUALIFY ifnull(
     valid_to_version <= valid_from_version,
-    row_number() OVER (PARTITION BY facility_id, reporting_year, pollutant, valid_to_version) = 2)"""
+    row_number() OVER (PARTITION BY facility_id, reporting_year, pollutant, valid_to_version) = 2
+)"""
 
 HISTORY_OVERLAPS = """
 SELECT facility_id, reporting_year, pollutant, version, count(*) AS valid_rows,
@@ -96,7 +97,8 @@ WHERE valid_from_version <= version AND ifnull(valid_to_version > version, true)
 GROUP BY ALL HAVING valid_rows > 1"""
 
 WORKS_BEYOND_CURRENT_YEAR = """
-SELECT id AS work_id, publication_date, type AS work_type FROM works WHERE publication_year > 2026"""
+SELECT id AS work_id, publication_date, type AS work_type
+FROM works WHERE publication_year > 2026"""
 
 REPORTING_GAPS = f"""
 SELECT * EXCLUDE (facilities, status) FROM ({REPORTING_COVERAGE}) WHERE status = 'missing'"""

@@ -18,7 +18,8 @@ _LANDING = f"{_KEY}, {_VALUES}"
 _RELEASES = rf"""
 folders AS (
     SELECT release_folder, count(*) AS row_count,
-           regexp_full_match(release_folder, 'reg_t_\d{{4}}-\d{{4}}_v\d{{2,3}}_r\d\d') AS is_tabular,
+           regexp_full_match(release_folder, 'reg_t_\d{{4}}-\d{{4}}_v\d{{2,3}}_r\d\d')
+               AS is_tabular,
            if(is_tabular, release_folder[7:10], NULL)::INT AS first_year,
            if(is_tabular, release_folder[12:15], NULL)::INT AS last_year,
            if(is_tabular, release_folder[18:-5], NULL)::INT AS version
@@ -31,7 +32,8 @@ stripped AS (
 typed AS (
     SELECT release_folder, to_air, facility_inspire_id AS facility_id, pollutant, country_name,
            stripped.reporting_year AS year_text, releases AS value_text,
-           try_cast(year_text AS INT) AS reporting_year, try_cast(releases AS DOUBLE) AS releases_kg,
+           try_cast(year_text AS INT) AS reporting_year,
+           try_cast(releases AS DOUBLE) AS releases_kg,
            eprtr_sector_code AS sector_code, eprtr_sector_name AS sector_name,
            eprtr_annex_i_main_activity AS annex_activity, confidentiality_reason,
            CASE WHEN facility_id || year_text || pollutant IS NULL THEN 'missing key'
@@ -49,7 +51,8 @@ releases AS (
                                  ) AS is_sound
     FROM folders WHERE is_tabular ORDER BY version, release_folder),
 newest AS (FROM releases ORDER BY version DESC LIMIT 1),
-landed AS (SELECT version, {_LANDING} FROM readable JOIN newest USING (release_folder) WHERE is_sound)"""
+landed AS (
+    SELECT version, {_LANDING} FROM readable JOIN newest USING (release_folder) WHERE is_sound)"""
 
 
 def _history_after(candidates: str) -> str:
@@ -67,7 +70,8 @@ def _history_after(candidates: str) -> str:
     earlier AS (
         SELECT steps.version, {_LANDING}
         FROM (FROM offered
-              UNION ALL SELECT 16, {_LANDING} FROM air_releases WHERE valid_to_version IS NULL) state
+              UNION ALL
+              SELECT 16, {_LANDING} FROM air_releases WHERE valid_to_version IS NULL) state
         JOIN steps ON steps.previous = state.version),
     events AS (
         SELECT DISTINCT version, ({_KEY}) AS key
@@ -98,7 +102,8 @@ WHERE to_air AND (typed.fault IS NOT NULL OR clashes)"""
 RELEASE_LANDING_COUNTS = f"""
 WITH {_RELEASES},
 counted AS (
-    SELECT release_folder AS name, count(*) AS rows_read, count(*) FILTER (NOT to_air) AS other_media,
+    SELECT release_folder AS name, count(*) AS rows_read,
+           count(*) FILTER (NOT to_air) AS other_media,
            count(fault) FILTER (to_air) AS unreadable
     FROM typed GROUP BY 1)
 SELECT name AS release_folder, rows_read, other_media, unreadable,
@@ -189,7 +194,8 @@ stated AS (
     GROUP BY ALL)
 SELECT stated.*, earlier.co2_tonnes AS previous_co2_tonnes
 FROM stated LEFT JOIN stated earlier
-    ON earlier.version = stated.previous_version AND earlier.reporting_year = stated.reporting_year"""
+    ON earlier.version = stated.previous_version
+    AND earlier.reporting_year = stated.reporting_year"""
 
 REVISION_SUMMARY = f"""
 SELECT revised_in_version, pollutant,

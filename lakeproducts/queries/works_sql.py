@@ -29,7 +29,8 @@ def _flat_snapshot(partitions: str) -> str:
 
 
 def _newest(rows: str, key: str = "id") -> str:
-    return f"SELECT DISTINCT ON ({key}) * FROM ({rows}) ORDER BY {key}, updated_date DESC NULLS LAST"
+    return f"""
+    SELECT DISTINCT ON ({key}) * FROM ({rows}) ORDER BY {key}, updated_date DESC NULLS LAST"""
 
 
 def _upserted(stored: str, incoming: str) -> str:

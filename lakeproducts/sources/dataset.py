@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts import schemas
 from lakeproducts.dates import as_utc, iso_day
-from lakeproducts.sources.files import read_source, stream_source
+from lakeproducts.sources.files import read_lookup, read_source, stream_source
 from lakeproducts.sources.register import Register, open_register
 from lakeproducts.storage.files import Location
 
@@ -78,6 +78,10 @@ class Dataset:
         """One of `TABLES`."""
         return read_source(self.spark, self.path(name), TABLES[name])
 
+    def lookup(self, name: str) -> DataFrame:
+        """One of the short `TABLES`, for large ones to join to."""
+        return read_lookup(self.spark, self.path(name), TABLES[name])
+
     def stream(self, name: str) -> DataFrame:
         """One of `TABLES` as a stream of its files."""
         return stream_source(self.spark, self.path(name), TABLES[name])

@@ -3,11 +3,14 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import CSV, JSON_LINES, PARQUET, FileFormat
 
+MAX_LOOKUP_BYTES = 2**20
+
 
 def format_of(path: str) -> FileFormat:
     """CSV for `.csv`, JSON lines for `.json` and `.jsonl`, each maybe gzipped; else Parquet."""
@@ -22,6 +25,13 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return format_of(path).read(spark, [path], schema)
 
 
+def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A short list that large tables join to. It is broadcast if its files prove it short."""
+    rows = read_source(spark, path, schema)
+    _, size = Location(spark, path).size()
+    return F.broadcast(rows) if size <= MAX_LOOKUP_BYTES else rows
+
+
 def stream_source(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -7,7 +7,6 @@ untouched text. Facility names, cities and coordinates go no further than this m
 from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +77,7 @@ class RegisterFolders:
         self._spark = spark
         self._line_end = line_end
         self._paths = {
-            unquote(folder.name.removeprefix("release_folder=")): str(folder)
+            folder.partition_value if "=" in folder.name else folder.name: str(folder)
             for folder in Location(spark, root).folders()
         }
 
@@ -88,7 +87,8 @@ class RegisterFolders:
 
     def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The allow-listed text columns of the rows in `folders`, by default in all."""
-        reads = [partial(self._read, name) for name in (self._paths if folders is None else folders)]
+        names = self._paths if folders is None else folders
+        reads = [partial(self._read, name) for name in names]
         nothing = allow_listed(frame_of(self._spark, [], RAW_ROWS))
         return reduce(DataFrame.union, concurrently(self._spark, reads), nothing)
 

@@ -31,7 +31,7 @@ def read_snapshot(spark: SparkSession, path: str, after: str, until: str) -> Dat
         raise ValueError(f"no partition can be after {after} and not after {until}")
     folders = Location(spark, path).folders(_PARTITION_FOLDERS)
     if folders:
-        in_range = [found for found in folders if after < found.name.partition("=")[2] <= until]
+        in_range = [folder for folder in folders if after < folder.partition_value <= until]
         return _read_folders(spark, in_range)
     day = F.col("partition_date")
     return PARQUET.read(spark, [path], SNAPSHOT_WORKS).where((day > after) & (day <= until))

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ class Location:
         """The last element of the path."""
         return self._text.rpartition("/")[2]
 
+    @property
+    def partition_value(self) -> str:
+        """The value in a folder name `<column>=<value>`, without the escapes that Spark adds."""
+        value = unquote(self.name.partition("=")[2])
+        return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()

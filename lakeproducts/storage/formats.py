@@ -78,8 +78,8 @@ class FileFormat:
 _ANY_AGE = "36500d"
 
 # Quotes are doubled, and no other character is special. Without the last option, NUL would be.
-CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_STRICT_CSV = CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_STRICT_CSV = _CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 
@@ -92,7 +92,7 @@ CSV = FileFormat("csv", _STRICT_CSV)
 GZIPPED_CSV = FileFormat(
     "csv",
     _STRICT_CSV | {"lineSep": "\n"},
-    CSV_DIALECT
+    _CSV_DIALECT
     | {
         "lineSep": "\n",
         "compression": "gzip",

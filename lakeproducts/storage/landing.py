@@ -4,7 +4,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.schemas import INT, struct
@@ -31,7 +30,7 @@ class LandingZone:
 
     def values(self) -> list[str]:
         """The values that have been landed, in text order."""
-        return [_value_of(folder) for folder in self.root.folders() if folder.folders()]
+        return [folder.partition_value for folder in self.root.folders() if folder.folders()]
 
     def read(self, values: Iterable[str | int] | None = None) -> DataFrame:
         """The newest delivery of each of `values`, by default of all, by the declared schema."""
@@ -55,7 +54,7 @@ class LandingZone:
     def land_each(self, rows: DataFrame) -> list[str]:
         """Land every value present in `rows` in one pass, and return the values, ascending."""
         with self.staged(rows) as written:
-            values = [_value_of(folder) for folder in written.folder.folders()]
+            values = [folder.partition_value for folder in written.folder.folders()]
             for value in values:
                 self.accept(written, value)
             return values
@@ -79,11 +78,7 @@ class LandingZone:
 
     def _deliveries(self, value: str | int) -> int:
         folders = (self.root / f"{self.column}={value}").folders()
-        return max((int(_value_of(folder)) for folder in folders), default=0)
+        return max((int(folder.partition_value) for folder in folders), default=0)
 
     def _delivery(self, value: str | int, number: int) -> Location:
         return self.root / f"{self.column}={value}/delivery={number}"
-
-
-def _value_of(folder: Location) -> str:
-    return folder.name.partition("=")[2]

@@ -31,6 +31,8 @@ def join_side(written_rows: DataFrame, row_count: int) -> DataFrame:
     a great many rows, so their number is checked as well. Beyond either limit both sides are
     shuffled straight into the join, which lets adaptive execution split the hot keys.
     """
+    if not row_count:
+        return written_rows.where("false")
     return written_rows if row_count <= MAX_BROADCAST_ROWS else written_rows.hint("merge")
 
 

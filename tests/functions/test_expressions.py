@@ -36,7 +36,7 @@ def test_white_space_is_what_unicode_calls_so():
 
 
 def test_blank_to_null_strips_the_ends_only(evaluate):
-    cases = {"\xa0\t a\xa0b 　\r\n": "a\xa0b", "à": "à", " \xa0": None, "": None, None: None}
+    cases = {"\xa0\t a\xa0b \u3000\r\n": "a\xa0b", "à": "à", " \xa0": None, "": None, None: None}
     assert evaluate(text.blank_to_null, cases) == list(cases.values())
 
 

@@ -5,7 +5,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from lakeproducts.operators.medians import positive_medians
+from lakeproducts.operators.medians import medians
 from lakeproducts.operators.periods import period_grid, period_runs, runs_as_text
 from lakeproducts.operators.repeats import flag_repeats
 from lakeproducts.operators.sampling import seeded_sample
@@ -16,19 +16,26 @@ VALUES = struct(series=STRING, value=DOUBLE)
 CELLS = struct(entity=STRING, year=INT, count=BIGINT)
 
 
-def test_medians_are_exact(frame):
+def test_medians_are_exact_also_of_groups_that_span_bands(frame, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(7)
     series = {
         "single": [3.0],
         "far apart": [1e-300, 1e300],
         "copies": [2.0] * 500 + [1.0, 900.0],
         "split between copies": [1.0] * 50 + [4.0] * 50,
-        "within one band": [1 + random.random() * 1e-9 for _ in range(400)],
-        **{f"of {size}": [random.lognormvariate(0, 5) for _ in range(size)] for size in range(2, 30)},
+        "close together": [1 + random.random() * 1e-9 for _ in range(400)],
+        **{f"of {size}": [random.gauss(0, 9) for _ in range(size)] for size in range(2, 30)},
     }
     rows = [{"series": name, "value": each} for name, values in series.items() for each in values]
-    medians = positive_medians(frame(VALUES, *rows), ["series"], "value")
-    assert dict(tuples(medians)) == {name: statistics.median(of) for name, of in series.items()}
+    found = medians(frame(VALUES, *rows, {"series": "single"}), ["series"], "value")
+    assert dict(tuples(found)) == {name: statistics.median(of) for name, of in series.items()}
+
+
+def test_the_middle_two_may_lie_in_different_bands(frame, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(VALUES, *({"series": "s", "value": each} for each in (1.0, 2.0, 4.0, 8.0)))
+    assert tuples(medians(rows, ["series"], "value")) == [("s", 3.0)]
 
 
 def test_a_sample_depends_on_keys_and_seed_alone(spark):

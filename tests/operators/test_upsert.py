@@ -71,7 +71,8 @@ def test_a_deletion_beats_any_version(frame):
     stored = frame(STORED, row("stored", 9), row("updated", 1), row("spared", 1))
     changes = frame(CHANGES, row("updated", 2, in_scope=True), row("new", 2, in_scope=True))
     deleted = frame(STORED, *(row(key, 0) for key in ("stored", "updated", "new", "new", "other")))
-    assert tuples(upsert.merge(stored, changes, ["key"], "version", deleted), "key") == [("spared",)]
+    merged = upsert.merge(stored, changes, ["key"], "version", deleted)
+    assert tuples(merged, "key") == [("spared",)]
 
 
 @pytest.fixture(scope="module")

@@ -115,6 +115,7 @@ def test_the_emissions_side_decides_what_the_shared_product_covers(tables):
         [work("W1", country_codes=["XA", "XC"], is_oa=True)],
         [value("F1"), value("F2", country_name="Borealis")],
     )
-    both = shared.research_vs_emissions(*map(stored.build, catalog.RESEARCH_VS_EMISSIONS.built_from))
+    inputs = map(stored.build, catalog.RESEARCH_VS_EMISSIONS.built_from)
+    both = shared.research_vs_emissions(*inputs)
     shown = tuples(both, "country_code", "polymer_works", "open_access_share")
     assert shown == [("XA", 1, 1.0), ("XB", 0, None)]

@@ -56,9 +56,10 @@ def test_a_sector_is_learned_from_current_pollutants(frame):
 def test_clusters_do_not_depend_on_how_the_rows_lie(frame):
     random = Random(4)
     values = [value(f"F{random.randrange(80)}", pollutant=f"P{n % 12}") for n in range(300)]
+    layouts = frame(AIR_RELEASES, *values), frame(AIR_RELEASES, *values[::-1]).repartition(5)
     first, second = (
         tuples(suggestions.facility_profile_clusters(rows), "facility_id", "cluster")
-        for rows in (frame(AIR_RELEASES, *values), frame(AIR_RELEASES, *values[::-1]).repartition(5))
+        for rows in layouts
     )
     assert first == second
 

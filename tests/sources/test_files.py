@@ -8,10 +8,11 @@ import pytest
 
 from lakeproducts import schemas
 from lakeproducts.queries import products
+from lakeproducts.sources import files
 from lakeproducts.sources.dataset import Dataset
-from lakeproducts.sources.files import read_source
+from lakeproducts.sources.files import read_lookup, read_source
 from tests import rows
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -38,6 +39,19 @@ def test_a_file_that_breaks_its_schema_fails_the_read(spark, tmp_path, name, con
         read_source(spark, str(tmp_path / name), schemas.WATCHED_JOBS).collect()
 
 
+def test_a_list_is_broadcast_only_while_it_is_short(spark, parquet, settings, monkeypatch):
+    def is_broadcast():
+        countries = read_lookup(spark, path, schemas.REPORTING_COUNTRIES)
+        codes = spark.range(9).selectExpr("string(id) AS country_code")
+        return "BroadcastHashJoin" in plan_of(codes.join(countries, "country_code"))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    path = parquet(schemas.REPORTING_COUNTRIES, *rows.COUNTRIES)
+    assert is_broadcast()
+    monkeypatch.setattr(files, "MAX_LOOKUP_BYTES", 100)
+    assert not is_broadcast()
+
+
 def test_a_dataset_can_state_when_it_was_taken(spark, tmp_path):
     rows.write(tmp_path / "works.parquet", schemas.WORKS, [rows.work("W1", publication_year=2030)])
     assert products.work_countries(spark, str(tmp_path)).isEmpty()

@@ -24,7 +24,7 @@ def zone(request, spark, tmp_path):
 
 def test_any_text_and_number_comes_back_as_it_was_landed(zone, frame):
     # Made-up noise from the characters that mean something to one of the formats.
-    random, alphabet = Random(11), '",\\\n\r\t #\0﻿ {}aé😀'
+    random, alphabet = Random(11), '",\\\n\r\t #\0\ufeff\u2028{}aé😀'
     noise = ["".join(random.choices(alphabet, k=random.randint(1, 6))) for _ in range(3000)]
     numbers = [None, 0.1, -1e-300, 1.7976931348623157e308, 1234567890.1234567]
     records = [

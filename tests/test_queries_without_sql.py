@@ -115,7 +115,7 @@ def test_clusters_are_tight_and_their_distances_exact(spark, data):
 def test_suggestions_beat_the_commonest_label(spark, request, dataset, query, training_sql, gain):
     folder = request.getfixturevalue(dataset)
     labels = Counter(run_sql(folder, training_sql)["label"].drop_null().to_pylist())
-    _, known, suggested, confidence = map(np.array, zip(*query(spark, folder).collect(), strict=True))
+    _, known, suggested, confidence = map(np.array, query(spark, folder).toArrow().columns)
     assert set(suggested) <= set(labels)
     assert 0 <= confidence.min() <= confidence.max() <= 1
 
