@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeproducts import catalog, schemas
+from lakeproducts import schemas
 from lakeproducts.dates import utc_now
 from lakeproducts.jobs import (
     feed_load,
@@ -123,10 +123,8 @@ def refresh(
 
 def maintain(lake: Lake, retention_days: int = RETENTION.days) -> None:
     """Compact the tables, expire old versions, and print the folders that can be removed."""
-    products = [readers.product_table(lake, product) for product in catalog.PRODUCTS]
-    for table in (*products, lake.violations):
-        for folder in maintenance.maintain(table, retention=timedelta(retention_days)):
-            print(folder)
+    for folder in maintenance.maintain_lake(lake, timedelta(retention_days)):
+        print(folder)
 
 
 def stream_works(lake: Lake) -> None:
@@ -181,6 +179,11 @@ def adopt_history(lake: Lake, files: str, version: int) -> None:
     lake.adopt_history(files, version)
 
 
+def bucket_works(lake: Lake, buckets: int) -> None:
+    """Keep the works bucketed by id from now on, so that the daily jobs never shuffle them."""
+    lake.works.bucket(buckets)
+
+
 def plan_snapshot(
     lake: Lake, snapshot: str, deletions: str, release: str, subfield: str = SUBFIELD
 ) -> DataFrame:
@@ -260,6 +263,7 @@ JOBS = (
 TOOLS = (
     adopt_works,
     adopt_history,
+    bucket_works,
     plan_snapshot,
     show_faults,
     watch,
@@ -290,4 +294,7 @@ def _run_log(lake: Lake, path: str | None) -> str:
 
 
 def _deliver(rows: DataFrame, out: str | None) -> DataFrame | None:
-    return rows if out is None else PARQUET.writer(rows).save(out)
+    if out is None:
+        return rows
+    PARQUET.save(rows, out)
+    return None

@@ -43,6 +43,7 @@ OPTIONS = {
     "watermark": _day("the last snapshot release that the files hold"),
     "now": {"metavar": "TIME", "type": datetime.fromisoformat, "help": "default: the present"},
     "version": _number("the last register version that the files hold"),
+    "buckets": _number("how many buckets; at least the session's shuffle partitions"),
     "size": _number("how many works to draw (default: %(default)s)"),
     "seed": _number("the same seed gives the same sample (default: %(default)s)"),
     "retention_days": _number("how long old versions stay readable (default: %(default)s)"),

@@ -1,8 +1,11 @@
-"""Keeping a table quick to read: few large files, and no versions that nobody needs."""
+"""Keeping tables quick to read: few large files, and no versions that nobody needs."""
 
 import logging
 from datetime import timedelta
 
+from lakeproducts import catalog
+from lakeproducts.jobs.readers import product_table
+from lakeproducts.storage.lake import Lake
 from lakeproducts.storage.table import RETENTION, TARGET_FILE_BYTES, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -24,3 +27,18 @@ def maintain(
     for folder in reclaimable:
         log.info("no longer needed: %s", folder)
     return reclaimable
+
+
+def maintain_lake(lake: Lake, retention: timedelta = RETENTION) -> list[str]:
+    """Maintain a lake's tables. Returns their unneeded folders and the superseded landings.
+
+    Built tables are only expired. Compacting one would make it look fresher than it is.
+    """
+    reclaimable = []
+    for table in (lake.works, lake.history):
+        reclaimable += maintain(table, retention=retention)
+    for table in (*(product_table(lake, model) for model in catalog.MODELS), lake.violations):
+        reclaimable += table.expire(retention)
+    for zone in (lake.feed_landing, lake.deletions_landing, lake.release_landing):
+        reclaimable += zone.superseded()
+    return reclaimable

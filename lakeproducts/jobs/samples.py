@@ -44,5 +44,5 @@ def sample_sector(
 
 
 def _write_ordered(rows: DataFrame, key: list[str], path: str) -> DataFrame:
-    PARQUET.writer(rows.orderBy(key)).save(path)
+    PARQUET.save(rows.orderBy(key), path)
     return PARQUET.read(rows.sparkSession, [path], rows.schema)

@@ -1,0 +1,49 @@
+"""Parquet bucketed by a key, so that joins and aggregates on the key need no shuffle."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lakeproducts.storage.formats import PARQUET, FileFormat
+
+
+@dataclass(frozen=True, kw_only=True)
+class _Bucketed(FileFormat):
+    """Spark knows of buckets only through a catalog, so each use briefly makes an entry there."""
+
+    key: Sequence[str]
+    buckets: int
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+        [path] = paths
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_entry(spark) as name:
+            spark.sql(f"""
+                CREATE TABLE {name} ({schema.toDDL()}) USING {self.source} LOCATION '{location}'
+                CLUSTERED BY ({", ".join(self.key)}) INTO {self.buckets} BUCKETS""")
+            return spark.table(name)
+
+    def save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        # Otherwise every task would write a file for every bucket.
+        writer = self.writer(rows.repartition(self.buckets, *self.key)).option("path", path)
+        with _catalog_entry(rows.sparkSession) as name:
+            writer.partitionBy(*partition_by).bucketBy(self.buckets, *self.key).saveAsTable(name)
+
+
+def bucketed_parquet(key: Sequence[str], buckets: int) -> FileFormat:
+    """The format of a single folder whose files each hold one hash bucket of `key`."""
+    return _Bucketed(**vars(PARQUET), key=key, buckets=buckets)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table. Dropping that forgets the entry and leaves its files."""
+    name = f"lakeproducts_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

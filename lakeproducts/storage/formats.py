@@ -46,9 +46,13 @@ class FileFormat:
         return spark.readStream.load(path, self.source, schema, **options)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for `rows` that refuses a path which already exists."""
+        """A writer for `rows` with the format's options."""
         return rows.write.format(self.source).options(**self.write_options)
 
+    def save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        """Write `rows` to `path`, which must not exist yet."""
+        self.writer(rows).partitionBy(*partition_by).save(path)
+
     def write(
         self,
         rows: DataFrame,
@@ -66,7 +70,7 @@ class FileFormat:
         named = [measure.alias(name) for name, measure in (measures or {}).items()]
         observed = rows.observe(observation, F.expr("count(*) AS row_count"), *named)
         try:
-            self.writer(observed.drop(*unwritten)).partitionBy(*partition_by).save(str(folder))
+            self.save(observed.drop(*unwritten), str(folder), partition_by)
         except BaseException:
             folder.discard()
             raise

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.operators.upsert import newest_per_key
+from lakeproducts.storage.buckets import bucketed_parquet
 from lakeproducts.storage.files import Location
-from lakeproducts.storage.formats import Written
-from lakeproducts.storage.table import BASE, Version, VersionedTable
+from lakeproducts.storage.formats import PARQUET, FileFormat, Written
+from lakeproducts.storage.table import Version, VersionedTable
 
 UPSERTS = "upserts"
+BUCKETS = "buckets"
 LAST_REWRITE = "last_rewrite"
 MAX_UPSERT_FOLDERS = 16
 
@@ -31,12 +33,10 @@ class KeyedTable(VersionedTable):
     def read(self, version: Version | None = None) -> DataFrame:
         """Each key's most recently written row."""
         version = version or self.current()
-        base, upserts = version.part(BASE), version.part(UPSERTS)
+        base, upserts = super().read(version), version.part(UPSERTS)
         if not upserts:
-            return self.scan(base)
-        if not base:
-            return self._last_written(upserts)
-        untouched = self.scan(base).join(self.scan(upserts).select(self.key), self.key, "left_anti")
+            return base
+        untouched = base.join(self.scan(upserts).select(self.key), self.key, "left_anti")
         return self._last_written(upserts).unionByName(untouched)
 
     def commit(self, after: Version, parts: Mapping[str, list[str]], **properties: Any) -> Version:
@@ -45,6 +45,15 @@ class KeyedTable(VersionedTable):
             properties[LAST_REWRITE] = after.number + 1
         return super().commit(after, parts, **properties)
 
+    def adopt(self, path: str, **properties: Any) -> Version:
+        """Start from existing Parquet files, which are taken not to be bucketed."""
+        return super().adopt(path, **properties, **{BUCKETS: None})
+
+    def bucket(self, buckets: int) -> None:
+        """Rewrite the table bucketed by its key, as every later rewrite then is too."""
+        version = self.current()
+        self.replace(self.read(version), version, **{BUCKETS: buckets})
+
     def upsert(self, rows: DataFrame, after: Version | None = None, **measures: Column) -> Written:
         """Insert or replace `rows`, which hold each key once. No rows make no new version."""
         after = after or self.current()
@@ -71,6 +80,13 @@ class KeyedTable(VersionedTable):
         replaced = self.read(earlier).join(touched, self.key, "left_semi")
         return replaced, self._last_written(new_folders)
 
+    def _base_format(self, properties: Mapping[str, Any]) -> FileFormat:
+        buckets = properties.get(BUCKETS)
+        return bucketed_parquet(self.key, buckets) if buckets else PARQUET
+
+    def _files_needed(self, version: Version, size: int, target_bytes: int) -> int:
+        return version.properties.get(BUCKETS) or super()._files_needed(version, size, target_bytes)
+
     def _last_written(self, folders: Sequence[str]) -> DataFrame:
         if len(folders) <= 1:
             return self.scan(folders)

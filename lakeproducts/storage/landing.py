@@ -32,6 +32,15 @@ class LandingZone:
         """The values that have been landed, in text order."""
         return [folder.partition_value for folder in self.root.folders() if folder.folders()]
 
+    def superseded(self) -> list[str]:
+        """The folders of the deliveries that a later one has replaced."""
+        earlier = (
+            self._delivery(value, number)
+            for value in self.values()
+            for number in range(1, self._deliveries(value))
+        )
+        return [str(folder) for folder in earlier if folder.exists()]
+
     def read(self, values: Iterable[str | int] | None = None) -> DataFrame:
         """The newest delivery of each of `values`, by default of all, by the declared schema."""
         values = self.values() if values is None else values

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeproducts.dates import utc_now
 from lakeproducts.errors import ExpiredVersionError
 from lakeproducts.storage.files import FreshLocation, Location
-from lakeproducts.storage.formats import PARQUET, Written
+from lakeproducts.storage.formats import PARQUET, FileFormat, Written
 from lakeproducts.storage.ledger import Ledger, Marker
 
 BASE = "base"
@@ -34,7 +34,7 @@ class Version:
     number: int = 0
     committed_at: str | None = None
     parts: Mapping[str, list[str]] = field(default_factory=dict)
-    properties: Mapping[str, Any] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
 
     def part(self, role: str) -> list[str]:
         """The folders that play `role`, oldest first."""
@@ -71,31 +71,36 @@ class VersionedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the current one. A missing table has no rows."""
-        return self.scan((version or self.current()).part(BASE))
+        version = version or self.current()
+        return self.scan(version.part(BASE), self._base_format(version.properties))
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
+    def scan(self, folders: Sequence[str], file_format: FileFormat = PARQUET) -> DataFrame:
         """The rows in some of the table's folders, committed or only staged."""
-        return PARQUET.read(self.spark, [str(self._locate(name)) for name in folders], self.schema)
+        paths = [str(self._locate(name)) for name in folders]
+        return file_format.read(self.spark, paths, self.schema)
 
     def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: FileFormat = PARQUET,
+        **measures: Column,
     ) -> Written:
         """Write `rows` to a new folder that no reader sees until a commit names it."""
         declared = rows.selectExpr(*self.schema.names, *partition_by)
-        return PARQUET.write(declared, FreshLocation(self._data), partition_by, measures)
+        return file_format.write(declared, FreshLocation(self._data), partition_by, measures)
 
     def commit(self, after: Version, parts: Mapping[str, list[str]], **properties: Any) -> Version:
         """Make `parts` the table's content. Fails if `after` is no longer the current version."""
-        version = Version(
-            after.number + 1, utc_now().isoformat(), parts, {**after.properties, **properties}
-        )
+        now = utc_now().isoformat()
+        version = Version(after.number + 1, now, parts, after.properties | properties)
         self._versions.write(version.number, asdict(version))
         return version
 
     def replace(self, rows: DataFrame, after: Version | None = None, **properties: Any) -> Written:
         """Replace the whole table, creating it if it is missing."""
         after = after or self.current()
-        written = self.stage(rows)
+        written = self.stage(rows, file_format=self._base_format(after.properties | properties))
         self.commit(after, {BASE: [written.folder.name]}, **properties)
         return written
 
@@ -118,9 +123,7 @@ class VersionedTable:
         """
         version = self.current()
         files, size = self.size(version)
-        cores = self.spark.sparkContext.defaultParallelism
-        to_use_cores = min(cores, size * MAX_UNDERSIZE // target_bytes)
-        needed = max(1, math.ceil(size / target_bytes), to_use_cores)
+        needed = self._files_needed(version, size, target_bytes)
         if files <= needed * tolerance:
             return False
         self.replace(self.read(version).coalesce(needed), after=version)
@@ -146,6 +149,14 @@ class VersionedTable:
         unused = (folder for folder in self._data.folders() if folder.name not in in_use)
         return [str(folder) for folder in unused if folder.modified_at() < cutoff]
 
+    def _base_format(self, properties: Mapping[str, Any]) -> FileFormat:
+        return PARQUET
+
+    def _files_needed(self, version: Version, size: int, target_bytes: int) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        to_use_cores = min(cores, size * MAX_UNDERSIZE // target_bytes)
+        return max(1, math.ceil(size / target_bytes), to_use_cores)
+
     def _load(self, number: int) -> Version:
         return Version(**self._versions.read(number)) if number else Version()
 

@@ -42,6 +42,7 @@ def test_landing_a_day_again_replaces_that_day_only(zone, frame):
     zone.land(frame(SCHEMA, {"text": "second"}), "2")
     assert zone.land(frame(SCHEMA), "3") == 0
     assert tuples(zone.read(), "day", "text") == [("1", "first"), ("2", "second")]
+    assert zone.superseded() == [f"{zone.root}/day={day}/delivery=1" for day in "23"]
 
 
 def test_staged_files_are_invisible_and_go_unless_accepted(zone, frame):

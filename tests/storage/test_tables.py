@@ -1,5 +1,6 @@
 """Versioned tables: atomic replacement, upserts, compaction and expiry."""
 
+import re
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -15,7 +16,7 @@ from lakeproducts.storage import keyed
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.keyed import KeyedTable
 from lakeproducts.storage.ledger import Ledger, Marker
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 
 SCHEMA = struct(id=BIGINT, text=STRING)
 
@@ -137,6 +138,34 @@ def test_compaction_packs_small_files_into_zstd_and_then_rests(spark, table):
     assert not table.compact()
 
 
+def test_a_bucketed_table_stays_bucketed_and_is_read_without_a_shuffle(
+    spark, table, rows, settings
+):
+    def shuffles():
+        return len(re.findall(r"\) Exchange", plan_of(table.read())))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table.replace(rows("base", *range(200)))
+    table.upsert(rows("monday", 0))
+    assert shuffles() == 2
+
+    table.bucket(16)
+    table.upsert(rows("tuesday", 1, 200))
+    assert table.compact()
+    assert table.size()[0] == 16
+    table.upsert(rows("friday", 2))
+    assert shuffles() == 1
+    assert tuples(table.read())[:4] == [(0, "monday"), (1, "tuesday"), (2, "friday"), (3, "base")]
+    assert table.read().count() == 201
+    assert all(entry.isTemporary for entry in spark.catalog.listTables())
+
+
+def test_adopted_files_are_never_taken_for_buckets(table, parquet):
+    table.bucket(8)
+    table.adopt(parquet(SCHEMA, {"id": 1}, {"id": 2}))
+    assert tuples(table.read().groupBy("id").count()) == [(1, 1), (2, 1)]
+
+
 def test_expiry_retires_old_versions_but_never_the_current_one(table, rows):
     old = table.replace(rows("old", 1))
     abandoned = table.stage(rows("never committed", 2))

@@ -47,6 +47,7 @@ def lists(table):
 
 def test_a_day_of_scheduled_jobs_and_their_watch(lake, table, snapshot, lists, tmp_path, capsys):
     here = {"lake": lake.root}
+    assert call("bucket-works", **here, buckets=8) == 0
     assert call("plan-snapshot", **here, **snapshot) == 0
     assert "2026-08-12" in capsys.readouterr().out
     assert call("load-snapshot", **here, **snapshot) == 0
@@ -91,6 +92,7 @@ def test_a_new_lake_is_refreshed_maintained_and_queried(
 @pytest.mark.parametrize("last_step", ["catch-up-feed", "stream-works", "stream-country-year"])
 def test_every_way_through_a_backlog_gives_the_same_works(lake, table, small_data, last_step):
     feed = {"feed": table("feed_records")}
+    assert call("bucket-works", lake=lake.root, buckets=8) == 0
     assert call("land-feed", lake=lake.root, **feed) == 0
     assert call(last_step, lake=lake.root, **(feed if last_step == "catch-up-feed" else {})) == 0
     works = lake.works.read().drop("loaded_at")
