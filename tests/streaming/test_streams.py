@@ -76,7 +76,8 @@ def test_figures_take_back_a_replaced_version_wherever_the_stream_stops(new_lake
 
 def test_figures_follow_a_rewritten_table_and_a_new_year(new_lake, frame):
     def years(as_of):
-        return [row.publication_year for row in feed.stream_country_year(lake, as_of).collect()]
+        figures = feed.stream_country_year(lake, as_of)
+        return [year for (year,) in tuples(figures, "publication_year")]
 
     lake = new_lake(works=[work("W1")])
     assert years(NOW.date()) == [2025]
