@@ -13,5 +13,5 @@ class ExpiredVersionError(LookupError):
     """A table version was asked for that is past its retention."""
 
 
-class DuplicateKeyError(ValueError):
-    """A key that must be unique occurs more than once."""
+class BadKeyError(ValueError):
+    """A key that must identify a row is null, or occurs more than once."""

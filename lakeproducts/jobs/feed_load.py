@@ -9,7 +9,7 @@ from lakeproducts.dates import iso_day, utc_now
 from lakeproducts.functions.times import timestamp_literal
 from lakeproducts.plans import feed
 from lakeproducts.schemas import FEED_RECORDS
-from lakeproducts.sources.files import read_source
+from lakeproducts.sources.files import read_checked
 from lakeproducts.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -17,14 +17,14 @@ log = logging.getLogger(__name__)
 
 def land_feed(lake: Lake, records_path: str) -> list[str]:
     """Land every fetch among the raw records as JSON lines, and return the fetch dates."""
-    records = read_source(lake.spark, records_path, FEED_RECORDS)
+    records = read_checked(lake.spark, records_path, FEED_RECORDS)
     return lake.feed_landing.land_each(feed.landing_records(records))
 
 
 def load_feed(lake: Lake, records_path: str, fetch_date: str) -> int:
     """Land one day's fetch and apply it. Returns the number of works inserted or replaced."""
     that_day = F.col("fetch_date") == iso_day(fetch_date)
-    records = read_source(lake.spark, records_path, FEED_RECORDS).where(that_day)
+    records = read_checked(lake.spark, records_path, FEED_RECORDS).where(that_day)
     landed = lake.feed_landing.land(feed.landing_records(records), fetch_date)
     log.info("landed %d feed records for %s", landed, fetch_date)
     return upsert_landed(lake, lake.feed_landing.read([fetch_date])) if landed else 0
@@ -35,7 +35,7 @@ def catch_up_feed(lake: Lake, records_path: str) -> DataFrame:
 
     However many days there are, the table is read once and gets one new version.
     """
-    records = read_source(lake.spark, records_path, FEED_RECORDS)
+    records = read_checked(lake.spark, records_path, FEED_RECORDS)
     account = feed.daily_account(lake.works.read(), records)
     days = lake.feed_landing.land_each(feed.landing_records(records))
     upsert_landed(lake, lake.feed_landing.read(days))

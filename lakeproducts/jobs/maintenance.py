@@ -6,7 +6,12 @@ from datetime import timedelta
 from lakeproducts import catalog
 from lakeproducts.jobs.readers import product_table
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import RETENTION, TARGET_FILE_BYTES, VersionedTable
+from lakeproducts.storage.table import (
+    FILE_COUNT_TOLERANCE,
+    RETENTION,
+    TARGET_FILE_BYTES,
+    VersionedTable,
+)
 
 log = logging.getLogger(__name__)
 
@@ -15,7 +20,7 @@ def maintain(
     table: VersionedTable,
     target_bytes: int = TARGET_FILE_BYTES,
     retention: timedelta = RETENTION,
-    tolerance: float = 1,
+    tolerance: float = FILE_COUNT_TOLERANCE,
 ) -> list[str]:
     """Compact `table` and expire its old versions, without changing a row.
 

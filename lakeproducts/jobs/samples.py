@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.errors import DuplicateKeyError
+from lakeproducts.errors import BadKeyError
 from lakeproducts.functions.times import timestamp_literal
 from lakeproducts.jobs.release_landing import CleanRelease
 from lakeproducts.operators.history import opened_rows
@@ -28,7 +28,7 @@ def sample_works(
     """Write a uniform sample of `works` as Parquet ordered by id, and return it as written."""
     drawn = stash(seeded_sample(works, "id", size, seed), ids=F.size(F.collect_set("id")))
     if drawn.measures["ids"] != drawn.row_count:
-        raise DuplicateKeyError(f"{drawn.row_count} sampled works have {drawn.measures['ids']} ids")
+        raise BadKeyError(f"{drawn.row_count} sampled works have {drawn.measures['ids']} ids")
     return _write_ordered(drawn.rows, ["id"], path)
 
 

@@ -11,7 +11,7 @@ from lakeproducts.jobs.maintenance import maintain
 from lakeproducts.plans import snapshot
 from lakeproducts.schemas import DELETED_WORKS, SNAPSHOT_WORKS
 from lakeproducts.session import frame_of
-from lakeproducts.sources.files import read_source
+from lakeproducts.sources.files import read_checked
 from lakeproducts.sources.snapshot import read_snapshot
 from lakeproducts.storage.lake import Lake
 from lakeproducts.storage.scratch import stash
@@ -20,7 +20,7 @@ from lakeproducts.storage.table import Version
 log = logging.getLogger(__name__)
 
 # The merge has just rewritten the table, so only far too many files justify a second rewrite.
-FILE_COUNT_TOLERANCE = 16
+TOLERANCE_AFTER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def load_snapshot(lake: Lake, release: SnapshotRelease, from_nothing: bool = Fal
         return False
 
     version = lake.works.current()
-    deleted = read_source(lake.spark, release.deletions_path, DELETED_WORKS)
+    deleted = read_checked(lake.spark, release.deletions_path, DELETED_WORKS)
     merged = snapshot.merged_works(
         lake.works.read(Version() if from_nothing else version),
         pending_rows(lake.spark, release, watermark),
@@ -74,7 +74,7 @@ def load_snapshot(lake: Lake, release: SnapshotRelease, from_nothing: bool = Fal
         loaded_at=timestamp_literal(utc_now()),
     )
     written = lake.works.replace(merged, after=version)
-    maintain(lake.works, tolerance=FILE_COUNT_TOLERANCE)
+    maintain(lake.works, tolerance=TOLERANCE_AFTER_MERGE)
     lake.watermark.set(release.date)
     log.info("loaded snapshot release %s: the table has %d works", release.date, written.row_count)
     return True
@@ -88,7 +88,7 @@ def apply_deletions(lake: Lake, deletions_path: str) -> DataFrame:
     are, which usually spares the table a shuffle, and the rewrite too if there are none.
     """
     watermark = lake.watermark.get()
-    lake.deletions_landing.land(read_source(lake.spark, deletions_path, DELETED_WORKS), watermark)
+    lake.deletions_landing.land(read_checked(lake.spark, deletions_path, DELETED_WORKS), watermark)
     # CSV reads an empty id back as null.
     copy = lake.deletions_landing.read([watermark]).fillna("", "work_id")
     deletions = snapshot.latest_deletions(snapshot.deletions_since(copy, watermark))

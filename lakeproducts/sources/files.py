@@ -1,11 +1,13 @@
 """Reading a source by its declared schema, in the format that its name tells."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeproducts.errors import SourceFormatError
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import CSV, JSON_LINES, PARQUET, FileFormat
 
@@ -25,6 +27,21 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return format_of(path).read(spark, [path], schema)
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_source`, for input that changes a table: Parquet must have every column."""
+    if format_of(path) is PARQUET:
+        require_columns(spark, path, schema.names)
+    return read_source(spark, path, schema)
+
+
+def require_columns(spark: SparkSession, parquet_path: str, names: Iterable[str]) -> None:
+    """Fail unless the files have these columns. By a declared schema, one missing reads as null."""
+    present = spark.read.parquet(parquet_path).columns
+    missing = [name for name in names if name not in present]
+    if missing:
+        raise SourceFormatError(f"{parquet_path} has no column {', '.join(missing)}")
+
+
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A short list that large tables join to. It is broadcast if its files prove it short."""
     rows = read_source(spark, path, schema)

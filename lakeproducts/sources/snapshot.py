@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.dates import iso_day
 from lakeproducts.schemas import SNAPSHOT_WORKS
+from lakeproducts.sources.files import read_checked, require_columns
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import PARQUET
 
@@ -34,11 +35,14 @@ def read_snapshot(spark: SparkSession, path: str, after: str, until: str) -> Dat
         in_range = [folder for folder in folders if after < folder.partition_value <= until]
         return _read_folders(spark, in_range)
     day = F.col("partition_date")
-    return PARQUET.read(spark, [path], SNAPSHOT_WORKS).where((day > after) & (day <= until))
+    return read_checked(spark, path, SNAPSHOT_WORKS).where((day > after) & (day <= until))
 
 
 def _read_folders(spark: SparkSession, folders: list[Location]) -> DataFrame:
     """Bypasses partition discovery, which would put a folder's day into `updated_date`."""
     rows = PARQUET.read(spark, list(map(str, folders)), SNAPSHOT_WORKS, recursiveFileLookup="true")
+    if not folders:
+        return rows
+    require_columns(spark, str(folders[-1]), rows.drop("partition_date").columns)
     day = F.substring(F.substring_index("_metadata.file_path", "_date=", -1), 1, len("yyyy-MM-dd"))
-    return rows.withColumn("partition_date", day) if folders else rows
+    return rows.withColumn("partition_date", day)

@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeproducts.operators.upsert import newest_per_key
+from lakeproducts.errors import BadKeyError
+from lakeproducts.functions.flags import any_of
 from lakeproducts.storage.buckets import bucketed_parquet
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import PARQUET, FileFormat, Written
@@ -23,7 +24,7 @@ MAX_UPSERT_FOLDERS = 16
 class KeyedTable(VersionedTable):
     """A base folder, overlaid by the folders of later upserts until a rewrite folds them in.
 
-    A daily load thus costs what it changes, not what the table holds. Keys are never null.
+    A daily load thus costs what it changes, not what the table holds.
     """
 
     def __init__(self, root: Location, schema: StructType, key: Sequence[str]):
@@ -39,16 +40,21 @@ class KeyedTable(VersionedTable):
         untouched = base.join(self.scan(upserts).select(self.key), self.key, "left_anti")
         return self._last_written(upserts).unionByName(untouched)
 
+    def stage(self, rows: DataFrame, **options: Any) -> Written:
+        """Stage `rows`, unless one has a null in its key and so could never be replaced."""
+        keyless = F.count_if(any_of(map(F.isnull, self.key)))
+        written = super().stage(rows, keyless=keyless, **options)
+        if written.measures["keyless"]:
+            written.folder.discard()
+            raise BadKeyError(f"{written.measures['keyless']} rows for {self.root} have no key")
+        return written
+
     def commit(self, after: Version, parts: Mapping[str, list[str]], **properties: Any) -> Version:
         """Commit `parts`, noting the version's number if it is not an upsert."""
         if UPSERTS not in parts:
             properties[LAST_REWRITE] = after.number + 1
         return super().commit(after, parts, **properties)
 
-    def adopt(self, path: str, **properties: Any) -> Version:
-        """Start from existing Parquet files, which are taken not to be bucketed."""
-        return super().adopt(path, **properties, **{BUCKETS: None})
-
     def bucket(self, buckets: int) -> None:
         """Rewrite the table bucketed by its key, as every later rewrite then is too."""
         version = self.current()
@@ -94,5 +100,7 @@ class KeyedTable(VersionedTable):
             self.scan([folder]).withColumn("write_order", F.lit(position))
             for position, folder in enumerate(folders)
         ]
-        newest = newest_per_key(reduce(DataFrame.union, writes), self.key, ["write_order"])
-        return newest.selectExpr(*self.schema.names)
+        # A key has at most one row per folder, so no window is large.
+        recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("write_order")))
+        ranked = reduce(DataFrame.union, writes).withColumn("recency", recency)
+        return ranked.where("recency = 1").drop("write_order", "recency")

@@ -22,6 +22,9 @@ TARGET_FILE_BYTES = 128 * 2**20
 # Rather than leave cores idle, compaction accepts files this many times smaller than the target.
 MAX_UNDERSIZE = 8
 
+# Compaction rewrites every row, which pays only if it can at least halve the number of files.
+FILE_COUNT_TOLERANCE = 2
+
 
 @dataclass(frozen=True)
 class Version:
@@ -105,19 +108,23 @@ class VersionedTable:
         return written
 
     def adopt(self, path: str, **properties: Any) -> Version:
-        """Start from existing Parquet files, which are neither copied nor ever changed."""
+        """Create the table from existing Parquet files, which are neither copied nor changed."""
         files = Location(self.spark, path)
         if not files.exists():
             raise FileNotFoundError(path)
-        return self.commit(self.current(), {BASE: [files.uri()]}, **properties)
+        if self.current().number:
+            raise FileExistsError(f"{self.root} is a table already")
+        return self.commit(Version(), {BASE: [files.uri()]}, **properties)
 
     def size(self, version: Version | None = None) -> tuple[int, int]:
         """The number of data files in a version, and their bytes."""
         sizes = [self._locate(name).size() for name in (version or self.current()).folders()]
         return sum(files for files, _ in sizes), sum(size for _, size in sizes)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, tolerance: float = 1) -> bool:
-        """Pack the table into files of about `target_bytes`, without a shuffle.
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, tolerance: float = FILE_COUNT_TOLERANCE
+    ) -> bool:
+        """Pack the table into files of about `target_bytes`, by merging partitions where they lie.
 
         Does nothing, and says so, while it has at most `tolerance` times the files it needs.
         """

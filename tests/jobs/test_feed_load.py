@@ -1,5 +1,6 @@
 """Landing the daily feed and upserting it."""
 
+import json
 from functools import partial
 
 import pytest
@@ -68,6 +69,16 @@ def test_a_load_writes_and_stamps_only_new_and_newer_works(new_lake, feed):
     assert leftovers(lake) == []
 
 
+def test_raw_records_may_be_json_lines_in_a_folder_per_day(new_lake, tmp_path):
+    record = feed_record("W1", referenced_works=["not declared"])
+    folder = tmp_path / "feed.jsonl" / f"fetch_date={record.pop('fetch_date')}"
+    folder.mkdir(parents=True)
+    (folder / "page-1.json").write_text(json.dumps(record))
+    lake = new_lake()
+    load_feed(lake, str(folder.parent), TODAY)
+    assert tuples(lake.works.read(), "id", "country_codes") == [("W1", ["XA"])]
+
+
 @pytest.mark.parametrize("day", [TODAY, "2026-10-05"], ids=["again", "empty day"])
 def test_a_load_without_news_makes_no_version(new_lake, feed, day):
     lake = new_lake()

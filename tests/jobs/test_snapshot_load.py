@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from lakeproducts.errors import SourceFormatError
 from lakeproducts.jobs.refresh import rebuild_works
 from lakeproducts.jobs.snapshot_load import (
     SnapshotRelease,
@@ -98,6 +99,16 @@ def test_malformed_dates_are_rejected(spark, release):
         plan_snapshot(spark, release, watermark="June")
 
 
+@pytest.mark.parametrize("mistaken", ["works_path", "deletions_path"])
+def test_files_of_another_kind_fail_the_load_instead_of_moving_the_watermark(
+    new_lake, release, parquet, mistaken
+):
+    lake = new_lake(works=STORED)
+    with pytest.raises(SourceFormatError, match="has no column"):
+        load_snapshot(lake, replace(release, **{mistaken: parquet(WORKS, *STORED)}))
+    assert lake.watermark.get() == "2026-06-24"
+
+
 def test_a_load_survives_a_stop_at_any_step(new_lake, release):
     job = partial(load_snapshot, release=release)
     assert_survives_any_stop(partial(new_lake, works=STORED), job, state)

@@ -8,7 +8,7 @@ import pytest
 
 from lakeproducts import schemas
 from lakeproducts.dates import utc_now
-from lakeproducts.errors import DuplicateKeyError
+from lakeproducts.errors import BadKeyError
 from lakeproducts.jobs.run_log import run_logged
 from lakeproducts.jobs.run_watch import watch_runs
 from lakeproducts.jobs.samples import sample_works
@@ -80,7 +80,7 @@ def test_a_sample_is_written_in_the_order_of_its_ids(frame, tmp_path):
 
 
 def test_a_sample_with_a_repeated_id_is_not_written(frame, tmp_path):
-    with pytest.raises(DuplicateKeyError):
+    with pytest.raises(BadKeyError):
         sample_works(frame(schemas.WORKS, work("W1"), work("W1")), str(tmp_path / "sample"))
     assert not (tmp_path / "sample").exists()
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeproducts.dates import utc_now
-from lakeproducts.errors import ConcurrentWriteError, ExpiredVersionError
+from lakeproducts.errors import BadKeyError, ConcurrentWriteError, ExpiredVersionError
 from lakeproducts.schemas import BIGINT, STRING, struct
 from lakeproducts.storage import keyed
 from lakeproducts.storage.files import Location
@@ -101,6 +101,19 @@ def test_files_that_are_not_there_cannot_be_adopted(table, tmp_path):
         table.adopt(str(tmp_path / "typo"))
 
 
+def test_adopting_never_replaces_a_table(table, rows, parquet):
+    table.replace(rows("loaded", 1))
+    with pytest.raises(FileExistsError):
+        table.adopt(parquet(SCHEMA))
+
+
+def test_a_row_without_a_key_is_refused(table, rows):
+    for write in (table.replace, table.upsert):
+        with pytest.raises(BadKeyError):
+            write(rows("keyless", 1, None))
+    assert (table.current().number, data_folders(table)) == (0, [])
+
+
 def test_an_upsert_of_nothing_makes_no_version(table, rows):
     table.replace(rows("base", 1))
     before = table.current(), data_folders(table)
@@ -151,7 +164,7 @@ def test_a_bucketed_table_stays_bucketed_and_is_read_without_a_shuffle(
 
     table.bucket(16)
     table.upsert(rows("tuesday", 1, 200))
-    assert table.compact()
+    assert table.compact(tolerance=1)
     assert table.size()[0] == 16
     table.upsert(rows("friday", 2))
     assert shuffles() == 1
@@ -160,10 +173,10 @@ def test_a_bucketed_table_stays_bucketed_and_is_read_without_a_shuffle(
     assert all(entry.isTemporary for entry in spark.catalog.listTables())
 
 
-def test_adopted_files_are_never_taken_for_buckets(table, parquet):
-    table.bucket(8)
-    table.adopt(parquet(SCHEMA, {"id": 1}, {"id": 2}))
-    assert tuples(table.read().groupBy("id").count()) == [(1, 1), (2, 1)]
+def test_one_file_too_many_is_not_worth_a_rewrite(table, rows):
+    table.replace(rows("base", 1))
+    table.upsert(rows("monday", 2))
+    assert not table.compact()
 
 
 def test_expiry_retires_old_versions_but_never_the_current_one(table, rows):
