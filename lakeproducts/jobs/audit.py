@@ -1,15 +1,17 @@
 """Running checks, and keeping what they found for whoever has to look into it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lakeproducts.operators.checks import Audit, CheckId
 from lakeproducts.schemas import BIGINT, STRING, struct
-from lakeproducts.session import frame_of
+from lakeproducts.session import concurrently, frame_of
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.table import BASE
 
 log = logging.getLogger(__name__)
 
@@ -18,30 +20,36 @@ CHECK_RESULTS = struct(table_name=STRING, column_name=STRING, check_name=STRING,
 
 @dataclass(frozen=True)
 class AuditResult:
-    """The number of violations of every check, 0 included, and the violations as stored."""
+    """The number of violations of every check, 0 included, and the violations as stored.
+
+    `failed_checks` fail the run: they have violations, and do more than warn.
+    """
 
     failures: Mapping[CheckId, int]
-    warnings: frozenset[CheckId]
+    failed_checks: Sequence[CheckId]
     violations: DataFrame
 
-    @property
-    def failed_checks(self) -> list[CheckId]:
-        """The checks that fail the run: those with violations, unless they only warn."""
-        return [check for check, n in self.failures.items() if n and check not in self.warnings]
-
     def summary(self) -> DataFrame:
         """One row per check with its `failures`."""
         rows = [(*check, count) for check, count in self.failures.items()]
         return frame_of(self.violations.sparkSession, rows, CHECK_RESULTS)
 
 
-def run_audit(lake: Lake, audit: Audit) -> AuditResult:
-    """Run all checks as one query, replace the lake's violations table, and log the outcome."""
-    written = lake.violations.replace(audit.violations)
-    violations = lake.violations.scan([written.folder.name])
-    counts = violations.groupBy(*CheckId._fields).count().collect()
-    found = {CheckId(*check): count for *check, count in counts}
-    for check, count in found.items():
-        level = logging.WARNING if check in audit.warnings else logging.ERROR
-        log.log(level, "%s.%s: %s finds %d", *check, count)
-    return AuditResult(dict.fromkeys(audit.checks, 0) | found, audit.warnings, violations)
+def run_audits(lake: Lake, audits: Sequence[Audit]) -> AuditResult:
+    """Run the audits side by side, replace the lake's violations table, and log the outcome."""
+    table = lake.violations
+    stagings = [partial(table.stage, audit.violations, counts=audit.counts()) for audit in audits]
+    writes = concurrently(lake.spark, stagings)
+    version = table.commit(table.current(), {BASE: [written.folder.name for written in writes]})
+
+    failures, failed = {}, []
+    for audit, written in zip(audits, writes, strict=True):
+        for check, count in zip(audit.checks, written.measures["counts"], strict=True):
+            failures[check] = count
+            if count and audit.warn_only:
+                log.warning("%s.%s: %s finds %d", *check, count)
+            elif count:
+                log.error("%s.%s: %s fails for %d", *check, count)
+                failed.append(check)
+    log.info("%d of %d checks failed", len(failed), len(failures))
+    return AuditResult(failures, failed, table.read(version))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from lakeproducts import catalog, schemas
 from lakeproducts.catalog import Product
-from lakeproducts.jobs.audit import AuditResult, run_audit
+from lakeproducts.jobs.audit import AuditResult, run_audits
 from lakeproducts.jobs.publish import Publication, publish
 from lakeproducts.plans import quality, shared
 from lakeproducts.plans.models import StoredTables
@@ -80,12 +80,12 @@ def build_products(lake: Lake, lists: CountryLists, as_of: date) -> Build:
     tables = stored_tables(lake, lists, as_of)
     publications = publish_products(lake, tables)
     built = rows_as_built(publications)
-    checks = (
-        quality.source_audit(tables)
-        + quality.product_audit(built)
-        + quality.consistency_audit(tables, built)
+    audits = (
+        quality.source_audits(tables)
+        + quality.product_audits(built)
+        + quality.consistency_audits(tables, built)
     )
-    build = Build(publications, run_audit(lake, checks))
+    build = Build(publications, run_audits(lake, audits))
     log.info("the product build %s", "succeeded" if build.succeeded else "failed")
     return build
 

@@ -1,6 +1,5 @@
 """Declared data checks. Each one finds the rows that break it; none of them raises."""
 
-import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -83,30 +82,23 @@ class Audit:
     """Some checks, and their violations as one lazy DataFrame.
 
     A violation is the fields of its `CheckId` and a `record`: JSON that identifies the offending
-    row. The checks among `warnings` never fail a run. Audits add up with `+`.
+    row. An audit that is `warn_only` never fails a run.
     """
 
     checks: tuple[CheckId, ...]
     violations: DataFrame
-    warnings: frozenset[CheckId] = frozenset()
+    warn_only: bool = False
 
-    def __add__(self, other: "Audit") -> "Audit":
-        return Audit(
-            self.checks + other.checks,
-            self.violations.union(other.violations),
-            self.warnings | other.warnings,
-        )
-
-
-def combined(audits: Iterable[Audit]) -> Audit:
-    """One or more audits as one."""
-    return reduce(operator.add, audits)
+    def counts(self) -> Column:
+        """An aggregate over the violations: how many there are of each of `checks`."""
+        found = F.struct(*CheckId._fields)
+        return F.array(*(F.count_if(found == F.struct(*_labels(check))) for check in self.checks))
 
 
 def expect_empty(check: CheckId, offending: DataFrame, warn_only: bool = False) -> Audit:
     """A check written as a query: every row that it returns is a violation."""
     violations = offending.select(*_labels(check), _record(["*"]))
-    return Audit((check,), violations, frozenset([check] if warn_only else []))
+    return Audit((check,), violations, warn_only)
 
 
 def audit_table(name: str, rows: DataFrame, key: Sequence[str], checks: Sequence[Check]) -> Audit:
@@ -119,7 +111,10 @@ def audit_table(name: str, rows: DataFrame, key: Sequence[str], checks: Sequence
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     if row_checks:
         audits.append(_audit_rows(name, rows, key, row_checks))
-    return combined(audits)
+    return Audit(
+        tuple(check for audit in audits for check in audit.checks),
+        reduce(DataFrame.union, (audit.violations for audit in audits)),
+    )
 
 
 def _audit_rows(name: str, rows: DataFrame, key: Sequence[str], checks: list[RowCheck]) -> Audit:

@@ -10,7 +10,6 @@ from lakeproducts.operators.checks import (
     Audit,
     CheckId,
     audit_table,
-    combined,
     expect_empty,
     not_null,
     unique,
@@ -24,45 +23,44 @@ EXITS_CHECKS = (unique("country_code"), not_null("country_code"))
 COUNTRIES_CHECKS = (unique("country_name"), not_null("country_name"), *EXITS_CHECKS)
 
 
-def source_audit(tables: StoredTables) -> Audit:
+def source_audits(tables: StoredTables) -> list[Audit]:
     """The declared checks on the loaded tables and the two country lists."""
-    current = tables.current_air_releases
-    countries = tables.countries
-    return (
-        product_audit({WORKS: tables.works, AIR_RELEASES: tables.history})
-        + audit_table("current_air_releases", current, RELEASE_KEY, CURRENT_RELEASES_CHECKS)
-        + audit_table("reporting_countries", countries, countries.columns, COUNTRIES_CHECKS)
-        + audit_table("reporting_exits", tables.exits, tables.exits.columns, EXITS_CHECKS)
-    )
+    current, countries, exits = tables.current_air_releases, tables.countries, tables.exits
+    return [
+        *product_audits({WORKS: tables.works, AIR_RELEASES: tables.history}),
+        audit_table("current_air_releases", current, RELEASE_KEY, CURRENT_RELEASES_CHECKS),
+        audit_table("reporting_countries", countries, countries.columns, COUNTRIES_CHECKS),
+        audit_table("reporting_exits", exits, exits.columns, EXITS_CHECKS),
+    ]
 
 
-def product_audit(products: Mapping[Product, DataFrame]) -> Audit:
+def product_audits(products: Mapping[Product, DataFrame]) -> list[Audit]:
     """The checks that the catalog declares for each of `products`."""
-    return combined(
+    return [
         audit_table(product.name, rows, product.key, product.checks)
         for product, rows in products.items()
-    )
+    ]
 
 
-def consistency_audit(tables: StoredTables, products: Mapping[Product, DataFrame]) -> Audit:
+def consistency_audits(tables: StoredTables, products: Mapping[Product, DataFrame]) -> list[Audit]:
     """Rules that span rows or tables, and two warnings about flaws that lie with the publishers."""
-    return (
+    return [
         expect_empty(
             CheckId(AIR_RELEASES.name, "key", "sound_history"),
             history.violations(tables.history, RELEASE_KEY),
-        )
-        + expect_empty(
+        ),
+        expect_empty(
             CheckId(TOPIC_TRENDS.name, "works", "counts_every_work_once"),
             research.topic_count_differences(tables.countable_works, products[TOPIC_TRENDS]),
-        )
-        + expect_empty(
+        ),
+        expect_empty(
             CheckId(WORKS.name, "publication_year", "beyond_current_year"),
             research.works_beyond_current_year(tables.works, tables.as_of),
             warn_only=True,
-        )
-        + expect_empty(
+        ),
+        expect_empty(
             CheckId(REPORTING_COVERAGE.name, "status", "reporting_gap"),
             emissions.reporting_gaps(products[REPORTING_COVERAGE]),
             warn_only=True,
-        )
-    )
+        ),
+    ]

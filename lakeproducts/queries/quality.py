@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeproducts.jobs.audit import run_audit
+from lakeproducts.jobs.audit import run_audits
 from lakeproducts.jobs.products_build import publish_products, rows_as_built
 from lakeproducts.jobs.run_watch import watch_runs
 from lakeproducts.operators import history
@@ -15,7 +15,7 @@ from lakeproducts.storage.scratch import scratch_folder
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared check on the loaded tables and country lists."""
     data = Context(spark, data_dir)
-    return run_audit(data.sandbox(), quality.source_audit(data.tables)).summary()
+    return run_audits(data.sandbox(), quality.source_audits(data.tables)).summary()
 
 
 def product_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def product_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Context(spark, data_dir)
     lake = data.sandbox()
     products = rows_as_built(publish_products(lake, data.tables))
-    return run_audit(lake, quality.product_audit(products)).summary()
+    return run_audits(lake, quality.product_audits(products)).summary()
 
 
 def history_violations(spark: SparkSession, data_dir: str) -> DataFrame:
