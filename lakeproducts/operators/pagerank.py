@@ -35,29 +35,32 @@ def weighted_pagerank(
     vertices = arcs.groupBy("vertex").agg(
         F.count("*").alias("degree"), F.sum("weight").alias("strength")
     )
-    iterations = math.ceil(math.log(tolerance / 2, damping))
     if graph.row_count <= small_graph_edges:
-        scores = _iterate_in_memory(arcs, damping, iterations)
+        scores = _iterate_in_memory(arcs, damping, tolerance)
     else:
-        scores = _iterate_with_joins(arcs, vertices, damping, iterations, scratch)
+        scores = _iterate_with_joins(arcs, vertices, damping, tolerance, scratch)
     return vertices.join(scores, "vertex")
 
 
-def _iterate_in_memory(arcs: DataFrame, damping: float, iterations: int) -> DataFrame:
+def _most_iterations(damping: float, tolerance: float) -> int:
+    return math.ceil(math.log(tolerance / 2, damping))
+
+
+def _iterate_in_memory(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
     table = arcs.toArrow()
     names, source = np.unique(table["vertex"].to_numpy(), return_inverse=True)
     target = np.searchsorted(names, table["neighbour"].to_numpy())
     weight = table["weight"].to_numpy()
     portion = weight / np.bincount(source, weight)[source]
     scores = uniform = np.ones(len(names)) / len(names)
-    for _ in range(iterations):
+    for _ in range(_most_iterations(damping, tolerance)):
         scores = (1 - damping) * uniform + damping * np.bincount(target, scores[source] * portion)
     schema = struct(vertex=arcs.schema["vertex"].dataType, score=DOUBLE)
     return frame_of(arcs.sparkSession, zip(names.tolist(), scores.tolist(), strict=True), schema)
 
 
 def _iterate_with_joins(
-    arcs: DataFrame, vertices: DataFrame, damping: float, iterations: int, scratch: Location
+    arcs: DataFrame, vertices: DataFrame, damping: float, tolerance: float, scratch: Location
 ) -> DataFrame:
     strengths = stash(vertices, scratch)
     portions = stash(
@@ -67,11 +70,18 @@ def _iterate_with_joins(
         scratch,
     )
     uniform = 1 / strengths.row_count
-    score = (1 - damping) * uniform + damping * F.expr("sum(score * portion)")
+    score = (1 - damping) * uniform + damping * F.sum("received")
     scores = stash(strengths.rows.select("vertex", F.lit(uniform).alias("score")), scratch)
-    for _ in range(iterations):
+    for _ in range(_most_iterations(damping, tolerance)):
+        step = (
+            portions.rows.join(scores.join_side(), "vertex")
+            .selectExpr("neighbour AS vertex", "score * portion AS received", "0D AS previous")
+            .union(scores.rows.selectExpr("vertex", "0D", "score"))
+            .groupBy("vertex")
+            .agg(score.alias("score"), F.sum("previous").alias("previous"))
+        )
         with scores.folder:
-            passed_on = portions.rows.join(scores.join_side(), "vertex")
-            received = passed_on.groupBy(F.col("neighbour").alias("vertex"))
-            scores = stash(received.agg(score.alias("score")), scratch)
-    return scores.rows
+            scores = stash(step, scratch, moved=F.expr("sum(abs(score - previous))"))
+        if scores.measures["moved"] * damping / (1 - damping) < tolerance:
+            break
+    return scores.rows.drop("previous")

@@ -1,6 +1,8 @@
 """Every query that SQL can state gives what DuckDB gives, on ordinary, odd and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,30 +11,48 @@ from lakeproducts.queries.index import find_queries
 from tests.comparing import assert_matches_sql
 
 QUERIES = find_queries()
-DATASETS = ["small_data", "odd_data", "empty_data"]
 
+# A query's SQL is the constant named after it, in the SQL module beside its own.
+SQL = {
+    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    for name, query in QUERIES.items()
+}
+WITH_SQL = [name for name in QUERIES if SQL[name]]
 
-def sql_of(name: str) -> str | None:
-    """The constant named after a query, in the SQL module beside the query's own."""
-    module = importlib.import_module(f"{QUERIES[name].__module__}_sql")
-    return getattr(module, name.upper(), None)
 
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("dataset", DATASETS)
-def test_query_matches_its_sql(spark, request, dataset, name):
-    folder = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data):
+    """Starts all comparisons on a dataset, a few at a time, since each barely fills one core."""
 
-@pytest.mark.parametrize("dataset", DATASETS)
-def test_findings_match_their_sql_in_all_but_wording(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
-    findings = report.headline_findings(spark, folder).where("headline != ''").drop("headline")
-    assert_matches_sql(findings, folder, report_sql.FINDING_FIGURES)
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data), data, SQL[name])
 
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in WITH_SQL}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_findings_match_their_sql_in_all_but_wording(spark, data):
+    findings = report.headline_findings(spark, data).where("headline != ''").drop("headline")
+    assert_matches_sql(findings, data, report_sql.FINDING_FIGURES)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_data, name):
     grand_totals = 1 if name == "approx_facilities" else 0
     assert len(QUERIES[name](spark, empty_data).collect()) == grand_totals
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "products.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []
