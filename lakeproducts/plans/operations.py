@@ -136,7 +136,7 @@ def freshness_breaches(products: DataFrame, commits: DataFrame, now: datetime) -
     next_write = F.lead("first_write").over(Window.partitionBy("product_name").orderBy("hour"))
     pause = hours_between(F.col("last_write"), F.coalesce("next_write", timestamp_literal(now)))
     return (
-        hourly.join(products.where("freshness_sla_hours > 0"), "product_name")
+        hourly.join(products.where("freshness_sla_hours > 0").hint("merge"), "product_name")
         .withColumn("next_write", next_write)
         .withColumn("pause_hours", pause)
         .where("pause_hours > freshness_sla_hours")

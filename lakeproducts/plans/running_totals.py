@@ -38,7 +38,7 @@ def updated(totals: DataFrame, removed: DataFrame, added: DataFrame, as_of: date
 
 def figures(totals: DataFrame) -> DataFrame:
     """The totals as readers see them, with the mean impact in place of its sum and count."""
-    mean = F.round(F.try_divide(F.col("fwci_sum").cast("double"), "fwci_works"), DECIMALS)
+    mean = F.round(F.try_divide("fwci_sum", "fwci_works"), DECIMALS).cast("double")
     return totals.withColumn("mean_fwci", mean).drop("fwci_works", "fwci_sum")
 
 

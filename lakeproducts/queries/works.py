@@ -1,7 +1,6 @@
 """Loading works from the snapshot and the feed, and looking at a load before or after it."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,7 +135,7 @@ def _pending_rows(data: Context) -> DataFrame:
 
 def _released_rows(data: Context) -> DataFrame:
     release = data.snapshot_release
-    return read_snapshot(data.spark, release.works_path, date.min.isoformat(), release.date)
+    return read_snapshot(data.spark, release.works_path, after=None, until=release.date)
 
 
 def _countable_after_load(data: Context, columns: Sequence[str]) -> DataFrame:

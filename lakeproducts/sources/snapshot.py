@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeproducts.dates import iso_day
@@ -19,8 +19,8 @@ def release_date(spark: SparkSession, manifest_path: str) -> str:
     return iso_day(json.loads(Location(spark, manifest_path).read_text()).get("date"))
 
 
-def read_snapshot(spark: SparkSession, path: str, after: str, until: str) -> DataFrame:
-    """The rows of the partitions after `after`, up to and including `until`.
+def read_snapshot(spark: SparkSession, path: str, after: str | None, until: str) -> DataFrame:
+    """The rows of the partitions after `after`, if that is given, up to and including `until`.
 
     `path` has a folder per day, of which only those in range are listed and opened, or else plain
     files with a `partition_date` column. An empty range is an error.
@@ -28,14 +28,17 @@ def read_snapshot(spark: SparkSession, path: str, after: str, until: str) -> Dat
     The narrow schema matters twice: people and abstracts cannot reach any job, and their column
     chunks, most of the snapshot's bytes, are not fetched.
     """
-    if iso_day(after) >= iso_day(until):
+    iso_day(until)
+    if after is not None and iso_day(after) >= until:
         raise ValueError(f"no partition can be after {after} and not after {until}")
+
+    def in_range(day: str | Column) -> bool | Column:
+        return day <= until if after is None else (day > after) & (day <= until)
+
     folders = Location(spark, path).folders(_PARTITION_FOLDERS)
     if folders:
-        in_range = [folder for folder in folders if after < folder.partition_value <= until]
-        return _read_folders(spark, in_range)
-    day = F.col("partition_date")
-    return read_checked(spark, path, SNAPSHOT_WORKS).where((day > after) & (day <= until))
+        return _read_folders(spark, [each for each in folders if in_range(each.partition_value)])
+    return read_checked(spark, path, SNAPSHOT_WORKS).where(in_range(F.col("partition_date")))
 
 
 def _read_folders(spark: SparkSession, folders: list[Location]) -> DataFrame:

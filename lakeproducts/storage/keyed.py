@@ -13,12 +13,16 @@ from lakeproducts.functions.flags import any_of
 from lakeproducts.storage.buckets import bucketed_parquet
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import PARQUET, FileFormat, Written
+from lakeproducts.storage.scratch import join_side
 from lakeproducts.storage.table import Version, VersionedTable
 
 UPSERTS = "upserts"
+MAX_UPSERT_FOLDERS = 16
+
+# A version's properties.
 BUCKETS = "buckets"
 LAST_REWRITE = "last_rewrite"
-MAX_UPSERT_FOLDERS = 16
+UPSERTED_ROWS = "upserted_rows"
 
 
 class KeyedTable(VersionedTable):
@@ -37,8 +41,8 @@ class KeyedTable(VersionedTable):
         base, upserts = super().read(version), version.part(UPSERTS)
         if not upserts:
             return base
-        untouched = base.join(self.scan(upserts).select(self.key), self.key, "left_anti")
-        return self._last_written(upserts).unionByName(untouched)
+        touched = join_side(self.scan(upserts), version.properties[UPSERTED_ROWS])
+        return self._last_written(upserts).unionByName(base.join(touched, self.key, "left_anti"))
 
     def stage(self, rows: DataFrame, **options: Any) -> Written:
         """Stage `rows`, unless one has a null in its key and so could never be replaced."""
@@ -52,7 +56,7 @@ class KeyedTable(VersionedTable):
     def commit(self, after: Version, parts: Mapping[str, list[str]], **properties: Any) -> Version:
         """Commit `parts`, noting the version's number if it is not an upsert."""
         if UPSERTS not in parts:
-            properties[LAST_REWRITE] = after.number + 1
+            properties |= {LAST_REWRITE: after.number + 1, UPSERTED_ROWS: 0}
         return super().commit(after, parts, **properties)
 
     def bucket(self, buckets: int) -> None:
@@ -70,7 +74,9 @@ class KeyedTable(VersionedTable):
         earlier = after.part(UPSERTS)
         if len(earlier) >= MAX_UPSERT_FOLDERS:
             earlier = [self.stage(self._last_written(earlier)).folder.name]
-        self.commit(after, {**after.parts, UPSERTS: [*earlier, written.folder.name]})
+        parts = {**after.parts, UPSERTS: [*earlier, written.folder.name]}
+        so_far = after.properties.get(UPSERTED_ROWS, 0)
+        self.commit(after, parts, **{UPSERTED_ROWS: so_far + written.row_count})
         return written
 
     def changes_since(self, number: int, later: Version) -> tuple[DataFrame, DataFrame] | None:
@@ -82,7 +88,7 @@ class KeyedTable(VersionedTable):
             return None
         earlier = self.version(number)
         new_folders = [name for name in later.part(UPSERTS) if name not in earlier.part(UPSERTS)]
-        touched = self.scan(new_folders).select(self.key)
+        touched = join_side(self.scan(new_folders), later.properties.get(UPSERTED_ROWS, 0))
         replaced = self.read(earlier).join(touched, self.key, "left_semi")
         return replaced, self._last_written(new_folders)
 

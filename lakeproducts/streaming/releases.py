@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lakeproducts.jobs.release_load import replay_releases
-from lakeproducts.sources.register import RegisterTable, stream_register
+from lakeproducts.sources.files import require_columns
+from lakeproducts.sources.register import RAW_ROWS, RegisterTable, stream_register
 from lakeproducts.storage.lake import INITIAL_RELEASE_VERSION, Lake
 from lakeproducts.storage.ledger import Marker
 from lakeproducts.streaming.runner import drain
@@ -19,6 +20,7 @@ def stream_history(lake: Lake, watched_path: str) -> None:
     considered = Marker(folder / "considered_version", INITIAL_RELEASE_VERSION)
 
     def handle(batch: DataFrame) -> None:
+        require_columns(lake.spark, watched_path, RAW_ROWS.names)
         outcomes = replay_releases(lake, RegisterTable(batch), after=considered.get())
         if outcomes:
             considered.set(outcomes[-1].version)

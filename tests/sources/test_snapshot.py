@@ -37,6 +37,12 @@ def test_a_range_without_folders_has_no_rows(spark, folders):
     assert read_snapshot(spark, folders, "2026-07-01", "2026-07-31").isEmpty()
 
 
+def test_a_range_may_have_no_start(spark, parquet):
+    days = ["0001-01-01", *DAYS]
+    path = parquet(rows.RAW_SNAPSHOT, *(rows.snapshot_row(day, partition_date=day) for day in days))
+    assert tuples(read_snapshot(spark, path, None, DAYS[0]), "id") == [(days[0],), (days[1],)]
+
+
 def test_people_and_abstracts_are_never_read(spark, folders):
     found = read_snapshot(spark, folders, *RANGE)
     [read_schema] = [line for line in plan_of(found).splitlines() if line.startswith("ReadSchema")]

@@ -5,6 +5,7 @@ from itertools import count
 from random import Random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from lakeproducts import schemas
 from lakeproducts.jobs.feed_load import land_feed
@@ -140,6 +141,13 @@ def test_a_refused_version_gets_no_second_chance_in_a_later_batch(new_lake, watc
     assert lake.release_version.get() == 16
 
 
+def test_a_missing_column_stops_the_stream_instead_of_blanking_values(new_lake, watched, arrive):
+    without_values = StructType([field for field in rows.RAW_REGISTER if field.name != "releases"])
+    arrive(without_values, [raw_row(17, "F1")])
+    with pytest.raises(Exception, match="has no column releases"):
+        releases.stream_history(new_lake(history=[value("F1")]), str(watched))
+
+
 def test_the_release_stream_survives_a_stop_at_any_step(new_lake, watched, arrive):
     arrive(rows.RAW_REGISTER, [raw_row(17, "F1", "6"), raw_row(18, "F1", "?")])
     assert_survives_any_stop(
