@@ -72,12 +72,13 @@ def test_a_day_of_scheduled_jobs_and_their_watch(lake, table, snapshot, lists, t
     assert "build-products|failed" in capsys.readouterr().out
 
 
-def test_a_new_lake_is_refreshed_maintained_and_queried(
+def test_a_new_lake_is_refreshed_rebuilt_maintained_and_queried(
     spark, table, snapshot, lists, tmp_path, capsys
 ):
     here = {"lake": tmp_path / "new"}
     sources = {"feed": table("feed_records"), "register": table("release_rows")}
     call("refresh", **here, **snapshot, **sources, **lists, as_of=TODAY)
+    assert call("rebuild-works", **here, **snapshot, feed=sources["feed"], as_of=TODAY) == 0
     assert call("maintain", **here, retention_days=0) == 0
     assert "/research/works/data/" in capsys.readouterr().out
 
