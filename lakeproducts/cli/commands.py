@@ -221,10 +221,11 @@ def sample_works(
 
 def sample_sector(
     spark: SparkSession, register: str, out: str, sector: str = CHEMICAL_SECTOR
-) -> None:
+) -> bool:
     """Write one sector of the newest register release as a freshly loaded history."""
     release = release_landing.preview_newest_release(open_register(spark, register))
     samples.sample_sector(release, out, utc_now(), sector)
+    return not release.faults
 
 
 def sql(lake: Lake, statement: str, out: str | None = None) -> DataFrame | None:

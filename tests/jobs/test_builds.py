@@ -125,6 +125,12 @@ def test_the_report_of_an_empty_lake_has_empty_sections(new_lake, country_lists,
     assert sizes == dict.fromkeys(SECTIONS, 0) | {"report_overview": 1}
 
 
+def test_an_overlong_section_fails_the_report(new_lake, country_lists, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeproducts.jobs.report_build.MAX_SECTION_ROWS", 0)
+    with pytest.raises(ValueError, match="too many for a report"):
+        build_report(new_lake(), country_lists, TODAY, str(tmp_path / "site"))
+
+
 def test_a_faulty_release_holds_up_neither_the_works_nor_the_build(
     new_lake, country_lists, parquet
 ):

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from lakeproducts.catalog import REPORTING_COVERAGE
 from lakeproducts.cli import commands, main
+from lakeproducts.jobs.readers import product_table
 from lakeproducts.queries import products_sql, register_sql, streams_sql, works_sql
 from lakeproducts.storage.lake import Lake
 from tests import rows
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 TODAY = "2026-10-06"
 
@@ -108,6 +110,35 @@ def test_a_refused_release_fails_the_job_and_can_be_looked_into(lake, parquet, c
     assert "about 5" in capsys.readouterr().out
 
 
+def test_deletions_and_releases_are_applied_between_loads(lake, table, small_data):
+    before = lake.works.read().count()
+    assert call("apply-deletions", lake=lake.root, deletions=table("deleted_works")) == 0
+    assert before - lake.works.read().count() == len(run_sql(small_data, works_sql.APPLY_DELETIONS))
+
+    assert call("stream-history", lake=lake.root, register=table("release_rows")) == 0
+    assert call("maintain", lake=lake.root) == 0
+    history = lake.history.read().drop("loaded_at")
+    assert len(history.inputFiles()) == 1
+    assert_matches_sql(history, small_data, streams_sql.RELEASE_STREAM_HISTORY)
+
+
+def test_streams_show_their_tables(lake, table, capsys):
+    assert call("stream-versions", lake=lake.root, feed=table("feed_records")) == 0
+    assert "|2026-10-06" in capsys.readouterr().out
+    assert call("stream-outcomes", lake=lake.root, runs=table("job_runs"), files_per_batch=1) == 0
+    assert "|DailyFeed" in capsys.readouterr().out
+
+
+def test_samples_make_a_small_lake_of_their_own(spark, lake, table, lists, tmp_path):
+    works, history, small = tmp_path / "works", tmp_path / "history", tmp_path / "small"
+    assert call("sample-works", lake=lake.root, out=works, size=200) == 0
+    assert call("sample-sector", register=table("release_rows"), out=history) == 0
+    assert call("adopt-works", lake=small, files=works, watermark="2026-06-24") == 0
+    assert call("adopt-history", lake=small, files=history, version=19) == 0
+    call("build-products", lake=small, **lists, as_of=TODAY)
+    assert not product_table(Lake(spark, str(small)), REPORTING_COVERAGE).read().isEmpty()
+
+
 def test_a_query_is_run_by_its_name(spark, small_data, tmp_path):
     assert call("query", name="topic_trends", data=small_data, out=tmp_path / "out") == 0
     written = spark.read.parquet(str(tmp_path / "out"))
