@@ -32,7 +32,7 @@ def landing_records(records: DataFrame) -> DataFrame:
 
 
 def typed_records(landed: DataFrame) -> DataFrame:
-    """Landed records in the works table's columns and types, plus `fetch_date`."""
+    """Feed records with the types, defaults and `source` that the works table gives them."""
     return landed.withColumns(
         {
             "publication_date": parse_date(F.col("publication_date")),
@@ -53,10 +53,9 @@ def new_or_newer(works: DataFrame, landed: DataFrame) -> DataFrame:
 
 def daily_account(works: DataFrame, records: DataFrame) -> DataFrame:
     """Per fetch: its records, raw or landed, what they do to `works`, and the table's new size."""
-    versions = records.withColumn("updated_date", parse_timestamp(F.col("updated_date")))
     action = F.col("action")
     days = (
-        upsert_actions(works, versions, WORK_KEY, WORK_VERSION, "fetch_date")
+        upsert_actions(works, typed_records(records), WORK_KEY, WORK_VERSION, "fetch_date")
         .groupBy("fetch_date")
         .agg(
             F.sum("records").alias("records"),
@@ -99,11 +98,8 @@ def latest_versions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     earliest fetch's.
     """
     shown = ["id", "title", "cited_by_count", "updated_date"]
-    deliveries = snapshot.selectExpr(*shown, f"'{FROM_SNAPSHOT}' AS source").unionByName(
-        records.selectExpr(*shown, f"'{FROM_FEED}' AS source", "fetch_date").withColumn(
-            "updated_date", parse_timestamp(F.col("updated_date"))
-        ),
-        allowMissingColumns=True,
+    deliveries = snapshot.select(*shown, F.lit(FROM_SNAPSHOT).alias("source")).unionByName(
+        typed_records(records).select(*shown, "source", "fetch_date"), allowMissingColumns=True
     )
     versions = deliveries.groupBy("id", "updated_date").agg(
         F.expr("min_by(struct(source, title, cited_by_count), struct(fetch_date)) AS first"),

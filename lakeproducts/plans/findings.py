@@ -48,9 +48,10 @@ def _volume(overview: DataFrame, settings: ReportSettings) -> DataFrame:
 
 
 def _open_access(by_year: DataFrame, settings: ReportSettings) -> DataFrame:
-    ends = by_year.selectExpr(
-        f"max(region_share) FILTER (WHERE year = {settings.first_year}) AS before",
-        f"max(region_share) FILTER (WHERE year = {settings.last_year}) AS after",
+    year, share = F.col("year"), F.col("region_share")
+    ends = by_year.agg(
+        F.max(F.when(year == settings.first_year, share)).alias("before"),
+        F.max(F.when(year == settings.last_year, share)).alias("after"),
     ).dropna()
     before, after = F.col("before"), F.col("after")
     headline = F.format_string(

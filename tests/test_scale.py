@@ -6,7 +6,9 @@ Its event log tells how many shuffled rows each task read.
 """
 
 import json
+import os
 import re
+import sys
 from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from datetime import timedelta
@@ -15,6 +17,8 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from lakeproducts import schemas
 from lakeproducts.operators.history import current_rows, rows_after_release
@@ -22,6 +26,7 @@ from lakeproducts.plans import snapshot
 from lakeproducts.queries.context import Context
 from lakeproducts.queries.index import find_queries
 from lakeproducts.session import build_session
+from lakeproducts.storage.scratch import stash
 from tests import datasets, rows
 from tests.comparing import plan_of
 
@@ -104,10 +109,14 @@ def run_with_event_log(folder: Path) -> Path:
     return next((folder / "events").glob("local-*"))
 
 
+def in_new_process(function, *arguments):
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        return process.submit(function, *arguments).result()
+
+
 @pytest.fixture(scope="module")
 def events(tmp_path_factory):
-    with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        log = process.submit(run_with_event_log, tmp_path_factory.mktemp("hot")).result()
+    log = in_new_process(run_with_event_log, tmp_path_factory.mktemp("hot"))
     return [json.loads(line) for line in log.read_bytes().splitlines()]
 
 
@@ -134,6 +143,23 @@ def test_nothing_is_joined_pair_by_pair_or_computed_in_python(events):
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plans)
 
 
+def stash_with_failing_tasks() -> tuple[int, int, int]:
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
+    with build_session("local[2, 2]") as spark:
+        numbers = spark.range(100_000).mapInArrow(fail_after_first_attempt, "id bigint")
+        stashed = stash(numbers, even=F.expr("count_if(id % 2 = 0)"))
+        return stashed.row_count, stashed.measures["even"], stashed.rows.count()
+
+
+def test_a_retried_task_is_written_and_counted_once():
+    assert in_new_process(stash_with_failing_tasks) == (100_000, 50_000, 100_000)
+
+
 def count_of(step: str, frame) -> int:
     return len(re.findall(rf"^\(\d+\) {step}\b", plan_of(frame), re.MULTILINE))
 
