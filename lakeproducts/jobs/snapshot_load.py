@@ -65,10 +65,12 @@ def load_snapshot(lake: Lake, release: SnapshotRelease, from_nothing: bool = Fal
         return False
 
     version = lake.works.current()
+    works = lake.works.read(Version() if from_nothing else version)
+    pending = pending_rows(lake.spark, release, watermark)
     deleted = read_checked(lake.spark, release.deletions_path, DELETED_WORKS)
     merged = snapshot.merged_works(
-        lake.works.read(Version() if from_nothing else version),
-        pending_rows(lake.spark, release, watermark),
+        works,
+        snapshot.without_unrelated(pending, works, release.subfield),
         snapshot.deletions_since(deleted, watermark),
         release.subfield,
         loaded_at=timestamp_literal(utc_now()),

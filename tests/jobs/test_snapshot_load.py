@@ -13,6 +13,7 @@ from lakeproducts.jobs.snapshot_load import (
     load_snapshot,
     plan_snapshot,
 )
+from lakeproducts.plans import snapshot
 from lakeproducts.schemas import DELETED_WORKS, WORKS
 from tests import rows
 from tests.comparing import tuples
@@ -77,6 +78,24 @@ def test_a_first_load_creates_the_table_from_every_partition(new_lake, release):
     assert [name for name, _ in state(lake)[0]] == ["ahead", "new", "untouched", "updated"]
 
 
+@pytest.mark.parametrize(("most_ids", "rows_left"), [(100, 4), (2, 54)])
+def test_a_mostly_unrelated_snapshot_loads_alike_filtered_or_not(
+    spark, new_lake, release, parquet, monkeypatch, most_ids, rows_left
+):
+    monkeypatch.setattr(snapshot, "MAX_RELATED_IDS", most_ids)
+    others = ["left", "came and left", *(f"unrelated {number}" for number in range(50))]
+    path = parquet(
+        rows.RAW_SNAPSHOT,
+        *(snapshot_row(name, version=15) for name in ("new", "came and left")),
+        *(snapshot_row(name, subfield="other") for name in others),
+    )
+    lake = new_lake(works=[work("left"), work("untouched")])
+    filtered = snapshot.without_unrelated(spark.read.parquet(path), lake.works.read())
+    assert filtered.count() == rows_left
+    load_snapshot(lake, replace(release, works_path=path))
+    assert tuples(lake.works.read(), "id") == [("new",), ("untouched",)]
+
+
 def test_a_load_can_keep_another_subfield(new_lake, release):
     lake = new_lake()
     load_snapshot(lake, replace(release, subfield="other"))

@@ -181,7 +181,8 @@ def test_a_snapshot_merge_shuffles_each_side_once(spark, small_data):
     deletions = snapshot.deletions_since(data.table("deleted_works"), data.state.watermark)
     works = data.works.drop("loaded_at")
     merged = snapshot.merged_works(works, data.table("snapshot_works"), deletions)
-    assert (count_of("Scan parquet", merged), count_of("Exchange", merged)) == (3, 2)
+    assert count_of("Exchange", merged) == 2
+    assert len(re.findall("ReadSchema.*authorships", plan_of(merged))) == 1
 
 
 def test_applying_a_release_takes_one_shuffle(spark, small_data):
