@@ -1,4 +1,4 @@
-"""The checks that run with every product build."""
+"""The checks that run with every product build, and a closer look at a history that fails one."""
 
 from collections.abc import Mapping
 
@@ -14,6 +14,7 @@ from lakeproducts.operators.checks import (
     not_null,
     unique,
 )
+from lakeproducts.operators.repeats import flag_repeats
 from lakeproducts.plans import emissions, research
 from lakeproducts.plans.models import StoredTables
 from lakeproducts.schemas import RELEASE_KEY
@@ -64,3 +65,10 @@ def consistency_audits(tables: StoredTables, products: Mapping[Product, DataFram
             warn_only=True,
         ),
     ]
+
+
+def overlapping_values(air_releases: DataFrame) -> DataFrame:
+    """The keys and versions for which the history gives several values, with their span."""
+    repeated = flag_repeats(air_releases, RELEASE_KEY).where("may_repeat")
+    found = history.overlaps(repeated, RELEASE_KEY, "releases_kg")
+    return found.withColumnsRenamed({"lowest": "min_kg", "highest": "max_kg"})

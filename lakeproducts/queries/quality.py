@@ -33,8 +33,7 @@ def history_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys for which the history gives more than one value in the same version."""
-    found = history.overlaps(Context(spark, data_dir).history, RELEASE_KEY, "releases_kg")
-    return found.withColumnsRenamed({"lowest": "min_kg", "highest": "max_kg"})
+    return quality.overlapping_values(Context(spark, data_dir).history)
 
 
 def works_beyond_current_year(spark: SparkSession, data_dir: str) -> DataFrame:
