@@ -42,7 +42,8 @@ def maintain_lake(lake: Lake, retention: timedelta = RETENTION) -> list[str]:
     reclaimable = []
     for table in (lake.works, lake.history):
         reclaimable += maintain(table, retention=retention)
-    for table in (*(product_table(lake, model) for model in catalog.MODELS), lake.violations):
+    built = [product_table(lake, model) for model in catalog.MODELS]
+    for table in (*built, lake.violations, *lake.stream_tables()):
         reclaimable += table.expire(retention)
     for zone in (lake.feed_landing, lake.deletions_landing, lake.release_landing):
         reclaimable += zone.superseded()

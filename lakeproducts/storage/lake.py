@@ -53,6 +53,7 @@ class Lake:
         operations = self.root / "operations"
         self.violations = VersionedTable(operations / "violations", schemas.VIOLATIONS)
         self.run_log = operations / "job_runs.jsonl"
+        self._streams = self.root / "streams"
 
     def adopt_works(self, path: str, watermark: str) -> None:
         """Continue from existing files of works that hold the snapshot up to `watermark`."""
@@ -71,4 +72,10 @@ class Lake:
 
     def stream(self, name: str) -> Location:
         """The folder for a stream's checkpoint and the tables that only it writes."""
-        return self.root / "streams" / name
+        return self._streams / name
+
+    def stream_tables(self) -> list[VersionedTable]:
+        """The tables that the streams have written, without their columns: for upkeep only."""
+        folders = (folder for stream in self._streams.folders() for folder in stream.folders())
+        tables = (VersionedTable(folder, StructType()) for folder in folders)
+        return [table for table in tables if table.current().number]

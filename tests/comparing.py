@@ -16,7 +16,7 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        connection.read_parquet(str(files), hive_partitioning=False).create_view(path.stem)
     return connection
 
 

@@ -98,6 +98,11 @@ def odd_data(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("odd"), datasets.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def bare_data(tmp_path_factory):
+    return datasets.write(tmp_path_factory.mktemp("bare"), datasets.bare_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("empty"), datasets.empty_tables())

@@ -1,4 +1,4 @@
-"""Whole datasets built for the tests: one full of odd rows, and one with next to none."""
+"""Whole datasets built for the tests: full of odd rows, full of nulls, or next to empty."""
 
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
@@ -7,6 +7,7 @@ from random import Random
 
 from lakeproducts.plans.emissions import CO2, NMVOC, POLYMER_ACTIVITY
 from lakeproducts.plans.snapshot import SUBFIELD
+from lakeproducts.schemas import RELEASE_KEY
 from lakeproducts.sources.dataset import TABLES
 from tests import rows
 
@@ -16,6 +17,21 @@ SCHEMAS = TABLES | {
     "release_rows": rows.RAW_REGISTER,
 }
 
+NEVER_NULL = {
+    "snapshot_works": ["id", "partition_date"],
+    "feed_records": ["id", "fetch_date"],
+    "deleted_works": ["work_id"],
+    "works": ["id", "is_xpac", "source", "loaded_at"],
+    "release_rows": ["release_folder"],
+    "air_releases": [*RELEASE_KEY, "valid_from_version", "loaded_at"],
+    "reporting_countries": ["country_name", "country_code"],
+    "reporting_exits": ["country_code"],
+    "job_runs": ["run_id", "job_name", "status", "start_date"],
+    "watched_jobs": ["job_name", "limit_hours"],
+    "data_products": ["product_name", "kind"],
+    "table_commits": ["commit_id", "table_name", "committed_at"],
+}
+
 # Deliberately awkward text, made up to trip the CSV and JSON landings.
 AWKWARD_TEXTS = [
     "plain",
@@ -62,6 +78,14 @@ def empty_tables() -> dict[str, list[dict]]:
     return {"release_rows": [rows.raw_row(17, "F1", target_release="WATER")]}
 
 
+def bare_tables() -> dict[str, list[dict]]:
+    """Rows in which every column that may be null is."""
+    return {
+        name: [{column: record[column] for column in NEVER_NULL[name]} for record in records]
+        for name, records in odd_tables().items()
+    }
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Nulls wherever they may be, repeats, ties, and values on every boundary."""
     random = Random(seed)

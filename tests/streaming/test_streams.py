@@ -1,5 +1,6 @@
 """Each stream gives the same result however its input is batched, and after any stop."""
 
+from datetime import timedelta
 from functools import partial
 from itertools import count
 from random import Random
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakeproducts import schemas
 from lakeproducts.jobs.feed_load import land_feed
+from lakeproducts.jobs.maintenance import maintain_lake
 from lakeproducts.queries import streams_sql
 from lakeproducts.sources.files import stream_source
 from lakeproducts.streaming import feed, releases, runs
@@ -88,6 +90,18 @@ def test_figures_follow_a_rewritten_table_and_a_new_year(new_lake, frame):
     assert years(NOW.date().replace(year=2027)) == [2026, 2027]
 
 
+def test_figures_go_on_after_their_old_versions_have_expired(new_lake, parquet):
+    lake = new_lake(works=[work("W1")])
+    for day in (1, 2):
+        land_feed(lake, parquet(rows.RAW_FEED, feed_record(f"of day {day}", day=day)))
+        figures = feed.stream_country_year(lake, NOW.date())
+        reclaimable = maintain_lake(lake, retention=timedelta(0))
+    assert tuples(figures, "country_code", "works") == [("XA", 3)]
+    assert any("/streams/country_year/totals/" in folder for folder in reclaimable)
+    in_use = figures.inputFiles() + lake.works.read().inputFiles()
+    assert not any(folder in file for folder in reclaimable for file in in_use)
+
+
 def test_versions_count_nothing_twice_after_a_stop(spark, new_lake, watched, arrive, odd_data):
     def stream():
         records = stream_source(spark, str(watched), schemas.FEED_RECORDS, files_per_batch=1)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives what DuckDB gives, on ordinary, odd and empty tables."""
+"""Every query that SQL can state agrees with DuckDB, on ordinary, odd, bare and empty tables."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +20,7 @@ SQL = {
 WITH_SQL = [name for name in QUERIES if SQL[name]]
 
 
-@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "bare_data", "empty_data"])
 def data(request):
     return request.getfixturevalue(request.param)
 
