@@ -99,6 +99,7 @@ def run_with_event_log(folder: Path) -> Path:
         "spark.eventLog.dir": str(folder / "events"),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
         "spark.checkpoint.dir": str(folder / "shared"),
     }
     data = write_hot_dataset(folder / "data")
