@@ -1,4 +1,4 @@
-"""The Spark session, and two helpers for code that coordinates Spark jobs."""
+"""The Spark session, and helpers for code that coordinates Spark jobs."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +31,11 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return builder.config(map=SESSION_DEFAULTS | (config or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so one's last tasks don't idle the cluster.
 
