@@ -10,6 +10,8 @@ from lakeproducts.plans.emissions import LEFT, MISSING, NOT_YET_REPORTING, REPOR
 from lakeproducts.plans.records import FROM_FEED, FROM_SNAPSHOT
 from lakeproducts.schemas import BIGINT, DOUBLE, STRING, struct
 
+SHARED = "shared"
+
 
 @dataclass(frozen=True, eq=False)
 class Product:
@@ -29,6 +31,21 @@ class Product:
         """'source' for a table that a load writes, 'model' for one that is built from others."""
         return "model" if self.built_from else "source"
 
+    @property
+    def owner(self) -> str:
+        """Who answers for the table. What several domains share is the platform's."""
+        return "platform team" if self.domain == SHARED else f"{self.domain} team"
+
+    @property
+    def sql_name(self) -> str:
+        """The schema and name under which SQL sessions find the table."""
+        return f"{'products' if self.domain == SHARED else self.domain}.{self.name}"
+
+    @property
+    def sources(self) -> set["Product"]:
+        """The loaded tables that its rows stem from."""
+        return {source for upstream in self.built_from for source in upstream.sources} or {self}
+
 
 WORKS = Product(
     name="works",
@@ -179,7 +196,7 @@ REPORTING_COVERAGE = Product(
 
 RESEARCH_VS_EMISSIONS = Product(
     name="research_vs_emissions",
-    domain="shared",
+    domain=SHARED,
     description="A country's research output beside its chemical and polymer releases, per year.",
     key=("country_code", "year"),
     contract=Contract(

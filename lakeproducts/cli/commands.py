@@ -26,7 +26,7 @@ from lakeproducts.plans.releases import faulty_rows, newest_release
 from lakeproducts.plans.snapshot import SUBFIELD
 from lakeproducts.queries.index import find_queries
 from lakeproducts.sources.files import read_source, stream_source
-from lakeproducts.sources.register import open_register
+from lakeproducts.sources.register import is_row_table, open_register
 from lakeproducts.sources.snapshot import release_date
 from lakeproducts.storage.formats import PARQUET
 from lakeproducts.storage.lake import Lake
@@ -53,6 +53,11 @@ def load_feed(lake: Lake, feed: str, as_of: date | None = None) -> None:
     feed_load.load_feed(lake, feed, _today(as_of).isoformat())
 
 
+def load_feed_pages(lake: Lake, pages: str, as_of: date | None = None) -> None:
+    """Land one day's raw answer pages of the feed and upsert them into the works."""
+    feed_load.load_feed_pages(lake, pages, _today(as_of).isoformat())
+
+
 def catch_up_feed(lake: Lake, feed: str) -> DataFrame:
     """Land and apply a backlog of fetches, and show what each day changed."""
     return feed_load.catch_up_feed(lake, feed)
@@ -143,9 +148,12 @@ def stream_versions(lake: Lake, feed: str, files_per_batch: int | None = None) -
     return feed_streams.stream_versions(lake, records)
 
 
-def stream_history(lake: Lake, register: str) -> None:
-    """Apply the releases that have arrived in a Parquet folder since the last run."""
-    release_streams.stream_history(lake, register)
+def stream_history(lake: Lake, register: str) -> bool:
+    """Apply the releases that have arrived since the last run, refusing faulty ones."""
+    if is_row_table(register):
+        return all(outcome.applied for outcome in release_streams.stream_history(lake, register))
+    arrivals = release_streams.stream_csv_releases(lake, register)
+    return all(arrival.outcome != release_streams.REFUSED for arrival in arrivals)
 
 
 def stream_problems(
@@ -179,9 +187,14 @@ def adopt_history(lake: Lake, files: str, version: int) -> None:
     lake.adopt_history(files, version)
 
 
-def bucket_works(lake: Lake, buckets: int) -> None:
-    """Keep the works bucketed by id from now on, so that the daily jobs never shuffle them."""
-    lake.works.bucket(buckets)
+def expose(lake: Lake, prefix: str = "") -> None:
+    """Offer the products as views in the session's catalog, which every job then keeps current."""
+    readers.expose_products(lake, prefix)
+
+
+def write_catalog(lake: Lake) -> None:
+    """Describe the products as they stand in a JSON file, and print its path."""
+    print(readers.write_catalog(lake))
 
 
 def plan_snapshot(
@@ -244,6 +257,7 @@ JOBS = (
     load_snapshot,
     apply_deletions,
     load_feed,
+    load_feed_pages,
     catch_up_feed,
     land_feed,
     rebuild_works,
@@ -264,7 +278,8 @@ JOBS = (
 TOOLS = (
     adopt_works,
     adopt_history,
-    bucket_works,
+    expose,
+    write_catalog,
     plan_snapshot,
     show_faults,
     watch,

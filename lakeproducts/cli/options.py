@@ -31,6 +31,7 @@ OPTIONS = {
     "release": {"help": "the snapshot release: its day, or the path of its manifest.json"},
     "subfield": {"metavar": "ID", "help": "the subfield to keep (default: %(default)s)"},
     "feed": _path("the raw feed records"),
+    "pages": _path("a folder of the feed's JSON pages, one per file"),
     "register": _path("the register's CSV folders, or a .parquet table of their rows"),
     "countries": _path("the list of reporting countries"),
     "exits": _path("the list of countries that stopped reporting"),
@@ -43,10 +44,10 @@ OPTIONS = {
     "watermark": _day("the last snapshot release that the files hold"),
     "now": {"metavar": "TIME", "type": datetime.fromisoformat, "help": "default: the present"},
     "version": _number("the last register version that the files hold"),
-    "buckets": _number("how many buckets; at least the session's shuffle partitions"),
+    "prefix": {"metavar": "TEXT", "help": "put before each schema's name (default: nothing)"},
     "size": _number("how many works to draw (default: %(default)s)"),
     "seed": _number("the same seed gives the same sample (default: %(default)s)"),
-    "retention_days": _number("how long old versions stay readable (default: %(default)s)"),
+    "retention_days": _number("how long old versions are kept (default: %(default)s)"),
     "files_per_batch": _number("at most this many files per batch (default: all that are new)"),
     "sector": {"metavar": "CODE", "help": "the sector to keep (default: %(default)s)"},
     "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "one of %(choices)s"},

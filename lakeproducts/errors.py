@@ -9,9 +9,5 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table between this writer's read and its commit."""
 
 
-class ExpiredVersionError(LookupError):
-    """A table version was asked for that is past its retention."""
-
-
 class BadKeyError(ValueError):
     """A key that must identify a row is null, or occurs more than once."""

@@ -1,10 +1,17 @@
-"""Shares and ratios."""
+"""Shares, ratios and means."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 DECIMALS = 4
 
+# Holds the sum of 10^11 values below `_OUTSIZED`.
+EXACT_SUM = DecimalType(38, 18)
+
+_OUTSIZED = 1e9
+_HEADROOM = 2.0**64
+
 
 def share(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` rounded half up to the published precision; null if `whole` is 0."""
@@ -14,3 +21,31 @@ def share(part: Column | str, whole: Column | str) -> Column:
 def relative_change(before: Column | str, after: Column | str) -> Column:
     """The change as a fraction of `before`, not rounded; null if `before` is 0."""
     return F.try_divide(after, before) - 1
+
+
+def exact_part(value: str) -> Column:
+    """A double of ordinary size as the decimal that it prints as; null for any other."""
+    return F.when(F.abs(value) < _OUTSIZED, F.col(value).cast(EXACT_SUM))
+
+
+def outsized_part(value: str) -> Column:
+    """A double that is too large for `exact_part`, or not a number; null for any other."""
+    return F.when(F.abs(value) >= _OUTSIZED, F.col(value))
+
+
+def rounded_mean(exact: Column, outsized: Column, values: Column) -> Column:
+    """An aggregate: the mean, rounded half up, over rows that each stand for some `values`.
+
+    A row has either their `exact` sum, or the one `outsized` value that they all equal. Decimals
+    give the same sum in any order, and ties that round as they do on paper. Nothing overflows.
+    """
+    count = F.sum(values)
+    ordinary = F.try_divide(F.sum(exact), count)
+    rest = F.try_divide(F.sum(outsized / _HEADROOM * values), count) * _HEADROOM
+    mixed = rest + F.zeroifnull(ordinary).cast("double")
+    return F.coalesce(F.round(mixed, DECIMALS), F.round(ordinary, DECIMALS).cast("double"))
+
+
+def mean_of(value: str) -> Column:
+    """An aggregate: the `rounded_mean` of a column of doubles, nulls left out."""
+    return rounded_mean(exact_part(value), outsized_part(value), F.isnotnull(value).cast("long"))

@@ -1,6 +1,7 @@
 """Running checks, and keeping what they found for whoever has to look into it."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +12,6 @@ from lakeproducts.operators.checks import Audit, CheckId
 from lakeproducts.schemas import BIGINT, STRING, struct
 from lakeproducts.session import concurrently, frame_of
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import BASE
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +38,22 @@ class AuditResult:
 def run_audits(lake: Lake, audits: Sequence[Audit]) -> AuditResult:
     """Run the audits side by side, replace the lake's violations table, and log the outcome."""
     table = lake.violations
-    stagings = [partial(table.stage, audit.violations, counts=audit.counts()) for audit in audits]
-    writes = concurrently(lake.spark, stagings)
-    version = table.commit(table.current(), {BASE: [written.folder.name for written in writes]})
-
-    failures, failed = {}, []
+    previous = table.current()
+    with table.next_folder(previous) as folder:
+        fills = [
+            partial(table.fill, folder.new_part(), audit.violations, counts=audit.counts())
+            for audit in audits
+        ]
+        writes = concurrently(lake.spark, fills)
+        version = table.commit(previous, folder.name)
+
+    failures: Counter[CheckId] = Counter()
     for audit, written in zip(audits, writes, strict=True):
-        for check, count in zip(audit.checks, written.measures["counts"], strict=True):
-            failures[check] = count
-            if count and audit.warn_only:
-                log.warning("%s.%s: %s finds %d", *check, count)
-            elif count:
-                log.error("%s.%s: %s fails for %d", *check, count)
-                failed.append(check)
+        failures.update(dict(zip(audit.checks, written.measures["counts"], strict=True)))
+    warnings = {check for audit in audits for check in audit.warnings}
+    failed = [check for check in +failures if check not in warnings]
+    for check, count in (+failures).items():
+        level = logging.ERROR if check in failed else logging.WARNING
+        log.log(level, "%s.%s: %s finds %d", *check, count)
     log.info("%d of %d checks failed", len(failed), len(failures))
     return AuditResult(failures, failed, table.read(version))

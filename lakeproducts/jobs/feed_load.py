@@ -1,6 +1,7 @@
 """Landing the daily feed and upserting it into the works table. The feed never removes a work."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,43 +10,73 @@ from lakeproducts.dates import iso_day, utc_now
 from lakeproducts.functions.times import timestamp_literal
 from lakeproducts.plans import feed
 from lakeproducts.schemas import FEED_RECORDS
+from lakeproducts.sources.feed_pages import read_pages
 from lakeproducts.sources.files import read_checked
+from lakeproducts.storage.files import Location
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.scratch import Stash, scratch_folder, stash
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadedDay:
+    """How many records a day landed, and the works that it inserted or replaced."""
+
+    landed: int
+    changes: Stash
+
+
 def land_feed(lake: Lake, records_path: str) -> list[str]:
-    """Land every fetch among the raw records as JSON lines, and return the fetch dates."""
+    """Land every fetch among the raw records, which must name theirs; return the fetch dates."""
     records = read_checked(lake.spark, records_path, FEED_RECORDS)
     return lake.feed_landing.land_each(feed.landing_records(records))
 
 
 def load_feed(lake: Lake, records_path: str, fetch_date: str) -> int:
-    """Land one day's fetch and apply it. Returns the number of works inserted or replaced."""
-    that_day = F.col("fetch_date") == iso_day(fetch_date)
-    records = read_checked(lake.spark, records_path, FEED_RECORDS).where(that_day)
-    landed = lake.feed_landing.land(feed.landing_records(records), fetch_date)
-    log.info("landed %d feed records for %s", landed, fetch_date)
-    return upsert_landed(lake, lake.feed_landing.read([fetch_date])) if landed else 0
+    """Land one day's fetch and apply it. Returns the number of works inserted or replaced.
+
+    Records that name another day are left out. Those that name none belong to this one.
+    """
+    day = F.col("fetch_date")
+    that_day = (day == iso_day(fetch_date)) | day.isNull()
+    records = read_checked(lake.spark, records_path, FEED_RECORDS, optional=["fetch_date"])
+    with scratch_folder(lake.spark) as scratch:
+        return _load_day(lake, records.where(that_day), fetch_date, scratch).changes.row_count
+
+
+def load_feed_pages(lake: Lake, pages_path: str, fetch_date: str) -> LoadedDay:
+    """Land the service's answer pages as the fetch of `fetch_date`, and apply it."""
+    iso_day(fetch_date)
+    records = read_pages(lake.spark, pages_path)
+    return _load_day(lake, records, fetch_date, scratch_folder(lake.spark))
 
 
 def catch_up_feed(lake: Lake, records_path: str) -> DataFrame:
     """Land a backlog of fetches and apply them in order; return what each day changed.
 
-    However many days there are, the table is read once and gets one new version.
+    However many days there are, the table is rewritten once.
     """
     records = read_checked(lake.spark, records_path, FEED_RECORDS)
     account = feed.daily_account(lake.works.read(), records)
     days = lake.feed_landing.land_each(feed.landing_records(records))
-    upsert_landed(lake, lake.feed_landing.read(days))
+    with scratch_folder(lake.spark) as scratch:
+        upsert_landed(lake, lake.feed_landing.read(days), scratch)
     return account
 
 
-def upsert_landed(lake: Lake, landed: DataFrame) -> int:
-    """Write the landed records that are new or newer, and only those; return their number."""
+def upsert_landed(lake: Lake, landed: DataFrame, scratch: Location) -> Stash:
+    """Apply the landed records that are new or newer, and return those, as kept in `scratch`."""
     version = lake.works.current()
     rows = feed.new_or_newer(lake.works.read(version), landed)
-    written = lake.works.upsert(rows.withColumn("loaded_at", timestamp_literal(utc_now())), version)
-    log.info("the feed inserted or replaced %d works", written.row_count)
-    return written.row_count
+    changes = stash(rows.withColumn("loaded_at", timestamp_literal(utc_now())), scratch)
+    lake.works.upsert(changes, version)
+    log.info("the feed inserted or replaced %d works", changes.row_count)
+    return changes
+
+
+def _load_day(lake: Lake, records: DataFrame, fetch_date: str, scratch: Location) -> LoadedDay:
+    stamped = records.withColumn("fetch_date", F.lit(fetch_date))
+    landed = lake.feed_landing.land(feed.landing_records(stamped), fetch_date)
+    log.info("landed %d feed records for %s", landed, fetch_date)
+    return LoadedDay(landed, upsert_landed(lake, lake.feed_landing.read([fetch_date]), scratch))

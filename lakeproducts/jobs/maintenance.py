@@ -6,27 +6,19 @@ from datetime import timedelta
 from lakeproducts import catalog
 from lakeproducts.jobs.readers import product_table
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import (
-    FILE_COUNT_TOLERANCE,
-    RETENTION,
-    TARGET_FILE_BYTES,
-    VersionedTable,
-)
+from lakeproducts.storage.table import RETENTION, TARGET_FILE_BYTES, VersionedTable
 
 log = logging.getLogger(__name__)
 
 
 def maintain(
-    table: VersionedTable,
-    target_bytes: int = TARGET_FILE_BYTES,
-    retention: timedelta = RETENTION,
-    tolerance: float = FILE_COUNT_TOLERANCE,
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, retention: timedelta = RETENTION
 ) -> list[str]:
     """Compact `table` and expire its old versions, without changing a row.
 
-    Returns the folders that no kept version needs, for the owner of the storage to remove.
+    Returns the folders of the expired versions, for the owner of the storage to remove.
     """
-    if table.compact(target_bytes, tolerance):
+    if table.compact(target_bytes):
         log.info("compacted %s into %d files of %d bytes in all", table.root, *table.size())
     reclaimable = table.expire(retention)
     for folder in reclaimable:
@@ -37,7 +29,7 @@ def maintain(
 def maintain_lake(lake: Lake, retention: timedelta = RETENTION) -> list[str]:
     """Maintain a lake's tables. Returns their unneeded folders and the superseded landings.
 
-    Built tables are only expired. Compacting one would make it look fresher than it is.
+    Built tables are only expired. The next build or batch replaces them anyway.
     """
     reclaimable = []
     for table in (lake.works, lake.history):

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from lakeproducts import catalog, schemas
 from lakeproducts.catalog import Product
+from lakeproducts.dates import utc_now
 from lakeproducts.jobs.audit import AuditResult, run_audits
 from lakeproducts.jobs.publish import Publication, publish
+from lakeproducts.jobs.readers import write_catalog
 from lakeproducts.plans import quality, shared
 from lakeproducts.plans.models import StoredTables
 from lakeproducts.schemas import BIGINT, BOOLEAN, STRING, struct
@@ -62,12 +64,14 @@ class Build:
 
 def stored_tables(lake: Lake, lists: CountryLists, as_of: date) -> StoredTables:
     """The lake's tables as they stand now, with the two country lists in their declared types."""
+    works, history = lake.works.current(), lake.history.current()
     return StoredTables(
-        works=lake.works.read(),
-        history=lake.history.read(),
+        works=lake.works.read(works),
+        history=lake.history.read(history),
         countries=read_lookup(lake.spark, lists.countries_path, schemas.REPORTING_COUNTRIES),
         exits=read_lookup(lake.spark, lists.exits_path, schemas.REPORTING_EXITS),
         as_of=as_of,
+        loaded={catalog.WORKS.name: works.changed_at, catalog.AIR_RELEASES.name: history.changed_at},
     )
 
 
@@ -79,13 +83,9 @@ def build_products(lake: Lake, lists: CountryLists, as_of: date) -> Build:
     """
     tables = stored_tables(lake, lists, as_of)
     publications = publish_products(lake, tables)
+    write_catalog(lake)
     built = rows_as_built(publications)
-    audits = (
-        quality.source_audits(tables)
-        + quality.product_audits(built)
-        + quality.consistency_audits(tables, built)
-    )
-    build = Build(publications, run_audits(lake, audits))
+    build = Build(publications, run_audits(lake, quality.build_audits(tables, built)))
     log.info("the product build %s", "succeeded" if build.succeeded else "failed")
     return build
 
@@ -93,13 +93,17 @@ def build_products(lake: Lake, lists: CountryLists, as_of: date) -> Build:
 def publish_products(
     lake: Lake, tables: StoredTables, products: Collection[Product] = catalog.MODELS
 ) -> dict[Product, Publication]:
-    """Build and publish `products` and those that they read; the domains' run side by side."""
+    """Build and publish `products` and those that they read; the domains' run side by side.
+
+    Each notes when this build began and what had been loaded, so readers can tell builds apart.
+    """
     joint = catalog.RESEARCH_VS_EMISSIONS
     needed = {*products, *(source for product in products for source in product.built_from)}
     domain = [product for product in catalog.MODELS if product in needed and product is not joint]
+    origin = {"built_at": utc_now().isoformat(), "loaded": dict(tables.loaded)}
 
     def build(product: Product) -> Publication:
-        return publish(lake, product, tables.build(product))
+        return publish(lake, product, tables.build(product), **origin)
 
     results = concurrently(lake.spark, [partial(build, product) for product in domain])
     publications = dict(zip(domain, results, strict=True))
@@ -107,7 +111,7 @@ def publish_products(
         research, emissions = (publications[product] for product in joint.built_from)
         candidate = shared.research_vs_emissions(research.rows, emissions.rows)
         hold = not (research.published and emissions.published)
-        publications[joint] = publish(lake, joint, candidate, hold)
+        publications[joint] = publish(lake, joint, candidate, hold, **origin)
     return publications
 
 

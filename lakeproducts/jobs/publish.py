@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from lakeproducts.catalog import Product
 from lakeproducts.jobs.readers import product_table
 from lakeproducts.operators.contracts import Verdict
+from lakeproducts.storage.formats import PARQUET
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import BASE
+from lakeproducts.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +27,14 @@ class Publication:
     published: bool
 
 
-def publish(lake: Lake, product: Product, candidate: DataFrame, hold: bool = False) -> Publication:
+def publish(
+    lake: Lake, product: Product, candidate: DataFrame, hold: bool = False, **origin: Any
+) -> Publication:
     """Replace the product's table with `candidate` if it keeps the contract, and not on `hold`.
 
-    Required values are checked on the very rows that are written, in the same pass. A refused
-    candidate leaves the previous table in place.
+    Required values are checked on the very rows that are written, in the same pass. `origin` is
+    stored with them. A refused candidate leaves the previous table in place, and nothing of
+    itself in the lake.
     """
     verdict = product.contract.judge_columns(candidate.schema)
     null_rows = product.contract.null_rows(candidate.schema)
@@ -39,14 +44,15 @@ def publish(lake: Lake, product: Product, candidate: DataFrame, hold: bool = Fal
 
     table = product_table(lake, product)
     previous = table.current()
-    staged = table.stage(candidate, null_rows=null_rows)
-    rows = table.scan([staged.folder.name])
-    verdict = replace(verdict, **staged.measures)
-    if hold or not verdict.accepted:
-        return _refused(product, rows, staged.row_count, verdict)
-    table.commit(previous, {BASE: [staged.folder.name]})
-    log.info("published %s with %d rows", product.name, staged.row_count)
-    return Publication(rows, staged.row_count, verdict, published=True)
+    with table.next_folder(previous) as folder:
+        written = table.fill(folder, candidate, null_rows=null_rows)
+        rows = PARQUET.read(lake.spark, [str(folder)], table.schema)
+        verdict = replace(verdict, **written.measures)
+        if hold or not verdict.accepted:
+            return _refused(product, stash(rows).rows, written.row_count, verdict)
+        table.commit(previous, folder.name, **origin)
+    log.info("published %s with %d rows", product.name, written.row_count)
+    return Publication(rows, written.row_count, verdict, published=True)
 
 
 def _refused(product: Product, rows: DataFrame, row_count: int, verdict: Verdict) -> Publication:

@@ -1,17 +1,37 @@
-"""What readers of a lake get: its products by name, as SQL views, and how fresh each one is."""
+"""What readers of a lake get: its products by name, as SQL views, described, and how fresh they are."""
 
+import re
 from datetime import datetime
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts import catalog
 from lakeproducts.catalog import Product
 from lakeproducts.plans.operations import product_freshness
-from lakeproducts.schemas import DATA_PRODUCTS, TABLE_COMMITS
-from lakeproducts.session import frame_of
+from lakeproducts.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATA_PRODUCTS,
+    STRING,
+    STRINGS,
+    TABLE_COMMITS,
+    struct,
+)
+from lakeproducts.session import concurrently, frame_of
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.ledger import Ledger
 from lakeproducts.storage.table import VersionedTable
 
+VIEW_PROBES = struct(
+    table_name=STRING,
+    available=BOOLEAN,
+    row_count=BIGINT,
+    column_names=STRINGS,
+    upstream_products=STRINGS,
+)
+
 
 def product_table(lake: Lake, product: Product) -> VersionedTable:
     """The table that readers of `product` see."""
@@ -26,6 +46,67 @@ def create_views(lake: Lake) -> None:
     lake.violations.read().createOrReplaceTempView("violations")
 
 
+def expose_products(lake: Lake, prefix: str = "") -> None:
+    """Offer each product as a lasting view, such as `research.works`, once it has been written.
+
+    The lake remembers the names, and every later load or publish repoints them. They last as long
+    as the catalog of the writing sessions does. A `prefix` keeps several lakes apart in one.
+    """
+    if not re.fullmatch(r"(?a:[^\W\d]\w*)?", prefix):
+        raise ValueError(f"{prefix!r} cannot start the name of a schema")
+    for product in catalog.PRODUCTS:
+        product_table(lake, product).expose(prefix + product.sql_name)
+
+
+def probe_views(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """What a new session, knowing only the names, sees of each exposed product by plain SQL."""
+    reader = spark.newSession()
+
+    def probe(product: Product) -> tuple:
+        view, upstream = prefix + product.sql_name, sorted(it.sql_name for it in product.built_from)
+        if not reader.catalog.tableExists(view):
+            return product.sql_name, False, None, None, upstream
+        rows = reader.sql(f"SELECT * FROM {view}")
+        return product.sql_name, True, rows.count(), sorted(rows.columns), upstream
+
+    probes = [partial(probe, product) for product in catalog.PRODUCTS]
+    return frame_of(spark, concurrently(spark, probes), VIEW_PROBES)
+
+
+def describe_products(lake: Lake) -> list[dict[str, Any]]:
+    """For each product: who owns it, what it holds and is built from, and where it now lies."""
+    entries = []
+    for product in catalog.PRODUCTS:
+        table = product_table(lake, product)
+        version = table.current()
+        folder = table.location(version)
+        entry = {
+            "name": product.name,
+            "table_name": product.sql_name,
+            "view": table.view(),
+            "location": folder.uri() if folder else None,
+            "kind": product.kind,
+            "domain": product.domain,
+            "owner": product.owner,
+            "description": product.description,
+            "upstream_products": sorted(upstream.sql_name for upstream in product.built_from),
+            "last_write": version.changed_at,
+            "freshness_sla_hours": product.freshness_sla_hours,
+            "columns": {field.name: field.dataType.simpleString() for field in table.schema},
+            "required": product.contract.required,
+            "number_of_checks": len(product.checks),
+            "checks": [f"{check.column} {check.name}" for check in product.checks],
+        }
+        entries.append(entry)
+    return entries
+
+
+def write_catalog(lake: Lake) -> str:
+    """Add `describe_products` to the lake's numbered JSON catalogs, and return its path."""
+    catalogs = Ledger(lake.root / "catalog", prefix="catalog-")
+    return str(catalogs.append({"tables": describe_products(lake)}))
+
+
 def freshness(lake: Lake, now: datetime) -> DataFrame:
     """The last write of each of the lake's own products, against its target in the catalog."""
     products, commits = [], []
@@ -33,8 +114,8 @@ def freshness(lake: Lake, now: datetime) -> DataFrame:
         products.append((product.name, product.kind, product.domain, product.freshness_sla_hours))
         version = product_table(lake, product).current()
         if version.number:
-            committed_at = datetime.fromisoformat(version.committed_at)
-            commits.append((version.number, product.name, committed_at))
+            changed_at = datetime.fromisoformat(version.changed_at)
+            commits.append((version.number, product.name, changed_at))
     return product_freshness(
         frame_of(lake.spark, products, DATA_PRODUCTS),
         frame_of(lake.spark, commits, TABLE_COMMITS),

@@ -1,13 +1,13 @@
-"""Recovery drills: stop a load at its worst moment, run it again, and account for each attempt.
+"""Trying a load several times, and accounting for what each attempt did.
 
-The worst moment is after the table is written and before the load's position is stored. Every
-attempt gets a new `Lake`, so it knows only what storage tells it. Drill on a copy of a lake.
+Every attempt gets a `Lake` of its own, so it knows only what storage tells it. One that fails on
+storage is accounted for like any other, and the next takes up from whatever it left.
 """
 
-from collections.abc import Iterator
-from contextlib import suppress
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
-from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,8 @@ from lakeproducts.schemas import BIGINT, BOOLEAN, INT, struct
 from lakeproducts.session import frame_of
 from lakeproducts.sources.register import open_register
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.ledger import Marker
 
-ATTEMPTS = 3
+log = logging.getLogger(__name__)
 
 RELEASE_ATTEMPTS = struct(
     attempt=INT,
@@ -36,22 +35,13 @@ RELEASE_ATTEMPTS = struct(
 )
 
 
-class _StoppedError(Exception):
-    """The drill's stand-in for a crash."""
-
-
-class _StoppingMarker(Marker):
-    def set(self, value: object) -> NoReturn:
-        raise _StoppedError(f"stopped before storing {value}")
-
-
-def drill_snapshot_load(spark: SparkSession, root: str, release: SnapshotRelease) -> DataFrame:
+def attempt_snapshot_load(lakes: Sequence[Lake], release: SnapshotRelease) -> DataFrame:
     """One row per attempt at a snapshot load, from comparing the table before and after it."""
     accounts = []
-    for attempt, lake in _attempts(spark, root):
+    for attempt, lake in enumerate(lakes, start=1):
         found_release = release.date > lake.watermark.get()
         before = lake.works.read().select("id", "updated_date")
-        with suppress(_StoppedError):
+        with _surviving_storage_failure(attempt):
             load_snapshot(lake, release)
         after = lake.works.read().select("id", "updated_date")
         account = differences(before, after, ["id"], ["updated_date"]).agg(
@@ -66,14 +56,15 @@ def drill_snapshot_load(spark: SparkSession, root: str, release: SnapshotRelease
     return reduce(DataFrame.union, accounts)
 
 
-def drill_release_load(spark: SparkSession, root: str, register_path: str) -> DataFrame:
+def attempt_release_load(lakes: Sequence[Lake], register_path: str) -> DataFrame:
     """One row per attempt at a release load, from counting the history before and after it."""
+    spark = lakes[0].spark
     newest = newest_release(open_register(spark, register_path).folders())
-    before = history_size(Lake(spark, root).history.read())
+    before = history_size(lakes[0].history.read())
     accounts = []
-    for attempt, lake in _attempts(spark, root):
+    for attempt, lake in enumerate(lakes, start=1):
         found_release = newest.version > lake.release_version.get()
-        with suppress(_StoppedError):
+        with _surviving_storage_failure(attempt):
             load_release(lake, register_path)
         after = history_size(lake.history.read())
         changed = (after.closed - before.closed, after.rows - before.rows)
@@ -83,13 +74,9 @@ def drill_release_load(spark: SparkSession, root: str, register_path: str) -> Da
     return frame_of(spark, accounts, RELEASE_ATTEMPTS)
 
 
-def _attempts(spark: SparkSession, root: str) -> Iterator[tuple[int, Lake]]:
-    """Numbered lakes, of which the first stops a load that tries to store its position."""
-    doomed = Lake(spark, root)
-    doomed.watermark, doomed.release_version = (
-        _StoppingMarker(marker.folder, marker.initial)
-        for marker in (doomed.watermark, doomed.release_version)
-    )
-    yield 1, doomed
-    for attempt in range(2, ATTEMPTS + 1):
-        yield attempt, Lake(spark, root)
+@contextmanager
+def _surviving_storage_failure(attempt: int) -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        log.warning("attempt %d failed: %s", attempt, error)

@@ -61,12 +61,17 @@ def load_release(lake: Lake, register_path: str) -> ReleaseOutcome | None:
 
 
 def replay_releases(lake: Lake, register: Register, after: int = 0) -> list[ReleaseOutcome]:
-    """Apply every release above the stored version and `after`, in order, refusing faulty ones.
+    """Apply all of the register's releases above `after` by `apply_releases`."""
+    releases = [found for found in tabular_releases(register.folders()) if found.version > after]
+    return apply_releases(lake, register, releases)
+
+
+def apply_releases(lake: Lake, register: Register, releases: list[Release]) -> list[ReleaseOutcome]:
+    """Apply those of `releases` above the stored version, in order, refusing faulty ones.
 
     Each applied version is stored once its rows are written, reconciled or not, because the next
     release builds on it.
     """
-    releases = [found for found in tabular_releases(register.folders()) if found.version > after]
     outcomes = []
     for landed in land_releases(lake, register, _pending(lake, releases)):
         outcomes.append(_apply(lake.history, landed))

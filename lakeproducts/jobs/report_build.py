@@ -1,16 +1,16 @@
 """Writing the public report: all sections, from one state of the products, as one JSON file."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeproducts import catalog
 from lakeproducts.catalog import Product
 from lakeproducts.jobs.products_build import CountryLists, stored_tables
-from lakeproducts.jobs.readers import product_table
+from lakeproducts.jobs.readers import describe_products, product_table
 from lakeproducts.plans import report
 from lakeproducts.plans.findings import headline_findings
 from lakeproducts.plans.models import StoredTables
@@ -19,8 +19,9 @@ from lakeproducts.session import concurrently, frame_of
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.lake import Lake
 from lakeproducts.storage.ledger import Ledger
+from lakeproducts.storage.table import Version
 
-REPORTED_PRODUCTS = tuple(p for p in catalog.MODELS if p is not catalog.AIR_RELEASE_REVISIONS)
+log = logging.getLogger(__name__)
 
 # The sections, and the columns that order each one's rows.
 SECTIONS = {
@@ -37,26 +38,18 @@ SECTIONS = {
 }
 FINDINGS_INPUTS = ("report_overview", "open_access_by_year", "topic_shift", "like_for_like_co2")
 
-# The largest section has a row per country and year. Far more than that means broken input.
-MAX_SECTION_ROWS = 1_000_000
-
 
 def build_report(lake: Lake, lists: CountryLists, as_of: date, folder: str) -> str:
-    """Write the report from the lake's published products into `folder`, and return its path."""
-    products = {product: product_table(lake, product).read() for product in REPORTED_PRODUCTS}
-    return write_report(lake, stored_tables(lake, lists, as_of), products, folder)
-
+    """Write the report from the lake's published products into `folder`, and return its path.
 
-def write_report(
-    lake: Lake, tables: StoredTables, products: Mapping[Product, DataFrame], folder: str
-) -> str:
-    """Write the report from the given rows of the products, published or not; return its path.
-
-    Reports are numbered, and earlier ones stay. Of `tables`, only the overview's counts and the
-    country names are used. A section whose inputs are missing is present and empty.
+    Reports are numbered, and earlier ones stay. Only the overview's counts and the country names
+    come from other tables. The report names its `missing_products`, whose sections are present
+    and empty, and its `stale_products`, whose sections may disagree with the rest.
     """
-    spark = lake.spark
-    settings = ReportSettings(tables.as_of)
+    spark, settings = lake.spark, ReportSettings(as_of)
+    versions = {product: product_table(lake, product).current() for product in catalog.MODELS}
+    products = {it: product_table(lake, it).read(version) for it, version in versions.items()}
+    tables = stored_tables(lake, lists, as_of)
     plans = _section_plans(tables, products, settings)
     results = concurrently(spark, [partial(_ordered_rows, *section) for section in plans.items()])
     sections = dict(zip(plans, results, strict=True))
@@ -65,10 +58,16 @@ def write_report(
     findings = headline_findings(*figures, settings)
     sections["headline_findings"] = _ordered_rows("headline_findings", findings)
 
+    missing = [product.name for product, version in versions.items() if not version.number]
+    stale = dict(_stale_products(versions, tables))
+    if missing or stale:
+        log.warning("the report lacks the products %s, and has stale ones %s", missing, stale)
     document = {
-        "as_of": tables.as_of.isoformat(),
+        "as_of": as_of.isoformat(),
+        "missing_products": missing,
+        "stale_products": stale,
         "sections": {name: [row.asDict() for row in rows] for name, rows in sections.items()},
-        "catalog": [_catalog_entry(lake, product) for product in catalog.PRODUCTS],
+        "catalog": describe_products(lake),
     }
     return str(Ledger(Location(spark, folder), prefix="report-").append(document))
 
@@ -104,22 +103,20 @@ def _section_plans(
 
 
 def _ordered_rows(name: str, section: DataFrame) -> list[Row]:
-    rows = section.orderBy(SECTIONS[name]).take(MAX_SECTION_ROWS + 1)
-    if len(rows) > MAX_SECTION_ROWS:
-        raise ValueError(f"section {name} has over {MAX_SECTION_ROWS} rows, too many for a report")
-    return rows
-
-
-def _catalog_entry(lake: Lake, product: Product) -> dict[str, Any]:
-    return {
-        "name": product.name,
-        "kind": product.kind,
-        "domain": product.domain,
-        "description": product.description,
-        "built_from": [source.name for source in product.built_from],
-        "last_write": product_table(lake, product).current().committed_at,
-        "freshness_sla_hours": product.freshness_sla_hours,
-        "columns": {field.name: field.dataType.simpleString() for field in product.contract.schema},
-        "required": product.contract.required,
-        "checks": [f"{check.column} {check.name}" for check in product.checks],
-    }
+    """No section has more than a row per topic, or per country and year."""
+    return section.orderBy(SECTIONS[name]).collect()
+
+
+def _stale_products(
+    versions: Mapping[Product, Version], tables: StoredTables
+) -> Iterator[tuple[str, str]]:
+    """The published products that the last build did not replace or a load has overtaken, and why."""
+    origins = {product: it.properties for product, it in versions.items() if it.number}
+    last_build = max((origin.get("built_at", "") for origin in origins.values()), default="")
+    for product, origin in origins.items():
+        then, now = origin.get("loaded", {}), tables.loaded
+        overtaken = sorted(it.name for it in product.sources if then.get(it.name) != now[it.name])
+        if origin.get("built_at") != last_build:
+            yield product.name, "left from an earlier build"
+        elif overtaken:
+            yield product.name, f"built before the last load of {' and '.join(overtaken)}"

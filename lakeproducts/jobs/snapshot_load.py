@@ -12,16 +12,13 @@ from lakeproducts.plans import snapshot
 from lakeproducts.schemas import DELETED_WORKS, SNAPSHOT_WORKS
 from lakeproducts.session import frame_of
 from lakeproducts.sources.files import read_checked
-from lakeproducts.sources.snapshot import read_snapshot
+from lakeproducts.sources.snapshot import read_snapshot, snapshot_bytes
 from lakeproducts.storage.lake import Lake
 from lakeproducts.storage.scratch import stash
 from lakeproducts.storage.table import Version
 
 log = logging.getLogger(__name__)
 
-# The merge has just rewritten the table, so only far too many files justify a second rewrite.
-TOLERANCE_AFTER_MERGE = 16
-
 
 @dataclass(frozen=True)
 class SnapshotRelease:
@@ -36,6 +33,14 @@ class SnapshotRelease:
         iso_day(self.date)
 
 
+@dataclass(frozen=True)
+class LoadedSnapshot:
+    """The table's size after a load, and the folders of its expired versions."""
+
+    works: int
+    reclaimable: list[str]
+
+
 def pending_rows(spark: SparkSession, release: SnapshotRelease, watermark: str) -> DataFrame:
     """The release's rows that changed after `watermark`; none if the release is not after it."""
     if release.date <= iso_day(watermark):
@@ -48,38 +53,39 @@ def plan_snapshot(spark: SparkSession, release: SnapshotRelease, watermark: str)
     return snapshot.partition_sizes(pending_rows(spark, release, watermark), release.subfield)
 
 
-def load_snapshot(lake: Lake, release: SnapshotRelease, from_nothing: bool = False) -> bool:
-    """Apply what changed between the stored watermark and `release`; false if it is not newer.
+def load_snapshot(
+    lake: Lake, release: SnapshotRelease, from_nothing: bool = False
+) -> LoadedSnapshot | None:
+    """Apply what changed between the stored watermark and `release`; None if it is not newer.
 
     Updates, inserts, works that left the scope and the publisher's deletions all go into one
-    write, which also folds in the daily feed's small files. The watermark moves last.
+    write, to no more files than its inputs' bytes call for. The watermark moves last.
 
-    `from_nothing` ignores the stored works and reads every partition. Readers keep the old table
-    until the new one is whole.
+    `from_nothing` ignores the stored works and watermark, and reads every partition. Until the
+    new table is whole, readers and other loads find both as they were.
     """
-    if from_nothing:
-        lake.watermark.set(lake.watermark.initial)
-    watermark = iso_day(lake.watermark.get())
+    watermark = lake.watermark.initial if from_nothing else iso_day(lake.watermark.get())
     if release.date <= watermark:
         log.info("snapshot release %s is not after the watermark %s", release.date, watermark)
-        return False
+        return None
 
     version = lake.works.current()
-    works = lake.works.read(Version() if from_nothing else version)
-    pending = pending_rows(lake.spark, release, watermark)
+    stored = Version() if from_nothing else version
     deleted = read_checked(lake.spark, release.deletions_path, DELETED_WORKS)
     merged = snapshot.merged_works(
-        works,
-        snapshot.without_unrelated(pending, works, release.subfield),
+        lake.works.read(stored),
+        pending_rows(lake.spark, release, watermark),
         snapshot.deletions_since(deleted, watermark),
         release.subfield,
         loaded_at=timestamp_literal(utc_now()),
     )
-    written = lake.works.replace(merged, after=version)
-    maintain(lake.works, tolerance=TOLERANCE_AFTER_MERGE)
+    pending_bytes = snapshot_bytes(lake.spark, release.works_path, watermark, release.date)
+    files = lake.works.files_for(lake.works.size(stored)[1] + pending_bytes)
+    written = lake.works.replace(merged.coalesce(files), after=version)
+    reclaimable = maintain(lake.works)
     lake.watermark.set(release.date)
     log.info("loaded snapshot release %s: the table has %d works", release.date, written.row_count)
-    return True
+    return LoadedSnapshot(written.row_count, reclaimable)
 
 
 def apply_deletions(lake: Lake, deletions_path: str) -> DataFrame:

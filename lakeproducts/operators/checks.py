@@ -1,7 +1,7 @@
 """Declared data checks. Each one finds the rows that break it; none of them raises."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -82,12 +82,16 @@ class Audit:
     """Some checks, and their violations as one lazy DataFrame.
 
     A violation is the fields of its `CheckId` and a `record`: JSON that identifies the offending
-    row. An audit that is `warn_only` never fails a run.
+    row. The checks among `warnings` never fail a run.
     """
 
     checks: tuple[CheckId, ...]
     violations: DataFrame
-    warn_only: bool = False
+    warnings: tuple[CheckId, ...] = ()
+
+    def warning_of(self, check_name: str) -> "Audit":
+        """The same audit, in which the checks of this name only warn."""
+        return replace(self, warnings=tuple(c for c in self.checks if c.check_name == check_name))
 
     def counts(self) -> Column:
         """An aggregate over the violations: how many there are of each of `checks`."""
@@ -95,10 +99,23 @@ class Audit:
         return F.array(*(F.count_if(found == F.struct(*_labels(check))) for check in self.checks))
 
 
-def expect_empty(check: CheckId, offending: DataFrame, warn_only: bool = False) -> Audit:
+def expect_empty(check: CheckId, offending: DataFrame) -> Audit:
     """A check written as a query: every row that it returns is a violation."""
-    violations = offending.select(*_labels(check), _record(["*"]))
-    return Audit((check,), violations, warn_only)
+    return Audit((check,), offending.select(*_labels(check), _record(["*"])))
+
+
+def audit_rows(rows: DataFrame, rules: Mapping[CheckId, Column], shown: Iterable[str]) -> Audit:
+    """Checks that share one pass over `rows`. A row violates each rule that is true for it."""
+    broken = F.array(*(F.when(rule, F.struct(*_labels(check))) for check, rule in rules.items()))
+    offending = rows.where(any_of(rules.values()))
+    record = _record(dict.fromkeys(shown))
+    return Audit(tuple(rules), offending.select(F.inline(F.array_compact(broken)), record))
+
+
+def row_rules(name: str, checks: Iterable[Check]) -> dict[CheckId, Column]:
+    """The row checks among a table's `checks`, as rules for `audit_rows`."""
+    of_rows = (check for check in checks if isinstance(check, RowCheck))
+    return {CheckId(name, check.column, check.name): check.condition() for check in of_rows}
 
 
 def audit_table(name: str, rows: DataFrame, key: Sequence[str], checks: Sequence[Check]) -> Audit:
@@ -108,23 +125,14 @@ def audit_table(name: str, rows: DataFrame, key: Sequence[str], checks: Sequence
         for check in checks
         if isinstance(check, UniqueCheck)
     ]
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    if row_checks:
-        audits.append(_audit_rows(name, rows, key, row_checks))
+    if rules := row_rules(name, checks):
+        audits.append(audit_rows(rows, rules, [*key, *(check.column_name for check in rules)]))
     return Audit(
         tuple(check for audit in audits for check in audit.checks),
         reduce(DataFrame.union, (audit.violations for audit in audits)),
     )
 
 
-def _audit_rows(name: str, rows: DataFrame, key: Sequence[str], checks: list[RowCheck]) -> Audit:
-    rules = {CheckId(name, check.column, check.name): check.condition() for check in checks}
-    broken = F.array(*(F.when(rule, F.struct(*_labels(check))) for check, rule in rules.items()))
-    shown = dict.fromkeys([*key, *(check.column for check in checks)])
-    offending = rows.where(any_of(rules.values()))
-    return Audit(tuple(rules), offending.select(F.inline(F.array_compact(broken)), _record(shown)))
-
-
 def _labels(check: CheckId) -> list[Column]:
     return [F.lit(text).alias(field) for field, text in check._asdict().items()]
 

@@ -1,43 +1,94 @@
-"""Suggesting a label from a list of tokens, with multinomial naive Bayes."""
+"""Suggesting a label from a list of tokens, with multinomial naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table of counts by token and label, and scoring is a join to it, so neither the
+vocabulary nor the labels are limited. A label's log score is its *baseline*, what it would get had
+it never been seen with any of the tokens, plus a *lift* for each token that it was seen with.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model has a weight per label and hash bucket, and travels to every task. With more labels
-# it gets fewer buckets, which holds it to 32 MB however large the vocabulary grows.
-MAX_MODEL_WEIGHTS = 2**22
+from lakeproducts.operators.skew import salted_join
+from lakeproducts.storage.scratch import stash
+
 SMOOTHING = 0.1
 
+# Lifts are summed as whole multiples of this, which gives the same result in any order.
+_UNIT = 2.0**-30
 
-def suggest_labels(training: DataFrame, candidates: DataFrame, buckets: int) -> DataFrame:
-    """Add the `suggestion` and its `confidence` to `candidates`; no rows if `training` has none.
 
-    Both have the list `tokens`, and `training` has the text `label`. Learning is counting: one
-    pass, with the same model for any row order. Scoring needs no shuffle. It skips tokens that
-    training never saw, as smoothing would count each in favour of the rarest label.
+def suggest_labels(training: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Replace the candidates' `tokens` by a `suggestion` and its `confidence`.
+
+    Both inputs have the list `tokens`. `training` has the text `label`, and without any rows of
+    it there is no suggestion. The candidates' other columns must tell them apart. Tokens that
+    training never saw are skipped, as smoothing would count each in favour of the rarest label.
+    Ties go to the smallest label.
     """
-    indexer = StringIndexer(inputCol="label", outputCol="number", stringOrderType="alphabetAsc")
-    numbering = indexer.fit(training)
-    labels = numbering.labels
-    if not labels:
-        return candidates.where("false").selectExpr(
-            "*", "string(NULL) AS suggestion", "double(NULL) AS confidence"
+    counts = stash(training.select("label", _tokens()).groupBy("token", "label").count()).rows
+    labels = stash(_labels(counts))
+    lift = F.round(F.log1p(F.col("count") / SMOOTHING) / _UNIT).cast("long")
+    lifts = counts.dropna(subset="token").join(labels.join_side(), "label")
+    tallies = counts.select("token", F.isnotnull("token").cast("long").alias("lift")).distinct()
+    model = lifts.select("token", "about", lift.alias("lift"))
+
+    # Under a null label, each candidate's known tokens are counted.
+    model = stash(model.unionByName(tallies, allowMissingColumns=True))
+    own = candidates.drop("tokens").columns
+    evidence = F.when(F.isnotnull("about"), F.struct("about", "lift"))
+    weighed = (
+        salted_join(_keyed(candidates.select(*own, _tokens())), _keyed(model.join_side()), ["token"])
+        .groupBy(*own, "about")
+        .agg(F.sum("lift").alias("lift"))
+        .groupBy(*own)
+        .agg(
+            F.sum(F.when(F.isnull("about"), F.col("lift"))).alias("known_tokens"),
+            F.sort_array(F.collect_list(evidence)).alias("evidence"),
         )
+        .withColumn("labels", labels.rows.agg(F.sort_array(F.collect_list("about"))).scalar())
+    )
+    return _decided(weighed).select(*own, "suggestion", "confidence")
+
+
+def _tokens() -> Column:
+    """Each of a row's tokens, and a null that stands for the row itself."""
+    tokens = F.coalesce(F.array_compact("tokens"), F.array())
+    return F.explode(F.concat(tokens, F.array(F.lit(None)))).alias("token")
+
 
-    buckets = max(1, min(buckets, MAX_MODEL_WEIGHTS // len(labels)))
-    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets)
-    model = NaiveBayes(featuresCol="counts", labelCol="number", smoothing=SMOOTHING).fit(
-        hashing.transform(numbering.transform(training))
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Inside a struct, the null token joins like any other."""
+    return rows.withColumn("token", F.struct("token"))
+
+
+def _labels(counts: DataFrame) -> DataFrame:
+    """Per label, its log `prior` and the log chance of a token `unseen` with it."""
+    is_token = F.isnotnull("token")
+    vocabulary = counts.agg(F.count_distinct("token")).scalar()
+    totals = counts.groupBy("label").agg(
+        F.sum(F.when(~is_token, F.col("count"))).alias("rows"),
+        F.sum(F.when(is_token, F.col("count")).otherwise(0)).alias("tokens"),
     )
-    weights = model.theta.toArray()
-    was_seen = (weights > weights.min(axis=1, keepdims=True)).any(axis=0).astype(float)
-    seen_only = ElementwiseProduct(scalingVec=was_seen, inputCol="counts", outputCol="seen")
-    features = seen_only.transform(hashing.transform(candidates))
-    return model.transform(features, {model.featuresCol: "seen"}).select(
-        *candidates.columns,
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("suggestion"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    unseen = F.log(SMOOTHING / (F.col("tokens") + SMOOTHING * F.greatest(vocabulary, F.lit(1))))
+    about = F.struct("label", F.log("rows").alias("prior"), unseen.alias("unseen"))
+    return totals.select("label", about.alias("about"))
+
+
+def _decided(weighed: DataFrame) -> DataFrame:
+    """Every label counts with its baseline, which one with evidence exchanges for its score."""
+
+    def scored(about: Column, lift: Column | int = 0) -> Column:
+        score = about["prior"] + F.col("known_tokens") * about["unseen"] + lift * _UNIT
+        return F.struct((-score).alias("cost"), about["label"].alias("label"))
+
+    def mass(scores: Column) -> Column:
+        relative = F.transform(scores, lambda it: F.exp(F.col("best.cost") - it["cost"]))
+        return F.aggregate(relative, F.lit(0.0), lambda total, part: total + part)
+
+    baselines = F.transform("labels", lambda about: scored(about))
+    exchanged = F.transform("evidence", lambda it: scored(it["about"]))
+    lifted = F.transform("evidence", lambda it: scored(it["about"], it["lift"]))
+    total = mass(baselines) - mass(exchanged) + mass(lifted)
+    return weighed.withColumn("best", F.array_min(F.concat(baselines, lifted))).withColumns(
+        {"suggestion": F.col("best.label"), "confidence": F.least(1 / total, F.lit(1.0))}
     )

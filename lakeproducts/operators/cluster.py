@@ -1,15 +1,12 @@
 """Bisecting k-means over sets, each seen as a vector of ones and zeros."""
 
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeproducts.storage.scratch import stash
 
-# Items are hashed, which bounds the size of the centres. A collision can only blur which cluster
-# a set joins; distances are computed from the items themselves.
-BUCKETS = 2**12
 ITERATIONS_PER_SPLIT = 8
 
 
@@ -18,22 +15,24 @@ def cluster_sets(rows: DataFrame, items: str, clusters: int, seed: int) -> DataF
 
     `items` is a sorted, non-empty list without repeats. Equal sets share a cluster, and are
     learned from once, with their number as weight. Splits start from a cluster's mean and not from
-    sampled rows, so the clusters are the same for any file layout or number of executors.
+    sampled rows, so the clusters are the same for any file layout or number of executors. A centre
+    has an entry for every kind of item, so items must come from a list, not from free text.
     """
     sets = stash(rows)
     rows = sets.rows
     if not sets.row_count:
         return rows.selectExpr("*", "0 AS cluster", "0L AS cluster_size", "0D AS distance")
 
-    hashing = HashingTF(inputCol=items, outputCol="features", numFeatures=BUCKETS, binary=True)
+    kinds = sorted(item for (item,) in rows.select(F.explode(items)).distinct().collect())
+    vectors = CountVectorizerModel.from_vocabulary(kinds, items, "features", binary=True)
     model = BisectingKMeans(
         k=clusters,
         seed=seed,
         maxIter=ITERATIONS_PER_SPLIT,
         weightCol="count",
         predictionCol="cluster",
-    ).fit(hashing.transform(rows.groupBy(items).count()))
-    return _with_distances(model.transform(hashing.transform(rows)).drop("features"), items)
+    ).fit(vectors.transform(rows.groupBy(items).count()))
+    return _with_distances(model.transform(vectors.transform(rows)).drop("features"), items)
 
 
 def _with_distances(assigned: DataFrame, items: str) -> DataFrame:

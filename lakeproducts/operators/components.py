@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.storage.scratch import Stash, scratch_folder, stash
+from lakeproducts.operators.skew import CountedLookup, counted_lookup, salted_join
+from lakeproducts.storage.scratch import scratch_folder, stash
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,20 +22,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executors.
     """
     scratch = scratch_folder(edges.sparkSession)
-    contractions: list[Stash] = []
+    contractions: list[CountedLookup] = []
     for seed in count():
-        contractions.append(stash(_leaders(edges, seed), scratch))
-        remaining = stash(_between_leaders(edges, contractions[-1].join_side()), scratch)
+        contractions.append(counted_lookup(_leaders(edges, seed), ["vertex"], "degree", scratch))
+        remaining = stash(_between_leaders(edges, contractions[-1]), scratch)
         if not remaining.row_count:
             break
         edges = remaining.rows
 
-    labels = contractions.pop().rows
+    labels = contractions.pop().written.rows.drop("degree")
     for leaders in reversed(contractions):
+        # A leader's followers are its neighbours, so only a vertex of high degree has many.
         later = labels.toDF("component", "merged_into")
-        labels = leaders.rows.join(later, "component", "left").select(
-            "vertex", F.coalesce("merged_into", "component").alias("component")
-        )
+        merged = salted_join(leaders.written.rows, later, ["component"], "left", leaders.hot)
+        labels = merged.select("vertex", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 
@@ -48,14 +49,15 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.select(choice.alias("choice"), F.explode(F.array("a", "b")).alias("vertex"))
         .groupBy("vertex")
-        .agg(F.min_by("choice", lot("choice")).alias("component"))
+        .agg(F.min_by("choice", lot("choice")).alias("component"), F.count("*").alias("degree"))
     )
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: CountedLookup) -> DataFrame:
+    one_end = leaders.joined_to(edges.selectExpr("a AS vertex", "b"))
     return (
-        edges.join(leaders.toDF("a", "of_a"), "a")
-        .join(leaders.toDF("b", "of_b"), "b")
+        leaders.joined_to(one_end.selectExpr("b AS vertex", "component AS of_a"))
+        .withColumnRenamed("component", "of_b")
         .where("of_a != of_b")
         .selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
         .distinct()

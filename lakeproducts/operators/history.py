@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.functions.arrays import has_elements, or_empty
 from lakeproducts.functions.flags import is_true
+from lakeproducts.operators.skew import hot_keys, is_hot, salted_join
 
 VALID_FROM = "valid_from_version"
 VALID_TO = "valid_to_version"
@@ -162,39 +163,45 @@ def release_differences(
 def revisions(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each closed row's `previous` value beside the `revised` one that starts where it ends.
 
-    `change_type` is 'withdrawn' if no row starts there. Such ends get a successor without a value,
-    which turns a left join into an inner one: only there can Spark split a hot key on both sides.
-    Both grow with the history, so neither is ever broadcast.
+    `change_type` is 'withdrawn' if no row starts there. Most rows start in a version that ended
+    none, and are left out by the scan. Spark can split a key's many closed rows in a left join,
+    but not its many successors; such a key cannot be withdrawn, so it takes a salted inner join.
     """
     handover = [*key, VALID_TO]
     closed = closed_rows(history).select(*handover, VALID_FROM, F.col(value).alias("previous"))
-    opened = history.select(
+    ends = [version for (version,) in closed.select(VALID_TO).distinct().collect()]
+    successors = history.where(F.col(VALID_FROM).isin(ends)).select(
         *key,
         F.col(VALID_FROM).alias(VALID_TO),
         F.col(value).alias("revised"),
-        F.lit(True).alias("is_real"),
+        F.lit(REVISED).alias("change_type"),
     )
-    dead_ends = (
-        opened.unionByName(closed, allowMissingColumns=True)
-        .groupBy(*handover)
-        .agg(is_true(F.bool_or("is_real")).alias("is_real"))
-        .where("NOT is_real")
-    )
-    successors = opened.unionByName(dead_ends, allowMissingColumns=True)
-    return (
-        closed.join(successors.hint("merge"), handover)
-        .withColumn("change_type", F.when(F.col("is_real"), REVISED).otherwise(WITHDRAWN))
-        .drop("is_real")
+    hot = hot_keys(successors, handover)
+    is_crowded = is_hot(handover, hot)
+    pairs = closed.where(~is_crowded).join(
+        successors.where(~is_crowded).hint("merge"), handover, "left"
     )
+    if hot:
+        many, few = successors.where(is_crowded), closed.where(is_crowded).hint("merge")
+        pairs = pairs.unionByName(salted_join(many, few, handover, hot=hot))
+    return pairs.fillna(WITHDRAWN, "change_type")
+
+
+def doubled_keys(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with several current rows, each with their `count`."""
+    return current_rows(history).groupBy(*key).count().where("count > 1")
+
+
+def holds_no_version() -> Column:
+    """Whether a row's range is empty or reversed."""
+    return F.col(VALID_TO) <= F.col(VALID_FROM)
 
 
 def violations(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys with several current rows, and rows whose range holds no version, by `problem`."""
-    doubled = current_rows(history).groupBy(*key).count().where("count > 1")
-    hollow = history.where(F.col(VALID_TO) <= F.col(VALID_FROM))
-    return doubled.select(*key, F.lit("two current rows").alias("problem")).union(
-        hollow.select(*key, F.lit("empty or reversed range"))
-    )
+    doubled = doubled_keys(history, key).select(*key, F.lit("two current rows").alias("problem"))
+    hollow = history.where(holds_no_version()).select(*key, F.lit("empty or reversed range"))
+    return doubled.union(hollow)
 
 
 def overlaps(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -1,87 +1,54 @@
 """Weighted PageRank on an undirected graph."""
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.schemas import DOUBLE, struct
-from lakeproducts.session import frame_of
-from lakeproducts.storage.files import Location
+from lakeproducts.operators.skew import counted_lookup, salted_join
 from lakeproducts.storage.scratch import scratch_folder, stash
 
 DAMPING = 0.85
-TOLERANCE = 1e-12
-
-# A graph this small, as any graph of countries is, is not worth a Spark job per iteration.
-SMALL_GRAPH_EDGES = 100_000
+TOLERANCE = 1e-11
+STEPS_PER_WRITE = 6
 
 
 def weighted_pagerank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
+    edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each `vertex` with its `degree`, its `strength` (sum of weights) and its `score`.
 
-    `edges` holds each pair once, as `a`, `b` and a positive `weight`. The scores add up to 1,
-    and their errors to less than `tolerance`: each iteration shrinks them by `damping` or more.
+    `edges` holds each pair once, as `a`, `b` and a positive `weight`. The scores add up to 1, and
+    their errors to less than `tolerance`. A step passes on only the last change of each score.
+    That shrinks by `damping` or more each time, and so bounds all the change still to come. Every
+    few steps the scores are written to the shared folder, which keeps plans short.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the damping lies below 1, and the tolerance above 0")
     scratch = scratch_folder(edges.sparkSession)
-    graph = stash(edges, scratch)
-    arcs = graph.rows.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)", "weight")
-    vertices = arcs.groupBy("vertex").agg(
-        F.count("*").alias("degree"), F.sum("weight").alias("strength")
-    )
-    if graph.row_count <= small_graph_edges:
-        scores = _iterate_in_memory(arcs, damping, tolerance)
-    else:
-        scores = _iterate_with_joins(arcs, vertices, damping, tolerance, scratch)
-    return vertices.join(scores, "vertex")
-
-
-def _most_iterations(damping: float, tolerance: float) -> int:
-    return math.ceil(math.log(tolerance / 2, damping))
-
-
-def _iterate_in_memory(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = arcs.toArrow()
-    names, source = np.unique(table["vertex"].to_numpy(), return_inverse=True)
-    target = np.searchsorted(names, table["neighbour"].to_numpy())
-    weight = table["weight"].to_numpy()
-    portion = weight / np.bincount(source, weight)[source]
-    scores = uniform = np.ones(len(names)) / len(names)
-    for _ in range(_most_iterations(damping, tolerance)):
-        scores = (1 - damping) * uniform + damping * np.bincount(target, scores[source] * portion)
-    schema = struct(vertex=arcs.schema["vertex"].dataType, score=DOUBLE)
-    return frame_of(arcs.sparkSession, zip(names.tolist(), scores.tolist(), strict=True), schema)
-
-
-def _iterate_with_joins(
-    arcs: DataFrame, vertices: DataFrame, damping: float, tolerance: float, scratch: Location
-) -> DataFrame:
-    strengths = stash(vertices, scratch)
-    portions = stash(
-        arcs.join(strengths.join_side(), "vertex").selectExpr(
-            "vertex", "neighbour", "weight / strength AS portion"
-        ),
-        scratch,
-    )
-    uniform = 1 / strengths.row_count
-    score = (1 - damping) * uniform + damping * F.sum("received")
-    scores = stash(strengths.rows.select("vertex", F.lit(uniform).alias("score")), scratch)
-    for _ in range(_most_iterations(damping, tolerance)):
-        step = (
-            portions.rows.join(scores.join_side(), "vertex")
-            .selectExpr("neighbour AS vertex", "score * portion AS received", "0D AS previous")
-            .union(scores.rows.selectExpr("vertex", "0D", "score"))
-            .groupBy("vertex")
-            .agg(score.alias("score"), F.sum("previous").alias("previous"))
-        )
-        with scores.folder:
-            scores = stash(step, scratch, moved=F.expr("sum(abs(score - previous))"))
-        if scores.measures["moved"] * damping / (1 - damping) < tolerance:
-            break
-    return scores.rows.drop("previous")
+    arcs = stash(edges, scratch).rows.selectExpr("stack(2, a, b, b, a) AS (vertex, target)", "weight")
+    sizes = arcs.groupBy("vertex").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
+    vertices = counted_lookup(sizes, ["vertex"], "degree", scratch)
+
+    # A vertex's own score travels along an arc to itself, so each step reads the last only once.
+    passing = vertices.joined_to(arcs).selectExpr("vertex", "target", "weight / strength AS portion")
+    staying = vertices.written.rows.selectExpr("vertex", "vertex", "NULL")
+    routes = stash(passing.union(staying), scratch)
+
+    def step(scores: DataFrame, correction: float = 0.0) -> DataFrame:
+        change = damping * F.sum(F.col("change") * F.col("portion")) + correction
+        score = F.sum(F.when(F.isnull("portion"), F.col("score"))) + change
+        sent = salted_join(routes.join_side(), scores, ["vertex"], hot=vertices.hot)
+        received = sent.groupBy(F.col("target").alias("vertex"))
+        return received.agg(score.alias("score"), change.alias("change"))
+
+    uniform = 1 / max(1, vertices.written.row_count)
+    start = staying.select("vertex", F.lit(uniform).alias("score"), F.lit(uniform).alias("change"))
+    scores, earlier = step(start, correction=-damping * uniform), None
+    while True:
+        for _ in range(STEPS_PER_WRITE):
+            scores = step(scores)
+        written = stash(scores, scratch, moved=F.expr("coalesce(sum(abs(change)), 0)"))
+        if earlier:
+            earlier.folder.discard()
+        scores, earlier = written.rows, written
+        if written.measures["moved"] * damping / (1 - damping) < tolerance:
+            return vertices.written.rows.join(scores.drop("change"), "vertex")

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeproducts.functions.flags import is_true
-from lakeproducts.storage.scratch import stash
+from lakeproducts.operators.skew import counted_lookup
 
 
 def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -16,6 +15,6 @@ def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     exactly among the flagged ones, and needs to move none of the others.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    counts = hashed.groupBy("key_hash").agg((F.count("*") > 1).alias("may_repeat"))
-    flagged = hashed.join(stash(counts.where("may_repeat")).join_side(), "key_hash", "left")
-    return flagged.select(*rows.columns, is_true("may_repeat").alias("may_repeat"))
+    repeated = hashed.groupBy("key_hash").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
+    flagged = counted_lookup(repeated, ["key_hash"], "key_rows").joined_to(hashed, "left")
+    return flagged.select(*rows.columns, F.isnotnull("key_rows").alias("may_repeat"))

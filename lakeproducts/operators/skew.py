@@ -1,11 +1,14 @@
 """Keys that hold a large share of the rows, and a join that spreads them over many tasks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeproducts.session import shuffle_partitions
+from lakeproducts.storage.files import Location
+from lakeproducts.storage.scratch import Stash, stash
 
 HOT_ROWS = 1_000
 MAX_HOT_KEYS = 256
@@ -25,7 +28,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) ->
 
 def is_hot(key: Sequence[str], hot: dict[int, int]) -> Column:
     """Whether the row's key is one of `hot`, as found by `hot_keys`."""
-    return F.xxhash64(*key).isin(list(hot))
+    return F.xxhash64(*key).isin(list(hot)) if hot else F.lit(False)
 
 
 def salted_join(
@@ -51,3 +54,29 @@ def salted_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class CountedLookup:
+    """An aggregate by `key`, written out, that knows which of its keys are `hot`."""
+
+    written: Stash
+    key: Sequence[str]
+    hot: dict[int, int]
+
+    def joined_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """A `salted_join` of the rows that were aggregated back to their aggregate."""
+        return salted_join(rows, self.written.join_side(), self.key, how, self.hot)
+
+
+def counted_lookup(
+    totals: DataFrame,
+    key: Sequence[str],
+    weight: str,
+    under: Location | None = None,
+    **measures: Column,
+) -> CountedLookup:
+    """Stash `totals`, in which `weight` counts each key's rows. They need not be counted again."""
+    written = stash(totals, under, heaviest=F.zeroifnull(F.max(weight)), **measures)
+    has_hot_keys = written.measures["heaviest"] > HOT_ROWS
+    return CountedLookup(written, key, hot_keys(written.rows, key, weight) if has_hot_keys else {})

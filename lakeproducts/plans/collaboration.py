@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeproducts.functions.arrays import distinct_filled
 from lakeproducts.operators.components import connected_components
 from lakeproducts.operators.pagerank import weighted_pagerank
+from lakeproducts.operators.skew import counted_lookup
 from lakeproducts.plans.research import product_year
 from lakeproducts.storage.scratch import stash
 
@@ -58,9 +59,8 @@ def collaboration_groups(countable: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("anchored_works").alias("group_works"),
     )
-    return members.join(stash(groups).join_side(), "component").selectExpr(
-        "vertex AS institution_id", "group_id", "group_size", "group_works"
-    )
+    grouped = counted_lookup(groups, ["component"], "group_size").joined_to(members)
+    return grouped.selectExpr("vertex AS institution_id", "group_id", "group_size", "group_works")
 
 
 def _country_pairs(countable: DataFrame, *kept: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Further views of the register: restatements, likely unit mistakes, and who reports when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeproducts.functions.sketches import distinct_estimate, distinct_sketch
 from lakeproducts.operators.history import REVISED, WITHDRAWN, current_rows, is_valid_in, versions
 from lakeproducts.operators.medians import medians
+from lakeproducts.operators.skew import counted_lookup, salted_join
 from lakeproducts.plans.emissions import CHEMICAL_SECTOR, CO2, tonnes
 from lakeproducts.storage.scratch import stash
 
@@ -46,14 +47,18 @@ def emissions_restatement(history: DataFrame) -> DataFrame:
 def revision_summary(revisions: DataFrame) -> DataFrame:
     """Per release and pollutant, the values it revised or withdrew and the tonnes that moved.
 
-    A revision that leaves the amount alone, such as a new sector, counts as `reclassified`.
+    A revision that leaves the amount alone, such as a new sector, counts as `reclassified`. An
+    amount that becomes confidential is `withheld`, and one that ceases to be is `disclosed`. How
+    much those moved is unknown, so only restatements and withdrawals of known amounts are summed.
     """
     before, after = tonnes("previous_releases_kg"), tonnes("revised_releases_kg")
     is_revised, is_withdrawn = (F.col("change_type") == kind for kind in (REVISED, WITHDRAWN))
-    moved = F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))
+    moved = F.when(is_withdrawn, -before).otherwise(after - before)
     return revisions.groupBy("revised_in_version", "pollutant").agg(
-        F.count_if(is_revised & ~before.eqNullSafe(after)).alias("restated"),
+        F.count_if(is_revised & (before != after)).alias("restated"),
         F.count_if(is_revised & before.eqNullSafe(after)).alias("reclassified"),
+        F.count_if(is_revised & before.isNotNull() & after.isNull()).alias("withheld"),
+        F.count_if(is_revised & before.isNull() & after.isNotNull()).alias("disclosed"),
         F.count_if(is_withdrawn).alias("withdrawn"),
         F.sum(F.greatest(moved, F.lit(0))).alias("tonnes_added"),
         F.sum(F.greatest(-moved, F.lit(0))).alias("tonnes_removed"),
@@ -78,12 +83,12 @@ def release_outliers(
         )
         .where((F.col("series_rows") >= min_rows) & (F.col("span") >= factor))
     )
-    in_wide_series = values.join(stash(wide).join_side(), series)
-    suspects = stash(in_wide_series.select(*series, "reporting_year", "releases_kg", "series_rows"))
+    lookup = counted_lookup(wide.drop("span"), series, "series_rows")
+    suspects = stash(lookup.joined_to(values.select(*series, "reporting_year", "releases_kg")))
     middles = stash(medians(suspects.rows, series, "releases_kg"))
     ratio = F.col("releases_kg") / F.col("median")
     return (
-        suspects.rows.join(middles.join_side(), series)
+        salted_join(suspects.rows, middles.join_side(), series, hot=lookup.hot)
         .select(
             *series,
             "reporting_year",
@@ -101,21 +106,41 @@ def facility_turnover(history: DataFrame) -> DataFrame:
     """Per country and year, the facilities that report, and how many come and go.
 
     Plants report only above a threshold, so a total can move just because the reporters changed.
-    A facility's set of years is bounded by the years that the register covers.
+    The register cannot tell who is new in a country's first year or who stops in its last, so
+    `first_time` and `last_time` are null there. A facility is `back_after_gap` only if it missed
+    its country's previous reported year: a year that the whole country skipped is no gap.
+
+    Facilities are counted by the year in which they last reported, so all that is gathered for a
+    facility or a country is bounded by the years that the register covers.
     """
-    return (
+    stays = (
         current_rows(history)
         .groupBy("country_name", "facility_id")
         .agg(F.collect_set("reporting_year").alias("years"))
         .withColumn("reporting_year", F.explode("years"))
-        .withColumn("is_first", F.expr("reporting_year = array_min(years)"))
-        .withColumn("is_after_gap", F.expr("NOT array_contains(years, reporting_year - 1)"))
+        .withColumn("last_seen", F.expr("array_max(filter(years, y -> y < reporting_year))"))
+        .groupBy("country_name", "reporting_year", "last_seen")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(reporting_year = array_max(years)) AS ends"))
+    )
+    by_year = Window.partitionBy("country_name").orderBy("reporting_year")
+    earlier = by_year.rangeBetween(Window.unboundedPreceding, -1)
+    later = by_year.rangeBetween(1, Window.unboundedFollowing)
+    neighbours = {
+        "previous_year": F.max("reporting_year").over(earlier),
+        "next_year": F.min("reporting_year").over(later),
+    }
+
+    def total(amount: str, if_there_is: str) -> Column:
+        return F.sum(F.when(F.isnotnull(if_there_is), F.expr(amount)))
+
+    return (
+        stays.withColumns(neighbours)
         .groupBy("country_name", "reporting_year")
         .agg(
-            F.expr("count(*) AS facilities"),
-            F.expr("count_if(is_first) AS first_time"),
-            F.expr("count_if(is_after_gap AND NOT is_first) AS back_after_gap"),
-            F.expr("count_if(reporting_year = array_max(years)) AS last_time"),
+            F.sum("n").alias("facilities"),
+            total("if(last_seen IS NULL, n, 0)", "previous_year").alias("first_time"),
+            F.expr("sum(if(last_seen < previous_year, n, 0)) AS back_after_gap"),
+            total("ends", "next_year").alias("last_time"),
         )
     )
 

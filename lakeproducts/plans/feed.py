@@ -4,9 +4,11 @@ Each fetch re-reads a whole window of publication dates, so that works indexed a
 still arrive. Fetches therefore overlap heavily, and everything here tolerates repeats.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeproducts.functions.arrays import distinct_filled, or_empty
@@ -17,11 +19,17 @@ from lakeproducts.plans.records import FROM_FEED, FROM_SNAPSHOT, with_flat_field
 from lakeproducts.schemas import FEED_LANDING, WORK_KEY, WORK_VERSION
 
 WINDOW_DAYS = 30
+VERSION_KEY = [*WORK_KEY, WORK_VERSION]
 
 
 def landing_records(records: DataFrame) -> DataFrame:
-    """Raw records as they are landed: flat, without people, with uniform timestamps."""
+    """Raw records as they are landed: flat, without people, with uniform timestamps.
+
+    A record without its id or its fetch date is an error.
+    """
     derived = {
+        "id": _required("id"),
+        "fetch_date": _required("fetch_date"),
         "sdg_ids": or_empty("sdg_ids"),
         "institution_ids": or_empty(distinct_filled("institutions.id")),
         "country_codes": or_empty(distinct_filled("institutions.country_code")),
@@ -91,6 +99,27 @@ def delivered_versions(records: DataFrame) -> DataFrame:
     )
 
 
+def combined_versions(counted: DataFrame) -> DataFrame:
+    """The `delivered_versions` of several batches of records, from the union of each one's."""
+    return counted.groupBy(VERSION_KEY).agg(
+        F.min("first_fetch_date").alias("first_fetch_date"),
+        F.max("last_fetch_date").alias("last_fetch_date"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+
+
+def last_writes(before: DataFrame, changes_by_day: Mapping[str, DataFrame]) -> DataFrame:
+    """Each work that some day wrote, as the last `fetch_date` to do so left it.
+
+    Its `action` is 'inserted' if `before` lacks it, and otherwise 'updated'.
+    """
+    nothing = before.where("false").withColumn("fetch_date", F.lit(""))
+    days = (rows.withColumn("fetch_date", F.lit(day)) for day, rows in changes_by_day.items())
+    last = newest_per_key(reduce(DataFrame.unionByName, days, nothing), WORK_KEY, ["fetch_date"])
+    known = before.select(*WORK_KEY, F.lit("updated").alias("action"))
+    return last.join(known, list(WORK_KEY), "left").fillna("inserted", "action")
+
+
 def latest_versions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """Each work's newest version over both raw sources, with counts of versions and deliveries.
 
@@ -115,3 +144,7 @@ def latest_versions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
         )
         .select("id", "updated_date", "winner.*", "versions", "deliveries")
     )
+
+
+def _required(name: str) -> Column:
+    return F.coalesce(name, F.raise_error(f"a feed record has no {name}"))

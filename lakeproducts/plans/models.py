@@ -1,6 +1,7 @@
 """How the views and products derive from the stored tables."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -14,13 +15,17 @@ from lakeproducts.plans import emissions, research
 
 @dataclass(frozen=True)
 class StoredTables:
-    """One state of everything that products are built from, and the day they are built for."""
+    """One state of everything that products are built from, and the day they are built for.
+
+    `loaded` says, by name, when each loaded table had last changed.
+    """
 
     works: DataFrame
     history: DataFrame
     countries: DataFrame
     exits: DataFrame
     as_of: date
+    loaded: Mapping[str, str | None] = field(default_factory=dict)
 
     @cached_property
     def countable_works(self) -> DataFrame:

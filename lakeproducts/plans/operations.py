@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeproducts.functions.times import hours_between, seconds_between, timestamp_literal
+from lakeproducts.operators.skew import hot_keys, salted_join
 from lakeproducts.operators.upsert import newest_per_key
-from lakeproducts.storage.scratch import stash
 
 # Run statuses.
 SUCCEEDED = "SUCCEEDED"
@@ -65,13 +65,11 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     """
     position = F.struct(*RUN_ORDER)
     successes = runs.where(_has_succeeded()).groupBy("job_name").agg(F.max(position).alias("good"))
+    failures = runs.where(_has_failed())
+    hot = hot_keys(failures, ["job_name"])
     return (
-        runs.where(_has_failed())
-        .distinct()
-        .join(stash(successes).join_side(), "job_name", "left")
+        salted_join(failures.distinct(), successes, ["job_name"], "left", hot)
         .where(F.isnull("good") | (position > F.col("good")))
-        # Spark splits a hot job in the join only if nothing after it relies on its partitioning.
-        .repartition("run_id")
         .groupBy("job_name")
         .agg(
             F.count("*").alias("failed_runs"),

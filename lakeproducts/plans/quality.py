@@ -3,15 +3,20 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeproducts.catalog import AIR_RELEASES, REPORTING_COVERAGE, TOPIC_TRENDS, WORKS, Product
+from lakeproducts.functions.flags import any_of
 from lakeproducts.operators import history
 from lakeproducts.operators.checks import (
     Audit,
     CheckId,
+    RowCheck,
+    audit_rows,
     audit_table,
     expect_empty,
     not_null,
+    row_rules,
     unique,
 )
 from lakeproducts.operators.repeats import flag_repeats
@@ -19,6 +24,7 @@ from lakeproducts.plans import emissions, research
 from lakeproducts.plans.models import StoredTables
 from lakeproducts.schemas import RELEASE_KEY
 
+CURRENT_RELEASES = "current_air_releases"
 CURRENT_RELEASES_CHECKS = (unique(*RELEASE_KEY), not_null("country_code"))
 EXITS_CHECKS = (unique("country_code"), not_null("country_code"))
 COUNTRIES_CHECKS = (unique("country_name"), not_null("country_name"), *EXITS_CHECKS)
@@ -26,12 +32,11 @@ COUNTRIES_CHECKS = (unique("country_name"), not_null("country_name"), *EXITS_CHE
 
 def source_audits(tables: StoredTables) -> list[Audit]:
     """The declared checks on the loaded tables and the two country lists."""
-    current, countries, exits = tables.current_air_releases, tables.countries, tables.exits
+    current = tables.current_air_releases
     return [
         *product_audits({WORKS: tables.works, AIR_RELEASES: tables.history}),
-        audit_table("current_air_releases", current, RELEASE_KEY, CURRENT_RELEASES_CHECKS),
-        audit_table("reporting_countries", countries, countries.columns, COUNTRIES_CHECKS),
-        audit_table("reporting_exits", exits, exits.columns, EXITS_CHECKS),
+        audit_table(CURRENT_RELEASES, current, RELEASE_KEY, CURRENT_RELEASES_CHECKS),
+        *_list_audits(tables),
     ]
 
 
@@ -43,27 +48,27 @@ def product_audits(products: Mapping[Product, DataFrame]) -> list[Audit]:
     ]
 
 
-def consistency_audits(tables: StoredTables, products: Mapping[Product, DataFrame]) -> list[Audit]:
-    """Rules that span rows or tables, and two warnings about flaws that lie with the publishers."""
+def build_audits(tables: StoredTables, products: Mapping[Product, DataFrame]) -> list[Audit]:
+    """All declared checks, the rules that span rows or tables, and warnings of publishers' flaws.
+
+    It finds what `source_audits` does too, but scans each loaded table just once for all rules
+    about single rows, and once for repeated keys.
+    """
+    is_beyond = research.is_beyond_year(tables.as_of)
+    beyond = RowCheck("beyond_current_year", "publication_year", lambda _year: is_beyond)
+    works = audit_table(WORKS.name, tables.works, WORKS.key, (*WORKS.checks, beyond))
+    gap = CheckId(REPORTING_COVERAGE.name, "status", "reporting_gap")
+    gaps = expect_empty(gap, emissions.reporting_gaps(products[REPORTING_COVERAGE]))
     return [
-        expect_empty(
-            CheckId(AIR_RELEASES.name, "key", "sound_history"),
-            history.violations(tables.history, RELEASE_KEY),
-        ),
+        works.warning_of(beyond.name),
+        *_history_audits(tables),
+        *_list_audits(tables),
+        *product_audits(products),
         expect_empty(
             CheckId(TOPIC_TRENDS.name, "works", "counts_every_work_once"),
             research.topic_count_differences(tables.countable_works, products[TOPIC_TRENDS]),
         ),
-        expect_empty(
-            CheckId(WORKS.name, "publication_year", "beyond_current_year"),
-            research.works_beyond_current_year(tables.works, tables.as_of),
-            warn_only=True,
-        ),
-        expect_empty(
-            CheckId(REPORTING_COVERAGE.name, "status", "reporting_gap"),
-            emissions.reporting_gaps(products[REPORTING_COVERAGE]),
-            warn_only=True,
-        ),
+        gaps.warning_of(gap.check_name),
     ]
 
 
@@ -72,3 +77,32 @@ def overlapping_values(air_releases: DataFrame) -> DataFrame:
     repeated = flag_repeats(air_releases, RELEASE_KEY).where("may_repeat")
     found = history.overlaps(repeated, RELEASE_KEY, "releases_kg")
     return found.withColumnsRenamed({"lowest": "min_kg", "highest": "max_kg"})
+
+
+def _list_audits(tables: StoredTables) -> list[Audit]:
+    countries, exits = tables.countries, tables.exits
+    return [
+        audit_table("reporting_countries", countries, countries.columns, COUNTRIES_CHECKS),
+        audit_table("reporting_exits", exits, exits.columns, EXITS_CHECKS),
+    ]
+
+
+def _history_audits(tables: StoredTables) -> list[Audit]:
+    """The checks of the history, of its current values, and of its soundness, in two passes."""
+    unsound = CheckId(AIR_RELEASES.name, "key", "sound_history")
+    of_current = row_rules(CURRENT_RELEASES, CURRENT_RELEASES_CHECKS)
+    of_rows = {
+        **row_rules(AIR_RELEASES.name, AIR_RELEASES.checks),
+        **{check: F.isnull(history.VALID_TO) & rule for check, rule in of_current.items()},
+        unsound: history.holds_no_version(),
+    }
+    of_keys = {
+        CheckId(CURRENT_RELEASES, "key", "unique"): ~any_of(map(F.isnull, RELEASE_KEY)),
+        unsound: F.lit(True),
+    }
+    coded = tables.history.join(tables.countries, "country_name", "left")
+    doubled = history.doubled_keys(tables.history, RELEASE_KEY)
+    return [
+        audit_rows(coded, of_rows, [*AIR_RELEASES.key, history.VALID_TO, "country_name"]),
+        audit_rows(doubled, of_keys, doubled.columns),
+    ]

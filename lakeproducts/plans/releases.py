@@ -4,6 +4,7 @@ The inputs are the allow-listed text rows of `sources.register`.
 """
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from lakeproducts.functions.flags import any_of
 from lakeproducts.functions.text import blank_to_null, finite_decimal, whole_number
 from lakeproducts.operators.history import current_rows, release_differences
 from lakeproducts.operators.repeats import flag_repeats
+from lakeproducts.operators.skew import counted_lookup
 from lakeproducts.schemas import RELEASE, RELEASE_KEY, RELEASE_VALUES
 from lakeproducts.sources.register import AIR
 from lakeproducts.storage.scratch import stash
@@ -41,6 +43,12 @@ class Release:
     folder: str
 
 
+def version_of(folder: str) -> int | None:
+    """The version in the name of a tabular release; None for any other name."""
+    match = re.match(RELEASE_FOLDER.replace(r"\z", r"\Z"), folder)
+    return int(match[_NAME_PARTS.index("version") + 1]) if match else None
+
+
 def tabular_releases(folders: DataFrame) -> list[Release]:
     """The releases by ascending version; of folders that share one, the smallest name.
 
@@ -126,11 +134,12 @@ def faulty_rows(rows: DataFrame) -> DataFrame:
     conflicts = (
         suspects.where("fault IS NULL")
         .groupBy(*_FOLDER_KEY)
-        .agg(F.when(_values_differ(), CONFLICT).alias("key_fault"))
+        .agg(F.when(_values_differ(), CONFLICT).alias("key_fault"), F.count("*").alias("rows"))
         .where("key_fault IS NOT NULL")
     )
     return (
-        suspects.join(stash(conflicts).join_side(), _FOLDER_KEY, "left")
+        counted_lookup(conflicts, _FOLDER_KEY, "rows")
+        .joined_to(suspects, "left")
         .selectExpr(
             "release_folder",
             "coalesce(fault, key_fault) AS fault",

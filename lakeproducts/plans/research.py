@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.functions.arrays import distinct_present, has_elements
 from lakeproducts.functions.flags import is_true
-from lakeproducts.functions.numbers import DECIMALS, share
+from lakeproducts.functions.numbers import mean_of, share
 from lakeproducts.operators.compare import differences
 
 # The stored columns that decide whether a work counts, and those that `work_countries` reads too.
@@ -49,7 +49,7 @@ def staged_works(works: DataFrame, as_of: date) -> DataFrame:
         "country_codes",
         "institution_ids",
         is_true(F.col("publication_date") > as_of).alias("is_future_dated"),
-        is_true(_is_beyond_year(as_of)).alias("is_beyond_current_year"),
+        is_true(is_beyond_year(as_of)).alias("is_beyond_current_year"),
         "updated_date",
         "source",
     )
@@ -67,7 +67,7 @@ def countable_works(works: DataFrame, as_of: date) -> DataFrame:
 
 def works_beyond_current_year(works: DataFrame, as_of: date) -> DataFrame:
     """The works dated in a later year than `as_of`, most likely by mistake."""
-    beyond = works.where(_is_beyond_year(as_of))
+    beyond = works.where(is_beyond_year(as_of))
     return beyond.selectExpr("id AS work_id", "publication_date", "type AS work_type")
 
 
@@ -97,7 +97,7 @@ def works_by_country_year(countable: DataFrame) -> DataFrame:
             tagged.alias("sdg_tagged_works"),
             share(tagged, works).alias("sdg_tagged_share"),
             F.sum("cited_by_count").alias("citations"),
-            F.round(F.avg("fwci"), DECIMALS).alias("mean_fwci"),
+            mean_of("fwci").alias("mean_fwci"),
         )
     )
 
@@ -139,5 +139,6 @@ def product_year() -> Column:
     return F.col("publication_year").cast("bigint").alias("publication_year")
 
 
-def _is_beyond_year(as_of: date) -> Column:
+def is_beyond_year(as_of: date) -> Column:
+    """Whether a stored work is dated in a later year than `as_of`; null without a year."""
     return F.col("publication_year") > as_of.year

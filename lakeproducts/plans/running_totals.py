@@ -4,25 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from lakeproducts.functions.numbers import DECIMALS
+from lakeproducts.functions.numbers import EXACT_SUM, exact_part, outsized_part, rounded_mean
 from lakeproducts.plans.research import countable_works, product_year, work_countries
-from lakeproducts.schemas import BIGINT, STRING, struct
+from lakeproducts.schemas import BIGINT, DOUBLE, STRING, struct
 
 CELL = ["country_code", "publication_year"]
 
-# Impact is summed as a decimal: adding and taking back doubles would leave a residue that
-# depends on how the changes were batched.
-_SUMS = struct(
-    works=BIGINT,
-    open_access_works=BIGINT,
-    sdg_tagged_works=BIGINT,
-    citations=BIGINT,
-    fwci_works=BIGINT,
-    fwci_sum=DecimalType(38, 20),
-)
-TOTALS = struct(struct(country_code=STRING, publication_year=BIGINT), _SUMS)
+_COUNTS = struct(works=BIGINT, open_access_works=BIGINT, sdg_tagged_works=BIGINT, citations=BIGINT)
+_SUMS = struct(_COUNTS, fwci_works=BIGINT, fwci_sum=EXACT_SUM)
+
+# Doubles cannot be taken back from a sum exactly. So an impact too large for the decimal sum is
+# never added to another: each such value has a row of its own, which counts its works.
+TOTALS = struct(struct(country_code=STRING, publication_year=BIGINT, outsized_fwci=DOUBLE), _SUMS)
 
 
 def initial(works: DataFrame, as_of: date) -> DataFrame:
@@ -38,8 +32,9 @@ def updated(totals: DataFrame, removed: DataFrame, added: DataFrame, as_of: date
 
 def figures(totals: DataFrame) -> DataFrame:
     """The totals as readers see them, with the mean impact in place of its sum and count."""
-    mean = F.round(F.try_divide("fwci_sum", "fwci_works"), DECIMALS).cast("double")
-    return totals.withColumn("mean_fwci", mean).drop("fwci_works", "fwci_sum")
+    mean = rounded_mean(F.col("fwci_sum"), F.col("outsized_fwci"), F.col("fwci_works"))
+    counts = (F.sum(name).alias(name) for name in _COUNTS.names)
+    return totals.groupBy(CELL).agg(*counts, mean.alias("mean_fwci"))
 
 
 def _contributions(works: DataFrame, as_of: date, taken_back: bool = False) -> DataFrame:
@@ -49,14 +44,15 @@ def _contributions(works: DataFrame, as_of: date, taken_back: bool = False) -> D
         "sdg_tagged_works": F.col("has_sdg"),
         "citations": F.col("cited_by_count"),
         "fwci_works": F.isnotnull("fwci"),
-        "fwci_sum": F.col("fwci"),
+        "fwci_sum": exact_part("fwci"),
     }
     typed = {field.name: parts[field.name].cast(field.dataType) for field in _SUMS}
     signed = [(-part if taken_back else part).alias(name) for name, part in typed.items()]
+    outsized = outsized_part("fwci").alias("outsized_fwci")
     counted = work_countries(countable_works(works, as_of))
-    return counted.select("country_code", product_year(), *signed)
+    return counted.select("country_code", product_year(), outsized, *signed)
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _SUMS.names]
-    return contributions.groupBy(CELL).agg(*sums).where("works > 0")
+    return contributions.groupBy(*CELL, "outsized_fwci").agg(*sums).where("works > 0")

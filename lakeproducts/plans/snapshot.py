@@ -13,10 +13,6 @@ from lakeproducts.storage.scratch import stash
 # The subfield that the lake keeps unless a load is given another: polymers and plastics.
 SUBFIELD = "https://works.example/subfields/2507"
 
-# Unrelated works are filtered out before a merge only within both of these limits.
-RARE_SCOPE_SHARE = 0.25
-MAX_RELATED_IDS = 2_000_000
-
 
 def is_in_scope(subfield: str = SUBFIELD) -> Column:
     """Whether a nested work's primary topic lies in `subfield`; false if any level is null."""
@@ -55,19 +51,6 @@ def relevant_changes(snapshot: DataFrame, works: DataFrame, subfield: str = SUBF
     return flatten(marked.where(is_in_scope(subfield) | F.col("is_stored")), subfield)
 
 
-def without_unrelated(snapshot: DataFrame, works: DataFrame, subfield: str = SUBFIELD) -> DataFrame:
-    """Spare a merge the works that are neither stored nor in scope in any version, if that pays.
-
-    It does if they are most of the snapshot, as with one subfield of hundreds, and the others' ids
-    are few enough to broadcast. Otherwise all rows stay, and the merge ignores them itself.
-    """
-    rows, in_scope = snapshot.agg(F.count("*"), F.count_if(is_in_scope(subfield))).first()
-    if in_scope >= rows * RARE_SCOPE_SHARE or in_scope + works.count() > MAX_RELATED_IDS:
-        return snapshot
-    related = snapshot.where(is_in_scope(subfield)).select("id").union(works.select("id"))
-    return snapshot.join(F.broadcast(related), "id", "left_semi")
-
-
 def deletions_since(deleted_works: DataFrame, watermark: str) -> DataFrame:
     """The entries of the publisher's cumulative list that no earlier load has applied."""
     return deleted_works.where(F.col("deleted_date") > watermark).withColumnRenamed("work_id", "id")

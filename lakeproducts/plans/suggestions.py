@@ -9,9 +9,6 @@ from lakeproducts.operators.cluster import cluster_sets
 from lakeproducts.operators.history import current_rows
 from lakeproducts.storage.scratch import stash
 
-WORD_BUCKETS = 2**15
-POLLUTANT_BUCKETS = 2**12
-
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -28,7 +25,7 @@ def topic_suggestions(works: DataFrame, last_training_year: int = 2023) -> DataF
         "publication_year",
     )
     teaches = F.isnotnull("label") & (F.col("publication_year") <= last_training_year)
-    suggested = suggest_labels(titled.where(teaches), titled.where(~is_true(teaches)), WORD_BUCKETS)
+    suggested = suggest_labels(titled.where(teaches), titled.where(~is_true(teaches)))
     return suggested.selectExpr(
         "id", "label AS known_topic_id", "suggestion AS suggested_topic_id", "confidence"
     )
@@ -56,9 +53,7 @@ def sector_suggestions(history: DataFrame, established_before: int = 2015) -> Da
         {"pollutants": "tokens", "sector_code": "label"}
     )
     teaches = F.isnotnull("label") & (F.col("first_year") < established_before)
-    suggested = suggest_labels(
-        facilities.where(teaches), facilities.where(~teaches), POLLUTANT_BUCKETS
-    )
+    suggested = suggest_labels(facilities.where(teaches), facilities.where(~teaches))
     return suggested.selectExpr(
         "facility_id",
         "label AS known_sector_code",

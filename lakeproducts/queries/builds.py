@@ -1,11 +1,15 @@
 """The jobs that produce everything at once."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts.catalog import RESEARCH_VS_EMISSIONS
 from lakeproducts.jobs.products_build import build_products
-from lakeproducts.jobs.refresh import refresh
+from lakeproducts.jobs.readers import expose_products, probe_views
+from lakeproducts.jobs.refresh import Refresh, refresh
 from lakeproducts.queries.context import Context
+from lakeproducts.storage.lake import Lake
 
 
 def products_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +22,25 @@ def products_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared product after running all three loads and the product build."""
     data = Context(spark, data_dir)
-    done = refresh(
-        data.sandbox(works=True, history=True),
-        data.snapshot_release,
-        data.path("feed_records"),
-        data.path("release_rows"),
-        data.country_lists,
-        data.state.today,
-    )
+    done = _refresh(data, data.sandbox(works=True, history=True))
     return done.build.publications[RESEARCH_VS_EMISSIONS].rows
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new SQL session sees of the eight tables after a build, and after a full refresh."""
+    data = Context(spark, data_dir)
+    lake, prefix = data.sandbox(works=True, history=True), f"sandbox_{uuid4().hex}_"
+    try:
+        expose_products(lake, prefix)
+        build_products(lake, data.country_lists, data.state.today)
+        first = probe_views(spark, prefix).selectExpr("1 AS build", "*")
+        _refresh(data, lake)
+        return first.union(probe_views(spark, prefix).selectExpr("2", "*"))
+    finally:
+        for schema in spark.catalog.listDatabases(f"{prefix}*"):
+            spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
+
+
+def _refresh(data: Context, lake: Lake) -> Refresh:
+    feed, register = data.path("feed_records"), data.path("release_rows")
+    return refresh(lake, data.snapshot_release, feed, register, data.country_lists, data.state.today)

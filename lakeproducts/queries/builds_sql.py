@@ -1,6 +1,14 @@
 """The outcome of a whole build and of a whole refresh in DuckDB's SQL."""
 
-from lakeproducts.queries.products_sql import ALL_PRODUCTS, both_domains
+from lakeproducts.queries.products_sql import (
+    AIR_RELEASE_REVISIONS,
+    ALL_PRODUCTS,
+    TOPIC_TRENDS,
+    both_domains,
+    by_country_year,
+    chemical_sector_of,
+    coverage_of,
+)
 from lakeproducts.queries.quality_sql import PRODUCT_CHECKS
 from lakeproducts.queries.register_sql import RELEASE_LOAD
 from lakeproducts.queries.works_sql import REFRESHED_WORKS
@@ -32,3 +40,43 @@ FROM built"""
 FULL_REFRESH = f"""
 WITH new_works AS ({REFRESHED_WORKS}), new_history AS ({RELEASE_LOAD})
 {both_domains("new_works", "new_history")}"""
+
+
+def _seen_after(build: int, works: str, history: str) -> str:
+    """The tables as built from the relations `works` and `history`, and which may be published."""
+    chemical = chemical_sector_of(history)
+    is_whole = f"NOT EXISTS (FROM ({chemical}) WHERE country_code IS NULL)"
+    of_works, of_history = ["research.works"], ["sustainability.air_releases"]
+    both = ["research.works_by_country_year", "sustainability.chemical_sector_by_country_year"]
+    trends = f"WITH works AS (FROM {works}) FROM ({TOPIC_TRENDS})"
+    revisions = f"WITH air_releases AS (FROM {history}) FROM ({AIR_RELEASE_REVISIONS})"
+    tables = [
+        (*of_works, f"FROM {works}", [], "true"),
+        (*of_history, f"FROM {history}", [], "true"),
+        (both[0], by_country_year(works), of_works, "true"),
+        ("research.topic_trends", trends, of_works, "true"),
+        (both[1], chemical, of_history, is_whole),
+        ("sustainability.air_release_revisions", revisions, of_history, "true"),
+        ("sustainability.reporting_coverage", coverage_of(history), of_history, "true"),
+        ("products.research_vs_emissions", both_domains(works, history), both, is_whole),
+    ]
+    return " UNION ALL ".join(
+        f"""SELECT {build} AS build, '{name}' AS table_name, {accepted} AS accepted,
+                   (SELECT count(*) FROM ({rows})) AS row_count,
+                   (SELECT list_sort(json_keys(to_json(struct_pack(*COLUMNS(t.*)))))
+                    FROM (SELECT 1) LEFT JOIN ({rows}) t ON false) AS column_names,
+                   {upstream}::VARCHAR[] AS upstream_products"""
+        for name, rows, upstream, accepted in tables
+    )
+
+
+PRODUCT_CATALOG = f"""
+WITH old_works AS (FROM works), old_history AS (FROM air_releases),
+new_works AS (SELECT *, NULL AS loaded_at FROM ({REFRESHED_WORKS})),
+new_history AS (SELECT *, NULL AS loaded_at FROM ({RELEASE_LOAD}))
+SELECT build, table_name, bool_or(accepted) OVER so_far AS available,
+       max_by(row_count, build) FILTER (accepted) OVER so_far AS row_count,
+       if(available, column_names, NULL) AS column_names, upstream_products
+FROM ({_seen_after(1, "old_works", "old_history")}
+      UNION ALL {_seen_after(2, "new_works", "new_history")})
+WINDOW so_far AS (PARTITION BY table_name ORDER BY build)"""

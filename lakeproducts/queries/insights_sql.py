@@ -43,15 +43,18 @@ FROM members a JOIN members b ON a.id = b.id AND a.country < b.country
 GROUP BY 1, 2, 3"""
 
 FACILITY_TURNOVER = """
+WITH reports AS (
+    SELECT *, dense_rank() OVER (PARTITION BY country_name ORDER BY reporting_year) AS nth,
+           reporting_year = max(reporting_year) OVER (PARTITION BY country_name) AS is_latest
+    FROM (SELECT DISTINCT country_name, facility_id, reporting_year
+          FROM air_releases WHERE valid_to_version IS NULL))
 SELECT country_name, reporting_year, count(*) AS facilities,
-       count(*) - count(previous) AS first_time,
-       count(*) FILTER (previous < reporting_year - 1) AS back_after_gap,
-       count(*) - count(next) AS last_time
-FROM (SELECT *, lag(reporting_year) OVER years AS previous, lead(reporting_year) OVER years AS next
-      FROM (SELECT DISTINCT country_name, facility_id, reporting_year
-            FROM air_releases WHERE valid_to_version IS NULL)
-      WINDOW years AS (PARTITION BY country_name, facility_id ORDER BY reporting_year))
-GROUP BY 1, 2"""
+       if(nth = 1, NULL, count(*) - count(previous)) AS first_time,
+       count(*) FILTER (previous < nth - 1) AS back_after_gap,
+       if(is_latest, NULL, count(*) - count(next)) AS last_time
+FROM (SELECT *, lag(nth) OVER years AS previous, lead(nth) OVER years AS next FROM reports
+      WINDOW years AS (PARTITION BY country_name, facility_id ORDER BY nth))
+GROUP BY 1, 2, nth, is_latest"""
 
 EXACT_INSTITUTIONS = f"""
 SELECT topic_id, publication_year, count(DISTINCT id) AS works,

@@ -6,6 +6,13 @@ def rounded_share(part: str, whole: str) -> str:
     return f"((20000 * ({part}) + ({whole})) // (2 * ({whole})) / 10000)"
 
 
+def rounded_mean(value: str) -> str:
+    """The mean of `value` rounded half up to four decimals, in exact integer arithmetic."""
+    total = f"sum(round({value} * 1e12)::HUGEINT)"
+    whole = f"nullif(count({value}), 0)::HUGEINT * 1000000000000"
+    return f"sign({total}) * {rounded_share(f'abs({total})', whole)}"
+
+
 def countable(works: str = "works") -> str:
     """The rows of the relation `works` that the products count."""
     return f"""(
@@ -31,7 +38,7 @@ def by_country_year(works: str = "works") -> str:
            {rounded_share("open_access_works", "count(*)")} AS open_access_share,
            count(*) FILTER (has_sdg) AS sdg_tagged_works,
            {rounded_share("sdg_tagged_works", "count(*)")} AS sdg_tagged_share,
-           sum(cited_by_count)::BIGINT AS citations, round(avg(fwci), 4) AS mean_fwci
+           sum(cited_by_count)::BIGINT AS citations, {rounded_mean("fwci")} AS mean_fwci
     FROM ({countries_of(works)})
     GROUP BY 1, 2"""
 

@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeproducts.jobs import recovery, samples
+from lakeproducts.jobs import samples
 from lakeproducts.jobs.release_landing import land_newest_release, preview_newest_release
 from lakeproducts.jobs.release_load import load_release, replay_account, replay_releases
 from lakeproducts.operators import history
@@ -52,13 +52,6 @@ def release_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.history.read().drop("loaded_at")
 
 
-def release_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three attempts at the release load, the first stopped just before its version is stored."""
-    data = Context(spark, data_dir)
-    root = str(data.sandbox(history=True).root)
-    return recovery.drill_release_load(spark, root, data.path("release_rows"))
-
-
 def release_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every pending release in order, and say what each did to the history."""
     data = Context(spark, data_dir)

@@ -198,14 +198,19 @@ FROM stated LEFT JOIN stated earlier
     AND earlier.reporting_year = stated.reporting_year"""
 
 REVISION_SUMMARY = f"""
-SELECT revised_in_version, pollutant,
-       count(*) FILTER (change_type = 'revised' AND differs) AS restated,
-       count(*) FILTER (change_type = 'revised' AND NOT differs) AS reclassified,
-       count(*) FILTER (change_type = 'withdrawn') AS withdrawn,
-       ifnull(sum(moved) FILTER (moved > 0), 0) AS tonnes_added,
-       ifnull(-sum(moved) FILTER (moved < 0), 0) AS tonnes_removed
-FROM (SELECT *, previous_releases_kg IS DISTINCT FROM revised_releases_kg AS differs,
-             ifnull(revised_releases_kg / 1000, 0) - ifnull(previous_releases_kg / 1000, 0) AS moved
+SELECT revised_in_version, pollutant, count(*) FILTER (kind = 'restated') AS restated,
+       count(*) FILTER (kind = 'reclassified') AS reclassified,
+       count(*) FILTER (kind = 'withheld') AS withheld,
+       count(*) FILTER (kind = 'disclosed') AS disclosed,
+       count(*) FILTER (kind = 'withdrawn') AS withdrawn,
+       ifnull(sum(new - old) FILTER (new > old), 0) AS tonnes_added,
+       ifnull(sum(old - new) FILTER (new < old), 0)
+           + ifnull(sum(old) FILTER (kind = 'withdrawn'), 0) AS tonnes_removed
+FROM (SELECT *, previous_releases_kg / 1000 AS old, revised_releases_kg / 1000 AS new,
+             CASE WHEN change_type = 'withdrawn' THEN 'withdrawn'
+                  WHEN old IS NOT DISTINCT FROM new THEN 'reclassified'
+                  WHEN new IS NULL THEN 'withheld' WHEN old IS NULL THEN 'disclosed'
+                  ELSE 'restated' END AS kind
       FROM ({AIR_RELEASE_REVISIONS}))
 GROUP BY 1, 2"""
 

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeproducts.jobs.products_build import publish_products, rows_as_built
-from lakeproducts.jobs.report_build import REPORTED_PRODUCTS, section_sizes, write_report
+from lakeproducts.jobs.products_build import publish_products, stored_tables
+from lakeproducts.jobs.report_build import build_report, section_sizes
 from lakeproducts.plans import findings, report, research, shared
 from lakeproducts.queries.context import Context
 
 
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the products, write the report from them, and count each written section's rows."""
+    """Publish the products, write the report from them, and count each written section's rows."""
     data = Context(spark, data_dir)
-    lake = data.sandbox()
-    products = rows_as_built(publish_products(lake, data.tables, REPORTED_PRODUCTS))
-    path = write_report(lake, data.tables, products, str(lake.root / "reports"))
+    lake, today = data.sandbox(works=True, history=True), data.state.today
+    publish_products(lake, stored_tables(lake, data.country_lists, today))
+    path = build_report(lake, data.country_lists, today, str(lake.root / "reports"))
     return section_sizes(spark, path)
 
 

@@ -106,17 +106,20 @@ FROM (SELECT 'volume' AS finding, NULL::VARCHAR AS subject, works_base_year::DOU
       SELECT 'emissions', NULL, before_tonnes, after_tonnes, change FROM ({LIKE_FOR_LIKE_CO2}))
 WHERE value_before IS NOT NULL AND value_after IS NOT NULL"""
 
+_HAS_EMISSIONS = f"""NOT EXISTS (
+    FROM ({CHEMICAL_SECTOR_BY_COUNTRY_YEAR}) WHERE country_code IS NULL)"""
+
 _SECTIONS = {
     "report_overview": REPORT_OVERVIEW,
     "top_countries": TOP_COUNTRIES,
     "open_access_by_year": OPEN_ACCESS_BY_YEAR,
-    "latest_year_scatter": LATEST_YEAR_SCATTER,
+    "latest_year_scatter": f"FROM ({LATEST_YEAR_SCATTER}) WHERE {_HAS_EMISSIONS}",
     "topic_shift": TOPIC_SHIFT,
-    "emissions_by_year": EMISSIONS_BY_YEAR,
-    "like_for_like_co2": LIKE_FOR_LIKE_CO2,
+    "emissions_by_year": f"FROM ({EMISSIONS_BY_YEAR}) WHERE {_HAS_EMISSIONS}",
+    "like_for_like_co2": f"FROM ({LIKE_FOR_LIKE_CO2}) WHERE {_HAS_EMISSIONS}",
     "coverage_by_name": COVERAGE_BY_NAME,
     "coverage_gap_spans": COVERAGE_GAP_SPANS,
-    "headline_findings": FINDING_FIGURES,
+    "headline_findings": f"FROM ({FINDING_FIGURES}) WHERE finding != 'emissions' OR {_HAS_EMISSIONS}",
 }
 
 REPORT_BUILD = " UNION ALL ".join(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeproducts import catalog
-from lakeproducts.jobs import feed_load, recovery, refresh, samples
+from lakeproducts.jobs import feed_load, refresh, samples
 from lakeproducts.jobs import snapshot_load as snapshot_job
 from lakeproducts.jobs.publish import publish
 from lakeproducts.plans import feed, research, snapshot
@@ -24,13 +24,6 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.works.read().drop("loaded_at")
 
 
-def snapshot_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three attempts at the snapshot load, the first stopped just before its watermark moves."""
-    data = Context(spark, data_dir)
-    root = str(data.sandbox(works=True).root)
-    return recovery.drill_snapshot_load(spark, root, data.snapshot_release)
-
-
 def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the works that the publisher deleted since the watermark, and list them."""
     data = Context(spark, data_dir)

@@ -74,7 +74,7 @@ _TODAYS_FEED = _newest(
 )
 
 # `state` has, for every day and every id of the feed, what the table holds after that day.
-_DAY_BY_DAY = f"""
+DAY_BY_DAY = f"""
 WITH RECURSIVE daily AS (
     SELECT *, dense_rank() OVER (ORDER BY fetch_date) AS day
     FROM ({_newest(_TYPED_FEED, "id, fetch_date")})),
@@ -92,13 +92,13 @@ state(day, id, is_held, version, taken_on, action) AS (
           FROM state LEFT JOIN daily ON daily.id = state.id AND daily.day = state.day + 1
           WHERE state.day < (SELECT max(day) FROM daily)))"""
 
-ALL_FETCHES_APPLIED = f"""{_DAY_BY_DAY},
+ALL_FETCHES_APPLIED = f"""{DAY_BY_DAY},
 taken AS (
     SELECT * EXCLUDE (fetch_date, day) FROM daily
     SEMI JOIN (SELECT id, max(taken_on) AS day FROM state GROUP BY id) USING (id, day))
 {_STORED} ANTI JOIN taken USING (id) UNION ALL BY NAME SELECT * FROM taken"""
 
-FEED_CATCH_UP = f"""{_DAY_BY_DAY}
+FEED_CATCH_UP = f"""{DAY_BY_DAY}
 SELECT fetch_date, records, count(*) FILTER (action = 'insert') AS inserted,
        count(*) FILTER (action = 'update') AS updated,
        count(*) FILTER (action = 'keep') AS unchanged,

@@ -1,11 +1,11 @@
 """Reading a source by its declared schema, in the format that its name tells."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lakeproducts.errors import SourceFormatError
 from lakeproducts.storage.files import Location
@@ -27,17 +27,24 @@ def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return format_of(path).read(spark, [path], schema)
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like `read_source`, for input that changes a table: Parquet must have every column."""
+def read_checked(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Like `read_source`, for input that changes a table: Parquet must pass `require_fields`."""
     if format_of(path) is PARQUET:
-        require_columns(spark, path, schema.names)
+        require_fields(spark, path, schema, optional)
     return read_source(spark, path, schema)
 
 
-def require_columns(spark: SparkSession, parquet_path: str, names: Iterable[str]) -> None:
-    """Fail unless the files have these columns. By a declared schema, one missing reads as null."""
-    present = spark.read.parquet(parquet_path).columns
-    missing = [name for name in names if name not in present]
+def require_fields(
+    spark: SparkSession, parquet_path: str, schema: StructType, optional: Collection[str] = ()
+) -> None:
+    """Fail unless the files have every field of `schema`, however deeply nested, but `optional`.
+
+    By a declared schema, a missing one would silently read as null.
+    """
+    present = {*_leaves(spark.read.parquet(parquet_path).schema), *optional}
+    missing = [leaf for leaf in _leaves(schema) if leaf not in present]
     if missing:
         raise SourceFormatError(f"{parquet_path} has no column {', '.join(missing)}")
 
@@ -57,6 +64,16 @@ def stream_source(
     return format_of(path).read_stream(spark, watched, schema, files_per_batch)
 
 
+def _leaves(data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _leaves(field.dataType, (*path, field.name.lower()))
+    elif isinstance(data_type, ArrayType):
+        yield from _leaves(data_type.elementType, path)
+    else:
+        yield ".".join(path)
+
+
 def _as_pattern(path: str) -> str:
     """A glob that matches only `path`: a file stream takes folders and patterns, not files."""
     return re.sub(r"([^/]+)\Z", r"{\1}", path)

@@ -8,15 +8,18 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
 from lakeproducts.errors import SourceFormatError
-from lakeproducts.schemas import STRING, struct
+from lakeproducts.schemas import BIGINT, STRING, struct
 from lakeproducts.session import concurrently, frame_of
 from lakeproducts.sources.files import stream_source
 from lakeproducts.storage.files import Location
-from lakeproducts.storage.formats import CSV
+from lakeproducts.storage.formats import CSV, FILE_LISTING
 
 AIR = "AIR"
 
@@ -37,6 +40,9 @@ RAW_ROWS = struct(
     release_folder=STRING, target_release=STRING, **dict.fromkeys(PUBLISHED_NAMES.values(), STRING)
 )
 
+# How Spark tells a flaw of a CSV file from a failure of the cluster.
+_PARSER_COMPLAINTS = ("MALFORMED_", "CSV header does not conform", "CSV header is not equal")
+
 
 class Register(Protocol):
     """Where releases come from."""
@@ -92,17 +98,44 @@ class RegisterFolders:
         nothing = allow_listed(frame_of(self._spark, [], RAW_ROWS))
         return reduce(DataFrame.union, concurrently(self._spark, reads), nothing)
 
-    def _read(self, folder: str) -> DataFrame:
+    def among(self, arrivals: DataFrame) -> list[str]:
+        """The folders that a batch of `stream_folder_names` names."""
+        named = {row.folder for row in arrivals.distinct().collect()}
+        return [name for name, path in self._paths.items() if path.rpartition("/")[2] in named]
+
+    def count_records(self, folder: str, strict: bool = True) -> int:
+        """A folder's records. If `strict`, a missing column or a malformed record is an error."""
+        if not strict:
+            return self._raw(folder, mode="PERMISSIVE", enforceSchema="true").count()
+        rows = self._read(folder)
+        try:
+            # A bare count would not parse the records.
+            return rows.agg(F.count("*"), F.count("facility_id")).first()[0]
+        except (Py4JJavaError, PySparkException) as error:
+            if not any(complaint in str(error) for complaint in _PARSER_COMPLAINTS):
+                raise
+            raise SourceFormatError(f"{folder} has a malformed record or header") from None
+
+    def _raw(self, folder: str, **options: str) -> DataFrame:
         # Left to detect the line end, the parser would also rewrite those inside quoted fields.
-        raw = self._spark.read.csv(self._paths[folder], lineSep=self._line_end, **CSV.read_options)
+        options = {**CSV.read_options, "lineSep": self._line_end, **options}
+        return self._spark.read.csv(self._paths[folder], **options)
+
+    def _read(self, folder: str) -> DataFrame:
+        raw = self._raw(folder)
         if any("\n" in name or "\r" in name for name in raw.columns):
             raise SourceFormatError(f"the lines of {folder} do not end in {self._line_end!r}")
         return allow_listed(raw.withColumn("release_folder", F.lit(folder)))
 
 
+def is_row_table(path: str) -> bool:
+    """Whether a path names Parquet files of raw rows, by ending in `.parquet`, or CSV folders."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def open_register(spark: SparkSession, path: str) -> Register:
-    """A path ending in `.parquet` is a table of raw rows; any other holds CSV folders."""
-    if path.rstrip("/").endswith(".parquet"):
+    """The register at `path`, in either of its layouts."""
+    if is_row_table(path):
         return RegisterTable(spark.read.parquet(path))
     return RegisterFolders(spark, path)
 
@@ -112,6 +145,13 @@ def stream_register(spark: SparkSession, path: str) -> DataFrame:
     return stream_source(spark, path, RAW_ROWS)
 
 
+def stream_folder_names(spark: SparkSession, root: str) -> DataFrame:
+    """For each file that arrives below `root`, the name of its `folder`. No file is opened."""
+    listing = struct(path=STRING, modificationTime=TimestampType(), length=BIGINT)
+    files = FILE_LISTING.read_stream(spark, root, struct(listing, content=BinaryType()))
+    return files.select(F.split_part("path", F.lit("/"), F.lit(-2)).alias("folder"))
+
+
 def allow_listed(raw: DataFrame) -> DataFrame:
     """Keep the columns that a release is loaded from, under their landing names.
 

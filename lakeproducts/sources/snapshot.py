@@ -1,13 +1,15 @@
 """The publisher's snapshot of all works: Parquet, one partition per day of last change."""
 
 import json
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeproducts.dates import iso_day
 from lakeproducts.schemas import SNAPSHOT_WORKS
-from lakeproducts.sources.files import read_checked, require_columns
+from lakeproducts.session import concurrently
+from lakeproducts.sources.files import read_checked, require_fields
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.formats import PARQUET
 
@@ -31,21 +33,33 @@ def read_snapshot(spark: SparkSession, path: str, after: str | None, until: str)
     iso_day(until)
     if after is not None and iso_day(after) >= until:
         raise ValueError(f"no partition can be after {after} and not after {until}")
-
-    def in_range(day: str | Column) -> bool | Column:
-        return day <= until if after is None else (day > after) & (day <= until)
-
     folders = Location(spark, path).folders(_PARTITION_FOLDERS)
     if folders:
-        return _read_folders(spark, [each for each in folders if in_range(each.partition_value)])
-    return read_checked(spark, path, SNAPSHOT_WORKS).where(in_range(F.col("partition_date")))
+        wanted = [folder for folder in folders if _in_range(folder.partition_value, after, until)]
+        return _read_folders(spark, list(map(str, wanted)))
+    rows = read_checked(spark, path, SNAPSHOT_WORKS)
+    return rows.where(_in_range(F.col("partition_date"), after, until))
+
+
+def snapshot_bytes(spark: SparkSession, path: str, after: str | None, until: str) -> int:
+    """The size of the files that `read_snapshot` opens for the same range."""
+    root = Location(spark, path)
+    folders = root.folders(_PARTITION_FOLDERS)
+    wanted = [folder for folder in folders if _in_range(folder.partition_value, after, until)]
+    return sum(place.size()[1] for place in (wanted if folders else [root]))
 
 
-def _read_folders(spark: SparkSession, folders: list[Location]) -> DataFrame:
-    """Bypasses partition discovery, which would put a folder's day into `updated_date`."""
-    rows = PARQUET.read(spark, list(map(str, folders)), SNAPSHOT_WORKS, recursiveFileLookup="true")
-    if not folders:
-        return rows
-    require_columns(spark, str(folders[-1]), rows.drop("partition_date").columns)
+def _in_range(day: str | Column, after: str | None, until: str) -> bool | Column:
+    return day <= until if after is None else (day > after) & (day <= until)
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Bypasses partition discovery, which would put a folder's day into `updated_date`.
+
+    Each folder is checked, as a work without its subfield would be taken to have left the scope.
+    """
+    check = partial(require_fields, spark, schema=SNAPSHOT_WORKS, optional=["partition_date"])
+    concurrently(spark, [partial(check, folder) for folder in folders])
+    rows = PARQUET.read(spark, folders, SNAPSHOT_WORKS, recursiveFileLookup="true")
     day = F.substring(F.substring_index("_metadata.file_path", "_date=", -1), 1, len("yyyy-MM-dd"))
-    return rows.withColumn("partition_date", day)
+    return rows.withColumn("partition_date", day) if folders else rows

@@ -119,9 +119,13 @@ class FreshLocation(Location):
     def __exit__(self, *_error: object) -> None:
         self.discard()
 
-    def discard(self) -> None:
-        """Remove whatever this run wrote here."""
-        self._fs.delete(self._path, True)
+    def new_part(self) -> "FreshLocation":
+        """A path inside this one, named so that Spark reads it along with the whole."""
+        return FreshLocation(self, prefix="part=p")
+
+    def discard(self, child: str | None = None) -> None:
+        """Remove whatever this run wrote here, or only in the folder `child`."""
+        self._fs.delete((self / child if child else self)._path, True)
 
     def discard_at_exit(self) -> None:
         """Create the folder, and have it removed when the Spark application ends."""

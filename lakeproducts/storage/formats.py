@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,13 +45,9 @@ class FileFormat:
         options = {**self.read_options, **limit, "maxFileAge": _ANY_AGE}
         return spark.readStream.load(path, self.source, schema, **options)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer for `rows` with the format's options."""
-        return rows.write.format(self.source).options(**self.write_options)
-
     def save(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write `rows` to `path`, which must not exist yet."""
-        self.writer(rows).partitionBy(*partition_by).save(path)
+        rows.write.partitionBy(*partition_by).save(path, self.source, **self.write_options)
 
     def write(
         self,
@@ -89,6 +85,8 @@ PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
 
+FILE_LISTING = FileFormat("binaryFile", {"recursiveFileLookup": "true"})
+
 # CSV as others write it, with whichever line end.
 CSV = FileFormat("csv", _STRICT_CSV)
 

@@ -1,4 +1,4 @@
-"""A version-ranged history whose closed rows are written once and never touched again."""
+"""A version-ranged history as a table."""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -8,74 +8,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.operators import history
-from lakeproducts.operators.history import CLOSED, KEPT, OPENED, STAND_IN
-from lakeproducts.storage.files import Location
-from lakeproducts.storage.formats import Written
+from lakeproducts.operators.history import CLOSED, OPENED, STAND_IN
+from lakeproducts.storage.files import FreshLocation, Location
+from lakeproducts.storage.formats import PARQUET, Written
 from lakeproducts.storage.scratch import join_side
-from lakeproducts.storage.table import BASE, Version, VersionedTable
+from lakeproducts.storage.table import Version, VersionedTable
 
-CURRENT = "current"
+# A version's properties: the last release that changed the table, and its rows by fate.
 HELD_RELEASE = "release"
+_FATES = "fates"
 
+_CLOSED_EARLIER = "closed_earlier"
 
-class HistoryTable(VersionedTable):
-    """The current rows in folders of their own, and a folder per release for those it closed.
 
-    Applying a release reads and rewrites the current rows only, however long the history is.
-    An adopted or compacted table holds both kinds in its base folder; once a release is applied,
-    only the closed rows there still count.
-    """
+class HistoryTable(VersionedTable):
+    """Applying a release shuffles the current rows only. Closed ones are copied where they lie."""
 
     def __init__(self, root: Location, schema: StructType, key: Sequence[str]):
         super().__init__(root, schema)
         self.key = list(key)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The whole history."""
-        version = version or self.current()
-        if CURRENT not in version.parts:
-            return self.scan(version.part(BASE))
-        closed = history.closed_rows(self.scan(version.part(BASE) + version.part(CLOSED)))
-        return closed.union(self.read_current(version))
-
     def read_current(self, version: Version | None = None) -> DataFrame:
         """The rows that are still valid."""
-        version = version or self.current()
-        return history.current_rows(self.scan(version.parts.get(CURRENT, version.part(BASE))))
+        return history.current_rows(self.read(version))
 
     def held_release(self) -> int:
         """The last release that changed the table, or 0."""
         return self.current().properties.get(HELD_RELEASE, 0)
 
+    def fates_of(self, number: int) -> Counter[str]:
+        """The rows by fate when release `number` changed the table, if it was the last to."""
+        properties = self.current().properties
+        return Counter(properties.get(_FATES) if properties.get(HELD_RELEASE) == number else None)
+
     def apply(self, release: DataFrame, number: int, **stamps: Column) -> Counter[str]:
         """Apply a release in one commit, or in none if it changes nothing; count rows by fate."""
         before = self.current()
-        current = self.read_current(before)
+        stored = self.read(before)
+        current, closed = history.current_rows(stored), history.closed_rows(stored)
         rows = history.rows_after_release(current, release, self.key, number, **stamps)
-        writes = [self._stage_by_fate(rows)]
-        fates = Counter(writes[0].measures)
-        if fates[STAND_IN]:
-            stand_ins = join_side(self.scan(_folders(writes, STAND_IN)), fates[STAND_IN])
-            repeated = history.rows_stood_in_for(current, stand_ins, self.key)
-            writes.append(self._stage_by_fate(repeated))
-            fates.update(writes[1].measures)
-
-        if fates[CLOSED] or fates[OPENED]:
-            parts = {
-                BASE: before.part(BASE),
-                CLOSED: before.part(CLOSED) + _folders(writes, CLOSED),
-                CURRENT: _folders(writes, KEPT) + _folders(writes, OPENED),
-            }
-            self.commit(before, parts, **{HELD_RELEASE: number})
-        else:
-            for written in writes:
-                written.folder.discard()
+        with self.next_folder(before) as folder:
+            first = self._by_fate(folder, rows.union(closed.select("*", F.lit(_CLOSED_EARLIER))))
+            fates = Counter(first.measures)
+            if fates[STAND_IN]:
+                part = f"fate={STAND_IN}"
+                written = PARQUET.read(self.spark, [str(first.folder / part)], self.schema)
+                stand_ins = join_side(written, fates[STAND_IN])
+                repeated = history.rows_stood_in_for(current, stand_ins, self.key)
+                fates.update(self._by_fate(folder, repeated).measures)
+                first.folder.discard(part)
+            if fates[CLOSED] or fates[OPENED]:
+                self.commit(before, folder.name, **{HELD_RELEASE: number, _FATES: dict(fates)})
+            else:
+                self.refresh_view()
         return fates
 
-    def _stage_by_fate(self, rows: DataFrame) -> Written:
+    def _by_fate(self, folder: FreshLocation, rows: DataFrame) -> Written:
         counts = {fate: F.count_if(F.col("fate") == fate) for fate in history.FATES}
-        return self.stage(rows, ["fate"], **counts)
-
-
-def _folders(writes: Sequence[Written], fate: str) -> list[str]:
-    return [f"{written.folder.name}/fate={fate}" for written in writes if written.measures[fate]]
+        return self.fill(folder.new_part(), rows, ["fate"], **counts)

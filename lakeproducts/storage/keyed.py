@@ -1,112 +1,49 @@
-"""A table with one row per key, where an upsert writes only the rows that changed."""
+"""A table with one row per key."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.errors import BadKeyError
 from lakeproducts.functions.flags import any_of
-from lakeproducts.storage.buckets import bucketed_parquet
-from lakeproducts.storage.files import Location
-from lakeproducts.storage.formats import PARQUET, FileFormat, Written
-from lakeproducts.storage.scratch import join_side
+from lakeproducts.storage.files import FreshLocation, Location
+from lakeproducts.storage.formats import Written
+from lakeproducts.storage.scratch import Stash
 from lakeproducts.storage.table import Version, VersionedTable
 
-UPSERTS = "upserts"
-MAX_UPSERT_FOLDERS = 16
-
-# A version's properties.
-BUCKETS = "buckets"
-LAST_REWRITE = "last_rewrite"
-UPSERTED_ROWS = "upserted_rows"
-
 
 class KeyedTable(VersionedTable):
-    """A base folder, overlaid by the folders of later upserts until a rewrite folds them in.
-
-    A daily load thus costs what it changes, not what the table holds.
-    """
+    """A table that refuses rows without a key, and can replace rows by their key."""
 
     def __init__(self, root: Location, schema: StructType, key: Sequence[str]):
         super().__init__(root, schema)
         self.key = list(key)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """Each key's most recently written row."""
-        version = version or self.current()
-        base, upserts = super().read(version), version.part(UPSERTS)
-        if not upserts:
-            return base
-        touched = join_side(self.scan(upserts), version.properties[UPSERTED_ROWS])
-        return self._last_written(upserts).unionByName(base.join(touched, self.key, "left_anti"))
-
-    def stage(self, rows: DataFrame, **options: Any) -> Written:
-        """Stage `rows`, unless one has a null in its key and so could never be replaced."""
+    def fill(
+        self,
+        folder: FreshLocation,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        **measures: Column,
+    ) -> Written:
+        """Write `rows`, and fail if one has a null in its key and so could never be replaced."""
         keyless = F.count_if(any_of(map(F.isnull, self.key)))
-        written = super().stage(rows, keyless=keyless, **options)
+        written = super().fill(folder, rows, partition_by, keyless=keyless, **measures)
         if written.measures["keyless"]:
-            written.folder.discard()
             raise BadKeyError(f"{written.measures['keyless']} rows for {self.root} have no key")
         return written
 
-    def commit(self, after: Version, parts: Mapping[str, list[str]], **properties: Any) -> Version:
-        """Commit `parts`, noting the version's number if it is not an upsert."""
-        if UPSERTS not in parts:
-            properties |= {LAST_REWRITE: after.number + 1, UPSERTED_ROWS: 0}
-        return super().commit(after, parts, **properties)
+    def upsert(self, changes: Stash, after: Version | None = None) -> None:
+        """Rewrite the table with `changes`, which hold each key once. None make no new version.
 
-    def bucket(self, buckets: int) -> None:
-        """Rewrite the table bucketed by its key, as every later rewrite then is too."""
-        version = self.current()
-        self.replace(self.read(version), version, **{BUCKETS: buckets})
-
-    def upsert(self, rows: DataFrame, after: Version | None = None, **measures: Column) -> Written:
-        """Insert or replace `rows`, which hold each key once. No rows make no new version."""
-        after = after or self.current()
-        written = self.stage(rows, **measures)
-        if not written.row_count:
-            written.folder.discard()
-            return written
-        earlier = after.part(UPSERTS)
-        if len(earlier) >= MAX_UPSERT_FOLDERS:
-            earlier = [self.stage(self._last_written(earlier)).folder.name]
-        parts = {**after.parts, UPSERTS: [*earlier, written.folder.name]}
-        so_far = after.properties.get(UPSERTED_ROWS, 0)
-        self.commit(after, parts, **{UPSERTED_ROWS: so_far + written.row_count})
-        return written
-
-    def changes_since(self, number: int, later: Version) -> tuple[DataFrame, DataFrame] | None:
-        """The rows to take out of version `number`, and those to put in, to arrive at `later`.
-
-        None if that version has expired or the table has been rewritten since.
+        The keys of few changes are broadcast, and the other rows are then copied where they lie.
         """
-        if number < max(later.properties.get(LAST_REWRITE, 0), self._oldest_kept.get()):
-            return None
-        earlier = self.version(number)
-        new_folders = [name for name in later.part(UPSERTS) if name not in earlier.part(UPSERTS)]
-        touched = join_side(self.scan(new_folders), later.properties.get(UPSERTED_ROWS, 0))
-        replaced = self.read(earlier).join(touched, self.key, "left_semi")
-        return replaced, self._last_written(new_folders)
-
-    def _base_format(self, properties: Mapping[str, Any]) -> FileFormat:
-        buckets = properties.get(BUCKETS)
-        return bucketed_parquet(self.key, buckets) if buckets else PARQUET
-
-    def _files_needed(self, version: Version, size: int, target_bytes: int) -> int:
-        return version.properties.get(BUCKETS) or super()._files_needed(version, size, target_bytes)
-
-    def _last_written(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) <= 1:
-            return self.scan(folders)
-        writes = [
-            self.scan([folder]).withColumn("write_order", F.lit(position))
-            for position, folder in enumerate(folders)
-        ]
-        # A key has at most one row per folder, so no window is large.
-        recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("write_order")))
-        ranked = reduce(DataFrame.union, writes).withColumn("recency", recency)
-        return ranked.where("recency = 1").drop("write_order", "recency")
+        after = after or self.current()
+        if not changes.row_count:
+            self.refresh_view()
+            return
+        others = self.read(after).join(changes.join_side(), self.key, "left_anti")
+        files = self.files_for(self.size(after)[1] + changes.folder.size()[1])
+        self.replace(others.unionByName(changes.rows).coalesce(files), after)

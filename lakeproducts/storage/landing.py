@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeproducts.schemas import INT, struct
@@ -34,11 +35,7 @@ class LandingZone:
 
     def superseded(self) -> list[str]:
         """The folders of the deliveries that a later one has replaced."""
-        earlier = (
-            self._delivery(value, number)
-            for value in self.values()
-            for number in range(1, self._deliveries(value))
-        )
+        earlier = (self._delivery(*delivery) for delivery in self._superseded())
         return [str(folder) for folder in earlier if folder.exists()]
 
     def read(self, values: Iterable[str | int] | None = None) -> DataFrame:
@@ -49,9 +46,14 @@ class LandingZone:
         return rows.drop("delivery")
 
     def read_stream(self) -> DataFrame:
-        """Every delivery as it arrives. A batch holds whole deliveries."""
+        """Every `delivery` as it arrives, whole. Pass each batch through `without_superseded`."""
         self.root.make_folder()
-        return self._format.read_stream(self.spark, str(self.root), self._schema).drop("delivery")
+        return self._format.read_stream(self.spark, str(self.root), self._schema)
+
+    def without_superseded(self, batch: DataFrame) -> DataFrame:
+        """A batch of the stream without the deliveries replaced by now, whose files stay unread."""
+        replaced = [f"{value}/{number}" for value, number in self._superseded()]
+        return batch.where(~F.concat_ws("/", self.column, "delivery").isin(replaced)).drop("delivery")
 
     def land(self, rows: DataFrame, value: str | int) -> int:
         """Land `rows`, even none, as the new delivery of `value`, and return their number."""
@@ -82,6 +84,9 @@ class LandingZone:
         folder.make_folder()
         self._deliver(folder, value)
 
+    def _superseded(self) -> list[tuple[str, int]]:
+        return [(it, number) for it in self.values() for number in range(1, self._deliveries(it))]
+
     def _deliver(self, folder: Location, value: str | int) -> None:
         folder.move_to(self._delivery(value, self._deliveries(value) + 1))
 

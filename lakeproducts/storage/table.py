@@ -1,7 +1,8 @@
-"""A Parquet table that is replaced atomically: each version names the folders it consists of."""
+"""A Parquet table that is replaced whole: a writer fills a new folder, then moves a pointer to it."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from typing import Any
@@ -10,101 +11,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from lakeproducts.dates import utc_now
-from lakeproducts.errors import ExpiredVersionError
 from lakeproducts.storage.files import FreshLocation, Location
-from lakeproducts.storage.formats import PARQUET, FileFormat, Written
+from lakeproducts.storage.formats import PARQUET, Written
 from lakeproducts.storage.ledger import Ledger, Marker
 
-BASE = "base"
 RETENTION = timedelta(days=7)
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Rather than leave cores idle, compaction accepts files this many times smaller than the target.
+# Rather than leave cores idle, files may be this many times smaller than the target.
 MAX_UNDERSIZE = 8
 
-# Compaction rewrites every row, which pays only if it can at least halve the number of files.
-FILE_COUNT_TOLERANCE = 2
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Version 0 is the table that does not exist yet.
+    """What the pointer says. Version 0 is the table that does not exist yet.
 
-    `parts` lists folders by the role they play. The table's own folders are named relative to
-    its data folder, so a lake can be moved; adopted ones by their full URI.
+    The table's own folders are named relative to its data folder, so a lake can be moved; an
+    adopted one by its full URI. Compaction leaves `changed_at` as it was.
     """
 
     number: int = 0
+    folder: str | None = None
     committed_at: str | None = None
-    parts: Mapping[str, list[str]] = field(default_factory=dict)
+    changed_at: str | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
-    def part(self, role: str) -> list[str]:
-        """The folders that play `role`, oldest first."""
-        return self.parts.get(role, [])
-
-    def folders(self) -> set[str]:
-        """The folders of all parts."""
-        return {folder for part in self.parts.values() for folder in part}
-
 
 class VersionedTable:
-    """A table whose writers stage a new folder and then commit a version that names it.
-
-    A DataFrame that was read from a version keeps giving that version's rows.
-    """
+    """Readers scan one plain folder, and keep its rows for as long as they hold the DataFrame."""
 
     def __init__(self, root: Location, schema: StructType):
         self.spark = root.spark
         self.root = root
         self.schema = schema
         self._data = root / "data"
-        self._versions = Ledger(root / "versions")
-        self._oldest_kept = Marker(root / "oldest_kept", initial=0)
+        self._pointer = Ledger(root / "versions")
+        self._oldest_kept = Marker(root / "oldest_kept", initial=1)
+        self._view = Marker(root / "view", initial=None)
 
     def current(self) -> Version:
-        """The newest version."""
-        return self._load(self._versions.last_number())
+        """The version that readers get."""
+        return self._version(self._pointer.last_number())
 
-    def version(self, number: int) -> Version:
-        """An earlier version, unless it has expired."""
-        if number < self._oldest_kept.get():
-            raise ExpiredVersionError(f"version {number} of {self.root} has expired")
-        return self._load(number)
+    def location(self, version: Version) -> Location | None:
+        """The folder that holds a version's files."""
+        if version.folder is None:
+            return None
+        is_adopted = ":" in version.folder
+        return Location(self.spark, version.folder) if is_adopted else self._data / version.folder
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of `version`, by default the current one. A missing table has no rows."""
-        version = version or self.current()
-        return self.scan(version.part(BASE), self._base_format(version.properties))
-
-    def scan(self, folders: Sequence[str], file_format: FileFormat = PARQUET) -> DataFrame:
-        """The rows in some of the table's folders, committed or only staged."""
-        paths = [str(self._locate(name)) for name in folders]
-        return file_format.read(self.spark, paths, self.schema)
-
-    def stage(
+        """The current rows, or those of a version that the caller holds. No table, no rows."""
+        folder = self.location(version or self.current())
+        rows = PARQUET.read(self.spark, [str(folder)] if folder else [], self.schema)
+        return rows.select(*self.schema.names)
+
+    @contextmanager
+    def next_folder(self, after: Version) -> Iterator[FreshLocation]:
+        """A folder for the version that follows `after`. Unless committed, it is gone on exit."""
+        folder, number = FreshLocation(self._data), after.number + 1
+        try:
+            yield folder
+        finally:
+            is_taken = self._pointer.file(number).exists()
+            if not is_taken or self._version(number).folder != folder.name:
+                folder.discard()
+
+    def fill(
         self,
+        folder: FreshLocation,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        file_format: FileFormat = PARQUET,
         **measures: Column,
     ) -> Written:
-        """Write `rows` to a new folder that no reader sees until a commit names it."""
+        """Write the table's columns of `rows` to a folder that no reader sees yet."""
         declared = rows.selectExpr(*self.schema.names, *partition_by)
-        return file_format.write(declared, FreshLocation(self._data), partition_by, measures)
-
-    def commit(self, after: Version, parts: Mapping[str, list[str]], **properties: Any) -> Version:
-        """Make `parts` the table's content. Fails if `after` is no longer the current version."""
-        now = utc_now().isoformat()
-        version = Version(after.number + 1, now, parts, after.properties | properties)
-        self._versions.write(version.number, asdict(version))
+        return PARQUET.write(declared, folder, partition_by, measures)
+
+    def commit(
+        self, after: Version, folder: str, changed_at: str | None = None, **properties: Any
+    ) -> Version:
+        """Move the pointer to `folder`. Fails if `after` is no longer the current version."""
+        now, kept = utc_now().isoformat(), after.properties
+        version = Version(after.number + 1, folder, now, changed_at or now, kept | properties)
+        self._pointer.write(version.number, asdict(version))
+        self.refresh_view()
         return version
 
     def replace(self, rows: DataFrame, after: Version | None = None, **properties: Any) -> Written:
         """Replace the whole table, creating it if it is missing."""
         after = after or self.current()
-        written = self.stage(rows, file_format=self._base_format(after.properties | properties))
-        self.commit(after, {BASE: [written.folder.name]}, **properties)
+        with self.next_folder(after) as folder:
+            written = self.fill(folder, rows)
+            self.commit(after, folder.name, **properties)
         return written
 
     def adopt(self, path: str, **properties: Any) -> Version:
@@ -114,58 +113,62 @@ class VersionedTable:
             raise FileNotFoundError(path)
         if self.current().number:
             raise FileExistsError(f"{self.root} is a table already")
-        return self.commit(Version(), {BASE: [files.uri()]}, **properties)
+        return self.commit(Version(), files.uri(), **properties)
+
+    def expose(self, view: str) -> None:
+        """From now on, have every writer keep a view of this name in its session's catalog."""
+        self._view.set(view)
+        self.refresh_view()
+
+    def view(self) -> str | None:
+        """The name under which the table is exposed, if it is."""
+        return self._view.get()
+
+    def refresh_view(self) -> None:
+        """Point the table's view, if it has one, at the current folder."""
+        view = self.view()
+        if view and (folder := self.location(self.current())):
+            columns = (f"CAST({it.name} AS {it.dataType.simpleString()})" for it in self.schema)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {view.rpartition('.')[0]}")
+            self.spark.sql(f"""
+                CREATE OR REPLACE VIEW {view} ({", ".join(self.schema.names)})
+                AS SELECT {", ".join(columns)} FROM parquet.`{folder.uri().replace("`", "``")}`""")
 
     def size(self, version: Version | None = None) -> tuple[int, int]:
         """The number of data files in a version, and their bytes."""
-        sizes = [self._locate(name).size() for name in (version or self.current()).folders()]
-        return sum(files for files, _ in sizes), sum(size for _, size in sizes)
+        folder = self.location(version or self.current())
+        return folder.size() if folder else (0, 0)
 
-    def compact(
-        self, target_bytes: int = TARGET_FILE_BYTES, tolerance: float = FILE_COUNT_TOLERANCE
-    ) -> bool:
-        """Pack the table into files of about `target_bytes`, by merging partitions where they lie.
+    def files_for(self, size: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """How many files `size` bytes should be written to."""
+        cores = self.spark.sparkContext.defaultParallelism
+        to_use_cores = min(cores, size * MAX_UNDERSIZE // target_bytes)
+        return max(1, math.ceil(size / target_bytes), to_use_cores)
 
-        Does nothing, and says so, while it has at most `tolerance` times the files it needs.
-        """
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+        """Rewrite the table, without a shuffle, if it has more files than its size calls for."""
         version = self.current()
         files, size = self.size(version)
-        needed = self._files_needed(version, size, target_bytes)
-        if files <= needed * tolerance:
-            return False
-        self.replace(self.read(version).coalesce(needed), after=version)
-        return True
+        needed = self.files_for(size, target_bytes)
+        if files > needed:
+            self.replace(self.read(version).coalesce(needed), version, changed_at=version.changed_at)
+        return files > needed
 
     def expire(self, retention: timedelta = RETENTION, now: datetime | None = None) -> list[str]:
-        """Retire the versions older than `retention`, but never the current one.
+        """Mark the versions older than `retention` as expired, but never the current one.
 
-        Returns the folders that can be reclaimed: those past the retention that no kept version
-        names, what stopped runs had staged included. They stem from earlier runs, so removing
-        them is left to the owner of the storage.
+        Returns the table's own folders of all expired versions. Earlier runs wrote them, so
+        removing them is left to the owner of the storage.
         """
         cutoff = (now or utc_now()) - retention
-        oldest_kept = self._oldest_kept.get()
-        kept = [self.current()]
-        while kept[-1].number > max(oldest_kept, 1):
-            earlier = self._load(kept[-1].number - 1)
-            if datetime.fromisoformat(earlier.committed_at) < cutoff:
-                self._oldest_kept.set(kept[-1].number)
-                break
-            kept.append(earlier)
-        in_use = {name.partition("/")[0] for version in kept for name in version.folders()}
-        unused = (folder for folder in self._data.folders() if folder.name not in in_use)
-        return [str(folder) for folder in unused if folder.modified_at() < cutoff]
-
-    def _base_format(self, properties: Mapping[str, Any]) -> FileFormat:
-        return PARQUET
-
-    def _files_needed(self, version: Version, size: int, target_bytes: int) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        to_use_cores = min(cores, size * MAX_UNDERSIZE // target_bytes)
-        return max(1, math.ceil(size / target_bytes), to_use_cores)
-
-    def _load(self, number: int) -> Version:
-        return Version(**self._versions.read(number)) if number else Version()
-
-    def _locate(self, folder: str) -> Location:
-        return Location(self.spark, folder) if ":" in folder else self._data / folder
+        marked = oldest_kept = self._oldest_kept.get()
+        for version in map(self._version, range(marked, self.current().number)):
+            if datetime.fromisoformat(version.committed_at) < cutoff:
+                oldest_kept = version.number + 1
+        if oldest_kept > marked:
+            self._oldest_kept.set(oldest_kept)
+        expired = {self._version(number).folder for number in range(1, oldest_kept)}
+        return [str(folder) for folder in self._data.folders() if folder.name in expired]
+
+    def _version(self, number: int) -> Version:
+        return Version(**self._pointer.read(number)) if number else Version()

@@ -6,64 +6,76 @@ from pyspark.sql import DataFrame
 
 from lakeproducts.jobs.feed_load import upsert_landed
 from lakeproducts.plans import running_totals
-from lakeproducts.plans.feed import delivered_versions
+from lakeproducts.plans.feed import VERSION_KEY, combined_versions, delivered_versions
 from lakeproducts.storage.keyed import KeyedTable
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import VersionedTable
-from lakeproducts.streaming.runner import drain
-
-# The totals table's note of the version of the works table that it reflects.
-WORKS_VERSION = "works_version"
+from lakeproducts.storage.scratch import scratch_folder
+from lakeproducts.storage.table import Version, VersionedTable
+from lakeproducts.streaming.runner import drain, drain_numbered
 
 
 def stream_works(lake: Lake) -> None:
     """Upsert the days that have been landed since the last run into the works table.
 
-    A batch may hold any number of days, which are applied in their order.
+    A batch may hold any number of days, which are applied in their order. Deliveries that have
+    been replaced are passed over, so landing a day again gets the stream past a broken one.
     """
-    landed = lake.feed_landing.read_stream()
-    drain(landed, lake.stream("works"), lambda batch: upsert_landed(lake, batch))
+
+    def handle(batch: DataFrame) -> None:
+        with scratch_folder(lake.spark) as scratch:
+            upsert_landed(lake, lake.feed_landing.without_superseded(batch), scratch)
+
+    drain(lake.feed_landing.read_stream(), lake.stream("works"), handle)
 
 
 def stream_country_year(lake: Lake, as_of: date) -> DataFrame:
-    """Like `stream_works`, but update the figures per country and year after every batch too."""
+    """Like `stream_works`, but update the figures per country and year after every batch too.
+
+    A batch takes back what its works' old rows contributed, and adds their new ones. The totals
+    note which works they reflect, and are computed afresh whenever those are not the stored ones:
+    after a stop between the two writes, after another job's load, and in a new year.
+    """
     folder = lake.stream("country_year")
     totals = VersionedTable(folder / "totals", running_totals.TOTALS)
 
-    def handle(batch: DataFrame) -> None:
-        upsert_landed(lake, batch)
-        _update_totals(totals, lake.works, as_of)
+    def note(works: Version) -> dict:
+        return {"works_changed_at": works.changed_at, "year": as_of.year}
+
+    def bring_up_to_date() -> None:
+        works = lake.works.current()
+        if totals.current().properties != note(works):
+            totals.replace(running_totals.initial(lake.works.read(works), as_of), **note(works))
 
-    _update_totals(totals, lake.works, as_of)
+    def handle(batch: DataFrame) -> None:
+        before, stored = lake.works.current(), totals.current()
+        with scratch_folder(lake.spark) as scratch:
+            changes = upsert_landed(lake, lake.feed_landing.without_superseded(batch), scratch)
+            after = lake.works.current()
+            is_only_change = changes.row_count and after.number == before.number + 1
+            if is_only_change and stored.properties == note(before):
+                replaced = lake.works.read(before).join(changes.join_side(), "id", "left_semi")
+                rows = running_totals.updated(totals.read(stored), replaced, changes.rows, as_of)
+                totals.replace(rows, stored, **note(after))
+        bring_up_to_date()
+
+    bring_up_to_date()
     drain(lake.feed_landing.read_stream(), folder, handle)
     return running_totals.figures(totals.read())
 
 
 def stream_versions(lake: Lake, records: DataFrame) -> DataFrame:
-    """Keep a table with one row per version that the stream of feed `records` has delivered."""
-    folder = lake.stream("versions")
-    versions = delivered_versions(records)
-    table = KeyedTable(folder / "versions", versions.schema, ["id", "updated_date"])
-    drain(versions, folder, table.upsert)
-    return table.read()
+    """Keep a table with one row per version that the stream of feed `records` has delivered.
 
+    The table is the only state. It notes the last batch added, so a replayed one is not counted.
+    """
+    folder = lake.stream("versions")
+    table = KeyedTable(folder / "versions", delivered_versions(records).schema, VERSION_KEY)
 
-def _update_totals(totals: VersionedTable, works: KeyedTable, as_of: date) -> None:
-    """Bring the totals up to the current version of `works`.
+    def handle(batch: DataFrame, number: int) -> None:
+        stored = table.current()
+        if number > stored.properties.get("batch", -1):
+            both = table.read(stored).unionByName(delivered_versions(batch))
+            table.replace(combined_versions(both), stored, batch=number)
 
-    They follow the table's versions, not the stream's batches, so a stop between the two commits
-    or a replayed batch can neither lose a change nor count it twice. After anything but upserts,
-    such as a snapshot load, and in a new year, they are computed afresh.
-    """
-    stored, now = totals.current(), works.current()
-    target = {WORKS_VERSION: now.number, "year": as_of.year}
-    if stored.properties == target:
-        return
-    changes = None
-    if stored.properties.get("year") == as_of.year:
-        changes = works.changes_since(stored.properties[WORKS_VERSION], now)
-    if changes:
-        rows = running_totals.updated(totals.read(stored), *changes, as_of)
-    else:
-        rows = running_totals.initial(works.read(now), as_of)
-    totals.replace(rows, after=stored, **target)
+    drain_numbered(records, folder, handle)
+    return table.read()

@@ -1,28 +1,134 @@
-"""Register releases as a stream."""
+"""Register releases as a stream, of the publisher's CSV folders or of Parquet files of raw rows."""
+
+import logging
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import DataFrame
 
-from lakeproducts.jobs.release_load import replay_releases
-from lakeproducts.sources.files import require_columns
-from lakeproducts.sources.register import RAW_ROWS, RegisterTable, stream_register
+from lakeproducts.errors import SourceFormatError
+from lakeproducts.jobs.release_load import ReleaseOutcome, apply_releases, replay_releases
+from lakeproducts.operators.history import CLOSED, OPENED
+from lakeproducts.plans.releases import Release, version_of
+from lakeproducts.schemas import BIGINT, INT, STRING, struct
+from lakeproducts.session import frame_of
+from lakeproducts.sources.files import require_fields
+from lakeproducts.sources.register import (
+    RAW_ROWS,
+    RegisterFolders,
+    RegisterTable,
+    stream_folder_names,
+    stream_register,
+)
 from lakeproducts.storage.lake import INITIAL_RELEASE_VERSION, Lake
-from lakeproducts.storage.ledger import Marker
+from lakeproducts.storage.ledger import Ledger, Marker
 from lakeproducts.streaming.runner import drain
 
+log = logging.getLogger(__name__)
+
+# What becomes of a folder that arrives.
+NOT_A_RELEASE = "not a release"
+SKIPPED = "skipped"
+REFUSED = "refused"
+APPLIED = "applied"
+
+ARRIVALS = struct(
+    release_folder=STRING,
+    version=INT,
+    outcome=STRING,
+    records=BIGINT,
+    closed=BIGINT,
+    inserted=BIGINT,
+)
+
+
+@dataclass(frozen=True)
+class Arrival:
+    """A folder's outcome, its source `records` if they were read, and the history rows it moved."""
+
+    release_folder: str
+    version: int | None
+    outcome: str
+    records: int | None = None
+    closed: int = 0
+    inserted: int = 0
 
-def stream_history(lake: Lake, watched_path: str) -> None:
-    """Apply the releases that have arrived in a watched folder, each whole, to the history.
+
+def stream_history(lake: Lake, watched_path: str) -> list[ReleaseOutcome]:
+    """Apply the releases that have arrived as Parquet, each whole; return this run's outcomes.
 
     A version gets one chance. Refused ones are remembered, so that a second folder of the same
     version is skipped whether it arrives in the same batch or in a later one.
     """
-    folder = lake.stream("history")
+    folder, of_this_run = lake.stream("history"), []
     considered = Marker(folder / "considered_version", INITIAL_RELEASE_VERSION)
 
     def handle(batch: DataFrame) -> None:
-        require_columns(lake.spark, watched_path, RAW_ROWS.names)
+        require_fields(lake.spark, watched_path, RAW_ROWS)
         outcomes = replay_releases(lake, RegisterTable(batch), after=considered.get())
         if outcomes:
             considered.set(outcomes[-1].version)
+        of_this_run.extend(outcomes)
 
     drain(stream_register(lake.spark, watched_path), folder, handle)
+    return of_this_run
+
+
+def stream_csv_releases(lake: Lake, watched_path: str) -> list[Arrival]:
+    """Apply the CSV folders that have arrived, each whole; return what became of each in this run.
+
+    The stream only tells which folders are new, since each must be read by its own header. A
+    folder is judged once, and a version gets one chance. A missing column or a malformed record
+    refuses a release just as a faulty row does, and later ones still apply.
+    """
+    folder = lake.stream("csv_history")
+    ledger, begun = _ledger(lake), Marker(folder / "begun_folder", None)
+    known = _arrivals(ledger)
+    earlier = len(known)
+
+    def judge(register: RegisterFolders, name: str) -> Arrival:
+        version = version_of(name)
+        if version is None:
+            return Arrival(name, None, NOT_A_RELEASE)
+
+        # After a stop, the stored version may already be that of the folder that was under way.
+        if begun.get() != name:
+            if version <= max([lake.release_version.get(), *(it.version or 0 for it in known)]):
+                return Arrival(name, version, SKIPPED)
+            begun.set(name)
+        return _take(lake, register, Release(version, name))
+
+    def handle(batch: DataFrame) -> None:
+        register = RegisterFolders(lake.spark, watched_path)
+        new = set(register.among(batch)) - {arrival.release_folder for arrival in known}
+        for name in sorted(new, key=lambda name: (version_of(name) or 0, name)):
+            known.append(judge(register, name))
+            ledger.append(asdict(known[-1]))
+
+    drain(stream_folder_names(lake.spark, watched_path), folder, handle)
+    return known[earlier:]
+
+
+def csv_arrivals(lake: Lake) -> DataFrame:
+    """What became of every folder that `stream_csv_releases` has seen in any run."""
+    return frame_of(lake.spark, map(astuple, _arrivals(_ledger(lake))), ARRIVALS)
+
+
+def _ledger(lake: Lake) -> Ledger:
+    return Ledger(lake.stream("csv_history") / "arrivals")
+
+
+def _arrivals(ledger: Ledger) -> list[Arrival]:
+    return [Arrival(**ledger.read(number + 1)) for number in range(ledger.last_number())]
+
+
+def _take(lake: Lake, register: RegisterFolders, release: Release) -> Arrival:
+    name, version = release.folder, release.version
+    try:
+        records = register.count_records(name)
+    except SourceFormatError as error:
+        log.warning("refused release %s: %s", name, error)
+        return Arrival(name, version, REFUSED, register.count_records(name, strict=False))
+    if not all(outcome.applied for outcome in apply_releases(lake, register, [release])):
+        return Arrival(name, version, REFUSED, records)
+    fates = lake.history.fates_of(version)
+    return Arrival(name, version, APPLIED, records, fates[CLOSED], fates[OPENED])

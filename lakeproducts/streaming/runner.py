@@ -16,11 +16,18 @@ def drain(stream: DataFrame, folder: Location, handle: Callable[[DataFrame], obj
 
     Of an aggregated stream, a batch holds the groups that changed, with their new totals.
     """
+    drain_numbered(stream, folder, lambda batch, _number: handle(batch))
+
+
+def drain_numbered(
+    stream: DataFrame, folder: Location, handle: Callable[[DataFrame, int], object]
+) -> None:
+    """Like `drain`, with each batch's number, which is the same if the batch is replayed."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", str(folder / "checkpoint"))
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, _number: handle(batch))
+        .foreachBatch(handle)
     )
     with _state_on_disk(stream.sparkSession):
         query = writer.start()

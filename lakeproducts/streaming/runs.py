@@ -1,6 +1,6 @@
 """The run log as a stream. Rows may come in any order, repeated, and any number of days late."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeproducts.plans.operations import daily_outcomes, job_health, newest_runs, run_facts
 from lakeproducts.storage.keyed import KeyedTable
 from lakeproducts.storage.lake import Lake
+from lakeproducts.storage.scratch import scratch_folder, stash
 from lakeproducts.streaming.runner import drain
 
 
@@ -21,7 +22,12 @@ def stream_job_problems(
     folder = lake.stream("newest_runs")
     newest = newest_runs(runs)
     table = KeyedTable(folder / "newest_runs", newest.schema, ["job_name"])
-    drain(newest, folder, table.upsert)
+
+    def handle(batch: DataFrame) -> None:
+        with scratch_folder(lake.spark) as scratch:
+            table.upsert(stash(batch, scratch))
+
+    drain(newest, folder, handle)
     return (
         job_health(table.read(), watched, now)
         .where("problem IS NOT NULL")
@@ -33,7 +39,7 @@ def stream_outcomes(lake: Lake, runs: DataFrame) -> DataFrame:
     """Keep a table of runs, failures and run time per kind of job and day, and return it.
 
     Runs are deduplicated by a keyed table, not by stream state, which would send every copy of
-    a run to one task. Each batch then recounts the span of days that it touched.
+    a run to one task. Each batch then recounts the days that it touched.
     """
     folder = lake.stream("run_outcomes")
     facts = KeyedTable(folder / "runs", run_facts(runs).schema, ["run_day", "run_id"])
@@ -42,10 +48,12 @@ def stream_outcomes(lake: Lake, runs: DataFrame) -> DataFrame:
     )
 
     def handle(batch: DataFrame) -> None:
-        first, last = (extreme("run_day").cast("string") for extreme in (F.min, F.max))
-        days = facts.upsert(run_facts(batch), first=first, last=last).measures
-        touched = facts.read().where(F.col("run_day").between(days["first"], days["last"]))
-        outcomes.upsert(daily_outcomes(touched))
+        with scratch_folder(lake.spark) as scratch:
+            days = F.collect_set(F.col("run_day").cast("string"))
+            arrived = stash(run_facts(batch), scratch, days=days)
+            facts.upsert(arrived)
+            touched = F.col("run_day").isin(*map(date.fromisoformat, arrived.measures["days"]))
+            outcomes.upsert(stash(daily_outcomes(facts.read().where(touched)), scratch))
 
     drain(runs, folder, handle)
     return outcomes.read()

@@ -85,12 +85,12 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -106,3 +106,9 @@ def bare_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return datasets.write(tmp_path_factory.mktemp("empty"), datasets.empty_tables())
+
+
+def _sample_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

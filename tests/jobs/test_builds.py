@@ -8,16 +8,24 @@ import pytest
 
 from lakeproducts import catalog, schemas
 from lakeproducts.dates import utc_now
+from lakeproducts.jobs.audit import run_audits
+from lakeproducts.jobs.feed_load import load_feed
 from lakeproducts.jobs.products_build import build_products
 from lakeproducts.jobs.publish import publish
-from lakeproducts.jobs.readers import freshness, product_table
+from lakeproducts.jobs.readers import expose_products, freshness, product_table
 from lakeproducts.jobs.refresh import refresh
+from lakeproducts.jobs.release_load import load_release
 from lakeproducts.jobs.report_build import SECTIONS, build_report
 from lakeproducts.jobs.snapshot_load import SnapshotRelease
 from lakeproducts.operators.contracts import Verdict
+from lakeproducts.operators.history import violations
+from lakeproducts.plans import quality
+from lakeproducts.queries.context import Context
+from lakeproducts.storage.lake import Lake
 from tests import rows
 from tests.comparing import tuples
 from tests.rows import value, work
+from tests.stopping import leftovers
 
 TODAY = date(2026, 10, 6)
 WORKS = [
@@ -83,6 +91,7 @@ def test_a_refused_product_holds_back_the_shared_one_and_both_keep_their_rows(
     refused = tuples(build.summary().where("NOT published"), "product", "row_count")
     assert refused == [("chemical_sector_by_country_year", 1), ("research_vs_emissions", 1)]
     assert tuples(shared.read()) == before
+    assert leftovers(lake) == []
 
 
 def test_freshness_follows_the_lakes_own_commits(new_lake, country_lists):
@@ -125,10 +134,62 @@ def test_the_report_of_an_empty_lake_has_empty_sections(new_lake, country_lists,
     assert sizes == dict.fromkeys(SECTIONS, 0) | {"report_overview": 1}
 
 
-def test_an_overlong_section_fails_the_report(new_lake, country_lists, tmp_path, monkeypatch):
-    monkeypatch.setattr("lakeproducts.jobs.report_build.MAX_SECTION_ROWS", 0)
-    with pytest.raises(ValueError, match="too many for a report"):
-        build_report(new_lake(), country_lists, TODAY, str(tmp_path / "site"))
+def test_the_report_names_the_products_that_are_missing_or_stale(
+    new_lake, country_lists, frame, tmp_path
+):
+    def flagged():
+        path = build_report(lake, country_lists, TODAY, str(tmp_path / "site"))
+        report = json.loads(Path(path).read_bytes())
+        return report["missing_products"], report["stale_products"]
+
+    refused = ["chemical_sector_by_country_year", "research_vs_emissions"]
+    unlisted = value("F9", country_name="Atlantis")
+    lake = new_lake(WORKS, [unlisted])
+    build_products(lake, country_lists, TODAY)
+    assert flagged() == (refused, {})
+
+    lake.history.replace(frame(schemas.AIR_RELEASES, *HISTORY).repartition(2))
+    build_products(lake, country_lists, TODAY)
+    lake.history.compact()
+    assert flagged() == ([], {})
+
+    lake.history.replace(frame(schemas.AIR_RELEASES, unlisted))
+    overtaken = [*refused, "air_release_revisions", "reporting_coverage"]
+    assert flagged()[1] == dict.fromkeys(overtaken, "built before the last load of air_releases")
+    build_products(lake, country_lists, TODAY)
+    assert flagged()[1] == dict.fromkeys(refused, "left from an earlier build")
+
+
+def test_plain_sql_reads_the_current_tables_after_every_job(spark, new_lake, country_lists, parquet):
+    def count(view):
+        return reader.sql(f"SELECT count(*) FROM exposed_{view}").first()[0]
+
+    lake, reader = new_lake(WORKS, HISTORY), spark.newSession()
+    expose_products(lake, "exposed_")
+    assert count("research.works") == 3
+    assert not reader.catalog.tableExists("exposed_products.research_vs_emissions")
+
+    later = Lake(spark, str(lake.root))
+    load_feed(later, parquet(rows.RAW_FEED, rows.feed_record("W9")), TODAY.isoformat())
+    load_release(later, parquet(rows.RAW_REGISTER, rows.raw_row(17, "F1", "8000")))
+    build_products(later, country_lists, TODAY)
+    views = "research.works", "sustainability.air_releases", "products.research_vs_emissions"
+    assert list(map(count, views)) == [4, 3, 1]
+    assert reader.table("exposed_sustainability.air_releases").schema == schemas.AIR_RELEASES
+
+    [written] = Path(str(lake.root), "catalog").glob("*.json")
+    shared = json.loads(written.read_bytes())["tables"][-1]
+    assert (shared["view"], shared["owner"]) == (f"exposed_{views[-1]}", "platform team")
+    assert spark.read.parquet(shared["location"]).columns == list(shared["columns"])
+
+
+def test_a_build_finds_what_the_source_checks_do(spark, new_lake, odd_data):
+    data = Context(spark, odd_data)
+    build = build_products(data.sandbox(works=True, history=True), data.country_lists, TODAY)
+    apart = run_audits(new_lake(), quality.source_audits(data.tables)).failures
+    assert {check: build.audit.failures[check] for check in apart} == apart
+    unsound = violations(data.history, schemas.RELEASE_KEY).count()
+    assert build.audit.failures["air_releases", "key", "sound_history"] == unsound > 0
 
 
 def test_a_faulty_release_holds_up_neither_the_works_nor_the_build(

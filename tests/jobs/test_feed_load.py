@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from lakeproducts.jobs.feed_load import catch_up_feed, land_feed, load_feed
+from lakeproducts.jobs.feed_load import catch_up_feed, land_feed, load_feed, load_feed_pages
 from tests import rows
 from tests.comparing import tuples
 from tests.rows import authorship, feed_record, work
@@ -117,3 +117,67 @@ def test_catching_up_equals_loading_day_by_day(new_lake, feed):
 def test_the_feed_survives_a_stop_at_any_step(new_lake, feed, job):
     job = partial(job, records_path=feed)
     assert_survives_any_stop(partial(new_lake, works=STORED), job, state)
+
+
+def undated(work_id, **columns):
+    record = feed_record(work_id, **columns)
+    del record["fetch_date"]
+    return record
+
+
+def test_records_without_a_fetch_date_get_the_requested_day_or_fail(new_lake, tmp_path):
+    path = tmp_path / "feed.jsonl"
+    path.write_text(json.dumps(undated("W1")))
+    lake = new_lake()
+    with pytest.raises(Exception, match="has no fetch_date"):
+        land_feed(lake, str(path))
+    assert load_feed(lake, str(path), TODAY) == 1
+    assert tuples(lake.feed_landing.read(), "id", "fetch_date") == [("W1", TODAY)]
+
+
+@pytest.fixture
+def pages(tmp_path_factory):
+    """Writes each text, or each list of records as a page, to a file of a new folder."""
+
+    def write(*contents):
+        folder = tmp_path_factory.mktemp("pages")
+        for number, content in enumerate(contents):
+            page = {"meta": {"count": 0}, "results": content}
+            text = content if isinstance(content, str) else json.dumps(page, indent=1)
+            (folder / f"{number}.json").write_text(text)
+        return str(folder)
+
+    return write
+
+
+def test_every_page_is_landed_under_the_requested_day(new_lake, pages):
+    lake = new_lake(works=STORED)
+    folder = pages([undated("updated"), undated("ahead")], [], [undated("new", title='é "\n')])
+    day = load_feed_pages(lake, folder, TODAY)
+    assert day.landed == 3
+    assert tuples(day.changes.rows, "id", "title") == [("new", 'é "\n'), ("updated", "from fetch 6")]
+    assert rows.PERSON not in all_text(lake)
+
+    version = lake.works.current()
+    assert load_feed_pages(lake, pages([]), TODAY).landed == 0
+    assert (lake.works.current(), lake.feed_landing.read().count()) == (version, 0)
+
+
+# These pages are deliberately corrupt.
+@pytest.mark.parametrize(
+    ("page", "complaint"),
+    [
+        ('{"results": [{"id": "W1"}', "MALFORMED"),
+        ('{"results": []}{"results": [{"id": "W1"}]}', "MALFORMED"),
+        ('{"results": [{"id": "W1", "cited_by_count": "many"}]}', "MALFORMED"),
+        ('{"error": "try again later"}', "not one page"),
+        ('{"results": [{"title": "nameless"}]}', "has no id"),
+        ('{"results": [null]}', "has no id"),
+        ("", "empty file"),
+    ],
+)
+def test_a_malformed_page_fails_the_load(new_lake, pages, page, complaint):
+    lake = new_lake()
+    with pytest.raises(Exception, match=complaint):
+        load_feed_pages(lake, pages([undated("sound")], page), TODAY)
+    assert (lake.feed_landing.values(), lake.works.current().number) == ([], 0)

@@ -13,8 +13,7 @@ from lakeproducts.jobs.snapshot_load import (
     load_snapshot,
     plan_snapshot,
 )
-from lakeproducts.plans import snapshot
-from lakeproducts.schemas import DELETED_WORKS, WORKS
+from lakeproducts.schemas import DELETED_WORKS, STRING, WORKS, struct
 from tests import rows
 from tests.comparing import tuples
 from tests.rows import snapshot_row, work
@@ -67,6 +66,7 @@ def test_a_load_applies_the_changed_partitions_and_stamps_only_what_it_wrote(new
         ("updated", "from the snapshot", True),
     ]
     assert lake.watermark.get() == "2026-09-23"
+    assert (lake.works.current().number, lake.works.size()[0]) == (2, 1)
     assert leftovers(lake) == []
     assert not any(text in all_text(lake) for text in (rows.PERSON, rows.PLACE, rows.ABSTRACT))
 
@@ -78,11 +78,7 @@ def test_a_first_load_creates_the_table_from_every_partition(new_lake, release):
     assert [name for name, _ in state(lake)[0]] == ["ahead", "new", "untouched", "updated"]
 
 
-@pytest.mark.parametrize(("most_ids", "rows_left"), [(100, 4), (2, 54)])
-def test_a_mostly_unrelated_snapshot_loads_alike_filtered_or_not(
-    spark, new_lake, release, parquet, monkeypatch, most_ids, rows_left
-):
-    monkeypatch.setattr(snapshot, "MAX_RELATED_IDS", most_ids)
+def test_a_mostly_unrelated_snapshot_changes_only_what_concerns_us(new_lake, release, parquet):
     others = ["left", "came and left", *(f"unrelated {number}" for number in range(50))]
     path = parquet(
         rows.RAW_SNAPSHOT,
@@ -90,8 +86,6 @@ def test_a_mostly_unrelated_snapshot_loads_alike_filtered_or_not(
         *(snapshot_row(name, subfield="other") for name in others),
     )
     lake = new_lake(works=[work("left"), work("untouched")])
-    filtered = snapshot.without_unrelated(spark.read.parquet(path), lake.works.read())
-    assert filtered.count() == rows_left
     load_snapshot(lake, replace(release, works_path=path))
     assert tuples(lake.works.read(), "id") == [("new",), ("untouched",)]
 
@@ -128,6 +122,21 @@ def test_files_of_another_kind_fail_the_load_instead_of_moving_the_watermark(
     assert lake.watermark.get() == "2026-06-24"
 
 
+@pytest.mark.parametrize("in_folders", [False, True])
+def test_a_missing_nested_field_fails_the_load_and_changes_nothing(
+    new_lake, release, tmp_path, in_folders
+):
+    narrowed = struct(rows.RAW_SNAPSHOT, primary_topic=struct(id=STRING, display_name=STRING))
+    days = [tmp_path / "days" / f"updated_date=2026-08-0{day}" / "0.parquet" for day in (1, 2)]
+    flawed = rows.write(days[0], narrowed, [snapshot_row("updated")])
+    rows.write(days[1], rows.RAW_SNAPSHOT, [snapshot_row("new")])
+    lake = new_lake(works=STORED)
+    before, path = state(lake), str(tmp_path / "days") if in_folders else flawed
+    with pytest.raises(SourceFormatError, match="primary_topic.subfield.id"):
+        load_snapshot(lake, replace(release, works_path=path))
+    assert state(lake) == before
+
+
 def test_a_load_survives_a_stop_at_any_step(new_lake, release):
     job = partial(load_snapshot, release=release)
     assert_survives_any_stop(partial(new_lake, works=STORED), job, state)
@@ -152,7 +161,7 @@ def rebuild(release, parquet):
 
 def test_a_rebuild_forgets_the_stored_works_but_only_once_it_has_the_new(new_lake, rebuild):
     lake = new_lake(works=STORED)
-    assert is_stopped_at(2, partial(rebuild, lake))
+    assert is_stopped_at(1, partial(rebuild, lake))
     assert lake.works.read().count() == len(STORED)
     rebuild(lake)
     assert dict(state(lake)[0]) == {
@@ -164,5 +173,15 @@ def test_a_rebuild_forgets_the_stored_works_but_only_once_it_has_the_new(new_lak
     }
 
 
+def test_an_ordinary_load_after_a_failed_rebuild_equals_a_clean_one(new_lake, release, rebuild):
+    clean, disturbed = new_lake(works=STORED), new_lake(works=STORED)
+    with pytest.raises(Exception, match="mistyped"):
+        rebuild(disturbed, snapshot=replace(release, works_path=f"{release.works_path}-mistyped"))
+    assert is_stopped_at(1, partial(rebuild, disturbed))
+    for lake in (clean, disturbed):
+        load_snapshot(lake, release)
+    assert state(disturbed) == state(clean)
+
+
 def test_a_rebuild_survives_a_stop_at_any_step(new_lake, rebuild):
     assert_survives_any_stop(partial(new_lake, works=STORED), rebuild, state)

@@ -46,13 +46,13 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(frame):
 
 
 def test_pagerank_solves_its_equations(weighted):
-    ranked = weighted_pagerank(weighted)
+    ranked = weighted_pagerank(weighted, tolerance=1e-12)
     assert dict(tuples(ranked, "vertex", "score")) == pytest.approx(solved_pagerank(WEIGHTS), 1e-10)
     assert tuples(ranked.where("vertex = 'hub'"), "degree", "strength") == [(3, 1006)]
 
 
-def test_pagerank_of_a_graph_too_large_for_memory_keeps_its_tolerance(weighted):
-    ranked = weighted_pagerank(weighted, damping=0.5, tolerance=1e-4, small_graph_edges=0)
+def test_pagerank_keeps_a_loose_tolerance(weighted):
+    ranked = weighted_pagerank(weighted, damping=0.5, tolerance=1e-4)
     exact = solved_pagerank(WEIGHTS, damping=0.5)
     scores = dict(tuples(ranked, "vertex", "score"))
     assert sum(abs(scores[vertex] - score) for vertex, score in exact.items()) < 1e-4

@@ -67,3 +67,21 @@ def test_clusters_do_not_depend_on_how_the_rows_lie(frame):
 def test_a_lone_facility_is_its_own_cluster(frame):
     found = tuples(suggestions.facility_profile_clusters(frame(AIR_RELEASES, value("F1"))))
     assert found == [("F1", 1, 0, 1, pytest.approx(0))]
+
+
+def test_a_thousand_labels_are_told_apart(frame):
+    def titled(name, number, year):
+        title = " ".join(f"word{number}x{nth}" for nth in range(20 if year < 2024 else 1))
+        return work(f"{name}{number}", title=title, topic_id=f"T{number}", publication_year=year)
+
+    both = [titled(*kind) for n in range(1000) for kind in (("old", n, 2020), ("new", n, 2025))]
+    found = suggestions.topic_suggestions(frame(WORKS, *both))
+    assert found.where("known_topic_id = suggested_topic_id").count() == 1000
+
+
+def test_confidence_is_the_posterior_of_naive_bayes(frame):
+    asked = work("asked", title="gel foam gel unheard")
+    # Foams have 2 titles with 5 words, gels 1 with 4, and there are 8 different words.
+    foams, gels = 2 * 0.1**2 * 2.1 / 5.8**3, 1 * 1.1**2 * 0.1 / 4.8**3
+    [found] = tuples(suggestions.topic_suggestions(frame(WORKS, *TRAINING, asked)))
+    assert found[2:] == ("gels", pytest.approx(gels / (gels + foams)))

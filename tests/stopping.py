@@ -1,6 +1,7 @@
 """Stopping a job at each of its lasting steps, and looking at what it left on disk."""
 
 import gzip
+import json
 from collections.abc import Callable
 from itertools import count
 from pathlib import Path
@@ -39,7 +40,7 @@ def is_stopped_at(step: int, job: Callable[[], object]) -> bool:
 def assert_survives_any_stop(
     new_lake: Callable[[], Lake], job: Callable[[Lake], object], state: Callable[[Lake], object]
 ) -> None:
-    """Wherever `job` is stopped, the lake stays readable, and a rerun ends as a clean run does."""
+    """Wherever `job` is stopped, the lake stays readable and tidy, and a rerun ends as usual."""
     undisturbed = new_lake()
     job(undisturbed)
     expected = state(undisturbed)
@@ -48,14 +49,18 @@ def assert_survives_any_stop(
         if not is_stopped_at(step, lambda lake=lake: job(lake)):
             break
         state(lake)
+        assert leftovers(lake) == [], f"after a stop at step {step}"
         job(Lake(lake.spark, str(lake.root)))
         assert state(lake) == expected, f"after a stop at step {step}"
     assert step > 1
 
 
 def leftovers(lake: Lake) -> list[str]:
-    """The names of staged files and folders that are still there."""
-    return [path.name for path in Path(str(lake.root)).rglob("_*") if path.name != "_SUCCESS"]
+    """The staged files that are still there, and the data folders that no version ever named."""
+    root = Path(str(lake.root))
+    named = {json.loads(path.read_bytes())["folder"] for path in root.rglob("versions/*.json")}
+    staged = [path.name for path in root.rglob("_*") if path.name != "_SUCCESS"]
+    return staged + [str(path) for path in root.rglob("data/*") if path.name not in named]
 
 
 def all_text(lake: Lake) -> str:

@@ -1,6 +1,5 @@
 """Versioned tables: atomic replacement, upserts, compaction and expiry."""
 
-import re
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -10,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeproducts.dates import utc_now
-from lakeproducts.errors import BadKeyError, ConcurrentWriteError, ExpiredVersionError
+from lakeproducts.errors import BadKeyError, ConcurrentWriteError
 from lakeproducts.schemas import BIGINT, STRING, struct
-from lakeproducts.storage import keyed
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.keyed import KeyedTable
 from lakeproducts.storage.ledger import Ledger, Marker
+from lakeproducts.storage.scratch import stash
 from tests.comparing import plan_of, tuples
 
 SCHEMA = struct(id=BIGINT, text=STRING)
@@ -80,18 +79,19 @@ def test_a_failed_write_leaves_the_table_whole_and_no_files(spark, table, rows):
 
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(table, rows):
     seen_by_both = table.current()
-    table.upsert(rows("first", 1), after=seen_by_both)
+    written = table.replace(rows("first", 1), after=seen_by_both)
     with pytest.raises(ConcurrentWriteError):
         table.replace(rows("second", 2), after=seen_by_both)
     assert tuples(table.read()) == [(1, "first")]
+    assert data_folders(table) == [str(written.folder)]
 
 
-def test_upserts_overlay_adopted_files_without_changing_them(table, rows, parquet):
+def test_upserts_replace_rows_by_key_without_changing_adopted_files(table, rows, parquet):
     adopted = Path(parquet(SCHEMA, {"id": 1, "text": "base"}, {"id": 2, "text": "base"}))
     content = adopted.read_bytes()
     table.adopt(str(adopted))
-    table.upsert(rows("monday", 2, 3))
-    table.upsert(rows(None, 3, 4))
+    table.upsert(stash(rows("monday", 2, 3)))
+    table.upsert(stash(rows(None, 3, 4)))
     assert tuples(table.read()) == [(1, "base"), (2, "monday"), (3, None), (4, None)]
     assert adopted.read_bytes() == content
 
@@ -108,7 +108,7 @@ def test_adopting_never_replaces_a_table(table, rows, parquet):
 
 
 def test_a_row_without_a_key_is_refused(table, rows):
-    for write in (table.replace, table.upsert):
+    for write in (table.replace, lambda keyless: table.upsert(stash(keyless))):
         with pytest.raises(BadKeyError):
             write(rows("keyless", 1, None))
     assert (table.current().number, data_folders(table)) == (0, [])
@@ -117,82 +117,40 @@ def test_a_row_without_a_key_is_refused(table, rows):
 def test_an_upsert_of_nothing_makes_no_version(table, rows):
     table.replace(rows("base", 1))
     before = table.current(), data_folders(table)
-    table.upsert(rows("none"))
+    table.upsert(stash(rows("none")))
     assert (table.current(), data_folders(table)) == before
 
 
-def test_changes_lead_from_one_version_to_another_even_across_a_folding(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_UPSERT_FOLDERS", 2)
+def test_after_many_upserts_readers_do_a_plain_scan_of_few_files(table, rows, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table.replace(rows("base", 0, 1, 2))
-    table.upsert(rows("day 1", 1))
-    earlier = table.current()
-    for day in range(2, 5):
-        table.upsert(rows(f"day {day}", day, day + 1))
-
-    assert len(table.current().part(keyed.UPSERTS)) == 2
+    for day in range(1, 5):
+        table.upsert(stash(rows(f"day {day}", day, day + 1)))
     expected = [(0, "base"), *((day, f"day {day}") for day in range(1, 5)), (5, "day 4")]
     assert tuples(table.read()) == expected
-    removed, added = table.changes_since(earlier.number, table.current())
-    assert tuples(table.read(earlier).exceptAll(removed).union(added)) == expected
-
-    table.compact()
-    assert table.changes_since(earlier.number, table.current()) is None
+    assert "Exchange" not in plan_of(table.read())
+    assert table.size()[0] == 1
 
 
 def test_compaction_packs_small_files_into_zstd_and_then_rests(spark, table):
     table.replace(spark.range(400, numPartitions=40).withColumn("text", F.lit("")))
-    before = tuples(table.read())
+    before = tuples(table.read()), table.current().changed_at
     assert table.size()[0] == 40
-    assert not table.compact(tolerance=40)
     assert table.compact()
     [file] = table.read().inputFiles()
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
-    assert tuples(table.read()) == before
+    assert (tuples(table.read()), table.current().changed_at) == before
     assert not table.compact()
 
 
-def test_a_bucketed_table_stays_bucketed_and_is_read_without_a_shuffle(
-    spark, table, rows, settings
-):
-    def shuffles():
-        return len(re.findall(r"\) Exchange", plan_of(table.read())))
-
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table.replace(rows("base", *range(200)))
-    table.upsert(rows("monday", 0))
-    assert shuffles() == 2
-
-    table.bucket(16)
-    table.upsert(rows("tuesday", 1, 200))
-    assert table.compact(tolerance=1)
-    assert table.size()[0] == 16
-    table.upsert(rows("friday", 2))
-    assert shuffles() == 1
-    assert tuples(table.read())[:4] == [(0, "monday"), (1, "tuesday"), (2, "friday"), (3, "base")]
-    assert table.read().count() == 201
-    assert all(entry.isTemporary for entry in spark.catalog.listTables())
-
-
-def test_one_file_too_many_is_not_worth_a_rewrite(table, rows):
-    table.replace(rows("base", 1))
-    table.upsert(rows("monday", 2))
-    assert not table.compact()
-
-
-def test_expiry_retires_old_versions_but_never_the_current_one(table, rows):
+def test_expiry_retires_old_versions_but_never_the_current_one(table, rows, parquet):
+    table.adopt(parquet(SCHEMA, {"id": 0, "text": "adopted"}))
     old = table.replace(rows("old", 1))
-    abandoned = table.stage(rows("never committed", 2))
-    table.replace(rows("base", 3))
-    table.upsert(rows("upsert", 4))
-
+    table.replace(rows("current", 2))
     assert table.expire(now=utc_now() + timedelta(days=6)) == []
-    assert tuples(table.read(table.version(1))) == [(1, "old")]
-
-    reclaimable = table.expire(now=utc_now() + timedelta(days=8))
-    assert sorted(reclaimable) == sorted([str(old.folder), str(abandoned.folder)])
-    with pytest.raises(ExpiredVersionError):
-        table.version(1)
-    assert tuples(table.read()) == [(3, "base"), (4, "upsert")]
+    assert table.expire(now=utc_now() + timedelta(days=8)) == [str(old.folder)]
+    assert table.expire() == [str(old.folder)]
+    assert tuples(table.read()) == [(2, "current")]
 
 
 def test_a_copy_of_a_table_reads_its_own_files(spark, table, rows, tmp_path):

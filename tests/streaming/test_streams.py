@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakeproducts import schemas
-from lakeproducts.jobs.feed_load import land_feed
+from lakeproducts.jobs.feed_load import land_feed, load_feed
 from lakeproducts.jobs.maintenance import maintain_lake
+from lakeproducts.plans.research import countable_works, works_by_country_year
 from lakeproducts.queries import streams_sql
 from lakeproducts.sources.files import stream_source
 from lakeproducts.streaming import feed, releases, runs
 from tests import datasets, rows
-from tests.comparing import assert_matches_sql, tuples
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.datasets import NOW
 from tests.rows import authorship, feed_record, raw_row, value, work
 from tests.stopping import all_text, assert_survives_any_stop, is_stopped_at
@@ -63,6 +64,35 @@ def test_figures_streamed_day_by_day_with_one_day_twice(new_lake, parquet, odd_d
     assert_matches_sql(figures, odd_data, streams_sql.FEED_STREAM_COUNTRY_YEAR)
 
 
+@pytest.mark.parametrize("stream", [feed.stream_works, partial(feed.stream_country_year, as_of=NOW)])
+def test_a_day_landed_again_replaces_a_broken_one(new_lake, parquet, stream):
+    broken = [feed_record("only in the first"), feed_record("W1", publication_date="last week")]
+    mended = parquet(rows.RAW_FEED, feed_record("W1"))
+    streamed, loaded = new_lake(works=[work("W0")]), new_lake(works=[work("W0")])
+    land_feed(streamed, parquet(rows.RAW_FEED, *broken))
+    with pytest.raises(Exception, match="not an ISO date"):
+        stream(streamed)
+    land_feed(streamed, mended)
+    stream(streamed)
+    load_feed(loaded, mended, "2026-10-06")
+    assert_same_rows(*(lake.works.read().drop("loaded_at") for lake in (streamed, loaded)))
+
+
+def test_stream_and_product_agree_on_ties_and_very_large_impacts(new_lake, parquet):
+    impacts = {"XA": [1.0881, 2.8476], "XB": [1e19, 3.0], "XC": [1.7e308] * 2, "XE": [-1e-4, 0.0]}
+    stored = [
+        work(f"{code} {number}", fwci=impact, country_codes=[code])
+        for code in impacts
+        for number, impact in enumerate(impacts[code])
+    ]
+    lake = new_lake(works=[*stored, work("taken back", fwci=1e300, country_codes=["XA", "XB"])])
+    land_feed(lake, parquet(rows.RAW_FEED, feed_record("taken back", is_retracted=True)))
+    figures = feed.stream_country_year(lake, NOW.date())
+    means = [("XA", 1.9679), ("XB", 5e18), ("XC", 1.7e308), ("XE", -1e-4)]
+    for result in figures, works_by_country_year(countable_works(lake.works.read(), NOW.date())):
+        assert tuples(result, "country_code", "mean_fwci") == means
+
+
 def test_figures_take_back_a_replaced_version_wherever_the_stream_stops(new_lake, parquet):
     moved = feed_record("moved", authorships=[authorship(("I1", "XB"))], fwci=0.5)
     records = parquet(rows.RAW_FEED, moved, feed_record("retracted", is_retracted=True))

@@ -49,14 +49,15 @@ def lists(table):
 
 def test_a_day_of_scheduled_jobs_and_their_watch(lake, table, snapshot, lists, tmp_path, capsys):
     here = {"lake": lake.root}
-    assert call("bucket-works", **here, buckets=8) == 0
+    assert call("expose", **here, prefix="scheduled_") == 0
     assert call("plan-snapshot", **here, **snapshot) == 0
     assert "2026-08-12" in capsys.readouterr().out
     assert call("load-snapshot", **here, **snapshot) == 0
     assert call("load-feed", **here, feed=table("feed_records"), as_of=TODAY) == 0
     call("load-release", **here, register=table("release_rows"))
     folder = Path(table("works")).parent
-    assert_matches_sql(lake.works.read().drop("loaded_at"), folder, works_sql.REFRESHED_WORKS)
+    works = lake.spark.table("scheduled_research.works").drop("loaded_at")
+    assert_matches_sql(works, folder, works_sql.REFRESHED_WORKS)
     assert_matches_sql(lake.history.read().drop("loaded_at"), folder, register_sql.RELEASE_LOAD)
 
     # The dataset has works without a version, which fails a check.
@@ -95,14 +96,13 @@ def test_a_new_lake_is_refreshed_rebuilt_maintained_and_queried(
 @pytest.mark.parametrize("last_step", ["catch-up-feed", "stream-works", "stream-country-year"])
 def test_every_way_through_a_backlog_gives_the_same_works(lake, table, small_data, last_step):
     feed = {"feed": table("feed_records")}
-    assert call("bucket-works", lake=lake.root, buckets=8) == 0
     assert call("land-feed", lake=lake.root, **feed) == 0
     assert call(last_step, lake=lake.root, **(feed if last_step == "catch-up-feed" else {})) == 0
     works = lake.works.read().drop("loaded_at")
     assert_matches_sql(works, small_data, streams_sql.FEED_STREAM_UPSERT)
 
 
-@pytest.mark.parametrize("command", ["load-release", "replay-releases"])
+@pytest.mark.parametrize("command", ["load-release", "replay-releases", "stream-history"])
 def test_a_refused_release_fails_the_job_and_can_be_looked_into(lake, parquet, command, capsys):
     register = parquet(rows.RAW_REGISTER, rows.raw_row(17, "F1", "about 5"))
     assert call(command, lake=lake.root, register=register) == 1
@@ -115,13 +115,23 @@ def test_deletions_and_releases_are_applied_between_loads(lake, table, small_dat
     assert call("apply-deletions", lake=lake.root, deletions=table("deleted_works")) == 0
     assert before - lake.works.read().count() == len(run_sql(small_data, works_sql.APPLY_DELETIONS))
 
-    assert call("stream-history", lake=lake.root, register=table("release_rows")) == 0
+    # One of the dataset's releases is faulty.
+    assert call("stream-history", lake=lake.root, register=table("release_rows")) == 1
     assert call("maintain", lake=lake.root) == 0
     history = lake.history.read().drop("loaded_at")
     assert len(history.inputFiles()) == 1
     assert_matches_sql(history, small_data, streams_sql.RELEASE_STREAM_HISTORY)
 
 
+def test_pages_are_loaded_and_the_catalog_shows_it(spark, tmp_path, capsys):
+    page = tmp_path / "page.json"
+    page.write_text(json.dumps({"results": [{"id": "W1"}]}))
+    assert call("load-feed-pages", lake=tmp_path / "lake", pages=page, as_of=TODAY) == 0
+    assert call("write-catalog", lake=tmp_path / "lake") == 0
+    tables = json.loads(Path(capsys.readouterr().out.strip()).read_bytes())["tables"]
+    assert [entry["table_name"] for entry in tables if entry["last_write"]] == ["research.works"]
+
+
 def test_streams_show_their_tables(lake, table, capsys):
     assert call("stream-versions", lake=lake.root, feed=table("feed_records")) == 0
     assert "|2026-10-06" in capsys.readouterr().out

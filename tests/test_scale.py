@@ -20,9 +20,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from lakeproducts import schemas
+from lakeproducts import catalog, schemas
 from lakeproducts.operators.history import current_rows, rows_after_release
-from lakeproducts.plans import snapshot
+from lakeproducts.plans import emissions, quality, snapshot
 from lakeproducts.queries.context import Context
 from lakeproducts.queries.index import find_queries
 from lakeproducts.session import build_session
@@ -191,3 +191,16 @@ def test_applying_a_release_takes_one_shuffle(spark, small_data):
     release = history.select(schemas.RELEASE.names)
     applied = rows_after_release(current_rows(history), release, schemas.RELEASE_KEY, 17)
     assert (count_of("Scan parquet", applied), count_of("Exchange", applied)) == (2, 1)
+
+
+def test_revisions_take_one_join_and_skip_the_rows_that_succeed_none(spark, small_data):
+    revisions = emissions.air_release_revisions(Context(spark, small_data).history)
+    assert (count_of("Scan parquet", revisions), count_of("Exchange", revisions)) == (2, 2)
+    assert "In(valid_from_version" in plan_of(revisions)
+
+
+def test_a_builds_checks_share_their_scans(spark, small_data, frame):
+    products = {product: frame(product.contract.schema) for product in catalog.MODELS}
+    audits = quality.build_audits(Context(spark, small_data).tables, products)
+    plans = "".join(plan_of(audit.violations) for audit in audits)
+    assert (plans.count("/works.parquet"), plans.count("/air_releases.parquet")) == (3, 2)
