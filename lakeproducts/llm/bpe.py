@@ -230,11 +230,22 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(numbers: Sequence[int]) -> bytes:
-    """Compress 32-bit integers with their bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress counts as variable-length integers, with bytes of equal significance side by side."""
+    rest, planes = np.asarray(numbers), []
+    while len(rest):
+        goes_on = rest > 127
+        planes.append((rest & 127).astype(np.uint8) | goes_on.view(np.uint8) << 7)
+        rest = rest[goes_on] >> 7
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(list(planes), axis=1).view("<i4").ravel()
+    def read(planes: np.ndarray, count: int) -> np.ndarray:
+        numbers = (planes[:count] & 127).astype(np.int32)
+        longer = np.flatnonzero(planes[:count] > 127)
+        if len(longer):
+            numbers[longer] |= read(planes[count:], len(longer)) << 7
+        return numbers
+
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return read(planes, np.count_nonzero(planes <= 127))
