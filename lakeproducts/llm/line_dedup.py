@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeproducts.llm.frames import document_key, indices, let, whole_text, with_findings, workspace
-from lakeproducts.operators.skew import hot_keys, salted_join
+from lakeproducts.operators.skew import counted_lookup
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.scratch import stash
 
@@ -119,10 +119,9 @@ def _inside(line: str) -> Column:
 
 def _with_partner(gaps: DataFrame, work: Location) -> DataFrame:
     """The gaps outside which another line of a fitting length reads the same."""
-    counted = gaps.groupBy("outside").agg(F.count("*").alias("lines"), F.min("extra").alias("least"))
-    shared = stash(counted.where("lines > 1 AND least = 0"), work)
-    hot = hot_keys(shared.rows, ["outside"], "lines")
-    return salted_join(gaps, shared.join_side(), ["outside"], "left_semi", hot)
+    counted = gaps.groupBy("outside").agg(F.expr("count(*) AS lines"), F.min("extra").alias("least"))
+    shared = counted_lookup(counted.where("lines > 1 AND least = 0"), ["outside"], "lines", work)
+    return shared.joined_to(gaps, "left_semi")
 
 
 def _variants(gaps: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.llm.batches import lists_of, offsets_of, pieces
 from lakeproducts.llm.frames import let, workspace
-from lakeproducts.operators.skew import hot_keys, salted_join
+from lakeproducts.operators.skew import counted_lookup
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.scratch import Stash, stash
 
@@ -127,11 +127,9 @@ def _cells(sketches: DataFrame, node_count: int, work: Location) -> DataFrame:
     members = sketches.select("node", F.posexplode("codes").alias("table", "code")).select(
         "node", F.xxhash64("table", F.col("code") % cells).alias("cell")
     )
-    sizes = stash(members.groupBy("cell").count(), work)
-    hot = hot_keys(sizes.rows, ["cell"], "count")
+    sizes = counted_lookup(members.groupBy("cell").count(), ["cell"], "count", work)
     share = F.pmod(F.xxhash64("cell", "node"), F.ceil(F.col("count") / (2 * CELL_SIZE)))
-    sized = salted_join(members, sizes.join_side(), ["cell"], hot=hot)
-    return sized.select("node", F.xxhash64("cell", share).alias("meeting"))
+    return sizes.joined_to(members).select("node", F.xxhash64("cell", share).alias("meeting"))
 
 
 def _chosen_by(lists: DataFrame, most: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from lakeproducts.llm.batches import text_udf
 from lakeproducts.llm.frames import document_key, whole_text, with_findings, workspace
 from lakeproducts.operators.components import connected_components
-from lakeproducts.operators.skew import hot_keys, salted_join
+from lakeproducts.operators.skew import counted_lookup, salted_join
 from lakeproducts.session import frame_of
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.scratch import Stash, stash
@@ -104,10 +104,9 @@ def near_links(prints: DataFrame, radius: int, bucket_limit: int, work: Location
         tables = _tables(members, masks, radius)
         sizes = tables.groupBy(*_BUCKET).count().where("count > 1")
         is_crowded = F.col("count") > bucket_limit
-        shared = stash(sizes, work, masks=F.collect_set(F.when(is_crowded, F.col("mask"))))
-        masks = shared.measures["masks"]
-        hot = hot_keys(shared.rows, _BUCKET, "count") if masks else {}
-        colliding = salted_join(tables, shared.join_side(), _BUCKET, hot=hot)
+        crowded_masks = F.collect_set(F.when(is_crowded, F.col("mask")))
+        shared = counted_lookup(sizes, _BUCKET, "count", work, masks=crowded_masks)
+        colliding, masks = shared.joined_to(tables), shared.written.measures["masks"]
         links.append(_compared(colliding.where(~is_crowded), radius))
         if masks:
             crowded = colliding.where(is_crowded).selectExpr("fingerprint", "mask AS fixed")
@@ -149,8 +148,9 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
     rank = F.struct(F.isnull("doc.id").alias("unnamed"), "doc")
     with workspace(docs.sparkSession) as work:
         members = stash(hashed.distinct(), work).rows
-        by_print = members.groupBy("fingerprint")
-        prints = stash(by_print.agg(F.min(rank).alias("rank"), F.count("*").alias("n")), work).rows
+        copies = members.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.expr("count(*) n"))
+        counted = counted_lookup(copies, ["fingerprint"], "n", work)
+        prints = counted.written.rows
         links = stash(near_links(prints, radius, bucket_limit, work), work).rows
 
         components = connected_components(links).toDF("fingerprint", "component")
@@ -160,5 +160,4 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
         firsts = prints.join(led, "fingerprint", "left").select(
             "fingerprint", F.coalesce("leader", "rank")["doc"].alias("first")
         )
-        hot = hot_keys(prints, ["fingerprint"], "n")
-        return stash(salted_join(members, firsts, ["fingerprint"], hot=hot))
+        return stash(salted_join(members, firsts, ["fingerprint"], hot=counted.hot))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeproducts.llm.batches import pieces, text_udf
 from lakeproducts.llm.deep_shallow import common_prefix, suffix_order
 from lakeproducts.llm.frames import document_key, let, whole_text, with_findings, workspace
-from lakeproducts.operators.skew import hot_keys, salted_join
+from lakeproducts.operators.skew import counted_lookup
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.scratch import stash
 
@@ -144,13 +144,12 @@ def _in_small_buckets(segments: DataFrame, length: int, limit: int, work: Locati
     settled = []
     for spread in _FINER_SPREADS:
         segments = stash(_distinct(segments), work).rows
-        crowded = stash(segments.groupBy("bucket").count().where(F.col("count") > limit), work)
-        if not crowded.row_count:
+        sizes = segments.groupBy("bucket").count().where(F.col("count") > limit)
+        crowded = counted_lookup(sizes, ["bucket"], "count", work)
+        if not crowded.written.row_count:
             return reduce(DataFrame.unionByName, settled, segments)
-        hot = hot_keys(crowded.rows, ["bucket"], "count")
-        joined = partial(salted_join, segments, crowded.join_side(), ["bucket"], hot=hot)
-        settled.append(joined("left_anti"))
-        segments = _cut_finer(joined("left_semi"), length, spread)
+        settled.append(crowded.joined_to(segments, "left_anti"))
+        segments = _cut_finer(crowded.joined_to(segments, "left_semi"), length, spread)
     return reduce(DataFrame.unionByName, settled, _distinct(segments))
 
 
