@@ -65,13 +65,14 @@ class Build:
 def stored_tables(lake: Lake, lists: CountryLists, as_of: date) -> StoredTables:
     """The lake's tables as they stand now, with the two country lists in their declared types."""
     works, history = lake.works.current(), lake.history.current()
+    loaded = {catalog.WORKS.name: works.changed_at, catalog.AIR_RELEASES.name: history.changed_at}
     return StoredTables(
         works=lake.works.read(works),
         history=lake.history.read(history),
         countries=read_lookup(lake.spark, lists.countries_path, schemas.REPORTING_COUNTRIES),
         exits=read_lookup(lake.spark, lists.exits_path, schemas.REPORTING_EXITS),
         as_of=as_of,
-        loaded={catalog.WORKS.name: works.changed_at, catalog.AIR_RELEASES.name: history.changed_at},
+        loaded=loaded,
     )
 
 

@@ -1,4 +1,4 @@
-"""What readers of a lake get: its products by name, as SQL views, described, and how fresh they are."""
+"""What readers of a lake get: its products as SQL views, a catalog of them, and their freshness."""
 
 import re
 from datetime import datetime

@@ -110,7 +110,7 @@ def _ordered_rows(name: str, section: DataFrame) -> list[Row]:
 def _stale_products(
     versions: Mapping[Product, Version], tables: StoredTables
 ) -> Iterator[tuple[str, str]]:
-    """The published products that the last build did not replace or a load has overtaken, and why."""
+    """The products that the last build did not replace or a load has overtaken, and why."""
     origins = {product: it.properties for product, it in versions.items() if it.number}
     last_build = max((origin.get("built_at", "") for origin in origins.values()), default="")
     for product, origin in origins.items():

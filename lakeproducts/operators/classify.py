@@ -36,8 +36,9 @@ def suggest_labels(training: DataFrame, candidates: DataFrame) -> DataFrame:
     model = stash(model.unionByName(tallies, allowMissingColumns=True))
     own = candidates.drop("tokens").columns
     evidence = F.when(F.isnotnull("about"), F.struct("about", "lift"))
+    occurrences = _keyed(candidates.select(*own, _tokens()))
     weighed = (
-        salted_join(_keyed(candidates.select(*own, _tokens())), _keyed(model.join_side()), ["token"])
+        salted_join(occurrences, _keyed(model.join_side()), ["token"])
         .groupBy(*own, "about")
         .agg(F.sum("lift").alias("lift"))
         .groupBy(*own)

@@ -24,12 +24,14 @@ def weighted_pagerank(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the damping lies below 1, and the tolerance above 0")
     scratch = scratch_folder(edges.sparkSession)
-    arcs = stash(edges, scratch).rows.selectExpr("stack(2, a, b, b, a) AS (vertex, target)", "weight")
-    sizes = arcs.groupBy("vertex").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
-    vertices = counted_lookup(sizes, ["vertex"], "degree", scratch)
+    pairs = stash(edges, scratch).rows
+    arcs = pairs.selectExpr("stack(2, a, b, b, a) AS (vertex, target)", "weight")
+    sizes = F.count("*").alias("degree"), F.sum("weight").alias("strength")
+    vertices = counted_lookup(arcs.groupBy("vertex").agg(*sizes), ["vertex"], "degree", scratch)
 
     # A vertex's own score travels along an arc to itself, so each step reads the last only once.
-    passing = vertices.joined_to(arcs).selectExpr("vertex", "target", "weight / strength AS portion")
+    portion = (F.col("weight") / F.col("strength")).alias("portion")
+    passing = vertices.joined_to(arcs).select("vertex", "target", portion)
     staying = vertices.written.rows.selectExpr("vertex", "vertex", "NULL")
     routes = stash(passing.union(staying), scratch)
 

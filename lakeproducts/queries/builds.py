@@ -42,5 +42,5 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh(data: Context, lake: Lake) -> Refresh:
-    feed, register = data.path("feed_records"), data.path("release_rows")
-    return refresh(lake, data.snapshot_release, feed, register, data.country_lists, data.state.today)
+    sources = data.snapshot_release, data.path("feed_records"), data.path("release_rows")
+    return refresh(lake, *sources, data.country_lists, data.state.today)

@@ -203,14 +203,14 @@ SELECT revised_in_version, pollutant, count(*) FILTER (kind = 'restated') AS res
        count(*) FILTER (kind = 'withheld') AS withheld,
        count(*) FILTER (kind = 'disclosed') AS disclosed,
        count(*) FILTER (kind = 'withdrawn') AS withdrawn,
-       ifnull(sum(new - old) FILTER (new > old), 0) AS tonnes_added,
-       ifnull(sum(old - new) FILTER (new < old), 0)
-           + ifnull(sum(old) FILTER (kind = 'withdrawn'), 0) AS tonnes_removed
+       ifnull(sum(moved) FILTER (moved > 0), 0) AS tonnes_added,
+       ifnull(-sum(moved) FILTER (moved < 0), 0) AS tonnes_removed
 FROM (SELECT *, previous_releases_kg / 1000 AS old, revised_releases_kg / 1000 AS new,
              CASE WHEN change_type = 'withdrawn' THEN 'withdrawn'
                   WHEN old IS NOT DISTINCT FROM new THEN 'reclassified'
                   WHEN new IS NULL THEN 'withheld' WHEN old IS NULL THEN 'disclosed'
-                  ELSE 'restated' END AS kind
+                  ELSE 'restated' END AS kind,
+             if(kind = 'withdrawn', 0, new) - old AS moved
       FROM ({AIR_RELEASE_REVISIONS}))
 GROUP BY 1, 2"""
 

@@ -119,7 +119,8 @@ _SECTIONS = {
     "like_for_like_co2": f"FROM ({LIKE_FOR_LIKE_CO2}) WHERE {_HAS_EMISSIONS}",
     "coverage_by_name": COVERAGE_BY_NAME,
     "coverage_gap_spans": COVERAGE_GAP_SPANS,
-    "headline_findings": f"FROM ({FINDING_FIGURES}) WHERE finding != 'emissions' OR {_HAS_EMISSIONS}",
+    "headline_findings": f"""
+        FROM ({FINDING_FIGURES}) WHERE finding != 'emissions' OR {_HAS_EMISSIONS}""",
 }
 
 REPORT_BUILD = " UNION ALL ".join(

@@ -12,7 +12,7 @@ _PAGE = struct(results=ArrayType(_RECORD))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all pages in a folder, without people. Anything but whole pages fails the read.
+    """The records of all pages in a folder, without people. Anything but whole pages is an error.
 
     Spark skips empty files, and its JSON reader ignores what follows a file's first object. So
     files are counted, and each is parsed as a list, which must have exactly one element.

@@ -53,7 +53,8 @@ class LandingZone:
     def without_superseded(self, batch: DataFrame) -> DataFrame:
         """A batch of the stream without the deliveries replaced by now, whose files stay unread."""
         replaced = [f"{value}/{number}" for value, number in self._superseded()]
-        return batch.where(~F.concat_ws("/", self.column, "delivery").isin(replaced)).drop("delivery")
+        delivery = F.concat_ws("/", self.column, "delivery")
+        return batch.where(~delivery.isin(replaced)).drop("delivery")
 
     def land(self, rows: DataFrame, value: str | int) -> int:
         """Land `rows`, even none, as the new delivery of `value`, and return their number."""

@@ -1,4 +1,4 @@
-"""A Parquet table that is replaced whole: a writer fills a new folder, then moves a pointer to it."""
+"""A Parquet table that is replaced whole: a writer fills a new folder, then moves a pointer."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -151,7 +151,8 @@ class VersionedTable:
         files, size = self.size(version)
         needed = self.files_for(size, target_bytes)
         if files > needed:
-            self.replace(self.read(version).coalesce(needed), version, changed_at=version.changed_at)
+            packed = self.read(version).coalesce(needed)
+            self.replace(packed, version, changed_at=version.changed_at)
         return files > needed
 
     def expire(self, retention: timedelta = RETENTION, now: datetime | None = None) -> list[str]:

@@ -160,7 +160,7 @@ def test_the_report_names_the_products_that_are_missing_or_stale(
     assert flagged()[1] == dict.fromkeys(refused, "left from an earlier build")
 
 
-def test_plain_sql_reads_the_current_tables_after_every_job(spark, new_lake, country_lists, parquet):
+def test_plain_sql_sees_what_every_job_has_left(spark, new_lake, country_lists, parquet):
     def count(view):
         return reader.sql(f"SELECT count(*) FROM exposed_{view}").first()[0]
 

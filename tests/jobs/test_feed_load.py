@@ -155,7 +155,8 @@ def test_every_page_is_landed_under_the_requested_day(new_lake, pages):
     folder = pages([undated("updated"), undated("ahead")], [], [undated("new", title='é "\n')])
     day = load_feed_pages(lake, folder, TODAY)
     assert day.landed == 3
-    assert tuples(day.changes.rows, "id", "title") == [("new", 'é "\n'), ("updated", "from fetch 6")]
+    changed = tuples(day.changes.rows, "id", "title")
+    assert changed == [("new", 'é "\n'), ("updated", "from fetch 6")]
     assert rows.PERSON not in all_text(lake)
 
     version = lake.works.current()

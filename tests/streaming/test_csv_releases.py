@@ -24,7 +24,7 @@ def arrive(watched):
     """Adds a folder with one CSV file of a row for each amount, and then any `more` text."""
 
     def write(folder, *amounts, without="release_folder", more=""):
-        names = [name for name in rows.RAW_REGISTER.names if name not in ("release_folder", without)]
+        names = [it for it in rows.RAW_REGISTER.names if it not in ("release_folder", without)]
         text = io.StringIO()
         writer = csv.DictWriter(text, names[::-1], extrasaction="ignore")
         writer.writeheader()

@@ -64,7 +64,9 @@ def test_figures_streamed_day_by_day_with_one_day_twice(new_lake, parquet, odd_d
     assert_matches_sql(figures, odd_data, streams_sql.FEED_STREAM_COUNTRY_YEAR)
 
 
-@pytest.mark.parametrize("stream", [feed.stream_works, partial(feed.stream_country_year, as_of=NOW)])
+@pytest.mark.parametrize(
+    "stream", [feed.stream_works, partial(feed.stream_country_year, as_of=NOW.date())]
+)
 def test_a_day_landed_again_replaces_a_broken_one(new_lake, parquet, stream):
     broken = [feed_record("only in the first"), feed_record("W1", publication_date="last week")]
     mended = parquet(rows.RAW_FEED, feed_record("W1"))
