@@ -95,7 +95,9 @@ def _cuts(column: np.ndarray) -> np.ndarray:
     return np.concatenate([[least], quantiles, [np.inf]])
 
 
-def _gains(cells: np.ndarray, nodes: int, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+def _gains(
+    cells: np.ndarray, nodes: int, residual: np.ndarray, curvature: np.ndarray
+) -> np.ndarray:
     """For each node, how good it is to split after each bin of one feature."""
     pull, weight = (
         np.bincount(cells, amount, nodes * BINS).reshape(nodes, BINS).cumsum(axis=1)

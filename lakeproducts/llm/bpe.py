@@ -107,8 +107,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def join_piece(rows: pa.ListArray) -> pa.Array:
         ids, tokens = rows.flatten(), shared.value
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        joined = pc.binary_join(lists_of(tokens.take(known), rows.value_lengths().fill_null(0)), b"")
-        return pc.if_else(rows.is_valid(), joined, None)
+        by_row = lists_of(tokens.take(known), rows.value_lengths().fill_null(0))
+        return pc.if_else(rows.is_valid(), pc.binary_join(by_row, b""), None)
 
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
@@ -230,7 +230,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(numbers: Sequence[int]) -> bytes:
-    """Compress counts as variable-length integers, with bytes of equal significance side by side."""
+    """Compress counts as variable-length integers, bytes of equal significance side by side."""
     rest, planes = np.asarray(numbers), []
     while len(rest):
         goes_on = rest > 127

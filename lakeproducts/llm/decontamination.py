@@ -60,7 +60,8 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of `docs`, unchanged, that `find_contamination` does not call contaminated."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return find_contamination(packed, benchmark, **options).where("NOT contaminated").select("row.*")
+    judged = find_contamination(packed, benchmark, **options)
+    return judged.where("NOT contaminated").select("row.*")
 
 
 def _words() -> Column:

@@ -119,9 +119,9 @@ def _inside(line: str) -> Column:
 
 def _with_partner(gaps: DataFrame, work: Location) -> DataFrame:
     """The gaps outside which another line of a fitting length reads the same."""
-    counted = gaps.groupBy("outside").agg(F.expr("count(*) AS lines"), F.min("extra").alias("least"))
-    shared = counted_lookup(counted.where("lines > 1 AND least = 0"), ["outside"], "lines", work)
-    return shared.joined_to(gaps, "left_semi")
+    figures = F.count("*").alias("lines"), F.min("extra").alias("least_extra")
+    shared = gaps.groupBy("outside").agg(*figures).where("lines > 1 AND least_extra = 0")
+    return counted_lookup(shared, ["outside"], "lines", work).joined_to(gaps, "left_semi")
 
 
 def _variants(gaps: DataFrame) -> DataFrame:

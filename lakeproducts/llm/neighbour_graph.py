@@ -204,6 +204,11 @@ def _nearer(units: np.ndarray, bars: np.ndarray, degree: int) -> tuple[np.ndarra
 
 
 def _links(lists: DataFrame, degree: int) -> DataFrame:
-    backwards = _chosen_by(lists, 3 * degree).groupBy("node").agg(F.collect_list("other").alias("back"))
-    links = F.concat(F.array("node"), "neighbours.node", F.coalesce("back", F.array()))
-    return lists.join(backwards, "node", "left").select("node", F.array_distinct(links).alias("links"))
+    links = F.concat(F.array("node"), "neighbours.node", F.coalesce("backwards", F.array()))
+    return (
+        _chosen_by(lists, 3 * degree)
+        .groupBy("node")
+        .agg(F.collect_list("other").alias("backwards"))
+        .join(lists, "node", "right")
+        .select("node", F.array_distinct(links).alias("links"))
+    )

@@ -46,7 +46,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
     front = 2 * (k + 1)
     if k < 1 or beam < front:
         raise ValueError("k is positive, and the beam holds at least 2 * (k + 1) nodes")
-    entries = [row.node for row in graph.nodes.rows.select("node").orderBy("node").take(ENTRY_NODES)]
+    entries = graph.nodes.rows.select("node").orderBy("node").take(ENTRY_NODES)
     asked = usable(queries).withColumnsRenamed({"vec_id": "query_id", "node": "query"})
 
     # Equal vectors search once. One that is in the index starts at its own node too.
@@ -54,7 +54,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         "query",
         "embedding",
         F.array().cast(SCORED_NODES).alias("beam"),
-        F.array_distinct(F.array("query", *map(F.lit, entries))).alias("fresh"),
+        F.array_distinct(F.array("query", *(F.lit(node) for (node,) in entries))).alias("fresh"),
     )
     with workspace(queries.sparkSession) as work:
         finished = []
@@ -173,7 +173,7 @@ def _ranked(graph: NeighbourGraph, asked: DataFrame, reached: DataFrame, k: int)
         return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= count)
 
     copies = Window.partitionBy("node").orderBy("vec_id")
-    rows = first(graph.rows.distinct(), k + 1, copies).selectExpr("node", "vec_id", "embedding AS found")
+    rows = first(graph.rows.withColumnRenamed("embedding", "found").distinct(), k + 1, copies)
     scored = salted_join(reached, rows, ["node"]).select(
         "query", "vec_id", _cosine(F.col("embedding"), F.col("found")).alias("score")
     )

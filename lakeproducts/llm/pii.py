@@ -32,7 +32,9 @@ RESPELLINGS = {
 }
 
 _SPAN_FIELDS = "kind: string, start: int, stop: int"
+_WINDOW_FIELDS = "stratum: string, symbols: binary, tags: binary"
 _LOOKALIKE, _PROSE = "lookalike", "prose"
+_NOT_PROSE = re.compile(rb"[^a-z?\s.,]")
 
 
 def label_by_rules(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
@@ -48,13 +50,15 @@ def label_by_rules(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
     return sample.withColumn("spans", spans("text"))
 
 
-def train_pii_tagger(labelled: DataFrame, windows_per_kind: int = 1_000, steps: int = 400) -> Tagger:
-    """Fit a tagger to rows of `text` and `spans` (`kind`, `start`, `stop`), of the kinds in `KINDS`.
+def train_pii_tagger(
+    labelled: DataFrame, windows_per_kind: int = 1_000, steps: int = 400
+) -> Tagger:
+    """Fit a tagger to rows of `text` and `spans` (`kind`, `start`, `stop`) of the `KINDS`.
 
     It sees a sample of at most `windows_per_kind` windows for each kind, as many for digits and
     signs that are no personal data, and as many for prose. Null texts and spans count as empty.
     """
-    cut = text_udf(_training_windows, "array<struct<stratum: string, symbols: binary, tags: binary>>")
+    cut = text_udf(_training_windows, f"array<struct<{_WINDOW_FIELDS}>>")
     windows = labelled.select(F.inline_outer(cut(whole_text(), "spans")))
     with workspace(labelled.sparkSession) as work:
         written = stash(windows.withColumn("lot", F.xxhash64("symbols", "tags")), work).rows
@@ -129,20 +133,22 @@ def _training_windows(text: str, labels: Sequence[dict] | None) -> list[tuple[st
     spans = [span for span in spans if None not in span]
     symbols, tags, dice = symbols_of(text), _tags(len(text), spans), random.Random(text)
 
-    def window(start: int, stop: int, middle: bytes = b"", tag: int = OUTSIDE) -> Iterator[bytes]:
+    def window(start: int, stop: int, middle: str = "", tag: int = OUTSIDE) -> tuple[bytes, bytes]:
         room = max(0, TRAINING_WINDOW - len(middle))
         lead = dice.randint(room // 8, room - room // 8)
-        for row, centre, blank in (symbols, middle, b" "), (tags, bytes([tag]) * len(middle), b"\0"):
+
+        def around(centre: bytes, row: bytes, blank: bytes) -> bytes:
             before = row[max(0, start - lead) : start].rjust(lead, blank)
-            after = row[stop : stop + room].ljust(room, blank)
-            yield (before + centre + after)[:TRAINING_WINDOW]
+            return (before + centre + row[stop : stop + room].ljust(room, blank))[:TRAINING_WINDOW]
+
+        tagged = bytes([tag]) * len(middle)
+        return around(symbols_of(middle), symbols, b" "), around(tagged, tags, bytes([OUTSIDE]))
 
     anywhere = dice.randint(0, len(text))
     windows = [(_PROSE, *window(anywhere, anywhere))]
-    signs = [sign.start() for sign in re.finditer(rb"[^a-z?\s.,]", symbols) if not tags[sign.start()]]
-    for at in dice.sample(signs, min(2, len(signs))):
-        windows.append((_LOOKALIKE, *window(at, at)))
+    signs = [sign.start() for sign in _NOT_PROSE.finditer(symbols) if not tags[sign.start()]]
+    windows += ((_LOOKALIKE, *window(at, at)) for at in dice.sample(signs, min(2, len(signs))))
     for kind, start, stop in spans:
-        for spelling in text[start:stop], re.sub(*dice.choice(RESPELLINGS[kind]), text[start:stop]):
-            windows.append((kind, *window(start, stop, symbols_of(spelling), KINDS.index(kind) + 1)))
+        spellings = text[start:stop], re.sub(*dice.choice(RESPELLINGS[kind]), text[start:stop])
+        windows += ((kind, *window(start, stop, it, KINDS.index(kind) + 1)) for it in spellings)
     return windows

@@ -51,7 +51,7 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document consists of 13-word passages of the benchmark, and of which items."""
+    """How much of each document is 13-word passages of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(

@@ -33,7 +33,7 @@ def assign_shards(
     packed = rows.select(
         F.struct("*").alias("row"), F.struct(*order).alias("key"), size.cast("long").alias("size")
     )
-    placed = with_prefix_sums(packed, ["key"], offset=F.col("size"), index=F.lit(1))
+    placed = with_prefix_sums(packed, ["key", "size"], offset=F.col("size"), index=F.lit(1))
     total = placed.agg(F.sum("size")).first()[0] or 1
 
     twice_middle = (2 * F.col("offset") + F.col("size")).cast("decimal(20)")

@@ -148,8 +148,10 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
     rank = F.struct(F.isnull("doc.id").alias("unnamed"), "doc")
     with workspace(docs.sparkSession) as work:
         members = stash(hashed.distinct(), work).rows
-        copies = members.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.expr("count(*) n"))
-        counted = counted_lookup(copies, ["fingerprint"], "n", work)
+        distinct = members.groupBy("fingerprint").agg(
+            F.min(rank).alias("rank"), F.count("*").alias("copies")
+        )
+        counted = counted_lookup(distinct, ["fingerprint"], "copies", work)
         prints = counted.written.rows
         links = stash(near_links(prints, radius, bucket_limit, work), work).rows
 

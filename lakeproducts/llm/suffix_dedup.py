@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_limit: int = 1024)
     with workspace(docs.sparkSession) as work:
         lone = stash(_merged(_with_lone_core(texts, length)), work)
         segments = _other_segments(texts.join(lone.join_side(), "doc", "left"), length)
-        compared = _unique_by_sorting(_in_small_buckets(segments, length, bucket_limit, work), length)
+        bucketed = _in_small_buckets(segments, length, bucket_limit, work)
+        compared = _unique_by_sorting(bucketed, length)
         uncompared = lone.rows.select("doc", F.inline(F.arrays_zip("starts", "stops")))
         unique = stash(_merged(compared.union(uncompared)))
     return with_findings(docs, unique.join_side(), partial(_cut, length=length))
@@ -101,7 +102,7 @@ def _with_lone_core(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """Each document's disjoint runs of windows as sorted `starts` and `stops`, neighbours joined."""
+    """Each document's runs of windows as sorted `starts` and `stops`, neighbours joined."""
     starts, stops = F.collect_list("start"), F.collect_list("stop")
     return runs.groupBy("doc").agg(
         F.sort_array(F.array_except(starts, stops)).alias("starts"),

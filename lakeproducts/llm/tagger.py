@@ -110,7 +110,9 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
-def loss_and_gradient(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
+def loss_and_gradient(
+    tagger: Tagger, symbols: np.ndarray, tags: np.ndarray
+) -> tuple[float, Tagger]:
     """The negative log-likelihood of a window, on average, and its slope for every weight."""
     traces = [list(_read(tagger, side, symbols[order])) for side, order in _DIRECTIONS]
     states = [np.stack([step.state for step in traces[side]])[order] for side, order in _DIRECTIONS]
@@ -122,7 +124,8 @@ def loss_and_gradient(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray) ->
     for side, order in _DIRECTIONS:
         slopes.emission[side] = np.tensordot(by_emission, states[side], ([0, 2], [0, 2]))
         by_state = tagger.emission[side].T @ by_emission[order]
-        slopes.cells[side], by_input = _back_through_time(tagger.cells[side], traces[side], by_state)
+        by_cell, by_input = _back_through_time(tagger.cells[side], traces[side], by_state)
+        slopes.cells[side] = by_cell
         for unit, slope in enumerate(slopes.embedding):
             slope += np.bincount(symbols[order].ravel(), by_input[:, unit].ravel(), _SYMBOLS)
     return loss, slopes
@@ -139,7 +142,7 @@ def _initial_weights(tags: int, random: np.random.Generator) -> Tagger:
 
 
 def _read(tagger: Tagger, side: int, symbols: np.ndarray) -> Iterator[_Step]:
-    """Run one LSTM over the symbols. Its sigmoids are scaled tanhs, so one call serves all gates."""
+    """Run one direction. Its sigmoids are scaled tanhs, so one call serves all gates."""
     cell, windows = tagger.cells[side], symbols.shape[1]
     state = memory = np.zeros((HIDDEN, windows), cell.dtype)
     bias = np.ones((1, windows), cell.dtype)

@@ -120,8 +120,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = Tokens(part["text"])
             column = 2 * np.asarray(part["fold"]) + np.asarray(part["toxic"])
             for coded in (terms.dictionary_encode() for terms in tokens.terms()):
-                size = len(coded.dictionary)
-                pairs = np.sort(tokens.text_of * size + np.asarray(coded.indices)[tokens.spelling_of])
+                size, term_of = len(coded.dictionary), np.asarray(coded.indices)[tokens.spelling_of]
+                pairs = np.sort(tokens.text_of * size + term_of)
                 text, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
                 counts = np.bincount(column[text] * size + term, minlength=len(_COUNTS) * size)
                 columns = [coded.dictionary, *counts.reshape(-1, size)]

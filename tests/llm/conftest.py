@@ -1,16 +1,20 @@
 """Fixtures that make small corpora. All texts in these tests are made up for them."""
 
+import hypothesis
 import pyarrow as pa
 import pytest
 
+hypothesis.settings.register_profile("repeatable", deadline=None, database=None, derandomize=True)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def documents(spark):
     """Makes documents, over several partitions, from texts and their ids, by default 0, 1, 2..."""
 
     def make(texts, ids=None):
-        ids = range(len(texts)) if ids is None else ids
-        table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
+        ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
+        table = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())})
         return spark.createDataFrame(table).repartition(3)
 
     return make

@@ -41,7 +41,8 @@ def test_matches_a_search_for_every_window(documents, benchmark_of, settings, br
     items = [(number, " ".join(passage)) for number, passage in enumerate(passages)]
     items += [items[16], (100, items[16][1]), (None, "nameless item"), (101, None), (102, " ?! ")]
 
-    texts = [None, "", "la " * 50, "A nameless_ITEM.", " ".join(dice.choices(["yes", "no"], k=3000))]
+    texts = [None, "", "la " * 50, "A nameless_ITEM."]
+    texts.append(" ".join(dice.choices(["yes", "no"], k=3000)))
     for passage in passages * 3:
         part = passage[dice.randint(0, 1) : len(passage) - dice.randint(0, 1)]
         around = [words(dice, dice.choice([0, 3, 200])) for _ in range(2)]

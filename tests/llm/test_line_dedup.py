@@ -41,7 +41,8 @@ def test_matches_a_comparison_of_all_lines(documents, min_chars):
     lines += [edited(dice, edited(dice, line)) for line in lines[:100]] + lines[:30] + [""] * 20
     dice.shuffle(lines)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
-    assert deduped(documents(texts), min_near_chars=min_chars) == list(brute_force(texts, min_chars))
+    result = deduped(documents(texts), min_near_chars=min_chars)
+    assert result == list(brute_force(texts, min_chars))
 
 
 def test_an_edit_is_found_at_every_position(documents):
@@ -65,7 +66,7 @@ def test_very_long_lines(documents):
 
 
 def test_thousands_of_lines_with_one_half_in_common(documents):
-    texts = [f"the same first half for all of them: {number:04} {number:04}" for number in range(3000)]
+    texts = [f"the same first half for all of them: {n:04} {n:04}" for n in range(3000)]
     assert deduped(documents([*texts, texts[7] + "."])) == [*texts, ""]
 
 

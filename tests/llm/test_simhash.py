@@ -26,7 +26,8 @@ def plain_fingerprint(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda match: match[0].lower(), text))
     shingles = [found[at : at + 3] for at in range(max(len(found) - 2, 1))] if found else []
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    by_bit = zip(*(f"{value:064b}"[::-1] for value in hashes), strict=True)
+    return sum(1 << bit for bit, votes in enumerate(by_bit) if 2 * votes.count("1") > len(votes))
 
 
 @given(st.text("aAbÉ \t\x0b\x1c\x85\xa0", max_size=40))

@@ -18,7 +18,7 @@ SUFFIXES = st.lists(st.text("\0ab", max_size=20).map(str.encode), max_size=40)
 def brute_force(texts, length):
     """Per text, the removed ranges and the kept bytes, from a count of every window."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    seen = Counter(it[at : at + length] for it in encoded for at in range(len(it) - length + 1))
     for data in encoded:
         gone = bytearray(len(data))
         for at in range(len(data) - length + 1):
