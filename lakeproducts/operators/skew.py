@@ -1,7 +1,7 @@
 """Keys that hold a large share of the rows, and a join that spreads them over many tasks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +74,15 @@ def counted_lookup(
     key: Sequence[str],
     weight: str,
     under: Location | None = None,
+    wanted: Column | None = None,
     **measures: Column,
 ) -> CountedLookup:
-    """Stash `totals`, in which `weight` counts each key's rows. They need not be counted again."""
-    written = stash(totals, under, heaviest=F.zeroifnull(F.max(weight)), **measures)
-    has_hot_keys = written.measures["heaviest"] > HOT_ROWS
-    return CountedLookup(written, key, hot_keys(written.rows, key, weight) if has_hot_keys else {})
+    """Stash `totals`, in which `weight` counts each key's rows, so that they need no second count.
+
+    Only the `wanted` keys will match. Hot ones among the rest are spread all the same.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    is_heavy = F.col(weight) > HOT_ROWS
+    written = stash(totals.where(wanted | is_heavy), under, heavy=F.count_if(is_heavy), **measures)
+    hot = hot_keys(written.rows, key, weight) if written.measures["heavy"] else {}
+    return CountedLookup(replace(written, rows=written.rows.where(wanted)), key, hot)

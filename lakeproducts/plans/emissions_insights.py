@@ -75,15 +75,11 @@ def release_outliers(
     """
     series = ["facility_id", "pollutant"]
     values = current_rows(history).where("releases_kg > 0")
-    wide = (
-        values.groupBy(*series)
-        .agg(
-            F.expr("count(*) AS series_rows"),
-            F.expr("max(releases_kg) / min(releases_kg) AS span"),
-        )
-        .where((F.col("series_rows") >= min_rows) & (F.col("span") >= factor))
+    spans = values.groupBy(*series).agg(
+        F.expr("count(*) AS series_rows"), F.expr("max(releases_kg) / min(releases_kg) AS span")
     )
-    lookup = counted_lookup(wide.drop("span"), series, "series_rows")
+    is_wide = (F.col("series_rows") >= min_rows) & (F.col("span") >= factor)
+    lookup = counted_lookup(spans, series, "series_rows", wanted=is_wide)
     suspects = stash(lookup.joined_to(values.select(*series, "reporting_year", "releases_kg")))
     middles = stash(medians(suspects.rows, series, "releases_kg"))
     ratio = F.col("releases_kg") / F.col("median")

@@ -135,10 +135,9 @@ def faulty_rows(rows: DataFrame) -> DataFrame:
         suspects.where("fault IS NULL")
         .groupBy(*_FOLDER_KEY)
         .agg(F.when(_values_differ(), CONFLICT).alias("key_fault"), F.count("*").alias("rows"))
-        .where("key_fault IS NOT NULL")
     )
     return (
-        counted_lookup(conflicts, _FOLDER_KEY, "rows")
+        counted_lookup(conflicts, _FOLDER_KEY, "rows", wanted=F.isnotnull("key_fault"))
         .joined_to(suspects, "left")
         .selectExpr(
             "release_folder",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.functions.arrays import distinct_present
 from lakeproducts.functions.flags import is_true
+from lakeproducts.operators.skew import salted_join
 from lakeproducts.operators.upsert import merge, merge_actions, newest_per_key
 from lakeproducts.plans.records import FROM_SNAPSHOT, with_flat_fields
 from lakeproducts.schemas import WORK_KEY, WORK_VERSION, WORKS
@@ -45,10 +46,11 @@ def relevant_changes(snapshot: DataFrame, works: DataFrame, subfield: str = SUBF
     Few works leave the scope. They are found from ids alone, so that whole rows usually stay
     where they are, and only the relevant ones are flattened.
     """
-    elsewhere = snapshot.where(~is_in_scope(subfield)).select("id").distinct()
-    leaving = stash(works.join(elsewhere, "id", "left_semi").selectExpr("id", "true AS is_stored"))
-    marked = snapshot.join(leaving.join_side(), "id", "left")
-    return flatten(marked.where(is_in_scope(subfield) | F.col("is_stored")), subfield)
+    elsewhere = snapshot.where(~is_in_scope(subfield))
+    ids = elsewhere.select("id").distinct()
+    leaving = stash(works.select("id").join(ids, "id", "left_semi"))
+    of_stored = salted_join(elsewhere, leaving.join_side(), ["id"], "left_semi")
+    return flatten(snapshot.where(is_in_scope(subfield)).unionByName(of_stored), subfield)
 
 
 def deletions_since(deleted_works: DataFrame, watermark: str) -> DataFrame:
