@@ -6,19 +6,17 @@ from datetime import timedelta
 from lakeproducts import catalog
 from lakeproducts.jobs.readers import product_table
 from lakeproducts.storage.lake import Lake
-from lakeproducts.storage.table import RETENTION, TARGET_FILE_BYTES, VersionedTable
+from lakeproducts.storage.table import RETENTION, VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def maintain(
-    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, retention: timedelta = RETENTION
-) -> list[str]:
+def maintain(table: VersionedTable, retention: timedelta = RETENTION) -> list[str]:
     """Compact `table` and expire its old versions, without changing a row.
 
     Returns the folders of the expired versions, for the owner of the storage to remove.
     """
-    if table.compact(target_bytes):
+    if table.compact():
         log.info("compacted %s into %d files of %d bytes in all", table.root, *table.size())
     reclaimable = table.expire(retention)
     for folder in reclaimable:

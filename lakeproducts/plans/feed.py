@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from lakeproducts.functions.arrays import distinct_filled, or_empty
 from lakeproducts.functions.flags import is_true
 from lakeproducts.functions.times import format_timestamp, parse_date, parse_timestamp
-from lakeproducts.operators.upsert import INSERT, KEEP, UPDATE, upsert_actions, upserts
+from lakeproducts.operators.upsert import (
+    INSERT,
+    KEEP,
+    UPDATE,
+    newest_per_key,
+    upsert_actions,
+    upserts,
+)
 from lakeproducts.plans.records import FROM_FEED, FROM_SNAPSHOT, with_flat_fields
 from lakeproducts.schemas import FEED_LANDING, WORK_KEY, WORK_VERSION
 

@@ -139,17 +139,17 @@ class VersionedTable:
         folder = self.location(version or self.current())
         return folder.size() if folder else (0, 0)
 
-    def files_for(self, size: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    def files_for(self, size: int) -> int:
         """How many files `size` bytes should be written to."""
         cores = self.spark.sparkContext.defaultParallelism
-        to_use_cores = min(cores, size * MAX_UNDERSIZE // target_bytes)
-        return max(1, math.ceil(size / target_bytes), to_use_cores)
+        to_use_cores = min(cores, size * MAX_UNDERSIZE // TARGET_FILE_BYTES)
+        return max(1, math.ceil(size / TARGET_FILE_BYTES), to_use_cores)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    def compact(self) -> bool:
         """Rewrite the table, without a shuffle, if it has more files than its size calls for."""
         version = self.current()
         files, size = self.size(version)
-        needed = self.files_for(size, target_bytes)
+        needed = self.files_for(size)
         if files > needed:
             packed = self.read(version).coalesce(needed)
             self.replace(packed, version, changed_at=version.changed_at)

@@ -1,8 +1,8 @@
 """What must hold on a cluster: narrow scans, few shuffles, and no task that gets a whole hot key.
 
 For the last, queries run in a session of their own that behaves as a large one does: only the
-country lists are broadcast, and a partition counts as skewed at a size to match the small tables.
-Its event log tells how many shuffled rows each task read.
+country lists are broadcast, and a partition counts as skewed, and a file as full, at sizes to match
+the small tables. Its event log tells how many shuffled rows each task read.
 """
 
 import json
@@ -15,6 +15,7 @@ from datetime import timedelta
 from multiprocessing import get_context
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -103,7 +104,10 @@ def run_with_event_log(folder: Path) -> Path:
         "spark.checkpoint.dir": str(folder / "shared"),
     }
     data = write_hot_dataset(folder / "data")
-    with build_session(f"local[{FILES}]", AS_IF_LARGE | logging) as spark:
+    with (
+        patch("lakeproducts.storage.table.TARGET_FILE_BYTES", 2**12),
+        build_session(f"local[{FILES}]", AS_IF_LARGE | logging) as spark,
+    ):
         for name in KEYED_QUERIES:
             spark.sparkContext.setLocalProperty("query.name", name)
             find_queries()[name](spark, data).write.format("noop").mode("append").save()
