@@ -64,7 +64,7 @@ class VersionedTable:
         """The current rows, or those of a version that the caller holds. No table, no rows."""
         folder = self.location(version or self.current())
         rows = PARQUET.read(self.spark, [str(folder)] if folder else [], self.schema)
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     @contextmanager
     def next_folder(self, after: Version) -> Iterator[FreshLocation]:
