@@ -11,13 +11,11 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeproducts.llm.batches import text_udf
 from lakeproducts.llm.frames import document_key, whole_text, with_findings, workspace
 from lakeproducts.operators.components import connected_components
 from lakeproducts.operators.skew import counted_lookup, salted_join
-from lakeproducts.session import frame_of
 from lakeproducts.storage.files import Location
 from lakeproducts.storage.scratch import Stash, stash
 
@@ -54,7 +52,7 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, radius, bucket_limit)
     return (
         docs.select(document_key(), F.struct("*").alias("row"))
-        .join(grouped.join_side().where("doc = first"), "doc", "left_semi")
+        .join(grouped.join_side().where("doc = first").select("doc"), "doc")
         .dropDuplicates(["doc"])
         .select("row.*")
     )
@@ -116,12 +114,14 @@ def near_links(prints: DataFrame, radius: int, bucket_limit: int, work: Location
 
 def _tables(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each fingerprint under every covering mask that extends its `fixed` one."""
-    pairs = sorted({(fixed, mask) for fixed in masks for mask in covering_masks(radius, fixed)})
-    family = frame_of(members.sparkSession, pairs, StructType.fromDDL("fixed long, mask long"))
-    tables = members.join(F.broadcast(family), "fixed").select("fingerprint", "mask")
+    families = {fixed: set(covering_masks(radius, fixed)) for fixed in masks}
+    entries = (f"{fixed}, array({', '.join(map(str, own))})" for fixed, own in families.items())
+    family = F.expr(f"map({', '.join(entries)})").cast("map<long, array<long>>")[F.col("fixed")]
+    tables = members.select("fingerprint", F.explode(family).alias("mask"))
 
     # Different masks can have the same extension, under which a fingerprint counts once.
-    tables = tables.distinct() if len({mask for _, mask in pairs}) < len(pairs) else tables
+    if len(set().union(*families.values())) < sum(map(len, families.values())):
+        tables = tables.distinct()
     return tables.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
