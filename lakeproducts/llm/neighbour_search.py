@@ -29,6 +29,7 @@ from lakeproducts.operators.skew import salted_join
 from lakeproducts.storage.scratch import stash
 
 ENTRY_NODES = 32
+ENTRY_POOL = 8_192
 SHARD_NODES = 2_048
 
 _CANDIDATES_AT_ONCE = 2**20
@@ -46,7 +47,6 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
     front = 2 * (k + 1)
     if k < 1 or beam < front:
         raise ValueError("k is positive, and the beam holds at least 2 * (k + 1) nodes")
-    entries = graph.nodes.rows.select("node").orderBy("node").take(ENTRY_NODES)
     asked = usable(queries).withColumnsRenamed({"vec_id": "query_id", "node": "query"})
 
     # Equal vectors search once. One that is in the index starts at its own node too.
@@ -54,10 +54,10 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         "query",
         "embedding",
         F.array().cast(SCORED_NODES).alias("beam"),
-        F.array_distinct(F.array("query", *(F.lit(node) for (node,) in entries))).alias("fresh"),
+        F.array_union(F.array("query"), _entry_nodes(graph)).alias("fresh"),
     )
     with workspace(queries.sparkSession) as work:
-        finished = []
+        walking, finished = stash(walking, work).rows, []
         while True:
             hop = stash(_hop(graph, walking, beam, front), work, moving=F.count_if("moved"))
             finished.append(hop.rows.where("NOT moved"))
@@ -70,6 +70,14 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         return stash(_ranked(graph, asked, reached, k)).rows
 
 
+def _entry_nodes(graph: NeighbourGraph) -> Column:
+    """A query's share of a pool of random nodes, so that not all queries start in one place."""
+    pool = graph.nodes.rows.select("node").orderBy("node").limit(ENTRY_POOL)
+    starts = max(1, min(graph.nodes.row_count, ENTRY_POOL) - ENTRY_NODES + 1)
+    start = F.pmod("query", F.lit(starts)).cast("int") + 1
+    return F.slice(pool.agg(F.sort_array(F.collect_list("node"))).scalar(), start, ENTRY_NODES)
+
+
 def _hop(graph: NeighbourGraph, walking: DataFrame, width: int, front: int) -> DataFrame:
     nodes, shards = graph.nodes.rows, math.ceil(graph.nodes.row_count / SHARD_NODES) or 1
     linked = (
