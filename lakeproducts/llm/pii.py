@@ -78,8 +78,8 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the `spans` of personal data: `kind`, `start` and `stop` in code points, and `by_rule`.
 
     All of `rule_spans` are there. The tagger reads every character, and adds those of its spans
-    that overlap none of them. They are ordered by start and then as `KINDS`. Each row is judged
-    by its text alone, and a null text has no spans.
+    that overlap none of them and cut no word. They are ordered by start and then as `KINDS`. Each
+    row is judged by its text alone, and a null text has no spans.
     """
     data_type = DataType.fromDDL(f"array<struct<{_SPAN_FIELDS}, by_rule: boolean>>")
     arrow_type = to_arrow_type(data_type)
@@ -103,11 +103,12 @@ def redact(found: DataFrame) -> DataFrame:
 def _reconciled(text: str, tagged: Sequence[tuple[int, int, int]]) -> list[tuple]:
     certain = rule_spans(text)
     taken = _tags(len(text), certain)
-    added = [
-        (KINDS[tag - 1], start, stop, False)
-        for start, stop, tag in tagged
-        if stop - start >= MIN_SPAN and not any(taken[start:stop])
-    ]
+
+    def is_new(start: int, stop: int) -> bool:
+        cuts_a_word = text[max(0, start - 1) : start].isalnum() or text[stop : stop + 1].isalnum()
+        return stop - start >= MIN_SPAN and not cuts_a_word and not any(taken[start:stop])
+
+    added = [(KINDS[tag - 1], *bounds, False) for *bounds, tag in tagged if is_new(*bounds)]
     return in_order([(*span, True) for span in certain] + added)
 
 
