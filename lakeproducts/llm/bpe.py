@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -60,16 +60,22 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
+) -> DataFrame:
     """The `doc_id` and token `ids` of every row, whatever its id and however often it is repeated.
 
     A null or empty text has no ids. Special tokens are ordinary text. `block_bytes` trades a
-    task's memory against the size of the shuffle and does not affect results.
+    task's memory against the size of the shuffle and does not affect results. A `round_trip` adds
+    what `decode` would, without handing the ids to a second Python worker.
     """
     spark = docs.sparkSession
     buckets, ranks = shuffle_partitions(spark), spark.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    id_type, ids_type = texts.schema["doc_id"].dataType, ArrayType(IntegerType())
+    id_type = texts.schema["doc_id"].dataType
     schema = StructType.fromDDL(
         "block long, bucket int, words binary, positions binary, homes binary, lengths binary"
     ).add("doc_ids", ArrayType(id_type))
@@ -86,12 +92,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "ids"))).alias("encoded"))
     )
-    return (
-        split.where("bucket IS NULL")
-        .drop("bucket", "words")
-        .join(encoded.hint("merge"), "block", "left")
-        .mapInArrow(_reassemble, StructType().add("doc_id", id_type).add("ids", ids_type))
-    )
+    blocks = split.where("bucket IS NULL").drop("bucket", "words")
+    answered = blocks.join(encoded.hint("merge"), "block", "left")
+    result = StructType().add("doc_id", id_type).add("ids", ArrayType(IntegerType()))
+    if not round_trip:
+        return answered.mapInArrow(_reassemble, result)
+    tokens = _token_table(spark, vocabulary)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(batches):
+            yield batch.append_column("decoded", _join_tokens(batch["ids"], tokens.value))
+
+    return answered.mapInArrow(there_and_back, result.add("decoded", "binary"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,20 +112,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are null if `ids` is null or holds anything but the vocabulary's ids. The token-byte table
     is broadcast and indexed by id, so the join to it keeps each row's order and needs no shuffle.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
-
-    def join_piece(rows: pa.ListArray) -> pa.Array:
-        ids, tokens = rows.flatten(), shared.value
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        by_row = lists_of(tokens.take(known), rows.value_lengths().fill_null(0))
-        return pc.if_else(rows.is_valid(), pc.binary_join(by_row, b""), None)
+    tokens = _token_table(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def token_bytes(rows: pa.Array) -> pa.Array:
         parts = pieces(rows.value_lengths().fill_null(0), _ITEMS_AT_ONCE)
-        return pa.concat_arrays([join_piece(rows[part]) for part in parts])
+        return pa.concat_arrays([_join_tokens(rows[part], tokens.value) for part in parts])
 
     return encoded.withColumn("decoded", token_bytes("ids"))
 
@@ -156,9 +160,11 @@ class _Splitter:
 
     def split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
-        for block, documents in enumerate(self._blocks(batches), first_block):
-            rows = [row | {"block": block} for row in self._rows(documents)]
-            yield pa.RecordBatch.from_pylist(rows, self.schema)
+        for block, rows in enumerate(map(self._rows, self._blocks(batches)), first_block):
+            yield pa.RecordBatch.from_pylist([row | {"block": block} for row in rows], self.schema)
+
+        # The worker lives on, and would otherwise keep a block's memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         words_of = regex.compile(self.pattern).findall
@@ -229,6 +235,19 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": block["doc_ids"].values[piece], "ids": by_document})
 
 
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    return spark.sparkContext.broadcast(table)
+
+
+def _join_tokens(rows: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = rows.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    by_row = lists_of(tokens.take(known), rows.value_lengths().fill_null(0))
+    return pc.if_else(rows.is_valid(), pc.binary_join(by_row, b""), None)
+
+
 def _pack(numbers: Sequence[int]) -> bytes:
     """Compress counts as variable-length integers, bytes of equal significance side by side."""
     rest, planes = np.asarray(numbers), []

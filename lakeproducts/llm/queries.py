@@ -40,9 +40,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and the bytes that they decode to."""
-    vocabulary = corpus.multilingual_vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.encode(docs, corpus.multilingual_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
