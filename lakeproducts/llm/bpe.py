@@ -184,14 +184,17 @@ class _Splitter:
         coded = pc.list_flatten(documents["words"]).dictionary_encode().combine_chunks()
         codes = coded.indices.to_numpy()
 
-        # Frequent words get small numbers, which compress well.
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+        # Frequent words get small numbers, which compress well. Words that occur once need none,
+        # as they come last and in the order of their positions.
+        frequency = np.bincount(codes)
+        by_frequency = np.argsort(-frequency, kind="stable")
+        numbers = np.where(frequency > 1, np.argsort(by_frequency) + 1, 0).astype(np.int32)
         words = coded.dictionary.take(by_frequency).to_numpy(zero_copy_only=False)
         homes = np.fromiter(map(zlib.crc32, words), np.int64) % self.buckets
         yield {
             "doc_ids": documents["doc_id"].to_pylist(),
             "lengths": _pack(pc.list_value_length(documents["words"])),
-            "positions": _pack(np.argsort(by_frequency).astype(np.int32)[codes]),
+            "positions": _pack(numbers[codes]),
             "homes": _pack(homes),
         }
         dealt = words[np.argsort(homes, kind="stable")]
@@ -225,6 +228,9 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         homes, positions, lengths = (
             _unpack(block[name].as_py()) for name in ("homes", "positions", "lengths")
         )
+        once = np.flatnonzero(positions == 0)
+        positions -= 1
+        positions[once] = np.arange(len(homes) - len(once), len(homes))
         ids_by_word = lists_of(ids, counts).take(np.argsort(np.argsort(homes, kind="stable")))
         starts = offsets_of(lengths)
         for piece in pieces(lengths, _ITEMS_AT_ONCE):
