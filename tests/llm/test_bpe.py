@@ -45,10 +45,11 @@ def test_ids_match_tiktoken_and_decode_to_the_text(
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     dice = random.Random(0)
     texts = [*ODD_TEXTS, None, prose(dice, 400_000), *(prose(dice, size) for size in range(40))]
-    encoded = bpe.encode(documents(texts), vocabulary, block_bytes)
-    rows = bpe.decode(encoded, vocabulary).toArrow().sort_by("doc_id").to_pydict()
+    encoded = bpe.encode(documents(texts), vocabulary, block_bytes, round_trip=True)
+    both = bpe.decode(encoded.withColumnRenamed("decoded", "at_once"), vocabulary)
+    rows = both.toArrow().sort_by("doc_id").to_pydict()
     assert rows["ids"] == [library.encode_ordinary(text or "") for text in texts]
-    assert rows["decoded"] == [(text or "").encode() for text in texts]
+    assert rows["decoded"] == rows["at_once"] == [(text or "").encode() for text in texts]
 
 
 def test_every_row_is_encoded_whatever_its_id_and_columns(documents, vocabulary, library):
