@@ -6,6 +6,7 @@ per key, but nothing here relies on that: a key may have any number of rows.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lakeproducts.functions.arrays import has_elements, or_empty
 from lakeproducts.functions.flags import is_true
 from lakeproducts.operators.skew import hot_keys, is_hot, salted_join
+from lakeproducts.session import concurrently
 
 VALID_FROM = "valid_from_version"
 VALID_TO = "valid_to_version"
@@ -164,8 +166,8 @@ def revisions(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each closed row's `previous` value beside the `revised` one that starts where it ends.
 
     `change_type` is 'withdrawn' if no row starts there. Most rows start in a version that ended
-    none, and are left out by the scan. Spark can split a key's many closed rows in a left join,
-    but not its many successors; such a key cannot be withdrawn, so it takes a salted inner join.
+    none, and are left out by the scan. A left join can salt a key's many closed rows, but not
+    its many successors; such a key cannot be withdrawn, so it takes a salted inner join.
     """
     handover = [*key, VALID_TO]
     closed = closed_rows(history).select(*handover, VALID_FROM, F.col(value).alias("previous"))
@@ -176,14 +178,14 @@ def revisions(history: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         F.col(value).alias("revised"),
         F.lit(REVISED).alias("change_type"),
     )
-    hot = hot_keys(successors, handover)
-    is_crowded = is_hot(handover, hot)
-    pairs = closed.where(~is_crowded).join(
-        successors.where(~is_crowded).hint("merge"), handover, "left"
-    )
-    if hot:
+    counts = [partial(hot_keys, side, handover) for side in (closed, successors)]
+    often_closed, crowded = concurrently(history.sparkSession, counts)
+    is_crowded = is_hot(handover, crowded)
+    many, few = closed.where(~is_crowded), successors.where(~is_crowded).hint("merge")
+    pairs = salted_join(many, few, handover, "left", often_closed)
+    if crowded:
         many, few = successors.where(is_crowded), closed.where(is_crowded).hint("merge")
-        pairs = pairs.unionByName(salted_join(many, few, handover, hot=hot))
+        pairs = pairs.unionByName(salted_join(many, few, handover, hot=crowded))
     return pairs.fillna(WITHDRAWN, "change_type")
 
 

@@ -40,8 +40,10 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key. `how` may not be right or full.
 
-    The rows of each hot key are dealt out by their own hash, and the key's lookup rows are copied
-    to every share. `hot` is counted from `rows` unless given. It affects only where rows meet.
+    The rows of each hot key are dealt out, and the key's lookup rows are copied to every share.
+    A row's share follows from its values and the partition it lies in, which parts exact copies
+    too, and not from its position there, which may differ when a lost task is run again.
+    `hot` is counted from `rows` unless given. It affects only where rows meet.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
@@ -51,7 +53,7 @@ def salted_join(
     entries = (f"{digest}L, {min(most, 4 * total // HOT_ROWS)}" for digest, total in hot.items())
     by_key = F.expr(f"map({', '.join(entries)})")
     salts = F.coalesce(F.try_element_at(by_key, F.xxhash64(*key)), F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 

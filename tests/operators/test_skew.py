@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeproducts.operators.history import VALID_FROM, VALID_TO, revisions
 from lakeproducts.operators.prefix_sums import with_prefix_sums
 from lakeproducts.operators.skew import counted_lookup, hot_keys, salted_join
 from tests.comparing import assert_same_rows
@@ -40,6 +41,22 @@ def test_a_hot_key_is_spread_over_the_tasks(rows):
     assert most_in_one_task(lookup.joined_to(rows)) < 1500
 
 
+def test_exact_copies_of_a_row_are_spread_too(spark, rows):
+    copies = rows.repartition(32, "id").select("key")
+    joined = salted_join(copies, spark.range(1).toDF("key"), ["key"])
+    assert joined.count() == 3000
+    assert most_in_one_task(joined) < 1500
+
+
+@pytest.mark.parametrize(("successors", "change_type"), [(0, "withdrawn"), (1, "revised")])
+def test_revisions_spread_a_keys_many_closed_rows(spark, rows, successors, change_type):
+    closed = rows.withColumns({VALID_FROM: F.lit(1), VALID_TO: F.lit(2)})
+    history = closed.union(spark.range(successors).selectExpr("id", "id AS key", "2", "NULL"))
+    found = revisions(history, ["key"], "id")
+    assert found.where("key = 0").groupBy("change_type").count().collect() == [(change_type, 3000)]
+    assert most_in_one_task(found) < 1500
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_prefix_sums_equal_those_of_a_window(rows, within):
     earlier = Window.partitionBy(*within).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
