@@ -20,7 +20,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from lakeproducts.llm.batches import lists_of, offsets_of, pieces, text_pieces
 from lakeproducts.llm.frames import whole_text
+from lakeproducts.llm.pretokens import Pretokenizer
 from lakeproducts.session import shuffle_partitions
 from lakeproducts.storage.scratch import stash
 
@@ -80,7 +80,8 @@ def encode(
         "block long, bucket int, words binary, positions binary, homes binary, lengths binary"
     ).add("doc_ids", ArrayType(id_type))
 
-    splitter = _Splitter(vocabulary.pattern, block_bytes, buckets, to_arrow_schema(schema))
+    pretokenizer = Pretokenizer(vocabulary.pattern)
+    splitter = _Splitter(pretokenizer, block_bytes, buckets, to_arrow_schema(schema))
     split = stash(texts.mapInArrow(splitter.split, schema)).rows
     encoded = (
         split.where("bucket IS NOT NULL")
@@ -153,7 +154,7 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 class _Splitter:
     """Turns texts into blocks: one row with their positions, and one per bucket with its words."""
 
-    pattern: str
+    pretokenizer: Pretokenizer
     block_bytes: int
     buckets: int
     schema: pa.Schema
@@ -167,11 +168,10 @@ class _Splitter:
         pa.default_memory_pool().release_unused()
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        words_of = regex.compile(self.pattern).findall
         held, size = [], 0
         for batch in batches:
             for part in (batch[piece] for piece in text_pieces(batch["text"])):
-                words = pa.array(map(words_of, part["text"].to_pylist()), pa.list_(pa.binary()))
+                words = self.pretokenizer.words(part["text"])
                 held.append(pa.record_batch({"doc_id": part["doc_id"], "words": words}))
                 size += part.nbytes
                 if size >= self.block_bytes:

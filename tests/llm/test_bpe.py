@@ -1,4 +1,5 @@
 import random
+import sys
 from collections import Counter
 
 import pytest
@@ -52,6 +53,15 @@ def test_ids_match_tiktoken_and_decode_to_the_text(
     assert rows["decoded"] == rows["at_once"] == [(text or "").encode() for text in texts]
 
 
+def test_every_character_is_split_off_as_in_tiktoken(documents, vocabulary, library):
+    """A sign takes the apostrophe into its word, while a letter or digit leaves it to the s."""
+    points = [*range(0xD800), *range(0xE000, 0x40000), sys.maxunicode]
+    texts = ["'s".join(map(chr, points[at : at + 256])) for at in range(0, len(points), 256)]
+    encoded = bpe.encode(documents(texts), vocabulary).toArrow().sort_by("doc_id")
+    pairs = zip(texts, encoded["ids"].to_pylist(), strict=True)
+    assert [hex(ord(text[0])) for text, ids in pairs if ids != library.encode_ordinary(text)] == []
+
+
 def test_every_row_is_encoded_whatever_its_id_and_columns(documents, vocabulary, library):
     docs = documents(["one", "one", "two", "three"], [1, 1, 1, None])
     docs = docs.withColumns({name: F.lit("mine") for name in ("ids", "block", "words")})
