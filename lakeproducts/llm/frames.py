@@ -28,11 +28,13 @@ def with_findings(
 ) -> DataFrame:
     """Add to `docs` the `columns` of each one's row in `findings`, which is null if it has none.
 
-    `findings` has at most one row per `document_key`.
+    `findings` has at most one row per `document_key`. The key is computed before the join, so the
+    texts are shuffled only if they are wanted afterwards.
     """
-    name = f"found_{uuid4().hex}"
+    name, key = f"found_{uuid4().hex}", f"key_{uuid4().hex}"
     packed = findings.select(F.struct("*").alias(name))
-    joined = docs.join(packed, document_key() == F.col(name)["doc"], "left")
+    keyed = docs.withColumn(key, document_key())
+    joined = keyed.join(packed, F.col(key) == F.col(name)["doc"], "left").drop(key)
 
     # Inside a lambda, Spark takes a name for a result of the same projection before an input.
     results = columns(F.col(name))
