@@ -85,7 +85,7 @@ def apply_release(
     there, with `stamps` for its untracked columns. Applying the release again changes nothing.
     """
     current = current_rows(history)
-    rows = rows_after_release(current, release, key, version, **stamps)
+    rows = rows_after_release(current, release, key, version, **stamps).drop("held_rows")
     is_stand_in = F.col("fate") == STAND_IN
     repeated = rows_stood_in_for(current, rows.where(is_stand_in), key)
     return closed_rows(history).unionByName(rows.where(~is_stand_in).union(repeated).drop("fate"))
@@ -98,6 +98,7 @@ def rows_after_release(
 
     It is one aggregate over both sides and no join, so each is shuffled once, and the copies of
     a hot key not at all. The price is that several current rows of a key leave only a stand-in.
+    Their number is in `held_rows`.
     """
     untracked = [name for name in current.columns if name not in (*release.columns, VALID_TO)]
     per_key = _both_sides(current, release, key, origin=F.struct(*untracked)).agg(
@@ -119,18 +120,23 @@ def rows_after_release(
     new_origin = F.struct(*(stamps[name].alias(name) for name in untracked))
     new = F.when(changes, row("offered", new_origin, F.lit(None), F.lit(OPENED)))
     return (
-        per_key.select(*key, F.inline(F.array(old, new)))
+        per_key.select(*key, "held_rows", F.inline(F.array(old, new)))
         .where(F.isnotnull("values"))
         .select("*", "values.*", "origin.*")
-        .select(*current.columns, "fate")
+        .select(*current.columns, "fate", "held_rows")
     )
 
 
-def rows_stood_in_for(current: DataFrame, stand_ins: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The second step: all current rows of the stand-ins' keys, closed wherever those are."""
-    ends = stand_ins.select(*key, VALID_TO)
+def rows_stood_in_for(
+    current: DataFrame, stand_ins: DataFrame, key: Sequence[str], hot: dict[int, int] | None = None
+) -> DataFrame:
+    """The second step: all current rows of the stand-ins' keys, closed wherever those are.
+
+    The `hot` keys are salted, and are counted unless given.
+    """
+    ended = salted_join(current.drop(VALID_TO), stand_ins.select(*key, VALID_TO), key, hot=hot)
     fate = F.when(F.isnull(VALID_TO), KEPT).otherwise(CLOSED)
-    return current.drop(VALID_TO).join(ends, list(key)).select(*current.columns, fate.alias("fate"))
+    return ended.select(*current.columns, fate.alias("fate"))
 
 
 def release_differences(

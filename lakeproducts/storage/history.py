@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from lakeproducts.operators import history
 from lakeproducts.operators.history import CLOSED, OPENED, STAND_IN
+from lakeproducts.operators.skew import HOT_ROWS, hot_keys
 from lakeproducts.storage.files import FreshLocation, Location
 from lakeproducts.storage.formats import PARQUET, Written
 from lakeproducts.storage.scratch import join_side
@@ -47,14 +48,17 @@ class HistoryTable(VersionedTable):
         stored = self.read(before)
         current, closed = history.current_rows(stored), history.closed_rows(stored)
         rows = history.rows_after_release(current, release, self.key, number, **stamps)
+        copied = closed.select("*", F.lit(_CLOSED_EARLIER), F.lit(0))
+        crowded = F.count_if(F.col("held_rows") > HOT_ROWS)
         with self.next_folder(before) as folder:
-            first = self._by_fate(folder, rows.union(closed.select("*", F.lit(_CLOSED_EARLIER))))
+            first = self._by_fate(folder, rows.union(copied), crowded=crowded)
             fates = Counter(first.measures)
+            hot = hot_keys(current, self.key) if fates.pop("crowded") else {}
             if fates[STAND_IN]:
                 part = f"fate={STAND_IN}"
                 written = PARQUET.read(self.spark, [str(first.folder / part)], self.schema)
                 stand_ins = join_side(written, fates[STAND_IN])
-                repeated = history.rows_stood_in_for(current, stand_ins, self.key)
+                repeated = history.rows_stood_in_for(current, stand_ins, self.key, hot)
                 fates.update(self._by_fate(folder, repeated).measures)
                 first.folder.discard(part)
             if fates[CLOSED] or fates[OPENED]:
@@ -63,6 +67,6 @@ class HistoryTable(VersionedTable):
                 self.refresh_view()
         return fates
 
-    def _by_fate(self, folder: FreshLocation, rows: DataFrame) -> Written:
+    def _by_fate(self, folder: FreshLocation, rows: DataFrame, **measures: Column) -> Written:
         counts = {fate: F.count_if(F.col("fate") == fate) for fate in history.FATES}
-        return self.fill(folder.new_part(), rows, ["fate"], **counts)
+        return PARQUET.write(rows, folder.new_part(), ["fate"], counts | measures, ["held_rows"])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from lakeproducts.operators.history import VALID_FROM, VALID_TO, revisions
 from lakeproducts.operators.prefix_sums import with_prefix_sums
 from lakeproducts.operators.skew import counted_lookup, hot_keys, salted_join
+from lakeproducts.storage.files import Location
+from lakeproducts.storage.history import HistoryTable
 from tests.comparing import assert_same_rows
 
 
@@ -57,6 +59,18 @@ def test_revisions_spread_a_keys_many_closed_rows(spark, rows, successors, chang
     assert most_in_one_task(found) < 1500
 
 
+def test_a_release_spreads_a_keys_many_current_rows(spark, rows, tmp_path):
+    keyed = rows.dropna().select("key", "id")
+    current = keyed.withColumns({VALID_FROM: F.lit(1), VALID_TO: F.lit(None).cast("int")})
+    table = HistoryTable(Location(spark, str(tmp_path)), current.schema, ["key"])
+    table.replace(current)
+
+    fates = table.apply(keyed.where("key != 0"), 2)
+    assert (fates["closed"], fates["opened"], table.read().count()) == (3000, 0, current.count())
+    per_file = table.read().where("key = 0").groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < 1500
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_prefix_sums_equal_those_of_a_window(rows, within):
     earlier = Window.partitionBy(*within).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
