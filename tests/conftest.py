@@ -83,6 +83,11 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def tiny_data():
+    return _sample_dataset("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return _sample_dataset("sf0.01")
