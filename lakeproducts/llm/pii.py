@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -14,13 +15,14 @@ from pyspark.sql.types import DataType
 
 from lakeproducts.llm.batches import text_pieces, text_udf
 from lakeproducts.llm.frames import whole_text, workspace
-from lakeproducts.llm.pii_rules import KINDS, Span, in_order, rule_spans
+from lakeproducts.llm.pii_rules import KINDS, Span, rule_spans
 from lakeproducts.llm.tagger import OUTSIDE, Tagger, fit_tagger, symbols_of, tag_texts
 from lakeproducts.storage.scratch import stash
 
-# No kind has a shorter instance than `a@b.cd`, so shorter runs of a tag are noise.
+# None of the rules' kinds has a shorter instance than `a@b.cd`, so shorter runs of one are noise.
 MIN_SPAN = 6
 
+MAX_KINDS = 127
 TRAINING_WINDOW = 64
 
 # Other ways in which people write each kind, as substitutions. The tagger learns these as well.
@@ -32,10 +34,20 @@ RESPELLINGS = {
 }
 
 _SPAN_FIELDS = "kind: string, start: int, stop: int"
-_WINDOW_FIELDS = "stratum: string, symbols: binary, tags: binary"
-_LOOKALIKE, _PROSE = "lookalike", "prose"
+_WINDOW_FIELDS = "stratum: int, symbols: binary, tags: binary"
 _NOT_PROSE = re.compile(rb"[^a-z?\s.,]")
 
+# The strata of windows that are cut around no span. That of any other is its span's tag.
+_LOOKALIKE, _PROSE = -1, OUTSIDE
+
+
+@dataclass(frozen=True)
+class PiiTagger:
+    """A trained network, and the `kinds` of personal data that its tags from 1 on stand for."""
+
+    network: Tagger
+    kinds: tuple[str, ...]
+
 
 def label_by_rules(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
     """The `text` and labelled `spans` of at most `max_docs` distinct texts, chosen by hash.
@@ -51,30 +63,38 @@ def label_by_rules(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
 
 
 def train_pii_tagger(
-    labelled: DataFrame, windows_per_kind: int = 1_000, steps: int = 400
-) -> Tagger:
-    """Fit a tagger to rows of `text` and `spans` (`kind`, `start`, `stop`) of the `KINDS`.
-
-    It sees a sample of at most `windows_per_kind` windows for each kind, as many for digits and
-    signs that are no personal data, and as many for prose. Null texts and spans count as empty.
+    labelled: DataFrame,
+    windows_per_kind: int = 1_000,
+    steps: int = 400,
+    kinds: Sequence[str] = KINDS,
+) -> PiiTagger:
+    """Fit a tagger to rows of `text` and `spans` (`kind`, `start`, `stop`).
+
+    It learns the `kinds` named, whether rules know them or not, from a sample of at most
+    `windows_per_kind` windows for each, as many for digits and signs that are no personal data,
+    and as many for prose. Null texts and spans count as empty. Spans of other kinds, and those
+    that do not lie within their text, are ignored.
     """
-    cut = text_udf(_training_windows, f"array<struct<{_WINDOW_FIELDS}>>")
+    kinds = tuple(dict.fromkeys(kinds))
+    if not 1 <= len(kinds) <= MAX_KINDS:
+        raise ValueError(f"a tagger learns 1 to {MAX_KINDS} kinds")
+    cut = text_udf(partial(_training_windows, kinds), f"array<struct<{_WINDOW_FIELDS}>>")
     windows = labelled.select(F.inline_outer(cut(whole_text(), "spans")))
     with workspace(labelled.sparkSession) as work:
         written = stash(windows.withColumn("lot", F.xxhash64("symbols", "tags")), work).rows
         samples = (
             written.where(F.col("stratum") == stratum).orderBy("lot").limit(windows_per_kind)
-            for stratum in (*KINDS, _LOOKALIKE, _PROSE)
+            for stratum in range(_LOOKALIKE, len(kinds) + 1)
         )
         sample = reduce(DataFrame.union, samples).toArrow().sort_by("lot").to_pydict()
     symbols, tags = (
         np.frombuffer(b"".join(sample[name]), np.uint8).reshape(-1, TRAINING_WINDOW)
         for name in ("symbols", "tags")
     )
-    return fit_tagger(symbols, tags, len(KINDS), steps)
+    return PiiTagger(fit_tagger(symbols, tags, len(kinds), steps), kinds)
 
 
-def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Add the `spans` of personal data: `kind`, `start` and `stop` in code points, and `by_rule`.
 
     All of `rule_spans` are there. The tagger reads every character, and adds those of its spans
@@ -88,7 +108,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         found = []
         for some in (texts[piece].to_pylist() for piece in text_pieces(texts)):
-            found += map(_reconciled, some, tag_texts(tagger, some))
+            found += map(partial(_reconciled, tagger.kinds), some, tag_texts(tagger.network, some))
         return pa.array(found, arrow_type)
 
     return docs.withColumn("spans", spans(whole_text()))
@@ -100,16 +120,20 @@ def redact(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.when(F.isnotnull("text"), redacted))
 
 
-def _reconciled(text: str, tagged: Sequence[tuple[int, int, int]]) -> list[tuple]:
+def _reconciled(
+    kinds: Sequence[str], text: str, tagged: Sequence[tuple[int, int, int]]
+) -> list[tuple]:
     certain = rule_spans(text)
-    taken = _tags(len(text), certain)
+    taken = _tags(KINDS, len(text), certain)
 
-    def is_new(start: int, stop: int) -> bool:
+    def is_new(kind: str, start: int, stop: int) -> bool:
+        is_noise = kind in KINDS and stop - start < MIN_SPAN
         cuts_a_word = text[max(0, start - 1) : start].isalnum() or text[stop : stop + 1].isalnum()
-        return stop - start >= MIN_SPAN and not cuts_a_word and not any(taken[start:stop])
+        return not (is_noise or cuts_a_word or any(taken[start:stop]))
 
-    added = [(KINDS[tag - 1], *bounds, False) for *bounds, tag in tagged if is_new(*bounds)]
-    return in_order([(*span, True) for span in certain] + added)
+    named = ((kinds[tag - 1], start, stop) for start, stop, tag in tagged)
+    added = [(*span, False) for span in named if is_new(*span)]
+    return sorted([(*span, True) for span in certain] + added, key=lambda span: span[1])
 
 
 def _redacted(text: str, spans: Sequence[dict]) -> str:
@@ -121,18 +145,21 @@ def _redacted(text: str, spans: Sequence[dict]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _tags(length: int, spans: Sequence[Span]) -> bytes:
+def _tags(kinds: Sequence[str], length: int, spans: Sequence[Span]) -> bytes:
     tags = bytearray([OUTSIDE]) * length
     for kind, start, stop in spans:
-        tags[start:stop] = [KINDS.index(kind) + 1] * len(tags[start:stop])
+        tags[start:stop] = [kinds.index(kind) + 1] * len(tags[start:stop])
     return bytes(tags)
 
 
-def _training_windows(text: str, labels: Sequence[dict] | None) -> list[tuple[str, bytes, bytes]]:
+def _training_windows(
+    kinds: Sequence[str], text: str, labels: Sequence[dict] | None
+) -> list[tuple[int, bytes, bytes]]:
     """Windows around each span, as it is and respelled, around a lookalike, and at random."""
     spans = [(label["kind"], label["start"], label["stop"]) for label in labels or [] if label]
-    spans = [span for span in spans if None not in span]
-    symbols, tags, dice = symbols_of(text), _tags(len(text), spans), random.Random(text)
+    spans = [span for span in spans if None not in span and span[0] in kinds]
+    spans = [(kind, start, stop) for kind, start, stop in spans if 0 <= start < stop <= len(text)]
+    symbols, tags, dice = symbols_of(text), _tags(kinds, len(text), spans), random.Random(text)
 
     def window(start: int, stop: int, middle: str = "", tag: int = OUTSIDE) -> tuple[bytes, bytes]:
         room = max(0, TRAINING_WINDOW - len(middle))
@@ -150,6 +177,8 @@ def _training_windows(text: str, labels: Sequence[dict] | None) -> list[tuple[st
     signs = [sign.start() for sign in _NOT_PROSE.finditer(symbols) if not tags[sign.start()]]
     windows += ((_LOOKALIKE, *window(at, at)) for at in dice.sample(signs, min(2, len(signs))))
     for kind, start, stop in spans:
-        spellings = text[start:stop], re.sub(*dice.choice(RESPELLINGS[kind]), text[start:stop])
-        windows += ((kind, *window(start, stop, it, KINDS.index(kind) + 1)) for it in spellings)
+        tag, spellings = kinds.index(kind) + 1, [text[start:stop]]
+        if kind in RESPELLINGS:
+            spellings.append(re.sub(*dice.choice(RESPELLINGS[kind]), text[start:stop]))
+        windows += ((tag, *window(start, stop, spelling, tag)) for spelling in spellings)
     return windows

@@ -36,11 +36,6 @@ def rule_spans(text: str, check_digit: bool = True) -> list[Span]:
         for match in _PHONE.finditer(text, *stretch.span()):
             if 10 <= len(_digits(match[0])) <= 15:
                 spans.append(("phone", *match.span()))
-    return in_order(spans)
-
-
-def in_order(spans: list[Span]) -> list[Span]:
-    """Spans by start, and then in `KINDS` order."""
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
