@@ -4,6 +4,9 @@ A run of words is fingerprinted by the least hash of its k-grams (Schleimer, Wil
 "Winnowing", SIGMOD 2003). Neighbouring runs mostly share that minimum, so a document has far fewer
 fingerprints than words, yet equal runs always have equal ones. Where a document's fingerprint is
 a benchmark's too, the hit is extended to whole windows, and those are compared word by word.
+
+A Bloom filter of bounded size stands before the join, so that few of the documents' fingerprints
+leave the task that made them, even if the benchmark is too large to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +18,10 @@ from lakeproducts.llm.frames import document_key, indices, let, whole_text, with
 from lakeproducts.operators.skew import salted_join
 from lakeproducts.storage.scratch import stash
 
+# The Bloom filter has at most this many slots of 64 bits. With five million fingerprints in it,
+# about one other in a hundred passes.
+FILTER_SLOTS = 2**20
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -45,7 +52,8 @@ def find_contamination(
             _index(windows.rows, window_words, gram_words), work, runs=F.collect_set("run")
         )
         runs = sorted(index.measures["runs"]) or [window_words]
-        scanned = stash(_hits(docs, index.join_side(), runs, gram_words), work)
+        suspects = stash(_suspects(docs, index.rows, runs, gram_words), work).rows
+        scanned = stash(_hits(suspects, index.join_side()), work)
 
         phrases = stash(_extended(docs, scanned.join_side()), work).rows
         occurrences = salted_join(phrases, windows.join_side(), ["phrase"])
@@ -136,23 +144,43 @@ def _winnowed(words: Column, run: int, gram_words: int) -> Column:
     return let(_minima(words, F.lit(run), gram_words), stretches)
 
 
-def _hits(docs: DataFrame, index: DataFrame, runs: Sequence[int], gram_words: int) -> DataFrame:
-    """Every document's `n_words`, and as its `hits` the fingerprints that are in the `index`."""
+def _filter_place() -> tuple[Column, Column]:
+    """A fingerprint's `slot` and its three bits there. Only the low bits of a minimum are even."""
+    bits = (f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in (0, 6, 12))
+    slot = F.pmod(F.shiftright("fingerprint", 18), F.lit(FILTER_SLOTS))
+    return slot.alias("slot"), F.expr(" | ".join(bits))
+
+
+def _suspects(docs: DataFrame, index: DataFrame, runs: Sequence[int], gram_words: int) -> DataFrame:
+    """The fingerprints that `may_hit` the `index`, and a row at least with each `n_words`."""
 
     def summary(words: Column) -> Column:
         prints = F.concat(*(_winnowed(words, run, gram_words) for run in runs))
         return F.array(F.struct(F.size(words).alias("n_words"), prints.alias("prints")))
 
-    is_hit = F.isnotnull("lengths")
+    slot, bits = _filter_place()
+    bloom_filter = index.groupBy(slot).agg(F.bit_or(bits).alias("taken"))
     return (
         docs.select(document_key(), "text")
         .select("doc", F.inline(let(_words(), summary)))
         .select("doc", "n_words", F.posexplode_outer("prints").alias("number", "print"))
         .select("doc", "n_words", "number", "print.*")
-        .join(index, ["run", "fingerprint"], "left")
-        .where(is_hit | (F.zeroifnull("number") == 0))
+        .select("*", slot)
+        .join(F.broadcast(bloom_filter), "slot", "left")
+        .withColumn("may_hit", F.zeroifnull("taken").bitwiseAND(bits) == bits)
+        .where(F.col("may_hit") | (F.zeroifnull("number") == 0))
+        .drop("slot", "taken", "number")
+    )
+
+
+def _hits(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """Every document's `n_words`, and as its `hits` the fingerprints that are in the `index`."""
+    return (
+        salted_join(suspects.where("may_hit"), index, ["run", "fingerprint"])
+        .select("doc", "n_words", F.struct("first", "last", "lengths").alias("hit"))
+        .unionByName(suspects.select("doc", "n_words"), allowMissingColumns=True)
         .groupBy("doc", "n_words")
-        .agg(F.collect_set(F.when(is_hit, F.struct("first", "last", "lengths"))).alias("hits"))
+        .agg(F.collect_set("hit").alias("hits"))
     )
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakeproducts.llm.decontamination import decontaminate, find_contamination
+from lakeproducts.llm.decontamination import FILTER_SLOTS, decontaminate, find_contamination
 from tests.llm.texts import prose, words
 
 
@@ -32,9 +32,15 @@ def brute_force(text, items):
     return len(found), sorted(hit), sorted(occurring), bool(hit) and 20 * len(hit) >= len(found)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
-def test_matches_a_search_for_every_window(documents, benchmark_of, settings, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "slots"), [("10m", FILTER_SLOTS), ("-1", FILTER_SLOTS), ("-1", 1)]
+)
+def test_matches_a_search_for_every_window(
+    documents, benchmark_of, settings, monkeypatch, broadcast_bytes, slots
+):
+    """A Bloom filter of one slot is as full as a huge benchmark would make the real one."""
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    monkeypatch.setattr("lakeproducts.llm.decontamination.FILTER_SLOTS", slots)
     dice = random.Random(0)
     passages = [words(dice, size) for size in [*range(1, 16), 30, 60]]
     passages += [["la"] * 15, dice.choices(["yes", "no"], k=40)]
@@ -67,6 +73,15 @@ def test_a_twentieth_of_the_words_is_enough_and_kept_rows_are_unchanged(document
     }
 
 
+def test_a_passage_in_a_third_of_the_documents_is_found_in_each(documents, benchmark_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    dice = random.Random(1)
+    item = prose(dice, 15)
+    texts = [f"{prose(dice, 20)} {'' if number % 3 else item}" for number in range(4500)]
+    found = find_contamination(documents(texts), benchmark_of([(1, item)])).where("n_hit > 0")
+    assert dict(found.select("doc_id", "n_hit").collect()) == dict.fromkeys(range(0, 4500, 3), 15)
+
+
 def test_empty_tables(documents, benchmark_of):
     assert find_contamination(documents([]), benchmark_of([(1, "word")])).collect() == []
     [row] = find_contamination(documents(["two words"]), benchmark_of([])).collect()
