@@ -22,6 +22,9 @@ from lakeproducts.storage.scratch import stash
 # about one other in a hundred passes.
 FILTER_SLOTS = 2**20
 
+# A long text is winnowed in blocks, so that a fingerprint's row never holds all of its words.
+BLOCK_WORDS = 1_024
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -52,16 +55,18 @@ def find_contamination(
             _index(windows.rows, window_words, gram_words), work, runs=F.collect_set("run")
         )
         runs = sorted(index.measures["runs"]) or [window_words]
-        suspects = stash(_suspects(docs, index.rows, runs, gram_words), work).rows
-        scanned = stash(_hits(suspects, index.join_side()), work)
+        scanned = stash(_suspects(docs, index.rows, runs, window_words, gram_words), work).rows
+        suspects = scanned.where("passage IS NOT NULL")
+        hits = salted_join(suspects, index.join_side(), ["run", "fingerprint"])
 
-        phrases = stash(_extended(docs, scanned.join_side()), work).rows
+        phrases = stash(_extended(hits), work).rows
         occurrences = salted_join(phrases, windows.join_side(), ["phrase"])
         shared = occurrences.groupBy("doc").agg(
             F.collect_set(F.struct("start", "length")).alias("occurrences"),
             F.collect_set("item_id").alias("items"),
         )
-        findings = stash(scanned.rows.drop("hits").join(shared, "doc", "left"))
+        sizes = scanned.where("opens").select("doc", "n_words").dropDuplicates(["doc"])
+        findings = stash(sizes.join(shared, "doc", "left"))
     return with_findings(docs, findings.join_side(), lambda found: _verdict(found, max_hit_percent))
 
 
@@ -151,61 +156,74 @@ def _filter_place() -> tuple[Column, Column]:
     return slot.alias("slot"), F.expr(" | ".join(bits))
 
 
-def _suspects(docs: DataFrame, index: DataFrame, runs: Sequence[int], gram_words: int) -> DataFrame:
-    """The fingerprints that `may_hit` the `index`, and a row at least with each `n_words`."""
+def _blocks(words: Column, runs: Sequence[int], window_words: int, gram_words: int) -> Column:
+    """A text as one or more winnowed blocks, which overlap so that every window lies in one."""
+
+    def block(offset: Column) -> Column:
+        def described(own: Column) -> Column:
+            return F.struct(
+                F.size(words).alias("n_words"),
+                offset.alias("offset"),
+                own.alias("words"),
+                F.concat(*(_winnowed(own, run, gram_words) for run in runs)).alias("prints"),
+            )
+
+        return let(F.slice(words, offset + 1, BLOCK_WORDS + window_words - 1), described)
 
-    def summary(words: Column) -> Column:
-        prints = F.concat(*(_winnowed(words, run, gram_words) for run in runs))
-        return F.array(F.struct(F.size(words).alias("n_words"), prints.alias("prints")))
+    last = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK_WORDS)), block)
 
+
+def _suspects(
+    docs: DataFrame, index: DataFrame, runs: Sequence[int], window_words: int, gram_words: int
+) -> DataFrame:
+    """The fingerprints that may be in the `index`, each with its `passage` from word `first` on.
+
+    A passage has all the words that a hit can be extended to, so no text is needed again. Each
+    document also has a row that `opens` it with its `n_words`, with or without a passage.
+    """
     slot, bits = _filter_place()
     bloom_filter = index.groupBy(slot).agg(F.bit_or(bits).alias("taken"))
+    may_hit = F.zeroifnull("taken").bitwiseAND(bits) == bits
+    opens = (F.col("offset") == 0) & (F.zeroifnull("number") == 0)
+    starts = F.col("last") - F.col("first") + 1
+    passage = _phrase(F.col("words"), F.col("first"), starts + window_words - 1)
+    blocks = let(_words(), lambda words: _blocks(words, runs, window_words, gram_words))
     return (
         docs.select(document_key(), "text")
-        .select("doc", F.inline(let(_words(), summary)))
-        .select("doc", "n_words", F.posexplode_outer("prints").alias("number", "print"))
-        .select("doc", "n_words", "number", "print.*")
+        .select("doc", F.inline(blocks))
+        .select("*", F.posexplode_outer("prints").alias("number", "print"))
+        .select("*", "print.*")
         .select("*", slot)
         .join(F.broadcast(bloom_filter), "slot", "left")
-        .withColumn("may_hit", F.zeroifnull("taken").bitwiseAND(bits) == bits)
-        .where(F.col("may_hit") | (F.zeroifnull("number") == 0))
-        .drop("slot", "taken", "number")
-    )
-
-
-def _hits(suspects: DataFrame, index: DataFrame) -> DataFrame:
-    """Every document's `n_words`, and as its `hits` the fingerprints that are in the `index`."""
-    return (
-        salted_join(suspects.where("may_hit"), index, ["run", "fingerprint"])
-        .select("doc", "n_words", F.struct("first", "last", "lengths").alias("hit"))
-        .unionByName(suspects.select("doc", "n_words"), allowMissingColumns=True)
-        .groupBy("doc", "n_words")
-        .agg(F.collect_set("hit").alias("hits"))
+        .where(may_hit | opens)
+        .select(
+            "doc",
+            "n_words",
+            opens.alias("opens"),
+            "run",
+            "fingerprint",
+            (F.col("offset") + F.col("first")).alias("first"),
+            starts.alias("starts"),
+            F.when(may_hit, passage).alias("passage"),
+        )
     )
 
 
-def _extended(docs: DataFrame, scanned: DataFrame) -> DataFrame:
+def _extended(hits: DataFrame) -> DataFrame:
     """Each `phrase` that starts at a hit and is as long as a window with that fingerprint."""
 
-    def phrases(words: Column, hit: Column, length: Column) -> Column:
-        def at(start: Column) -> Column:
-            phrase = _phrase(words, start, length)
+    def phrases(words: Column, length: Column) -> Column:
+        def at(shift: Column) -> Column:
+            start, phrase = F.col("first") + shift, _phrase(words, shift, length)
             return F.struct(start.alias("start"), length.alias("length"), phrase.alias("phrase"))
 
-        starts = F.sequence(hit["first"], hit["last"])
-        return F.transform(F.filter(starts, lambda start: start + length <= F.size(words)), at)
+        return F.transform(indices(F.least("starts", F.size(words) - length + 1)), at)
 
-    def of_all_hits(words: Column) -> Column:
-        def of_hit(hit: Column) -> Column:
-            return F.flatten(F.transform(hit["lengths"], lambda size: phrases(words, hit, size)))
+    def of_all_lengths(words: Column) -> Column:
+        return F.flatten(F.transform("lengths", lambda length: phrases(words, length)))
 
-        return F.flatten(F.transform("hits", of_hit))
-
-    return (
-        docs.select(document_key(), "text")
-        .join(scanned.where(F.size("hits") > 0), "doc")
-        .select("doc", F.inline(let(_words(), of_all_hits)))
-    )
+    return hits.select("doc", F.inline(let(F.split("passage", " "), of_all_lengths)))
 
 
 def _verdict(found: Column, max_hit_percent: int) -> Mapping[str, Column]:

@@ -60,6 +60,17 @@ def test_matches_a_search_for_every_window(
     assert list(map(tuple, rows)) == [brute_force(text, items) for text in texts]
 
 
+@pytest.mark.parametrize("block_words", [1, 16])
+def test_windows_are_found_wherever_a_block_ends(documents, benchmark_of, monkeypatch, block_words):
+    monkeypatch.setattr("lakeproducts.llm.decontamination.BLOCK_WORDS", block_words)
+    dice = random.Random(2)
+    items = [(size, prose(dice, size)) for size in (1, 3, 12, 13, 20)]
+    texts = [f"{'x ' * lead}{item}{' y' * (lead % 3)}" for _, item in items for lead in range(34)]
+    result = find_contamination(documents(texts), benchmark_of(items)).orderBy("doc_id")
+    rows = result.select("n_words", "hit_words", "items", "contaminated").collect()
+    assert list(map(tuple, rows)) == [brute_force(text, items) for text in texts]
+
+
 def test_a_twentieth_of_the_words_is_enough_and_kept_rows_are_unchanged(documents, benchmark_of):
     item = " ".join("abcdefghijklm")
     texts = [item + " x" * 247, item + " x" * 248, item + " x" * 248, None]
