@@ -1,12 +1,14 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
-Each query keeps a beam of the nearest nodes seen. A hop follows the links of the nodes that have
-just entered the beam, and scores them where their vectors lie, in shards of bounded size. A query
-is done once a hop no longer changes the front of its beam.
+Each query keeps a beam of the nearest nodes seen. A hop follows links from the beam that have not
+been followed yet, and scores the nodes where their vectors lie, in shards of bounded size. A query
+is done once no such link is left. A sample of the queries is also answered by brute force, and the
+beams are widened until they hold enough of those true neighbours.
 """
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import groupby, pairwise
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeproducts.llm.batches import lists_of, offsets_of, pieces
-from lakeproducts.llm.frames import let, workspace
+from lakeproducts.llm.frames import indices, let, workspace
 from lakeproducts.llm.neighbour_graph import (
     SCORED_NODES,
     NeighbourGraph,
@@ -26,27 +28,41 @@ from lakeproducts.llm.neighbour_graph import (
     usable,
 )
 from lakeproducts.operators.skew import salted_join
+from lakeproducts.session import shuffle_partitions
+from lakeproducts.storage.files import Location
 from lakeproducts.storage.scratch import stash
 
+log = logging.getLogger(__name__)
+
 ENTRY_NODES = 32
 ENTRY_POOL = 8_192
 SHARD_NODES = 2_048
+RECALL_QUERIES = 512
 
 _CANDIDATES_AT_ONCE = 2**20
+_EXPANDED_AT_ONCE = 1_024
+_ROUNDING = 1e-6
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 512) -> DataFrame:
+def search_graph(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 512, min_recall: float = 0.9
+) -> DataFrame:
     """The `k` nearest rows found for each of the `usable` `queries` (`vec_id`, `embedding`).
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the cosine of the original vectors in
     double precision. Ties go to the smaller id. A query never finds its own id, and finds fewer
     rows only if it reaches no more. Rows equal in id and vector count once, and different vectors
-    under one id count separately. Shorter vectors are padded with zeros. A wider `beam` costs more
-    and misses less.
+    under one id count separately. Shorter vectors are padded with zeros.
+
+    `beam` is the width to start with. It doubles until the recall at `k`, measured on up to
+    `RECALL_QUERIES` queries, is `min_recall` beyond the sample's error. If what is missing lies
+    where no link leads, all queries are answered by brute force.
     """
     front = 2 * (k + 1)
     if k < 1 or beam < front:
         raise ValueError("k is positive, and the beam holds at least 2 * (k + 1) nodes")
+    if not 0 <= min_recall <= 1:
+        raise ValueError("a recall is between 0 and 1")
     asked = usable(queries).withColumnsRenamed({"vec_id": "query_id", "node": "query"})
 
     # Equal vectors search once. One that is in the index starts at its own node too.
@@ -57,14 +73,23 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         F.array_union(F.array("query"), _entry_nodes(graph)).alias("fresh"),
     )
     with workspace(queries.sparkSession) as work:
-        walking, finished = stash(walking, work).rows, []
+        start = stash(walking, work)
+        sample = stash(start.rows.orderBy(F.xxhash64("query")).limit(RECALL_QUERIES), work)
+        truth = stash(_true_beams(graph, sample.rows, k + 1), work).rows
+        beams = _walk(graph, start.rows, beam, work)
         while True:
-            hop = stash(_hop(graph, walking, beam, front), work, moving=F.count_if("moved"))
-            finished.append(hop.rows.where("NOT moved"))
-            if not hop.measures["moving"]:
+            recall, error, cramped = _recall(beams, truth, k, beam, start.row_count)
+            log.info("recall at %d is %.3f +- %.3f with a beam of %d", k, recall, error, beam)
+            if recall - error >= min_recall:
+                break
+            if not cramped:
+                log.warning("no link leads to the missing neighbours; comparing with every node")
+                beams = stash(_true_beams(graph, start.rows, front), work).rows
                 break
-            walking = hop.rows.where("moved").drop("moved")
-        reached = reduce(DataFrame.union, finished).select(
+            # Nodes that were turned away may fit now, so the whole beam is expanded again.
+            beam *= 2
+            beams = _walk(graph, beams.withColumn("fresh", F.col("beam.node")), beam, work)
+        reached = beams.select(
             "query", "embedding", F.explode(F.slice("beam.node", 1, front)).alias("node")
         )
         return stash(_ranked(graph, asked, reached, k)).rows
@@ -78,10 +103,61 @@ def _entry_nodes(graph: NeighbourGraph) -> Column:
     return F.slice(pool.agg(F.sort_array(F.collect_list("node"))).scalar(), start, ENTRY_NODES)
 
 
-def _hop(graph: NeighbourGraph, walking: DataFrame, width: int, front: int) -> DataFrame:
-    nodes, shards = graph.nodes.rows, math.ceil(graph.nodes.row_count / SHARD_NODES) or 1
+def _walk(graph: NeighbourGraph, walking: DataFrame, width: int, work: Location) -> DataFrame:
+    """Each query's `beam` once none of its nodes is `fresh`, that is, still to be expanded."""
+    moving, finished = F.size("fresh") > 0, []
+    while True:
+        hop = stash(_hop(graph, walking, width), work, moving=F.count_if(moving))
+        finished.append(hop.rows.where(~moving))
+        if not hop.measures["moving"]:
+            return reduce(DataFrame.union, finished)
+        walking = hop.rows.where(moving)
+
+
+def _recall(
+    beams: DataFrame, truth: DataFrame, k: int, width: int, query_count: int
+) -> tuple[float, float, bool]:
+    """The sample's recall, three standard errors of it, and whether a beam that misses is full.
+
+    A query's own node is found for free and does not count. A tie with a true neighbour does.
+    """
+    others = F.filter("beam", lambda scored: scored["node"] != F.col("query"))
+    nearest = F.slice(others, 1, k)["cosine"]
+    wanted = truth.select("query", nearest.alias("wanted")).where(F.size("wanted") > 0)
+    hits = F.filter(nearest, lambda cosine: cosine >= F.array_min("wanted") - _ROUNDING)
+    outcomes = (
+        beams.join(wanted, "query")
+        .select(F.size(hits) / F.size("wanted"), F.size("beam") == width)
+        .collect()
+    )
+    if not outcomes:
+        return 1.0, 0.0, False
+    shares, full = map(np.array, zip(*sorted(outcomes), strict=True))
+    variance = shares.var() / len(shares) * (1 - len(shares) / query_count)
+    return shares.mean(), 3 * math.sqrt(variance), full[shares < 1].any()
+
+
+def _true_beams(graph: NeighbourGraph, queries: DataFrame, width: int) -> DataFrame:
+    """Each query's `beam` by brute force: the nearest of the nearest of every shard."""
+    queries = queries.select("query", "embedding")
+    requests = queries.repartition(shuffle_partitions(queries.sparkSession), "query").withColumn(
+        "shard", F.explode(indices(F.lit(_shard_count(graph))))
+    )
+    found = _replies(graph, requests, partial(_nearest, width)).select("query", F.inline("found"))
+    beam = F.sort_array(F.collect_list(F.struct("cosine", "node")), asc=False)
+    return (
+        _first(found, width, Window.partitionBy("query").orderBy(F.desc("cosine"), F.desc("node")))
+        .groupBy("query")
+        .agg(beam.alias("beam"))
+        .join(queries, "query")
+    )
+
+
+def _hop(graph: NeighbourGraph, walking: DataFrame, width: int) -> DataFrame:
+    """Expand each query's nearest `fresh` nodes. The rest wait, which bounds a row's candidates."""
+    expanded = F.slice("fresh", 1, _EXPANDED_AT_ONCE)
     linked = (
-        walking.select("query", F.explode("fresh").alias("node"))
+        walking.select("query", F.explode(expanded).alias("node"))
         .join(graph.nodes.join_side().select("node", "links"), "node")
         .groupBy("query")
         .agg(F.flatten(F.collect_list("links")).alias("links"))
@@ -91,28 +167,39 @@ def _hop(graph: NeighbourGraph, walking: DataFrame, width: int, front: int) -> D
         walking.join(linked, "query")
         .select("query", "embedding", bar_of("beam", width), candidates)
         .mapInArrow(
-            partial(_route, shards, graph.dimensions),
+            partial(_route, _shard_count(graph), graph.dimensions),
             "shard long, query long, unit array<float>, bar float, nodes array<long>",
         )
     )
-    stored = nodes.select(F.pmod("node", F.lit(shards)).alias("shard"), "node", "embedding")
-    replies = (
-        stored.unionByName(requests, allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.isnull("node"))
-        .mapInArrow(partial(_score, graph.dimensions), f"query long, found {SCORED_NODES}")
-    )
-    carried = (F.first(name, ignorenulls=True).alias(name) for name in ("embedding", "beam"))
+    done = F.array_except("beam.node", F.array_except("fresh", expanded)).alias("done")
+    kept = (F.first(name, ignorenulls=True).alias(name) for name in ("embedding", "beam", "done"))
     beam = F.slice(F.sort_array(F.concat("beam", "found"), asc=False), 1, width)
     return (
-        walking.drop("fresh")
-        .unionByName(replies, allowMissingColumns=True)
+        walking.select("query", "embedding", "beam", done)
+        .unionByName(_replies(graph, requests, _answer), allowMissingColumns=True)
         .groupBy("query")
-        .agg(*carried, F.flatten(F.collect_list("found")).alias("found"))
-        .select("query", "embedding", beam.alias("beam"), F.col("beam.node").alias("before"))
-        .withColumn("fresh", F.array_except("beam.node", "before"))
-        .withColumn("moved", F.slice("beam.node", 1, front) != F.slice("before", 1, front))
-        .drop("before")
+        .agg(*kept, F.flatten(F.collect_list("found")).alias("found"))
+        .select("query", "embedding", beam.alias("beam"), "done")
+        .withColumn("fresh", F.array_except("beam.node", "done"))
+        .drop("done")
+    )
+
+
+def _shard_count(graph: NeighbourGraph) -> int:
+    return math.ceil(graph.nodes.row_count / SHARD_NODES)
+
+
+def _replies(
+    graph: NeighbourGraph, requests: DataFrame, answer: Callable[..., pa.RecordBatch]
+) -> DataFrame:
+    """What is `found` for each request by `answer`, which sees the nodes of its `shard`."""
+    shard = F.pmod("node", F.lit(_shard_count(graph) or 1)).alias("shard")
+    return (
+        graph.nodes.rows.select(shard, "node", "embedding")
+        .unionByName(requests, allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.isnull("node"))
+        .mapInArrow(partial(_score, answer, graph.dimensions), f"query long, found {SCORED_NODES}")
     )
 
 
@@ -140,13 +227,15 @@ def _route(
             )
 
 
-def _score(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    answer: Callable[..., pa.RecordBatch], dimensions: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each shard's nodes come first and are held. Its requests, however many, stream past them."""
     nodes = units = None
     for (_, is_request), group in groupby(_runs(batches), key=lambda run: run[0]):
         parts = (part for _, part in group)
         if is_request:
-            yield from map(partial(_answer, nodes=nodes, units=units), parts)
+            yield from map(partial(answer, nodes=nodes, units=units), parts)
         else:
             held = pa.concat_batches(list(parts)).sort_by("node")
             nodes, units = held["node"].to_numpy(), unit_vectors(held["embedding"], dimensions)
@@ -174,20 +263,34 @@ def _answer(requests: pa.RecordBatch, nodes: np.ndarray, units: np.ndarray) -> p
     return pa.record_batch({"query": requests["query"], "found": found}).filter(counts > 0)
 
 
-def _ranked(graph: NeighbourGraph, asked: DataFrame, reached: DataFrame, k: int) -> DataFrame:
-    """Score the rows of the nodes reached exactly. Of equal rows, only the first can be wanted."""
+def _nearest(
+    count: int, requests: pa.RecordBatch, nodes: np.ndarray, units: np.ndarray
+) -> pa.RecordBatch:
+    """The `count` nearest of all the shard's nodes for each request."""
+    count, found = min(count, len(nodes)), []
+    for unit in unit_vectors(requests["embedding"], units.shape[1]):
+        cosines = units @ unit
+        best = np.argpartition(cosines, -count)[-count:]
+        found.append((cosines[best], nodes[best]))
+    cosines, nearest = map(np.concatenate, zip(*found, strict=True))
+    scored = scored_lists(cosines, nearest, np.full(len(requests), count))
+    return pa.record_batch({"query": requests["query"], "found": scored})
 
-    def first(rows: DataFrame, count: int, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= count)
 
+def _first(rows: DataFrame, count: int, window: WindowSpec) -> DataFrame:
+    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= count)
+
+
+def _ranked(graph: NeighbourGraph, asked: DataFrame, reached: DataFrame, k: int) -> DataFrame:
+    """Score the rows of the nodes reached exactly. Of equal rows, only the first can be wanted."""
     copies = Window.partitionBy("node").orderBy("vec_id")
-    rows = first(graph.rows.withColumnRenamed("embedding", "found").distinct(), k + 1, copies)
+    rows = _first(graph.rows.withColumnRenamed("embedding", "found").distinct(), k + 1, copies)
     scored = salted_join(reached, rows, ["node"]).select(
         "query", "vec_id", _cosine(F.col("embedding"), F.col("found")).alias("score")
     )
     answers = salted_join(asked.select("query", "query_id").distinct(), scored, ["query"])
     nearest = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
-    return first(answers.where("vec_id != query_id"), k, nearest).select(
+    return _first(answers.where("vec_id != query_id"), k, nearest).select(
         "query_id", "rank", "vec_id", "score"
     )
 

@@ -33,6 +33,27 @@ def graph(vectors_of, points):
     return build_graph(vectors_of(points), degree=12)
 
 
+@pytest.fixture(scope="module")
+def scattered():
+    return np.random.default_rng(3).normal(size=(3000, 64))
+
+
+@pytest.fixture(scope="module")
+def sparse_graph(vectors_of, scattered):
+    return build_graph(vectors_of(scattered), degree=8)
+
+
+def recall_at_five(rows, points, queries):
+    """Against brute force, for `queries` by id. A point's id is its position."""
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    exact = set()
+    for own, query in queries.items():
+        order = np.argsort(-(units @ query))
+        exact |= {(own, other) for other in order[order != own][:5]}
+    assert len(rows) == len(exact)
+    return np.mean([(row.query_id, row.vec_id) in exact for row in rows])
+
+
 def share_of_true_links(graph, cosines):
     ids = {row.node: row.vec_id for row in graph.rows.collect()}
     links = {ids[row.node]: set(map(ids.get, row.links)) for row in graph.nodes.rows.collect()}
@@ -61,6 +82,27 @@ def test_queries_need_not_be_in_the_index(vectors_of, points, graph):
     assert sum(row.vec_id in nearest[row.query_id] for row in rows) >= 0.95 * nearest.size
 
 
+def test_a_narrow_beam_is_widened_for_all_queries(vectors_of, scattered, sparse_graph):
+    queries = scattered[:1500]
+    rows = search_graph(sparse_graph, vectors_of(queries), k=5, beam=32).collect()
+    assert recall_at_five(rows, scattered, dict(enumerate(queries))) >= 0.9
+
+
+def test_a_beam_with_room_for_every_node_misses_none(vectors_of, scattered, sparse_graph):
+    queries = scattered[:100]
+    rows = search_graph(sparse_graph, vectors_of(queries), k=5, beam=len(scattered)).collect()
+    assert recall_at_five(rows, scattered, dict(enumerate(queries))) == 1
+
+
+def test_neighbours_are_found_where_no_link_leads(vectors_of, points):
+    noise = np.random.default_rng(4).normal(scale=0.05, size=(2400, 16))
+    islands = np.repeat(points[:200], 12, axis=0) + noise
+    queries = dict(enumerate(points[:50], start=-50))
+    graph = build_graph(vectors_of(islands), degree=6)
+    rows = search_graph(graph, vectors_of(queries.values(), list(queries)), k=5).collect()
+    assert recall_at_five(rows, islands, queries) == 1
+
+
 def test_large_groups_of_copies_and_near_copies(vectors_of, points):
     noise = np.random.default_rng(2).normal(scale=0.05, size=(1200, 16))
     crowded = np.vstack([points[:1200], np.tile(points[0], (1200, 1)), points[1] + noise])
