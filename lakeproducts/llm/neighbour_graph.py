@@ -25,7 +25,7 @@ from lakeproducts.storage.scratch import Stash, stash
 
 CELL_SIZE = 128
 CELL_TABLES = 6
-SCORED_NODES = "array<struct<cosine: float, node: long>>"
+SCORED_NODES = "array<struct<cosine: double, node: long>>"
 
 _CODE_BITS = 32
 _MEMBERS_AT_ONCE = 2**16
@@ -83,13 +83,13 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def unit_vectors(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
-    """The directions of embeddings as rows of `dimensions` floats. Missing components are zero."""
+    """The directions of embeddings as rows of `dimensions` doubles. Missing components are zero."""
     sizes = embeddings.value_lengths().to_numpy()
     matrix = np.zeros((len(sizes), sizes.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = embeddings.flatten().to_numpy()
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix[:, :dimensions].astype(np.float32)
+    return matrix[:, :dimensions]
 
 
 def scored_lists(cosines: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -99,11 +99,11 @@ def scored_lists(cosines: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> p
 
 def bar_of(scored: str, size: int) -> Column:
     """The cosine to beat for a place in a falling list that holds up to `size` nodes."""
-    return F.coalesce(F.get(scored, size - 1)["cosine"], F.lit(-2).cast("float")).alias("bar")
+    return F.coalesce(F.get(scored, size - 1)["cosine"], F.lit(-2.0)).alias("bar")
 
 
 def _sketches(nodes: DataFrame, dimensions: int) -> DataFrame:
-    """Each node's `unit` vector in half precision, and its `codes`: its side of each hyperplane."""
+    """Each node's `unit` vector as 32-bit floats, and its `codes`: its side of each hyperplane."""
     planes = np.random.default_rng(0).normal(size=(dimensions, CELL_TABLES * _CODE_BITS))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,7 @@ def _sketches(nodes: DataFrame, dimensions: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "node": batch["node"],
-                    "unit": [unit.tobytes() for unit in units.astype(np.float16)],
+                    "unit": [unit.tobytes() for unit in units.astype(np.float32)],
                     "codes": lists_of(codes, np.full(len(units), CELL_TABLES)),
                 }
             )
@@ -180,7 +180,7 @@ def _propose(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for piece in pieces(batch["members"].value_lengths(), _MEMBERS_AT_ONCE):
             meetings = batch["members"][piece]
             nodes, packed, bars = (np.asarray(field) for field in meetings.flatten().flatten())
-            units = np.frombuffer(b"".join(packed), np.float16).reshape(len(nodes), -1)
+            units = np.frombuffer(b"".join(packed), np.float32).reshape(len(nodes), -1)
             found = []
             for start, stop in pairwise(offsets_of(meetings.value_lengths()).tolist()):
                 own, other, cosine = _nearer(units[start:stop], bars[start:stop], degree)
@@ -194,7 +194,9 @@ def _propose(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _nearer(units: np.ndarray, bars: np.ndarray, degree: int) -> tuple[np.ndarray, ...]:
-    units = units.astype(np.float32)
+    # Near copies differ in cosine by less than rounding changes a length, so lengths are restored.
+    units = units.astype(np.float64)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
     wanted = cosines > bars[:, None]

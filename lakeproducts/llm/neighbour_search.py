@@ -41,7 +41,7 @@ RECALL_QUERIES = 512
 
 _CANDIDATES_AT_ONCE = 2**20
 _EXPANDED_AT_ONCE = 1_024
-_ROUNDING = 1e-6
+_ROUNDING = 1e-14
 
 
 def search_graph(
@@ -168,7 +168,7 @@ def _hop(graph: NeighbourGraph, walking: DataFrame, width: int) -> DataFrame:
         .select("query", "embedding", bar_of("beam", width), candidates)
         .mapInArrow(
             partial(_route, _shard_count(graph), graph.dimensions),
-            "shard long, query long, unit array<float>, bar float, nodes array<long>",
+            "shard long, query long, unit array<double>, bar double, nodes array<long>",
         )
     )
     done = F.array_except("beam.node", F.array_except("fresh", expanded)).alias("done")

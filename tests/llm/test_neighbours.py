@@ -114,6 +114,18 @@ def test_large_groups_of_copies_and_near_copies(vectors_of, points):
     assert [row.vec_id for row in sorted(rows) if row.query_id == 1200] == [0, *range(1201, 1205)]
 
 
+def test_thousands_of_close_near_copies_keep_their_true_neighbours(vectors_of, scattered):
+    noise = np.random.default_rng(5).normal(size=(2, 3000, 64))
+    groups = [scattered[0] + 0.01 * noise[0], scattered[1] + 0.0001 * noise[1]]
+    crowded = np.vstack([*groups, scattered[:500]])
+    vectors = vectors_of(crowded)
+    queries = vectors.where("vec_id % 50 = 0 AND vec_id < 6000")
+    rows = search_graph(build_graph(vectors), queries, k=5, min_recall=0).collect()
+    for start in (0, 3000):
+        asked = {own: crowded[own] for own in range(start, start + 3000, 50)}
+        assert recall_at_five([row for row in rows if row.query_id in asked], crowded, asked) > 0.98
+
+
 def test_odd_vectors_ties_and_too_few_candidates(vectors_of):
     usable = {0: [1, 0], 1: [1e300, 0], 2: [1], 3: [1e-300, 1e-300], 4: [-1, 0]}
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [1, float("-inf")]]
