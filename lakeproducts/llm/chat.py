@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeproducts.llm.frames import let, whole_text
 from lakeproducts.operators.prefix_sums import with_prefix_sums
-from lakeproducts.operators.skew import hot_keys, is_hot
+from lakeproducts.operators.skew import hot_keys, is_hot, salted_join
 
 # The markers of the ChatML format.
 TURN_START = "<|im_start|>"
@@ -28,8 +28,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     hold the participant's words and the marker that ends each of their turns. Also returns
     `conv_id`, `part` and `n_turns`; other columns are ignored.
 
-    A conversation is cut into a `part` for every `max_turns` turns, each rendered for those who
-    speak in it. A part in which nobody does is rendered once, with a null participant and no mask.
+    A conversation is cut into a `part` for every `max_turns` turns, each rendered for every
+    participant of the whole conversation, with an empty mask where they are silent. A conversation
+    without participants is rendered once, with a null participant and empty masks.
     Turns without a speaker belong to a user `UNKNOWN_SPEAKER`, who is no participant. A null text
     is empty, and null is a `conv_id` like any other. Null turn numbers come first, ties are ordered
     by speaker and then by the text's hash, and repeated rows are rendered as often as they occur.
@@ -44,16 +45,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         F.xxhash64("text").alias("digest"),
         F.replace(whole_text(), F.lit("<|"), F.lit("< |")).alias("content"),
     )
-    dialogue = F.sort_array(F.collect_list(F.struct("position", "speaker", "content")))
-    part = F.floor(F.col("position") / max_turns).alias("part")
-    parts = [
-        numbered.groupBy("conv_id", part).agg(dialogue.alias("dialogue"))
-        for numbered in _numbered(messages)
-    ]
-    participants = F.array_remove(F.array_compact(F.array_distinct("dialogue.speaker")), SYSTEM)
     return (
-        reduce(DataFrame.union, parts)
-        .withColumn("participant", F.explode_outer(participants))
+        reduce(DataFrame.union, _perspectives(messages, max_turns))
         .withColumn("rendered", F.transform("dialogue", _rendered))
         .select(
             "conv_id",
@@ -66,14 +59,34 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     )
 
 
-def _numbered(messages: DataFrame) -> Iterator[DataFrame]:
-    """Messages with their `position`. The longest conversations are numbered by many tasks."""
+def _perspectives(messages: DataFrame, max_turns: int) -> Iterator[DataFrame]:
+    """Each part for each `participant`. The longest conversations are spread over many tasks."""
     hot = hot_keys(messages, ["conv_id"])
     is_long = is_hot(["conv_id"], hot)
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_ORDER))
-    yield messages.where(~is_long).withColumn("position", number.cast("long") - 1)
+    participant = F.nullif("speaker", F.lit(SYSTEM))
+    everyone = F.flatten(F.collect_set("speakers").over(Window.partitionBy("conv_id")))
+    short = messages.where(~is_long).withColumn("position", number.cast("long") - 1)
+    yield (
+        _parts(short, max_turns, F.sort_array(F.collect_set(participant)).alias("speakers"))
+        .withColumn("speakers", F.array_distinct(everyone))
+        .select("conv_id", "part", "dialogue", F.explode_outer("speakers").alias("participant"))
+    )
     if hot:
-        yield with_prefix_sums(messages.where(is_long), _ORDER, ["conv_id"], position=F.lit(1))
+        # Inside a struct, a null id joins like any other.
+        key = F.struct("conv_id").alias("conversation")
+        long = messages.where(is_long)
+        parts = _parts(with_prefix_sums(long, _ORDER, ["conv_id"], position=F.lit(1)), max_turns)
+        members = long.select(key, participant.alias("participant")).dropna().distinct()
+        joined = salted_join(parts.select("*", key), members, ["conversation"], "left", hot)
+        yield joined.select("conv_id", "part", "dialogue", "participant")
+
+
+def _parts(numbered: DataFrame, max_turns: int, *aggregates: Column) -> DataFrame:
+    """The `dialogue` of each `part`, from messages with their `position`."""
+    dialogue = F.sort_array(F.collect_list(F.struct("position", "speaker", "content")))
+    part = F.floor(F.col("position") / max_turns).alias("part")
+    return numbered.groupBy("conv_id", part).agg(dialogue.alias("dialogue"), *aggregates)
 
 
 def _rendered(message: Column) -> Column:

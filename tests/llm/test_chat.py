@@ -67,5 +67,21 @@ def test_long_conversations_are_cut_into_parts_without_losing_a_turn(examples, l
     assert spoken == [*range(0, length, 2), *range(1, length, 2)]
 
 
+@pytest.mark.parametrize("length", [200, 2500])
+def test_participants_get_the_parts_in_which_they_are_silent(examples, length):
+    roles = ["system", "early", *["steady"] * (length - 102), *["system", None] * 50, "late"]
+    turns = [(None, number, role, str(number)) for number, role in enumerate(roles)]
+    unattended = [(2, number, "system", "") for number in range(length)]
+    rows = examples([*turns, *unattended], max_turns=100)
+    last = length // 100
+    assert [row[:3] for row in rows] == [
+        *((None, name, part) for name in ("early", "late", "steady") for part in range(last + 1)),
+        *((2, None, part) for part in range(last)),
+    ]
+    late = [row for row in rows if row.participant == "late"]
+    assert [trained(row) for row in late] == [[]] * last + [[str(length)]]
+    assert re.findall(r"\d+", "".join(row.text for row in late)) == [turn[3] for turn in turns]
+
+
 def test_no_turns(examples):
     assert examples([]) == []
